@@ -41,10 +41,12 @@ def knots(km: Operand, seconds: Operand) -> Column:
 
 def bearing_deg(lat1: Operand, lon1: Operand, lat2: Operand, lon2: Operand) -> Column:
     """Initial great-circle bearing, clockwise from north, in [0, 360)."""
-    east = f"sin(radians({lon2} - {lon1})) * cos(radians({lat2}))"
+    # Without the snap, noise in the last bits of two means would turn due north into 359.99...
+    turn = f"radians(if(abs({lon2} - {lon1}) < 1e-12, 0, {lon2} - {lon1}))"
+    east = f"sin({turn}) * cos(radians({lat2}))"
     north = (
         f"cos(radians({lat1})) * sin(radians({lat2}))"
-        f" - sin(radians({lat1})) * cos(radians({lat2})) * cos(radians({lon2} - {lon1}))"
+        f" - sin(radians({lat1})) * cos(radians({lat2})) * cos({turn})"
     )
     return F.expr(f"(degrees(atan2({east}, {north})) + 360) % 360")
 

@@ -28,13 +28,13 @@ def folded(text: str) -> Column:
     return F.expr(f"lower(trim({text}))")
 
 
-def meaningful(text: str) -> Column:
+def meaningful(text: Column | str) -> Column:
     """Stripped text, or null if it is one of the ways of sending nothing."""
     stripped = strip_white_space(text)
     return F.when(~F.lower(stripped).isin(*BLANK_WORDS), stripped)
 
 
-def label(text: str) -> Column:
+def label(text: Column | str) -> Column:
     """A name or ship type fit to print: stripped, and "N/A" if it says nothing."""
     return F.coalesce(meaningful(text), F.lit(UNKNOWN_LABEL))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import bucket_start
 from searoom.functions.geo import grid_cell
 from searoom.functions.text import ship_class
+from searoom.operators.joins import broadcast_if_small
 from searoom.operators.traffic import ALL, CELL
 from searoom.settings import DEFAULTS, Settings
 
@@ -39,10 +40,10 @@ def behaviour(moves: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def learn_norms(observed: DataFrame) -> DataFrame:
     """Per cell and class, and per cell for class "ALL": ``n_vessels`` and their votes per bin."""
     shown = (F.expr(f"bit_or(shiftleft(1, {aspect}_bin)) AS {aspect}s") for aspect in _BINS)
-    votes = (
-        F.array(*(F.expr(f"sum(bit_get({aspect}s, {n}))") for n in range(bins))).alias(f"{aspect}_votes")
-        for aspect, bins in _BINS.items()
-    )
+    votes = []
+    for aspect, n_bins in _BINS.items():
+        per_bin = ", ".join(f"sum(bit_get({aspect}s, {n}))" for n in range(n_bins))
+        votes.append(F.expr(f"array({per_bin}) AS {aspect}_votes"))
     return (
         observed.withColumn("ship_class", F.explode(F.array("ship_class", F.lit(ALL))))
         .groupBy(*CELL, "ship_class", "mmsi")
@@ -65,17 +66,16 @@ def score_stretches(observed: DataFrame, norms: DataFrame, in_norms: bool = True
         voters = f"greatest({level}.n_vessels - {own}, 0)"
         return f"({votes} + {_PRIOR_VESSELS} * {prior}) / ({voters} + {_PRIOR_VESSELS})"
 
-    surprises = (
-        F.expr(f"avg(-log2({share('of_class', aspect, share('of_all', aspect, f'{_PRIOR_SHARE}D'))}))")
-        .alias(f"{aspect}_surprise")
-        for aspect in _BINS
-    )
+    surprises = []
+    for aspect in _BINS:
+        usual = share("of_class", aspect, prior=share("of_all", aspect, prior=f"{_PRIOR_SHARE}D"))
+        surprises.append(F.expr(f"avg(-log2({usual})) AS {aspect}_surprise"))
     norm = F.struct("n_vessels", *(f"{aspect}_votes" for aspect in _BINS))
     of_class = norms.select(*CELL, "ship_class", norm.alias("of_class"))
     of_all = norms.where(F.col("ship_class") == ALL).select(*CELL, norm.alias("of_all"))
     return (
-        observed.join(of_class, [*CELL, "ship_class"], "left")
-        .join(of_all, list(CELL), "left")
+        observed.join(broadcast_if_small(of_class), [*CELL, "ship_class"], "left")
+        .join(broadcast_if_small(of_all), list(CELL), "left")
         .groupBy("mmsi", F.timestamp_seconds(bucket_start("t", STRETCH_SEC)).alias("stretch_start"))
         .agg(
             F.expr("count(*) AS n_minutes"),

@@ -62,6 +62,27 @@ def labelled_cases(verdicts: DataFrame, first_test_day: date = common.FIRST_TEST
     )
 
 
+def tier_agreement(
+    cases: DataFrame, validated: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per tier, the labelled meetings that the rules put in it, and how many were collisions.
+
+    A meeting is "not_found" unless its pair's closest encounter lies within the window around it.
+    """
+    same_meeting = F.expr(f"abs(collision_t - unix_seconds(event_time)) <= {settings.window_sec}")
+    tiers = (
+        cases.where("is_collision IS NOT NULL")
+        .join(validated.select(*WINDOW_KEY, "tier"), list(VESSEL_PAIR), "left")
+        .groupBy(F.when(same_meeting, F.col("tier")).otherwise("not_found").alias("tier"))
+        .agg(F.expr("count(*) AS n_cases"), F.expr("count_if(is_collision) AS n_collisions"))
+    )
+    return tiers.selectExpr(
+        "*",
+        "n_collisions / n_cases AS collision_rate",
+        "try_divide(n_collisions, sum(n_collisions) OVER ()) AS share_of_collisions",
+    )
+
+
 def with_features(cases: DataFrame, tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the ``features`` vector, made of nothing but both vessels' pings in the case's window."""
     timed = cases.withColumn("collision_t", F.unix_seconds("event_time"))
@@ -73,7 +94,7 @@ def with_features(cases: DataFrame, tracks: DataFrame, settings: Settings = DEFA
         for way, start, end in (("way_in", "pre", "near"), ("way_out", "near", "post"))
     }
     return (
-        timed.join(windows.side_by_side(windows.phase_totals(pings)), list(WINDOW_KEY), "left")
+        timed.join(windows.side_by_side(pings, WINDOW_KEY), list(WINDOW_KEY), "left")
         .withColumns(windows.separations() | ways)
         .select(*cases.columns, common.feature_vector(FEATURES).alias("features"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import parse_report_time
 from searoom.functions.geo import within_km
 from searoom.functions.ids import is_ship_id
+from searoom.functions.planning import evaluated_once
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.tables import conform_reports
 
@@ -73,9 +74,7 @@ def rejection_rules(settings: Settings = DEFAULTS) -> dict[str, Column]:
 def with_reason(typed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``reason``: the first rule that a report fails, or null."""
     reason = F.coalesce(*(F.when(fails, name) for name, fails in rules.items()))
-    # Spark would push a filter on a plain column below the typing, and then parse the text again
-    # for every mention of a value in the rules. A filter on a generator's output stays put.
-    return typed.withColumn("reason", F.explode(F.array(reason)))
+    return typed.withColumn("reason", evaluated_once(reason))
 
 
 def passing(typed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -75,12 +75,14 @@ def aftermath(encounters: DataFrame, typed: DataFrame, settings: Settings = DEFA
     """Whether each side fell silent, stopped, slowed or went on, by reports of any quality.
 
     Every reported second knows the vessel's next one, so the last second inside the window tells
-    when the vessel was heard again, however much later. ``encounters`` is read twice.
+    when the vessel was heard again, however much later. ``encounters`` is read thrice.
     """
     reach = settings.window_sec
     sides = per_side(encounters.select(*WINDOW_KEY))
-    involved = typed.join(sides.select("mmsi").distinct(), "mmsi", "left_semi")
-    seconds = with_neighbours(reports_per_second(involved, settings), ["mmsi"], ["t"])
+    involved = sides.select("mmsi").distinct()
+    if joins.is_small(involved):
+        typed = typed.join(F.broadcast(involved), "mmsi", "semi")
+    seconds = with_neighbours(reports_per_second(typed, settings), ["mmsi"], ["t"])
     afterwards = f"FILTER (WHERE dt_sec >= {settings.phase_gap_sec})"
     counts = ("n_reports", "n_moving", "n_fast")
     outcome = F.expr(

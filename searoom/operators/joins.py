@@ -1,6 +1,6 @@
 """Joins on nearness in time and space. Each is an equi-join on blocks plus an exact test."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,9 @@ from searoom.functions.clock import bucket
 from searoom.functions.geo import distance_km, space_position, within_km
 
 SPACE_AXES = ("x", "y", "z")
-# A block with more boxes than this is compared in shards of about this size.
-BOXES_PER_SHARD = 1_000
-# At most this many blocks are sharded, which bounds the list of them that is broadcast. Any
-# other block then holds under 1 / MAX_SHARDED_BLOCKS of the boxes, and is compared whole.
-MAX_SHARDED_BLOCKS = 50_000
 MAX_BROADCAST_ROWS = 500_000
-# Widens every box, so that a floating-point error cannot lose a pair exactly at the limit.
-_SLACK_KM = 1e-6
+# Widens every reach, so that a floating-point error cannot lose a pair exactly at the limit.
+SLACK_KM = 1e-6
 
 
 def suffixed(frame: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
@@ -24,124 +19,14 @@ def suffixed(frame: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFra
     return frame.toDF(*(name if name in shared else f"{name}_{side}" for name in frame.columns))
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a frame of narrow rows; mark it for broadcast if small and for a shuffle if not."""
-    return frame.hint("broadcast" if frame.count() <= max_rows else "merge")
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame of narrow rows, by counting them, proves small enough to broadcast."""
+    return frame.count() <= MAX_BROADCAST_ROWS
 
 
-def overlapping_boxes(
-    boxes: DataFrame,
-    block_sizes: Mapping[str, float],
-    same: Sequence[str] = (),
-    boxes_per_shard: int = BOXES_PER_SHARD,
-) -> DataFrame:
-    """Every two boxes of different vessels that overlap and agree in the columns ``same``.
-
-    A box has ``<axis>_lo`` and ``<axis>_hi`` for each axis of ``block_sizes``. It is placed in
-    every block that it touches, and a pair is reported only by the block that holds the low
-    corner of the overlap, so no pair comes twice. A crowded block is cut into shards, and
-    no task compares more than two of them. Result columns end in ``_a`` and ``_b``.
-    """
-    placed = boxes
-    for axis, size in block_sizes.items():
-        touched = f"sequence(floor({axis}_lo / {size}D), floor({axis}_hi / {size}D))"
-        placed = placed.selectExpr("*", f"explode({touched}) AS _{axis}")
-    block = [*same, *(f"_{axis}" for axis in block_sizes)]
-    identity = ["mmsi", *(f"{axis}_lo" for axis in block_sizes)]
-    placed = _in_shards(placed, block, identity, boxes_per_shard)
-
-    # The hash leads the key because Spark sorts fastest when the first column tells rows apart.
-    key = ["_task", *block]
-    overlap_starts_here = " AND ".join(
-        f"{axis}_lo_a <= {axis}_hi_b AND {axis}_lo_b <= {axis}_hi_a"
-        f" AND floor(greatest({axis}_lo_a, {axis}_lo_b) / {size}D) = _{axis}"
-        for axis, size in block_sizes.items()
-    )
-    shards_meet = "_shard_a - _meets_b = 0 AND _shard_b - _meets_a = 0"
-    own = [name for name in boxes.columns if name not in same]
-    return (
-        suffixed(placed, "a", key)
-        .join(suffixed(placed, "b", key).hint("merge"), key)
-        .where(f"mmsi_a < mmsi_b AND {shards_meet} AND {overlap_starts_here}")
-        .selectExpr(*same, *(f"{name}_{side}" for side in "ab" for name in own))
-    )
-
-
-def _in_shards(
-    placed: DataFrame, block: Sequence[str], identity: Sequence[str], boxes_per_shard: int
-) -> DataFrame:
-    """Deal each block's boxes into shards, and copy a box once per shard that it has to meet.
-
-    ``_task`` names the block and the two shards. An ordinary block has one shard and no copies.
-    """
-    placed = placed.withColumn("_block", F.xxhash64(*block))
-    crowded = (
-        placed.groupBy("_block")
-        .agg(F.expr(f"ceil(count(*) / {boxes_per_shard}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), "_block")
-        .limit(MAX_SHARDED_BLOCKS)
-    )
-    return (
-        placed.join(F.broadcast(crowded), "_block", "left")
-        .selectExpr(
-            "*",
-            f"pmod(xxhash64({', '.join(identity)}), coalesce(_shards, 1)) AS _shard",
-            "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _meets",
-        )
-        .selectExpr("*", "xxhash64(_block, least(_shard, _meets), greatest(_shard, _meets)) _task")
-    )
-
-
-def simultaneous_neighbours(points: DataFrame, axes: Sequence[str], km: float) -> DataFrame:
-    """Every two vessels' points of the same ``t`` that differ by at most ``km`` on each axis."""
-    boxes = points.selectExpr(
-        "*",
-        *(f"{axis} AS {axis}_lo" for axis in axes),
-        *(f"{axis} + {km + _SLACK_KM}D AS {axis}_hi" for axis in axes),
-    )
-    return overlapping_boxes(boxes, dict.fromkeys(axes, 4 * km), same=["t"])
-
-
-def near_pings(pings: DataFrame, km: float, seconds: int, same: Sequence[str] = ()) -> DataFrame:
-    """Every two pings of different vessels within ``km`` and ``seconds`` of each other.
-
-    Each track is cut into short stretches. The stretches' bounding boxes, of which there are far
-    fewer than pings, are matched first, and only pings of matching stretches are compared. So no
-    ping is copied to adjacent blocks, a vessel that floods the feed is never compared with
-    itself, and the work of a busy place is spread by vessel. Adds ``dist_km`` and
-    ``time_diff_sec``. ``pings`` is read several times.
-    """
-    block_km, block_sec, step_deg = 16 * km, 4 * max(seconds, 15), km / 10
-    stretch = f"xxhash64(floor(t / {block_sec}), floor(lat / {step_deg}D), floor(lon / {step_deg}D))"
-    # Spark would infer these filters for some readers only, and could not share their shuffles.
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("mmsi", *same))
-    pings = pings.where(complete).selectExpr("*", f"{stretch} AS stretch")
-
-    reach = {"t": seconds, **dict.fromkeys(SPACE_AXES, f"{km + _SLACK_KM}D")}
-    boxes = (
-        pings.withColumns(space_position("lat", "lon"))
-        .groupBy("stretch", "mmsi", *same)
-        .agg(
-            *(F.expr(f"min({axis}) AS {axis}_lo") for axis in reach),
-            *(F.expr(f"max({axis}) + {reach[axis]} AS {axis}_hi") for axis in reach),
-        )
-    )
-    block_sizes = {"t": 2 * block_sec, **dict.fromkeys(SPACE_AXES, block_km)}
-    key_a, key_b = (["stretch_" + side, "mmsi_" + side, *same] for side in "ab")
-    matches = overlapping_boxes(boxes, block_sizes, same).selectExpr(
-        "stretch_a", "mmsi_a", *key_b, "t_lo_b", "t_hi_b"
-    )
-    places = ("lat_a", "lon_a", "lat_b", "lon_b")
-    time_diff = F.expr("abs(t_a - t_b)")
-    return (
-        matches.join(suffixed(pings, "a", same).hint("merge"), key_a)
-        .where(f"t_a BETWEEN t_lo_b - {seconds} AND t_hi_b")
-        .join(suffixed(pings, "b", same).hint("merge"), key_b)
-        .where((time_diff <= seconds) & within_km(*places, km))
-        .withColumns({"dist_km": distance_km(*places), "time_diff_sec": time_diff})
-        .drop("stretch_a", "stretch_b", "t_lo_b", "t_hi_b")
-    )
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if it is small, else for a shuffle, where Spark splits hot keys."""
+    return frame.hint("broadcast" if is_small(frame) else "merge")
 
 
 def rows_around(
@@ -176,7 +61,7 @@ def pings_near_encounters(
     encounters: DataFrame, pings: DataFrame, km: float, seconds: int
 ) -> DataFrame:
     """Join each encounter to any vessel's pings within ``km`` and ``seconds``; adds ``away_km``."""
-    reach, size = km + _SLACK_KM, 4 * km
+    reach, size = km + SLACK_KM, 4 * km
     for axis, at in space_position("collision_lat", "collision_lon").items():
         touched = F.sequence(F.floor((at - reach) / size), F.floor((at + reach) / size))
         encounters = encounters.withColumn(axis, F.explode(touched))

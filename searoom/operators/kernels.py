@@ -5,6 +5,7 @@ This module is sent to the workers by value, so they need NumPy but not this pac
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Fix = tuple[int, float, float]
 
+_UNDER_KM_PER_DEGREE = 111
+
 
 def _haversine(maths, lat1, lon1, lat2, lon2):
     """The haversine of the angle between two places, with ``math`` or, for arrays, ``numpy``."""
@@ -53,13 +56,14 @@ def essential_points(t: np.ndarray, lat: np.ndarray, lon: np.ndarray, km: float)
 
 
 def peel_spikes(
-    fixes: list[Fix], removable: list[bool], jump_km: float, jump_knots: float
-) -> list[tuple[int, int, str]]:
-    """Apply the spike rule to fixes in time order until it finds nothing.
+    rows: Iterable[tuple], first_pass: int, jump_km: float, jump_knots: float
+) -> Iterator[tuple]:
+    """Apply the spike rule to rows ``(t, lat, lon, removable)`` in time order until none is left.
 
-    Returns the index, pass and kind of each removal. A pass looks only at the fixes whose
-    neighbours the pass before took away.
+    Yields the fix, pass and kind of each removal. A pass looks only at the fixes whose neighbours
+    the pass before took away.
     """
+    fixes = list(rows)
     before = [None, *range(len(fixes) - 1)]
     after = [*range(1, len(fixes)), None]
 
@@ -78,14 +82,13 @@ def peel_spikes(
             return "first"
         return "last" if jumps_in and after[at] is None else None
 
-    removals = []
-    left = {at for at, may_go in enumerate(removable) if may_go}
-    suspects, pass_no = set(left), 1
+    left = {at for at, (*_, removable) in enumerate(fixes) if removable}
+    suspects, pass_no = set(left), first_pass
     while suspects:
         found = {at: kind for at in suspects if (kind := spike_kind(at))}
         exposed = set()
         for at, kind in found.items():
-            removals.append((at, pass_no, kind))
+            yield *fixes[at][:3], pass_no, kind
             left.remove(at)
             exposed.update((before[at], after[at]))
             if before[at] is not None:
@@ -93,50 +96,65 @@ def peel_spikes(
             if after[at] is not None:
                 before[after[at]] = before[at]
         suspects, pass_no = exposed & left, pass_no + 1
-    return removals
 
 
 @dataclass
-class TrackPiece:
-    """What one slice of time adds to a track. ``first`` is the fix that it goes on from."""
-
+class _Piece:
     first: Fix
     last: Fix
     n_fixes: int = 0
     length_km: float = 0.0
 
 
+def _as_rows(pieces: Iterable[_Piece]) -> list[tuple]:
+    return [(p.first, p.last, p.n_fixes, p.length_km) for p in pieces if p.n_fixes]
+
+
 def thread_fixes(
-    tails: list[Fix], fixes: list[Fix], max_gap_sec: int, jump_km: float, jump_knots: float
-) -> list[TrackPiece]:
+    rows: Iterable[tuple], max_gap_sec: int, jump_km: float, jump_knots: float
+) -> Iterator[tuple]:
     """Put each fix, in order, on the nearest track that can reach it, or else on a new one.
 
-    ``tails`` are the last fixes of the tracks open at the start, oldest track first.
+    Rows are ``(is_tail, t, lat, lon)``. The tails, the last fixes of the tracks open at the start,
+    come first, oldest track first. Yields ``(first, last, n_fixes, length_km)`` for each track that
+    gained fixes, ``first`` being its tail if it had one. Only open tracks are held in memory.
     """
     km_per_hour = jump_knots * KM_PER_NM
-    km_per_degree = 0.999 * math.radians(EARTH_RADIUS_KM)
-    pieces = [TrackPiece(tail, tail) for tail in tails]
-    live, now = list(pieces), None
-    for fix in fixes:
+    live: list[_Piece] = []
+    now = None
+    for row in rows:
+        is_tail, fix = row[0], row[1:]
+        if is_tail:
+            live.append(_Piece(fix, fix))
+            continue
         if fix[0] != now:
             now = fix[0]
+            yield from _as_rows(piece for piece in live if now - piece.last[0] > max_gap_sec)
             live = [piece for piece in live if now - piece.last[0] <= max_gap_sec]
         nearest, nearest_km = None, math.inf
         for piece in live:
             reach_km = max(jump_km, km_per_hour * (now - piece.last[0]) / HOUR)
-            if abs(fix[1] - piece.last[1]) * km_per_degree > reach_km:
+            if abs(fix[1] - piece.last[1]) * _UNDER_KM_PER_DEGREE > reach_km:
                 continue
             km = _leg_km(piece.last, fix)
             if km <= reach_km and km < nearest_km:
                 nearest, nearest_km = piece, km
         if nearest is None:
-            nearest, nearest_km = TrackPiece(fix, fix), 0.0
-            pieces.append(nearest)
+            nearest, nearest_km = _Piece(fix, fix), 0.0
             live.append(nearest)
         nearest.last = fix
         nearest.n_fixes += 1
         nearest.length_km += nearest_km
-    return [piece for piece in pieces if piece.n_fixes]
+    yield from _as_rows(live)
+
+
+def trace_origins(pieces: Iterable[tuple]) -> Iterator[tuple]:
+    """Put its track's first fix before each row ``(first, last, ...)``, given in time order."""
+    origins = {}
+    for first, last, *rest in pieces:
+        origin = origins.pop(tuple(first.values()), first)
+        origins[tuple(last.values())] = origin
+        yield origin, first, last, *rest
 
 
 def lowest_linked(ends: np.ndarray, other_ends: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import MINUTE
-from searoom.functions.geo import (
-    KM_PER_NM,
-    bearing_deg,
-    distance_km,
-    knots,
-    plane_position,
-    space_position,
-)
-from searoom.operators import joins
+from searoom.functions.geo import KM_PER_NM, bearing_deg, distance_km, knots, plane_position
+from searoom.operators.blocking import Extent, candidate_pairs, near_pings
+from searoom.operators.joins import rows_around
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.sequences import with_local_windows
 from searoom.operators.tracks import GAP_SEC, coordinate_at, linked_points, position_spans
@@ -48,7 +42,7 @@ def closest_approaches(
         side: F.expr(f"last(if(side = '{side}', span, NULL), true)").over(so_far) for side in SIDES
     }
     shared_seconds = (
-        joins.rows_around(sides, spans, ["mmsi"], "collision_t", reach + GAP_SEC, reach)
+        rows_around(sides, spans, ["mmsi"], "collision_t", reach + GAP_SEC, reach)
         .withColumns(current)
         .where("a IS NOT NULL AND b IS NOT NULL")
         .selectExpr(
@@ -86,19 +80,16 @@ def crossings(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .select("mmsi", "t", "lat", "lon", "next_t", "next_lat", "next_lon"),
         "legs",
     )
-    boxes = legs.selectExpr(
-        "mmsi",
-        "lat",
-        "lon",
-        "next_t - t AS sec",
-        "next_lat - lat AS north",
-        "next_lon - lon AS east",
-        "t AS t_lo",
-        f"next_t + {max_lag} AS t_hi",
-        *(f"least({axis}, next_{axis}) AS {axis}_lo" for axis in ("lat", "lon")),
-        *(f"greatest({axis}, next_{axis}) AS {axis}_hi" for axis in ("lat", "lon")),
-    )
-    block_sizes = {"t": 3 * max_lag, "lat": _CROSSING_BLOCK_DEG, "lon": _CROSSING_BLOCK_DEG}
+    extents = [
+        Extent(F.least(axis, f"next_{axis}"), F.greatest(axis, f"next_{axis}"), _CROSSING_BLOCK_DEG)
+        for axis in ("lat", "lon")
+    ]
+    extents.append(Extent(F.col("t"), F.col("next_t") + max_lag, 3 * max_lag))
+    steps = {
+        f"{step}_{side}": F.expr(f"next_{axis}_{side} - {axis}_{side}")
+        for step, axis in (("sec", "t"), ("north", "lat"), ("east", "lon"))
+        for side in SIDES
+    }
     turn = "east_a * north_b - north_a * east_b"
     fractions = {
         f"fraction_{side}": F.expr(
@@ -108,14 +99,15 @@ def crossings(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     }
     inside = f"BETWEEN {_END_MARGIN}D AND {1 - _END_MARGIN}D"
     return (
-        joins.overlapping_boxes(boxes, block_sizes)
+        candidate_pairs(legs, extents)
+        .withColumns(steps)
         .withColumns(fractions)
-        .withColumn("lag", F.expr("t_lo_b - t_lo_a + fraction_b * sec_b - fraction_a * sec_a"))
+        .withColumn("lag", F.expr("t_b - t_a + fraction_b * sec_b - fraction_a * sec_a"))
         .where(f"fraction_a {inside} AND fraction_b {inside} AND abs(lag) <= {max_lag}")
         .selectExpr(
             *VESSEL_PAIR,
-            "t_lo_a AS leg_t_a",
-            "t_lo_b AS leg_t_b",
+            "t_a AS leg_t_a",
+            "t_b AS leg_t_b",
             "lat_a + fraction_a * north_a AS lat",
             "lon_a + fraction_a * east_a AS lon",
             *fractions,
@@ -137,7 +129,7 @@ def predicted_approaches(
     moving = with_local_windows(charted, MINUTE, 0, moves).where(f"dt = {MINUTE}")
     moving = materialize(moving.select("mmsi", "t", "x", "y", "dx", "dy"), "velocities")
     return (
-        joins.simultaneous_neighbours(moving, ["x", "y"], range_km)
+        candidate_pairs(moving, [Extent.of_point(F.col(axis), range_km) for axis in "xy"], ["t"])
         .selectExpr(*VESSEL_PAIR, "t", *(f"{n}_b - {n}_a AS {n}" for n in ("x", "y", "dx", "dy")))
         .selectExpr("*", "sqrt(x * x + y * y) AS range_km", "dx * dx + dy * dy AS pace_squared")
         .selectExpr("*", "try_divide(-(x * dx + y * dy), pace_squared) AS lead")
@@ -161,12 +153,10 @@ def nearest_neighbours(minutes: DataFrame, km: float = KM_PER_NM) -> DataFrame:
 
     ``minutes`` is read several times.
     """
-    points = minutes.select("mmsi", "t", "lat", "lon").withColumns(space_position("lat", "lon"))
+    both_ways = "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, other)"
     crowding = (
-        joins.simultaneous_neighbours(points, joins.SPACE_AXES, km)
-        .withColumn("km", distance_km("lat_a", "lon_a", "lat_b", "lon_b"))
-        .where(F.col("km") <= km)
-        .selectExpr("t", "km", "stack(2, mmsi_a, mmsi_b, mmsi_b, mmsi_a) AS (mmsi, other)")
+        near_pings(minutes, km, seconds=0)
+        .selectExpr("t_a AS t", "dist_km AS km", both_ways)
         .groupBy("t", "mmsi")
         .agg(F.expr("count(*) AS n"), F.expr("min(struct(km, other)) AS nearest"))
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from searoom.functions import text
 from searoom.functions.clock import bucket
 from searoom.functions.geo import grid_cell, grid_index, middle_lon
+from searoom.operators.blocking import near_pings
 from searoom.operators.cleaning import PING_COLUMNS, TRACK_ORDER
-from searoom.operators.joins import near_pings
 from searoom.operators.sequences import with_running_total
 from searoom.settings import DEFAULTS, Settings
 

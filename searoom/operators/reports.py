@@ -1,4 +1,4 @@
-"""Results for people: the result record, diagnostics, shortlists and data for maps."""
+"""Results for people: the result record, diagnostics and shortlists."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import select_with_timestamps, utc_day
-from searoom.functions.geo import mercator_x, mercator_y
 from searoom.functions.text import label
-from searoom.operators.cleaning import TRACK_ORDER
-from searoom.operators.copies import expand_copies
 from searoom.operators.pairing import PAIR_TEXT, VESSEL_PAIR, top_ranked
 from searoom.operators.validation import QUALIFIES, preference
-from searoom.operators.windows import SIDES, WINDOW_KEY, window_pings
-from searoom.settings import DEFAULTS, Settings
 
 VESSEL_COLUMNS = ("mmsi_a", "name_a", "ship_type_a", "mmsi_b", "name_b", "ship_type_b")
 PLACE_COLUMNS = ("collision_ts", "collision_lat", "collision_lon")
@@ -24,10 +19,6 @@ DISTANCES = (
 RATES = ("approach_rate_knots", "diverge_rate_knots")
 FEATURE_COLUMNS = (*(f"{name}_km" for name in DISTANCES), *RATES)
 
-# A map shows this share of its content's width, plus this many metres, beyond each edge.
-MAP_MARGIN_SHARE = 0.3
-MAP_MARGIN_M = 500
-
 
 def result_records(validated: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Encounters as they are reported: clean names, metres, and sensible numbers of decimals."""
@@ -80,70 +71,3 @@ def daily_shortlist(validated: DataFrame, per_day: int = 10) -> DataFrame:
         "event_day", "day_rank", "mmsi_a", "name_a", "mmsi_b", "name_b", "collision_ts", "dist_km",
         "validation_score", "tier",
     )
-
-
-def map_tracks(
-    encounters: DataFrame,
-    tracks: DataFrame,
-    settings: Settings = DEFAULTS,
-    ids: Sequence[str] = (),
-) -> DataFrame:
-    """Both vessels' reports around each encounter, numbered and in Web Mercator metres.
-
-    ``ids`` are the columns that tell encounters apart. The numbering sorts one vessel's distinct
-    pings of one window, and repeats are restored afterwards.
-    """
-    named = encounters.select(*dict.fromkeys((*ids, *WINDOW_KEY)), "name_a", "name_b")
-    track = Window.partitionBy(*ids, "mmsi")
-    so_far = track.orderBy(*TRACK_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    pings = window_pings(named, tracks, settings).withColumns(
-        {
-            "n_before": F.sum("copies").over(so_far) - F.col("copies"),
-            "n_in_track": F.sum("copies").over(track),
-            "vessel_label": F.when(F.col("side") == "a", label("name_a")).otherwise(label("name_b")),
-            "x_m": mercator_x("lon"),
-            "y_m": mercator_y("lat"),
-        }
-    )
-    numbered = (
-        expand_copies(pings)
-        .withColumn("seq", F.expr("n_before + copy_no"))
-        .selectExpr("*", "seq = 1 AS is_start", "seq = n_in_track AS is_end")
-    )
-    return select_with_timestamps(
-        numbered,
-        *ids, "mmsi", "seq", "side", "vessel_label", "ts", "dt_sec", "lat", "lon", "sog", "x_m",
-        "y_m", "is_start", "is_end",
-    )
-
-
-def map_frames(encounters: DataFrame, tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per encounter, in Web Mercator metres: its marker, the tracks' ends and the map's extent."""
-    place = ("collision_lat", "collision_lon")
-    ends = {
-        f"{side}_{end}": f"{pick}(struct(t, lat, lon)) FILTER (WHERE side = '{side}')"
-        for side in SIDES
-        for end, pick in (("start", "min"), ("end", "max"))
-    }
-    # The projection keeps the order of coordinates, so only the extremes need projecting.
-    corners = {
-        corner: f"struct({outer}({pick}(lat), collision_lat) lat, {outer}({pick}(lon), collision_lon) lon)"
-        for corner, outer, pick in (("low", "least", "min"), ("high", "greatest", "max"))
-    }
-    points = {"event": "struct(collision_lat AS lat, collision_lon AS lon)", **ends, **corners}
-    projected = {}
-    for point in points:
-        projected[f"{point}_x"] = mercator_x(f"{point}.lon")
-        projected[f"{point}_y"] = mercator_y(f"{point}.lat")
-    extent = []
-    for axis in "xy":
-        margin = f"({MAP_MARGIN_SHARE}D * (high_{axis} - low_{axis}) + {MAP_MARGIN_M})"
-        extent += [f"low_{axis} - {margin} AS min_{axis}", f"high_{axis} + {margin} AS max_{axis}"]
-    markers = [f"{point}_{axis}" for point in ("event", *ends) for axis in "xy"]
-    return (
-        window_pings(encounters.select(*WINDOW_KEY, *place), tracks, settings)
-        .groupBy(*VESSEL_PAIR, *place)
-        .agg(*(F.expr(f"{sql} AS {point}") for point, sql in points.items()))
-        .withColumns(projected)
-        .selectExpr(*VESSEL_PAIR, *markers, *extent)
-    )

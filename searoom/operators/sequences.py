@@ -7,11 +7,15 @@ per key, and the calendar bounds their number however much a vessel sends. The r
 those of an unsliced window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from searoom.functions.clock import HOUR, bucket
 
@@ -19,6 +23,8 @@ SLICE_SEC = HOUR
 # For frames with at most one row per vessel and second, where longer slices are still small.
 OVERLAPPING_SLICE_SEC = 6 * HOUR
 
+_ROWS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -176,3 +182,33 @@ def runs(
     closes_slice = F.col("_run") == F.max("_run").over(Window.partitionBy(*keys, "_slice"))
     pieces = pieces.withColumn("_inside", F.when(~(opens_slice | closes_slice), F.col("_slice")))
     return merge(pieces, "_inside", opens_slice).drop("_inside", "_run")
+
+
+def sweep_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    values: Sequence[str],
+    sweep: Callable[[Iterator[tuple]], Iterable[tuple]],
+    found_schema: str,
+) -> DataFrame:
+    """Stream each group's ``values``, in order, through a Python function, for sequential rules.
+
+    The result has the keys and the columns of the tuples that ``sweep`` yields. Groups share Arrow
+    batches, so small ones are cheap, and a large one need never be in memory as a whole.
+    """
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(found_schema)])
+    arrow_schema, n_keys = to_arrow_schema(schema), len(keys)
+
+    def sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def unpack(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
+            lists = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+            return zip(zip(*lists[:n_keys]), zip(*lists[n_keys:]))
+
+        groups = groupby(chain.from_iterable(map(unpack, batches)), key=lambda row: row[0])
+        found = (key + out for key, group in groups for out in sweep(row[1] for row in group))
+        while chunk := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.select(*keys, *values).mapInArrow(sweep_partition, schema)

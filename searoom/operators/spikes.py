@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.geo import distance_km, knots
+from searoom.functions.clock import HOUR
+from searoom.functions.geo import KM_PER_NM, distance_km, knots
 from searoom.operators import cleaning
 from searoom.operators.cleaning import PING_COLUMNS, RULE_NAMES, TRACK_ORDER
 from searoom.operators.copies import collapse_copies, expand_copies
@@ -28,40 +29,51 @@ def with_adjacent_fixes(
     return with_neighbours(pings, [*scope, "mmsi"], order, ["lat", "lon"])
 
 
-def with_legs(pings: DataFrame, legs: Sequence[str] = tuple(LEGS)) -> DataFrame:
+def leg_km(leg: str) -> Column:
+    """The length of the leg ``prev``, ``next`` or ``bridge``; null if it lacks an end."""
+    start, end = LEGS[leg]
+    return distance_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
+
+
+def with_legs(pings: DataFrame) -> DataFrame:
     """Add ``_km``, ``_sec`` and ``_knots`` of the legs ``prev``, ``next`` and ``bridge``.
 
     A leg that lacks an end has 0 km, 0 knots and null seconds.
     """
     measures = {}
-    for leg in legs:
-        start, end = LEGS[leg]
-        length = distance_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
-        measures[f"{leg}_km"] = F.coalesce(length, F.lit(0.0))
+    for leg, (start, end) in LEGS.items():
+        measures[f"{leg}_km"] = F.coalesce(leg_km(leg), F.lit(0.0))
         measures[f"{leg}_sec"] = F.expr(f"{end}t - {start}t")
-    speeds = {f"{leg}_knots": knots(f"{leg}_km", f"{leg}_sec") for leg in legs}
+    speeds = {f"{leg}_knots": knots(f"{leg}_km", f"{leg}_sec") for leg in LEGS}
     return pings.withColumns(measures).withColumns(speeds)
 
 
 def is_jump(leg: str, settings: Settings) -> Column:
-    """Whether a leg of ``with_legs`` is too long and too fast for a vessel. Never null."""
-    return F.expr(f"{leg}_km > {settings.jump_km}D AND {leg}_knots > {settings.jump_knots}D")
+    """Whether a leg is too long and too fast for a vessel; null if it lacks an end."""
+    start, end = LEGS[leg]
+    seconds = f"({end}t - {start}t)"
+    reach_km = f"greatest({settings.jump_km}D, {settings.jump_knots * KM_PER_NM}D * {seconds} / {HOUR})"
+    return F.expr(f"{seconds} > 0") & (leg_km(leg) > F.expr(reach_km))
+
+
+def is_loose(settings: Settings) -> Column:
+    """Whether a ping has no good leg. One that was received twice has a good leg to its copy."""
+    held = [(~is_jump(leg, settings)).eqNullSafe(True) for leg in ("prev", "next")]
+    return F.expr("copies = 1") & ~held[0] & ~held[1]
 
 
 def with_spike_kind(pings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the legs and ``spike_kind`` to distinct pings that have their adjacent fixes.
+    """Add ``spike_kind`` to distinct pings that have their adjacent fixes; null for good pings.
 
     A spike is "isolated" if the track jumps to it and back, and "first" or "last" if its only leg
-    is a jump. A ping received twice has its own copy for a neighbour and so is never a spike.
+    is a jump.
     """
-    jumps_in, jumps_out = is_jump("prev", settings), is_jump("next", settings)
     kind = (
-        F.when(F.expr("copies > 1"), None)
-        .when(jumps_in & jumps_out & ~is_jump("bridge", settings), "isolated")
-        .when(F.expr("prev_t IS NULL") & jumps_out, "first")
-        .when(F.expr("next_t IS NULL") & jumps_in, "last")
+        F.when(F.expr("prev_t IS NULL AND next_t IS NOT NULL"), "first")
+        .when(F.expr("next_t IS NULL AND prev_t IS NOT NULL"), "last")
+        .when(~is_jump("bridge", settings), "isolated")
     )
-    return with_legs(pings).withColumn("spike_kind", kind)
+    return pings.withColumn("spike_kind", F.when(is_loose(settings), kind))
 
 
 def leads_second() -> Column:
@@ -155,11 +167,10 @@ def displaced_runs(
     jump to the vessel's next, which leaves only the pings that end a jump to be looked at.
     """
     landings = (
-        with_legs(number_pings(pings), ["prev"])
+        number_pings(pings)
         .where(is_jump("prev", settings))
-        .selectExpr(
-            "mmsi", "seq", *FIX, "prev_km AS jump_km", "struct(prev_t, prev_lat, prev_lon) AS origin"
-        )
+        .withColumn("jump_km", leg_km("prev"))
+        .selectExpr("mmsi", "seq", *FIX, "jump_km", "struct(prev_t, prev_lat, prev_lon) AS origin")
     )
     between_jumps = with_neighbours(
         materialize(landings, "jumps"), ["mmsi"], ["t"], ["lat", "lon", "seq", "origin"]
@@ -173,6 +184,5 @@ def displaced_runs(
         "origin.*",
         *(f"next_{name}" for name in FIX),
     )
-    return with_legs(between_jumps, ["bridge"]).where(
-        F.col("n_pings").between(2, max_pings) & ~is_jump("bridge", settings)
-    )
+    is_short = F.col("n_pings").between(2, max_pings)
+    return between_jumps.where(is_short & ~is_jump("bridge", settings))

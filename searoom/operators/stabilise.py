@@ -5,16 +5,15 @@ Only *loose* pings, all of whose legs are jumps, can go. Each run of loose pings
 ones is therefore a problem of its own, and nearly always a tiny one that a task settles at once.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.operators import kernels, spikes
 from searoom.operators.copies import collapse_copies
-from searoom.operators.sequences import with_neighbours, with_running_total
+from searoom.operators.sequences import sweep_groups, with_neighbours, with_running_total
 from searoom.operators.spikes import FIX
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -23,7 +22,7 @@ MAX_RUN_PER_TASK = 500_000
 
 _RUN = ["mmsi", "run_no"]
 _ADJACENT = tuple(f"{side}_{name}" for side in ("prev", "next") for name in FIX)
-_REMOVALS = "mmsi string, t long, lat double, lon double, pass_no int, spike_kind string"
+_REMOVAL = "t long, lat double, lon double, pass_no int, spike_kind string"
 
 
 def spikes_until_stable(
@@ -60,11 +59,9 @@ def without_spikes(pings: DataFrame, removed: DataFrame) -> DataFrame:
 
 def _loose_runs(fixes: DataFrame, settings: Settings) -> DataFrame:
     """The loose pings with their adjacent fixes, this pass's verdict and their ``run_no``."""
-    no_hold_behind = F.expr("prev_t IS NULL") | spikes.is_jump("prev", settings)
-    no_hold_ahead = F.expr("next_t IS NULL") | spikes.is_jump("next", settings)
     loose = materialize(
         spikes.with_spike_kind(spikes.with_adjacent_fixes(fixes, order=FIX), settings)
-        .where(F.expr("copies = 1") & no_hold_behind & no_hold_ahead)
+        .where(spikes.is_loose(settings))
         .selectExpr("mmsi", *FIX, *_ADJACENT, "spike_kind", "t AS loose_t"),
         "loose",
     )
@@ -98,16 +95,11 @@ def _survivors_between_anchors(loose: DataFrame) -> DataFrame:
 
 
 def _settle_in_tasks(loose: DataFrame, first_pass: int, settings: Settings) -> DataFrame:
-    limits = (settings.jump_km, settings.jump_knots)
-
-    def settle(run: pa.Table) -> pa.Table:
-        run = run.sort_by("t")
-        fixes = list(zip(*(run[name].to_pylist() for name in FIX), strict=True))
-        found = kernels.peel_spikes(fixes, run["removable"].to_pylist(), *limits)
-        places = pa.array([at for at, _, _ in found], pa.int64())
-        passes = pa.array([first_pass - 1 + number for _, number, _ in found], pa.int32())
-        kinds = pa.array([kind for _, _, kind in found], pa.string())
-        removed = run.select(["mmsi", *FIX]).take(places)
-        return removed.append_column("pass_no", passes).append_column("spike_kind", kinds)
-
-    return _with_anchors(loose).drop("spike_kind").groupBy(*_RUN).applyInArrow(settle, _REMOVALS)
+    peel = partial(
+        kernels.peel_spikes,
+        first_pass=first_pass,
+        jump_km=settings.jump_km,
+        jump_knots=settings.jump_knots,
+    )
+    runs = _with_anchors(loose)
+    return sweep_groups(runs, _RUN, ["t"], [*FIX, "removable"], peel, _REMOVAL).drop("run_no")

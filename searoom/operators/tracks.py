@@ -27,8 +27,8 @@ def track_points(tracks: DataFrame) -> DataFrame:
 def linked_points(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Track points with the next point's fix, and whether the leg to it ``is_usable``."""
     ahead = {f"next_{name}": f"lead({name}) OVER ({{track}})" for name in spikes.FIX}
-    points = spikes.with_legs(with_local_windows(track_points(tracks), 0, GAP_SEC, ahead), ["next"])
-    usable = F.expr(f"(next_sec <= {GAP_SEC}) IS TRUE") & ~spikes.is_jump("next", settings)
+    usable = F.expr(f"(next_t - t <= {GAP_SEC}) IS TRUE") & ~spikes.is_jump("next", settings)
+    points = with_local_windows(track_points(tracks), 0, GAP_SEC, ahead)
     return points.withColumn("is_usable", usable)
 
 
@@ -58,9 +58,9 @@ def resample(tracks: DataFrame, settings: Settings = DEFAULTS, step_sec: int = M
 
 def with_sailed_km(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the distance sailed to each ping: 0 within a second, after a pause and after a jump."""
-    sailed = F.col("prev_sec").between(1, PAUSE_SEC) & ~spikes.is_jump("prev", settings)
-    legs = spikes.with_legs(spikes.with_adjacent_fixes(tracks), ["prev"])
-    return legs.withColumn("sailed_km", F.when(sailed, F.col("prev_km")).otherwise(0.0))
+    sailed = F.expr(f"t - prev_t BETWEEN 1 AND {PAUSE_SEC}") & ~spikes.is_jump("prev", settings)
+    sailed_km = F.when(sailed, spikes.leg_km("prev")).otherwise(0.0)
+    return spikes.with_adjacent_fixes(tracks).withColumn("sailed_km", sailed_km)
 
 
 def voyages(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -108,7 +108,7 @@ def vessels_by_day_and_overall(sketches: DataFrame) -> DataFrame:
 
 def motion_quantiles(pings: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Estimated quantiles of reported speed, implied speed and reporting interval per class."""
-    legs = spikes.with_legs(spikes.with_adjacent_fixes(collapse_copies(pings, PING_COLUMNS)), ["prev"])
+    legs = spikes.with_legs(spikes.with_adjacent_fixes(collapse_copies(pings, PING_COLUMNS)))
     values = legs.where("prev_sec > 0").select(
         ship_class("ship_type").alias("ship_class"),
         F.expr(

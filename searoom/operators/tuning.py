@@ -11,7 +11,7 @@ from searoom.functions import text
 from searoom.functions.clock import bucket
 from searoom.functions.geo import grid_cell
 from searoom.operators import pairing
-from searoom.operators.joins import near_pings
+from searoom.operators.blocking import near_pings
 from searoom.operators.pairing import PAIR_KEY, VESSEL_PAIR
 from searoom.settings import DEFAULTS, Settings
 

@@ -7,34 +7,27 @@ results yield the real tails, and the slices that assumed otherwise run again un
 The outcome is then exactly that of one sequential sweep.
 """
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from searoom.functions.clock import HOUR, bucket
 from searoom.operators import kernels
-from searoom.operators.sequences import with_running_total
+from searoom.operators.sequences import sweep_groups, with_running_total
 from searoom.operators.spikes import FIX
 from searoom.operators.tracks import GAP_SEC
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 
 _SLICE = ["mmsi", "slice"]
-_FIX_TYPE = pa.struct([("t", pa.int64()), ("lat", pa.float64()), ("lon", pa.float64())])
-_PIECES = pa.schema(
-    [
-        ("mmsi", pa.string()),
-        ("slice", pa.int64()),
-        ("first", _FIX_TYPE),
-        ("last", _FIX_TYPE),
-        ("n_fixes", pa.int64()),
-        ("length_km", pa.float64()),
-    ]
-)
-
-
-def untangle(pings: DataFrame, settings: Settings = DEFAULTS, slice_sec: int = 6 * HOUR) -> DataFrame:
+_FIX_TYPE = "struct<t: long, lat: double, lon: double>"
+_PIECE = f"first {_FIX_TYPE}, last {_FIX_TYPE}, n_fixes long, length_km double"
+
+
+def untangle(
+    pings: DataFrame, settings: Settings = DEFAULTS, slice_sec: int = 6 * HOUR
+) -> DataFrame:
     """Per id and ``track_no``: ``start_t``, ``end_t``, ``n_fixes`` and ``length_km``."""
     if slice_sec < GAP_SEC:
         raise ValueError(f"a slice must last at least {GAP_SEC} seconds")
@@ -49,7 +42,7 @@ def untangle(pings: DataFrame, settings: Settings = DEFAULTS, slice_sec: int = 6
         stale = materialize(differences.select(*_SLICE).distinct(), "stale")
         if stale.isEmpty():
             break
-        again = _thread(fixes.join(stale, _SLICE, "semi"), tails.join(stale, _SLICE, "semi"), settings)
+        again = _thread(*(rows.join(stale, _SLICE, "semi") for rows in (fixes, tails)), settings)
         pieces = materialize(pieces.join(stale, _SLICE, "anti").unionByName(again), "pieces")
         assumed = tails
 
@@ -77,34 +70,26 @@ def _crosses_seam(slice_sec: int) -> Column:
 
 def _thread(fixes: DataFrame, tails: DataFrame, settings: Settings) -> DataFrame:
     """The pieces of track that each slice makes of its fixes, given its tails."""
-    limits = (GAP_SEC, settings.jump_km, settings.jump_knots)
-
-    def thread_slice(key: tuple, rows: pa.Table) -> pa.Table:
-        # Only tails have a seniority, and nulls sort last.
-        rows = rows.sort_by([(name, "ascending") for name in ("seniority", *FIX)])
-        n_tails = len(rows) - rows["seniority"].null_count
-        ordered = list(zip(*(rows[name].to_numpy().tolist() for name in FIX), strict=True))
-        found = kernels.thread_fixes(ordered[:n_tails], ordered[n_tails:], *limits)
-        where = {"mmsi": key[0].as_py(), "slice": key[1].as_py()}
-        return pa.Table.from_pylist([where | vars(piece) for piece in found], _PIECES)
-
+    thread = partial(
+        kernels.thread_fixes,
+        max_gap_sec=GAP_SEC,
+        jump_km=settings.jump_km,
+        jump_knots=settings.jump_knots,
+    )
     rows = fixes.unionByName(tails, allowMissingColumns=True)
-    return rows.groupBy(*_SLICE).applyInArrow(thread_slice, from_arrow_schema(_PIECES))
+    rows = rows.withColumn("is_tail", F.col("seniority").isNotNull())
+    order = [F.asc_nulls_last("seniority"), *FIX]
+    return sweep_groups(rows, _SLICE, order, ["is_tail", *FIX], thread, _PIECE)
 
 
 def _with_origin(crossing: DataFrame) -> DataFrame:
-    """Add the first fix of the whole track to the pieces at seams, a few per id and slice."""
-    schema = _PIECES.append(pa.field("origin", _FIX_TYPE))
-
-    def trace(pieces: pa.Table) -> pa.Table:
-        rows = pieces.sort_by("slice").to_pylist()
-        origins = {}
-        for row in rows:
-            row["origin"] = origins.pop(tuple(row["first"].values()), row["first"])
-            origins[tuple(row["last"].values())] = row["origin"]
-        return pa.Table.from_pylist(rows, schema)
-
-    return crossing.groupBy("mmsi").applyInArrow(trace, from_arrow_schema(schema))
+    """Add the first fix of the whole track to the pieces at seams.
+
+    Open tracks end over ``jump_km`` apart, so the size of the sea bounds their number at a seam.
+    """
+    values = ["first", "last", "n_fixes", "length_km", "slice"]
+    traced = f"origin {_FIX_TYPE}, {_PIECE}, slice long"
+    return sweep_groups(crossing, ["mmsi"], ["slice"], values, kernels.trace_origins, traced)
 
 
 def _tails(crossing: DataFrame, slice_sec: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.functions.planning import evaluated_once
 from searoom.operators.windows import SIDES, with_features
 from searoom.settings import DEFAULTS, Settings
 
@@ -72,16 +73,13 @@ SCORE_PARTS = {
     ),
     "flag_cost": " + ".join(f"if({holds}, {{{name}_cost}}, 0)" for name, holds in OBJECTIONS.items()),
 }
-VERDICT = {
-    "validation_score": "reward - distance_cost - flag_cost",
-    "tier": f"CASE WHEN {' OR '.join(OBJECTIONS.values())} THEN 'rejected'" + """
-        WHEN pre_dist_km IS NULL THEN 'fallback'
-        WHEN post_condition AND (has_approach OR very_close) THEN 'strict'
-        WHEN approach_km > {relaxed_approach_km} OR dist_km <= {relaxed_dist_km}
-            OR near_dist_km <= {relaxed_near_km} THEN 'relaxed'
-        ELSE 'fallback'
-    END""",
-}
+TIER = f"CASE WHEN {' OR '.join(OBJECTIONS.values())} THEN 'rejected'" + """
+    WHEN pre_dist_km IS NULL THEN 'fallback'
+    WHEN post_condition AND (has_approach OR very_close) THEN 'strict'
+    WHEN approach_km > {relaxed_approach_km} OR dist_km <= {relaxed_dist_km}
+        OR near_dist_km <= {relaxed_near_km} THEN 'relaxed'
+    ELSE 'fallback'
+END"""
 
 
 def assess(
@@ -102,7 +100,8 @@ def assess(
         features.withColumns(columns(CHECKS, "({}) IS TRUE"))
         .withColumns(columns(COMBINED_CHECKS))
         .withColumns(columns(SCORE_PARTS))
-        .withColumns(columns(VERDICT))
+        .withColumn("validation_score", F.expr("reward - distance_cost - flag_cost"))
+        .withColumn("tier", evaluated_once(F.expr(TIER.format(**limits))))
     )
 
 

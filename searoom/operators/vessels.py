@@ -11,6 +11,7 @@ from searoom.functions.geo import distance_km
 from searoom.functions.ids import is_ship_id
 from searoom.functions.text import BLANK_WORDS, folded
 from searoom.operators import spikes
+from searoom.operators.joins import broadcast_if_small
 from searoom.operators.sequences import Totals, as_spans, runs, with_neighbours, with_running_total
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -75,12 +76,12 @@ def data_quality(judged: DataFrame, tracks: DataFrame, settings: Settings = DEFA
         .where(is_ship_id("mmsi"))
     )
     kept = (
-        spikes.with_legs(spikes.with_adjacent_fixes(tracks), ["prev"])
+        spikes.with_adjacent_fixes(tracks)
         .groupBy("mmsi")
         .agg(
             F.sum("copies").alias("n_kept"),
             F.count_if(spikes.is_jump("prev", settings)).alias("n_jumps"),
-            F.expr("median(nullif(prev_sec, 0)) AS median_interval_sec"),
+            F.expr("median(nullif(t - prev_t, 0)) AS median_interval_sec"),
         )
     )
     return received.join(kept, "mmsi", "left").selectExpr(
@@ -121,7 +122,7 @@ def risk_ranking(sailed: DataFrame, validated: DataFrame) -> DataFrame:
         name="as_bad_or_worse",
         slices=-F.col("n_strict"),
     )
-    return vessels.join(ranks, record).selectExpr(
+    return vessels.join(broadcast_if_small(materialize(ranks, "ranks")), record).selectExpr(
         *vessels.columns,
         "if(sailed_km >= 1, 100 * n_encounters / sailed_km, NULL) AS encounters_per_100km",
         "as_bad_or_worse - count + 1 AS risk_rank",

@@ -40,54 +40,49 @@ def window_pings(
     return pings.withColumn("phase", phase)
 
 
-def phase_totals(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Count, sums and bounding box of window pings per side and phase, null phase included."""
-    return pings.groupBy(*scope, *WINDOW_KEY, "side", "phase").agg(
-        F.expr("sum(copies) AS n_pings"),
-        *(F.expr(f"sum({name} * copies) AS sum_{name}") for name in _AVERAGED),
-        *(F.expr(f"{end}({on}) AS {end}_{on}") for end in ("min", "max") for on in ("lat", "lon")),
-    )
-
-
-def phase_means(totals: DataFrame) -> DataFrame:
-    """Each side's centroid and mean speed in each phase in which it was heard."""
-    return totals.where("phase IS NOT NULL").selectExpr(
-        *VESSEL_PAIR,
-        "side",
-        "phase",
-        "n_pings",
-        *(f"sum_{name} / n_pings AS mean_{name}" for name in _AVERAGED),
+def phase_means(pings: DataFrame) -> DataFrame:
+    """From window pings, each side's centroid and mean speed in each phase that it was heard in."""
+    return (
+        pings.where("phase IS NOT NULL")
+        .groupBy(*VESSEL_PAIR, "side", "phase")
+        .agg(_count().alias("n_pings"), *(_mean(name).alias(f"mean_{name}") for name in _AVERAGED))
     )
 
 
-def movement(totals: DataFrame) -> DataFrame:
-    """Each side's mean speed, and the diagonal of the box that it stayed in, over the window."""
-    return totals.groupBy(*VESSEL_PAIR, "side").agg(
-        F.expr("sum(n_pings) AS n_pings"),
-        F.expr("sum(sum_sog) / sum(n_pings) AS mean_sog"),
-        distance_km("min(min_lat)", "min(min_lon)", "max(max_lat)", "max(max_lon)").alias("span_km"),
+def movement(pings: DataFrame) -> DataFrame:
+    """From window pings, each side's mean speed and the diagonal of the box that it stayed in."""
+    return pings.groupBy(*VESSEL_PAIR, "side").agg(
+        _count().alias("n_pings"), _mean("sog").alias("mean_sog"), _span_km().alias("span_km")
     )
 
 
-def side_by_side(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Phase totals as one row per encounter: ``a_n``, ``a_span_km``, ``b_pre_lat`` and so on."""
-    columns = []
+def side_by_side(pings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Window pings as one row per ``key``, with ``a_n``, ``a_span_km``, ``b_pre_lat`` and so on."""
+    columns = {}
     for side in SIDES:
-        of_side = f"FILTER (WHERE side = '{side}')"
-        box = (f"{end}({end}_{on}) {of_side}" for end in ("min", "max") for on in ("lat", "lon"))
-        columns += [
-            F.expr(f"coalesce(sum(n_pings) {of_side}, 0) AS {side}_n"),
-            F.expr(f"sum(sum_sog) {of_side} / sum(n_pings) {of_side} AS {side}_sog"),
-            F.coalesce(distance_km(*box), F.lit(0.0)).alias(f"{side}_span_km"),
-        ]
+        of_side = f"side = '{side}'"
+        columns[f"{side}_n"] = _count(of_side)
+        columns[f"{side}_sog"] = _mean("sog", of_side)
+        columns[f"{side}_span_km"] = _span_km(of_side)
         for phase in PHASES:
-            of_phase = f"FILTER (WHERE side = '{side}' AND phase = '{phase}')"
-            columns.append(F.expr(f"coalesce(max(n_pings) {of_phase}, 0) AS {side}_{phase}_n"))
-            columns += [
-                F.expr(f"max(sum_{name} / n_pings) {of_phase} AS {side}_{phase}_{name}")
-                for name in _AVERAGED
-            ]
-    return totals.groupBy(*scope, *WINDOW_KEY).agg(*columns)
+            of_phase = f"{of_side} AND phase = '{phase}'"
+            columns[f"{side}_{phase}_n"] = _count(of_phase)
+            columns |= {f"{side}_{phase}_{name}": _mean(name, of_phase) for name in _AVERAGED}
+    return pings.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))
+
+
+def _count(among: str = "true") -> Column:
+    return F.expr(f"coalesce(sum(copies) FILTER (WHERE {among}), 0)")
+
+
+def _mean(name: str, among: str = "true") -> Column:
+    only = f"FILTER (WHERE {among})"
+    return F.expr(f"sum({name} * copies) {only} / sum(copies) {only}")
+
+
+def _span_km(among: str = "true") -> Column:
+    box = (f"{end}({on}) FILTER (WHERE {among})" for end in ("min", "max") for on in ("lat", "lon"))
+    return F.coalesce(distance_km(*box), F.lit(0.0))
 
 
 def centroid(side: str, phase: str) -> tuple[str, str]:
@@ -111,10 +106,10 @@ def with_features(
 ) -> DataFrame:
     """Add both sides' movement, their separation per phase, and how fast they closed and parted.
 
-    Rows that describe the same meeting share one window. ``encounters`` is read twice.
+    One join and one aggregation do it all: the encounters, whose rows must be distinct, are
+    themselves the grouping key.
     """
-    key = [*scope, *WINDOW_KEY]
-    pings = window_pings(encounters.selectExpr(*key).distinct(), tracks, settings, scope)
+    pings = window_pings(encounters, tracks, settings, scope)
     offsets = {
         f"{side}_to_near_km": distance_km("collision_lat", "collision_lon", *centroid(side, "near"))
         for side in SIDES
@@ -126,7 +121,7 @@ def with_features(
         changes[f"{name}_km"] = F.expr(change_km)
         changes[f"{name}_rate_knots"] = knots(f"greatest({change_km}, 0)", to_phase_middle_sec)
     return (
-        encounters.join(side_by_side(phase_totals(pings, scope), scope), key, "left")
+        side_by_side(pings, encounters.columns)
         .withColumns(separations() | offsets)
         .withColumns(changes)
     )

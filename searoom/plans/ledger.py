@@ -71,6 +71,7 @@ class EncounterLedger:
     def add_pings(self, pings: DataFrame) -> None:
         """Merge clean pings of any days into the stored tables."""
         with scratch_scope(), self.store.transaction():
+            self.store.pin("settings", self.settings.as_dict())
             arrived = materialize(pings.select(*PING_COLUMNS, utc_day("t").alias("day")), "arrived")
             touched = distinct_days(arrived, "day")
             self._rewrite_pings(arrived, touched)
@@ -133,7 +134,11 @@ class EncounterLedger:
         if self.validated:
             checked = validation.validate(materialize(daily, "daily"), tracks, self.settings)
             daily = checked.select(*daily.columns, "validation_score", "tier")
-        self.store.replace("daily", daily, by="day", only=days)
+        is_revised = F.col("day").isin(sorted(days))
+        daily = daily.where(is_revised)
+        if "daily" in self.store:
+            daily = daily.unionByName(self.store.read("daily").where(~is_revised))
+        self.store.replace("daily", daily)
 
     def _pick_closest(self) -> None:
         daily = self.store.read("daily")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from searoom.operators import pairing, reports, spikes, validation
+from searoom.operators import maps, pairing, reports, spikes, validation
 from searoom.operators.spikes import FUNNEL_STEPS
 from searoom.operators.validation import QUALIFYING_TIERS
 from searoom.settings import DEFAULTS, Settings
@@ -91,7 +91,7 @@ def store_map_tracks(
     ids: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store both vessels' map-ready tracks of each encounter, by vessel and time, as ``tracks``."""
-    drawn = reports.map_tracks(encounters, tracks, settings, ids)
+    drawn = maps.map_tracks(encounters, tracks, settings, ids)
     return store.replace("tracks", drawn, sort=[*ids, "mmsi", "seq"])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.functions.clock import select_with_timestamps
-from searoom.operators import context, kinematics, reports, tips, validation, windows
+from searoom.operators import context, kinematics, maps, reports, tips, validation, windows
 from searoom.operators.copies import expand_copies
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.reports import FEATURE_COLUMNS, TIER_COLUMNS
@@ -26,16 +26,14 @@ def encounter_phase_means(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each vessel's mean position and speed before, near and after every encounter."""
-    pings = _window_pings(Inputs(spark, data_dir, settings))
-    return windows.phase_means(windows.phase_totals(pings))
+    return windows.phase_means(_window_pings(Inputs(spark, data_dir, settings)))
 
 
 def encounter_movement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far and how fast each vessel moved in the twenty minutes around every encounter."""
-    pings = _window_pings(Inputs(spark, data_dir, settings))
-    return windows.movement(windows.phase_totals(pings))
+    return windows.movement(_window_pings(Inputs(spark, data_dir, settings)))
 
 
 def encounter_features(
@@ -106,7 +104,16 @@ def encounter_map_frames(
     store = Store(spark, output_dir)
     with store.transaction():
         store_map_tracks(store, data.encounters, data.tracks, settings, VESSEL_PAIR)
-        return store.replace("frames", reports.map_frames(data.encounters, data.tracks, settings))
+        return store.replace("frames", maps.map_frames(data.encounters, data.tracks, settings))
+
+
+def encounter_geojson(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every qualifying encounter as a GeoJSON document with its record and both tracks."""
+    data = Inputs(spark, data_dir, settings)
+    drawn = maps.map_tracks(data.qualifying, data.tracks, settings, VESSEL_PAIR)
+    return maps.geojson(reports.result_records(data.qualifying), drawn, VESSEL_PAIR)
 
 
 def encounter_geometry(

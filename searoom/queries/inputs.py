@@ -56,5 +56,4 @@ class Inputs:
 
     @cached_property
     def qualifying(self) -> DataFrame:
-        kept = self.validated().where(validation.QUALIFIES).select(*self.encounters.columns)
-        return materialize(kept, "qualifying")
+        return materialize(self.validated().where(validation.QUALIFIES), "qualifying")

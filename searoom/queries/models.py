@@ -23,6 +23,15 @@ def collision_classifier(
     return collisions.train_and_score(verdicts, data.denoised(), Store(spark, output_dir))
 
 
+def tier_verdict_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How well the hand-set tiers single out the meetings that were labelled as collisions."""
+    data = Inputs(spark, data_dir, settings)
+    cases = collisions.labelled_cases(data.table("encounter_reviews"))
+    return collisions.tier_agreement(cases, data.validated(), settings)
+
+
 def ship_type_from_motion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -66,6 +66,12 @@ def multi_vessel_situations(
     return networks.situations(_all_pairs(spark, data_dir, settings))
 
 
+def block_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each distinct ping with the blocks of time and space that it belongs to."""
+    blocked = tuning.with_blocks(Inputs(spark, data_dir, settings).denoised(), settings)
+    return select_with_timestamps(blocked, *tuning.BLOCK_KEY, "mmsi", "ts", "lat", "lon", "copies")
+
+
 def block_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The blocks of time and space that vessels share, and the ping comparisons each one holds."""
     return tuning.block_profile(Inputs(spark, data_dir, settings).denoised(), settings)

@@ -1,7 +1,8 @@
 WITH courses AS (
     SELECT
         mmsi_a, mmsi_b, side,
-        radians(pre_lat) AS from_lat, radians(near_lat) AS to_lat, radians(near_lon - pre_lon) AS turn,
+        radians(pre_lat) AS from_lat, radians(near_lat) AS to_lat,
+        radians(if(abs(near_lon - pre_lon) < 1e-12, 0, near_lon - pre_lon)) AS turn,
         CASE WHEN km(pre_lat, pre_lon, near_lat, near_lon) >= 0.05 THEN (360 + degrees(atan2(
             sin(turn) * cos(to_lat),
             cos(from_lat) * sin(to_lat) - sin(from_lat) * cos(to_lat) * cos(turn)

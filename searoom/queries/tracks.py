@@ -28,7 +28,9 @@ def gps_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """The position jumps that the two-sided spike rule catches, and by which of its cases."""
     numbered = spikes.number_pings(Inputs(spark, data_dir, settings).pings())
     found = spikes.with_spike_kind(numbered, settings).where("spike_kind IS NOT NULL")
-    return select_with_timestamps(found, "mmsi", "seq", "ts", *_PLACE, "prev_km", "next_km", "spike_kind")
+    return select_with_timestamps(
+        spikes.with_legs(found), "mmsi", "seq", "ts", *_PLACE, "prev_km", "next_km", "spike_kind"
+    )
 
 
 def denoised_pings(

@@ -102,6 +102,8 @@ class Settings:
             raise ValueError("grid_deg, close_km and window_sec must be positive")
         if min(self.close_sec, self.block_sec) < 0:
             raise ValueError("close_sec and block_sec must not be negative")
+        if self.close_sec > 2 * self.window_sec:
+            raise ValueError("the window must hold an encounter's own two pings")
 
     @property
     def radius_km(self) -> float:

@@ -94,6 +94,11 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def pin(self, name: str, value: object) -> None:
+        """Note a value that must stay the same for as long as the store is added to."""
+        if self.notes.setdefault(name, value) != value:
+            raise ValueError(f"{self.root.path} was built with other {name}; use a new folder")
+
     def superseded(self) -> list[str]:
         """The version folders that the last commit does not use, for a retention policy."""
         unused = []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import DAY, bucket_start, select_with_timestamps
 from searoom.functions.geo import grid_cell
 from searoom.operators import spikes
-from searoom.operators.joins import near_pings
+from searoom.operators.blocking import near_pings
 from searoom.operators.pairing import PAIR_KEY, VESSEL_PAIR
 from searoom.operators.sequences import Totals, sessions
 from searoom.operators.spikes import FIX
