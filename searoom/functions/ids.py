@@ -26,7 +26,9 @@ def is_ship_id(mmsi: str) -> Column:
 
 def id_class(mmsi: str) -> Column:
     """The kind of transmitter behind an id: a key of ``ID_RANGES``, or what is wrong with it."""
-    ranges = " ".join(f"WHEN {mmsi} RLIKE '^{lead}' THEN '{kind}'" for kind, lead in ID_RANGES.items())
+    ranges = " ".join(
+        f"WHEN {mmsi} RLIKE '^{lead}' THEN '{kind}'" for kind, lead in ID_RANGES.items()
+    )
     return F.expr(
         rf"""CASE
             WHEN coalesce({mmsi}, '') = '' THEN 'missing'

@@ -14,7 +14,7 @@ from searoom.functions.geo import distance_km
 from searoom.learning import common
 from searoom.operators import windows
 from searoom.operators.pairing import VESSEL_PAIR
-from searoom.operators.windows import PHASES, SIDES, WINDOW_KEY
+from searoom.operators.windows import PHASES, SIDES, WINDOW_KEY, centroid
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 from searoom.sources.store import Store
@@ -89,7 +89,7 @@ def with_features(cases: DataFrame, tracks: DataFrame, settings: Settings = DEFA
     meetings = timed.select(*WINDOW_KEY).distinct()
     pings = windows.window_pings(meetings, common.with_real_speeds(tracks), settings)
     ways = {
-        f"{side}_{way}_km": distance_km(*windows.centroid(side, start), *windows.centroid(side, end))
+        f"{side}_{way}_km": distance_km(*centroid(side, start), *centroid(side, end))
         for side in SIDES
         for way, start, end in (("way_in", "pre", "near"), ("way_out", "near", "post"))
     }

@@ -49,8 +49,9 @@ def cases(minutes: DataFrame) -> DataFrame:
         moves = [f"({axis} - ago_{n}.{axis}) * {HORIZON_MINUTES} / {n}" for n in LOOKBACK_MINUTES]
         filled = (f"coalesce({', '.join(moves[n::-1])})" for n in range(len(moves)))
         columns += [f"truth.{axis} AS true_{axis}", f"array({', '.join(filled)}) AS {axis}_moves"]
+    before_sec, after_sec = max(LOOKBACK_MINUTES) * MINUTE, HORIZON_MINUTES * MINUTE
     return (
-        with_local_windows(minutes, max(LOOKBACK_MINUTES) * MINUTE, HORIZON_MINUTES * MINUTE, wanted)
+        with_local_windows(minutes, before_sec, after_sec, wanted)
         .where("ago_1 IS NOT NULL AND truth IS NOT NULL")
         .selectExpr("mmsi", "t", "lat", "lon", *columns)
     )

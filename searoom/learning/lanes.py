@@ -1,8 +1,9 @@
 """The network of shipping lanes and junctions, learned from where vessels make way.
 
-A cell is on the network if clearly more vessels pass through it than through the average cell.
-It is part of a *lane* if they keep to one axis, in either direction, and part of a *junction* if
-their axes differ. Touching cells of a kind form one element, and elements that touch are linked.
+Each vessel that passes through a cell votes once for the axes that it sailed along, in either
+direction. A *flow* is an axis with clearly more votes than is usual anywhere, and more than the
+axes beside it. A cell with one flow is part of a *lane*, and one with several is part of a
+*junction*. Touching cells of a kind form one element, and elements that touch are linked.
 """
 
 from dataclasses import dataclass
@@ -17,17 +18,21 @@ from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 from searoom.sources.store import Store
 
+# Axes are counted in sectors that overlap by half, so that no flow is split between two.
+_SECTORS = 12
+_STEP_DEG = 180 / _SECTORS
+
 
 @dataclass(frozen=True)
 class LaneRules:
     """What makes a cell part of a lane."""
 
     cell_km: float = 2.0
+    # A flow has at least this many vessels, and this multiple of the mean over all axes sailed.
     min_vessels: int = 3
-    # The least number of vessels, as a multiple of the mean over all visited cells.
-    min_traffic: float = 1.5
-    # The least agreement of the vessels' axes: 1 if all are parallel, 0 if none prevails.
-    min_alignment: float = 0.7
+    min_traffic: float = 1.8
+    # Fewer cells in a line are a coincidence rather than a lane.
+    min_lane_cells: int = 3
     # By how much a course, or the next cell's axis, may differ from a cell's axis.
     max_deviation_deg: float = 25.0
 
@@ -37,47 +42,72 @@ def _cell(lat: str, lon: str, rules: LaneRules, settings: Settings) -> dict[str,
     return {f"grid_{axis}": F.floor(km / rules.cell_km).cast("int") for axis, km in charted.items()}
 
 
-def _axis_deg(sine: str, cosine: str) -> str:
-    """The axis, in [0, 180), from the sine and cosine of its doubled angle."""
-    return f"(degrees(atan2({sine}, {cosine})) / 2 + 180) % 180"
+def _votes_at(sector: str) -> str:
+    return f"votes[pmod({sector}, {_SECTORS})]"
 
 
 def _along(course: str, axis: str, rules: LaneRules) -> str:
     return f"abs(cos(radians({course} - {axis}))) >= cos(radians({rules.max_deviation_deg}))"
 
 
-def network_cells(
-    moves: DataFrame, rules: LaneRules = LaneRules(), settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The cells of the network with ``kind``, ``axis_deg``, ``n_vessels`` and ``element``.
-
-    Each vessel weighs the same in a cell, however often it passes. Doubling the angles makes
-    opposite courses agree. An element is named after its westernmost cell.
-    """
-    means = [F.avg(name).alias(name) for name in ("lat", "lon", "sine", "cosine")]
-    visited = materialize(
+def _count_votes(moves: DataFrame, rules: LaneRules, settings: Settings) -> DataFrame:
+    """Per visited cell: its mean position, ``n_vessels`` and their ``votes`` per sector."""
+    step = f"int(course / {_STEP_DEG}D + 0.5)"
+    sectors = f"shiftleft(1, {step} % {_SECTORS}) | shiftleft(1, ({step} + 1) % {_SECTORS})"
+    votes = ", ".join(f"sum(bit_get(sectors, {sector}))" for sector in range(_SECTORS))
+    position = [F.avg(name).alias(name) for name in ("lat", "lon")]
+    return (
         moves.where(F.col("knots") >= settings.sail_on_knots)
-        .selectExpr("*", "sin(radians(2 * course)) AS sine", "cos(radians(2 * course)) AS cosine")
         .withColumns(_cell("lat", "lon", rules, settings))
         .groupBy(*CELL, "mmsi")
-        .agg(*means)
+        .agg(*position, F.expr(f"bit_or({sectors}) AS sectors"))
         .groupBy(*CELL)
-        .agg(*means, F.expr("count(*) AS n_vessels")),
-        "visited",
+        .agg(*position, F.expr("count(*) AS n_vessels"), F.expr(f"array({votes}) AS votes"))
     )
-    usual = visited.agg(F.avg("n_vessels")).first()[0] or 0
-    busy = visited.where(F.col("n_vessels") >= max(rules.min_vessels, rules.min_traffic * usual))
-    busy = busy.selectExpr(
-        "*",
-        f"if(hypot(sine, cosine) >= {rules.min_alignment}, 'lane', 'junction') AS kind",
-        f"{_axis_deg('sine', 'cosine')} AS axis_deg",
+
+
+def _cells_with_flows(visited: DataFrame, rules: LaneRules) -> DataFrame:
+    """The cells that have a flow, with their ``kind`` and, for a lane, its ``axis_deg``."""
+    (usual,) = visited.selectExpr("explode(votes) AS n").selectExpr("avg(nullif(n, 0))").first()
+    enough = max(rules.min_vessels, rules.min_traffic * (usual or 0))
+    stands_out = " AND ".join(
+        f"votes[s] > {_votes_at(f's - {n}')} AND votes[s] >= {_votes_at(f's + {n}')}"
+        for n in (1, 2)
+    )
+    flows = f"filter(sequence(0, {_SECTORS - 1}), s -> votes[s] >= {enough}D AND {stands_out})"
+    below, peak, above = (_votes_at(f"flows[0] + {n}") for n in (-1, 0, 1))
+    middle = f"flows[0] - 0.5D + ({above} - {below}) / ({below} + {peak} + {above})"
+    return (
+        visited.selectExpr("*", f"{flows} AS flows")
+        .where("size(flows) > 0")
+        .selectExpr(
+            *CELL,
+            "lat",
+            "lon",
+            "n_vessels",
+            "if(size(flows) = 1, 'lane', 'junction') AS kind",
+            f"if(size(flows) = 1, pmod(({middle}) * {_STEP_DEG}D, 180), NULL) AS axis_deg",
+        )
     )
+
+
+def network_cells(
+    moves: DataFrame, rules: LaneRules = LaneRules(), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The cells of the network, each with its ``element``, named after its westernmost cell."""
+    visited = materialize(_count_votes(moves, rules, settings), "votes")
     in_line = _along("axis_deg_a", "axis_deg_b", rules)
-    cells = with_region(busy, f"kind_a = kind_b AND (kind_a = 'junction' OR {in_line})")
-    names = cells.groupBy("region").agg(
-        F.min_by(F.concat_ws(":", "kind", *CELL), F.struct(*CELL)).alias("element")
+    cells = with_region(
+        materialize(_cells_with_flows(visited, rules), "flows"),
+        alike=f"kind_a = kind_b AND (kind_a = 'junction' OR {in_line})",
     )
-    return cells.join(names, "region").drop("region")
+    name = F.min_by(F.concat_ws(":", "kind", *CELL), F.struct(*CELL))
+    elements = (
+        cells.groupBy("region", "kind")
+        .agg(name.alias("element"), F.expr("count(*) AS n_cells"))
+        .where(f"kind = 'junction' OR n_cells >= {rules.min_lane_cells}")
+    )
+    return cells.join(elements.select("region", "element"), "region").drop("region")
 
 
 def learn_network(
@@ -86,21 +116,33 @@ def learn_network(
     """Store the network as ``cells``, ``links`` and ``elements``, and return the elements."""
     with store.transaction():
         cells = store.replace("cells", network_cells(moves, rules, settings))
-        linked = touching_cells(cells).where("element_a < element_b")
-        links = store.replace("links", linked.select("element_a", "element_b").distinct())
-        ends = links.selectExpr("explode(array(element_a, element_b)) AS element")
-        axis = _axis_deg("sum(sine * n_vessels)", "sum(cosine * n_vessels)")
-        diagonal = "hypot(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y))"
-        elements = cells.groupBy("element", "kind").agg(
-            F.expr("count(*) AS n_cells"),
-            F.expr("avg(lat) AS lat"),
-            F.expr("avg(lon) AS lon"),
-            F.expr(f"if(kind = 'lane', {axis}, NULL) AS axis_deg"),
-            F.expr(f"({diagonal} + 1) * {rules.cell_km}D AS length_km"),
-            F.expr("avg(n_vessels) AS vessels_per_cell"),
+        # The arms of a junction touch at their corners, but are linked only through it.
+        linked = touching_cells(cells).where(
+            "element_a < element_b"
+            " AND (kind_a <> kind_b OR grid_x_a = grid_x_b OR grid_y_a = grid_y_b)"
         )
-        degrees = ends.groupBy("element").agg(F.expr("count(*) AS n_links"))
-        return store.replace("elements", elements.join(degrees, "element", "left").fillna(0, "n_links"))
+        links = store.replace("links", linked.select("element_a", "element_b").distinct())
+        return store.replace("elements", _describe_elements(cells, links, rules))
+
+
+def _describe_elements(cells: DataFrame, links: DataFrame, rules: LaneRules) -> DataFrame:
+    # Doubling the angles makes axes of 1 and 179 degrees average to 0.
+    doubled = "atan2(sum(sin(radians(2 * axis_deg))), sum(cos(radians(2 * axis_deg))))"
+    diagonal = "hypot(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y))"
+    elements = cells.groupBy("element", "kind").agg(
+        F.expr("count(*) AS n_cells"),
+        F.expr("avg(lat) AS lat"),
+        F.expr("avg(lon) AS lon"),
+        F.expr(f"(degrees({doubled}) / 2 + 180) % 180 AS axis_deg"),
+        F.expr(f"({diagonal} + 1) * {rules.cell_km}D AS length_km"),
+        F.expr("avg(n_vessels) AS vessels_per_cell"),
+    )
+    n_links = (
+        links.selectExpr("explode(array(element_a, element_b)) AS element")
+        .groupBy("element")
+        .agg(F.expr("count(*) AS n_links"))
+    )
+    return elements.join(n_links, "element", "left").fillna(0, "n_links")
 
 
 def with_setting(

@@ -31,7 +31,7 @@ def voyage_points(voyages: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def cluster_routes(
     voyages: DataFrame, store: Store, n_routes: int = 12, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each voyage its ``cluster_no`` and ``offset_km``, and store the routes as ``centres``."""
+    """Give each voyage its ``cluster_no`` and ``offset_km``, and store the ``centres``."""
     points = materialize(voyage_points(voyages, settings), "voyages")
     vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
     train = common.training_set(vectors, VOYAGE)

@@ -44,7 +44,7 @@ FEATURES = {
 
 
 def describe_vessels(tracks: DataFrame) -> DataFrame:
-    """Per vessel: ``features`` of its motion, its commonest ``reported_type`` and ``data_split``."""
+    """Per vessel: motion ``features``, its commonest ``reported_type`` and ``data_split``."""
     adjacent = {
         f"{side}_{name}": f"{shift}({name}) OVER ({{track}})"
         for side, shift in (("prev", "lag"), ("next", "lead"))
@@ -53,7 +53,7 @@ def describe_vessels(tracks: DataFrame) -> DataFrame:
     points = common.with_real_speeds(track_points(tracks))
     motion = (
         spikes.with_legs(with_local_windows(points, GAP_SEC, GAP_SEC, adjacent))
-        .withColumn("is_steady", F.expr(f"(prev_sec <= {GAP_SEC} AND next_sec <= {GAP_SEC}) IS TRUE"))
+        .selectExpr("*", f"(prev_sec <= {GAP_SEC} AND next_sec <= {GAP_SEC}) IS TRUE AS is_steady")
         .groupBy("mmsi")
         .agg(common.feature_vector(FEATURES).alias("features"))
     )

@@ -1,4 +1,4 @@
-"""Watched circles: which positions lie in which, found through a grid rather than all against all."""
+"""Watched circles: which positions lie in which, found by an equi-join on map tiles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def _area_tiles(areas: DataFrame) -> DataFrame:
         "if(abs(center_lat) + reach < 90,"
         " degrees(asin(sin(radians(reach)) / cos(radians(center_lat)))), 180)"
     )
-    west, east = _tile("mid_lon - half_width"), _tile("mid_lon + half_width")
+    west = _tile("mid_lon - half_width")
+    east = f"least({_tile('mid_lon + half_width')}, {west} + {_TILES_AROUND - 1})"
     south, north = _tile("greatest(mid_lat - reach, -90)"), _tile("least(mid_lat + reach, 90)")
     return (
         areas.where("radius_nm >= 0 AND NOT isnan(radius_nm)")
@@ -39,7 +40,7 @@ def _area_tiles(areas: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{half_width} AS half_width")
         .selectExpr("*", f"explode(sequence({south}, {north})) AS tile_y")
-        .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + {_TILES_AROUND - 1}))) x")
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS x")
         .selectExpr(
             f"pmod(x, {_TILES_AROUND}) AS tile_x",
             "tile_y",
@@ -79,8 +80,8 @@ def in_watched_areas(pings: DataFrame, areas: DataFrame) -> DataFrame:
 def visits(tracks: DataFrame, areas: DataFrame) -> DataFrame:
     """Each vessel's spells inside each watched area; only a long pause inside ends one."""
     inside = in_watched_areas(tracks, areas).withColumn("sum_sog", F.expr("sog * copies"))
-    spells = sessions(as_spans(inside), ["mmsi", "area_id"], PAUSE_SEC, Totals(["copies", "sum_sog"]))
-    return spells.selectExpr(
+    totals = Totals(["copies", "sum_sog"])
+    return sessions(as_spans(inside), ["mmsi", "area_id"], PAUSE_SEC, totals).selectExpr(
         "area_id", "mmsi", "start_t", "end_t", "copies AS n_pings", "sum_sog / copies AS mean_sog"
     )
 

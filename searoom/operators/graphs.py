@@ -40,8 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    names = merged.toDF("graph", column, "_label")
-    return rows.join(names, ["graph", column]).drop(column).withColumnRenamed("_label", column)
+    """Rename the nodes in ``column``. A component that is already complete keeps its name."""
+    renamed = rows.join(merged.toDF("graph", column, "_label"), ["graph", column], "left")
+    return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _merge_linked(edges: DataFrame, seed: int) -> DataFrame:
@@ -91,15 +92,17 @@ def page_rank(
 
     # Ranks are scaled to a mean of 1 until the end. "checked" is the rank one step back.
     ranks = degrees.selectExpr("node", "degree", "1D AS rank", "1D AS checked")
+    inflow = F.expr(f"{1 - damping}D + {damping}D * sum(if(is_own, 0, rank / degree)) AS inflow")
+    own_state = [
+        F.expr(f"max({name}) FILTER (WHERE is_own) AS own_{name}")
+        for name in ("degree", "rank", "checked")
+    ]
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
         ranks = (
             ranks.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
             .join(arcs, ["node", "shard"])
             .groupBy("target")
-            .agg(
-                F.expr(f"{1 - damping}D + {damping}D * sum(if(is_own, 0, rank / degree)) AS inflow"),
-                *(F.expr(f"max(if(is_own, {c}, NULL)) own_{c}") for c in ("degree", "rank", "checked")),
-            )
+            .agg(inflow, *own_state)
             .selectExpr(
                 "target AS node",
                 "own_degree AS degree",

@@ -25,7 +25,7 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it is small, else for a shuffle, where Spark splits hot keys."""
+    """Mark a frame for broadcast if small, else for a shuffle, in which Spark splits hot keys."""
     return frame.hint("broadcast" if is_small(frame) else "merge")
 
 
@@ -66,9 +66,10 @@ def pings_near_encounters(
         touched = F.sequence(F.floor((at - reach) / size), F.floor((at + reach) / size))
         encounters = encounters.withColumn(axis, F.explode(touched))
     cubes = {axis: F.floor(at / size) for axis, at in space_position("lat", "lon").items()}
+    pings = pings.withColumns(cubes)
     places = ("collision_lat", "collision_lon", "lat", "lon")
     return (
-        rows_around(encounters, pings.withColumns(cubes), SPACE_AXES, "collision_t", seconds, seconds)
+        rows_around(encounters, pings, SPACE_AXES, "collision_t", seconds, seconds)
         .where(within_km(*places, km))
         .withColumn("away_km", distance_km(*places))
         .drop(*SPACE_AXES)

@@ -65,9 +65,11 @@ def map_frames(
         for end, pick in (("start", "min"), ("end", "max"))
     }
     # The projection keeps the order of coordinates, so only the extremes need projecting.
+    south, west = (f"least(min({on}), collision_{on})" for on in ("lat", "lon"))
+    north, east = (f"greatest(max({on}), collision_{on})" for on in ("lat", "lon"))
     corners = {
-        "low": "struct(least(min(lat), collision_lat) lat, least(min(lon), collision_lon) lon)",
-        "high": "struct(greatest(max(lat), collision_lat) lat, greatest(max(lon), collision_lon) lon)",
+        "low": f"struct({south} AS lat, {west} AS lon)",
+        "high": f"struct({north} AS lat, {east} AS lon)",
     }
     points = {"event": "struct(collision_lat AS lat, collision_lon AS lon)", **ends, **corners}
     projected = {}
@@ -113,5 +115,6 @@ def geojson(records: DataFrame, drawn: DataFrame, ids: Sequence[str] = ()) -> Da
 
 def _feature(shape: str, coordinates: str, properties: Sequence[str]) -> Column:
     geometry = f"struct('{shape}' AS type, {coordinates} AS coordinates) AS geometry"
-    feature = f"struct('Feature' AS type, {geometry}, struct({', '.join(properties)}) AS properties)"
+    described = f"struct({', '.join(properties)}) AS properties"
+    feature = f"struct('Feature' AS type, {geometry}, {described})"
     return F.to_json(F.expr(feature), {"timeZone": "UTC"})

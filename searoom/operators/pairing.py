@@ -145,7 +145,9 @@ def with_closeness_rank(encounters: DataFrame, scope: Sequence[str] = ()) -> Dat
         "struct(ceil(dist_km * 10000), if(dist_km = 0, time_diff_sec, 0),"
         " if(dist_km = 0, left(mmsi_a, 4), ''))"
     )
-    return with_running_total(encounters, scope, CLOSENESS_ORDER, F.lit(1), "closeness_rank", slices)
+    return with_running_total(
+        encounters, scope, CLOSENESS_ORDER, F.lit(1), "closeness_rank", slices
+    )
 
 
 def closest_encounters(encounters: DataFrame, limit: int, scope: Sequence[str] = ()) -> DataFrame:

@@ -89,7 +89,11 @@ def with_running_total(
     ``slices`` must never fall along ``order``. By default the order begins with epoch seconds and
     is sliced by those. ``rows`` is read twice.
     """
-    sliced = rows.withColumn("_slice", bucket(order[0], SLICE_SEC) if slices is None else slices)
+    if slices is None:
+        # Were the key nullable, the join would filter one of the two reads, and they could no
+        # longer share the work that leads up to them.
+        slices = F.coalesce(bucket(order[0], SLICE_SEC), F.lit(0))
+    sliced = rows.withColumn("_slice", slices)
     start = Window.unboundedPreceding
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(start, -1)
     offsets = (

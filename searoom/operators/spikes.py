@@ -52,7 +52,8 @@ def is_jump(leg: str, settings: Settings) -> Column:
     """Whether a leg is too long and too fast for a vessel; null if it lacks an end."""
     start, end = LEGS[leg]
     seconds = f"({end}t - {start}t)"
-    reach_km = f"greatest({settings.jump_km}D, {settings.jump_knots * KM_PER_NM}D * {seconds} / {HOUR})"
+    km_per_hour = settings.jump_knots * KM_PER_NM
+    reach_km = f"greatest({settings.jump_km}D, {km_per_hour}D * {seconds} / {HOUR})"
     return F.expr(f"{seconds} > 0") & (leg_km(leg) > F.expr(reach_km))
 
 

@@ -10,6 +10,7 @@ from searoom.functions.ids import is_ship_id
 from searoom.operators import pairing, validation
 from searoom.operators.joins import rows_around
 from searoom.operators.pairing import VESSEL_PAIR
+from searoom.operators.windows import per_side
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 
@@ -65,8 +66,9 @@ def verify(tips: DataFrame, tracks: DataFrame, settings: Settings = DEFAULTS) ->
 def _claimed_pings(claims: DataFrame, tracks: DataFrame, reach: int) -> DataFrame:
     """The pings of claimed vessels from at least ``reach`` before to ``reach`` after a claim."""
     wanted = (
-        claims.select(F.explode(F.array(*VESSEL_PAIR)).alias("mmsi"), bucket("tip_t", reach).alias("at"))
-        .selectExpr("mmsi", "explode(sequence(at - 1, at + 1)) AS period")
+        per_side(claims)
+        .withColumn("claimed", bucket("tip_t", reach))
+        .selectExpr("mmsi", "explode(sequence(claimed - 1, claimed + 1)) AS period")
         .distinct()
     )
     periods = tracks.withColumn("period", bucket("t", reach))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR, MINUTE, bucket
+from searoom.functions.planning import evaluated_once
 from searoom.operators import cleaning, spikes
 from searoom.operators.sequences import Totals, as_spans, runs, sessions, with_local_windows
 from searoom.settings import DEFAULTS, Settings
@@ -66,7 +67,10 @@ def with_sailed_km(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def voyages(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each track cut at long pauses, with the ends, size, mean speed and length of each piece."""
     pings = as_spans(with_sailed_km(tracks, settings)).selectExpr(
-        "*", "sog * copies AS sum_sog", "struct(t, lat, lon) AS origin", "struct(t, lat, lon) AS goal"
+        "*",
+        "sog * copies AS sum_sog",
+        "struct(t, lat, lon) AS origin",
+        "struct(t, lat, lon) AS goal",
     )
     totals = Totals(["copies", "sum_sog", "sailed_km"], least=["origin"], greatest=["goal"])
     return sessions(pings, ["mmsi"], PAUSE_SEC, totals).selectExpr(
@@ -102,7 +106,8 @@ def rows_in_spans(rows: DataFrame, spans: DataFrame, how: str = "inner") -> Data
 def reports_per_second(typed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per id and second, the reports of any quality, and how many say it moves or makes way."""
     return (
-        typed.groupBy("mmsi", "t")
+        typed.withColumn("t", evaluated_once(F.col("t")))
+        .groupBy("mmsi", "t")
         .agg(
             F.expr("count(*) AS n_reports"),
             F.count_if(F.col("sog") >= settings.min_sog_knots).alias("n_moving"),

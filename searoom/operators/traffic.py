@@ -117,9 +117,9 @@ def motion_quantiles(pings: DataFrame, quantiles: Mapping[str, float] = QUANTILE
         ),
     )
     # The sketch cannot order NaN, which counts as greatest, so the top two values step down.
-    nan, infinity, largest = "double('NaN')", "double('infinity')", f"{sys.float_info.max}D"
-    orderable = f"CASE value WHEN {nan} THEN {infinity} WHEN {infinity} THEN {largest} ELSE value END"
-    restored = f"CASE q WHEN {infinity} THEN {nan} WHEN {largest} THEN {infinity} ELSE q END"
+    nan, inf, largest = "double('NaN')", "double('infinity')", f"{sys.float_info.max}D"
+    orderable = f"CASE value WHEN {nan} THEN {inf} WHEN {inf} THEN {largest} ELSE value END"
+    restored = f"CASE q WHEN {inf} THEN {nan} WHEN {largest} THEN {inf} ELSE q END"
     sketch = F.percentile_approx(F.expr(orderable), list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         values.groupBy("ship_class", "measure")

@@ -71,7 +71,9 @@ SCORE_PARTS = {
         "{distance_penalty} * dist_km + {near_penalty} * nvl(near_dist_km, {unknown_km})"
         " + {to_near_penalty} * (nvl(a_to_near_km, {unknown_km}) + nvl(b_to_near_km, {unknown_km}))"
     ),
-    "flag_cost": " + ".join(f"if({holds}, {{{name}_cost}}, 0)" for name, holds in OBJECTIONS.items()),
+    "flag_cost": " + ".join(
+        f"if({holds}, {{{name}_cost}}, 0)" for name, holds in OBJECTIONS.items()
+    ),
 }
 TIER = f"CASE WHEN {' OR '.join(OBJECTIONS.values())} THEN 'rejected'" + """
     WHEN pre_dist_km IS NULL THEN 'fallback'

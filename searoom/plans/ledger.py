@@ -41,7 +41,9 @@ _ON_RIM = "prev_t IS NULL OR next_t IS NULL"
 class EncounterLedger:
     """The stored tables described above. With ``validated``, encounters carry score and tier."""
 
-    def __init__(self, store: Store, settings: Settings = DEFAULTS, validated: bool = False) -> None:
+    def __init__(
+        self, store: Store, settings: Settings = DEFAULTS, validated: bool = False
+    ) -> None:
         self.store = store
         self.settings = settings
         self.validated = validated

@@ -23,7 +23,7 @@ def store_pings(store: Store, name: str, pings: DataFrame) -> DataFrame:
 
 
 def store_denoised(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the clean pings less their spikes as ``denoised_pings``, and note ``spikes_removed``."""
+    """Store the pings that are no spikes as ``denoised_pings``, and note ``spikes_removed``."""
     with scratch_scope(), store.transaction():
         screened = materialize(spikes.screen_reports(raw, settings), "screened")
         stored = store_pings(store, "denoised_pings", expand_copies(spikes.tracks_of(screened)))

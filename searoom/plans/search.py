@@ -65,7 +65,8 @@ def run_search(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> S
     with scratch_scope(), store.transaction():
         screened = materialize(spikes.screen_reports(raw, settings), "screened")
         tracks = spikes.tracks_of(screened)
-        met = materialize(pairing.vessel_pairs(pairing.close_pairs(tracks, settings), settings), "met")
+        pairs = pairing.close_pairs(tracks, settings)
+        met = materialize(pairing.vessel_pairs(pairs, settings), "met")
         closest = pairing.closest_encounters(pairing.encounters_among(met), settings.pair_limit)
         validated = materialize(validation.validate(closest, tracks, settings), "validated")
 

@@ -60,9 +60,10 @@ def collision_report_wide_search(
 ) -> DataFrame:
     """Two reruns for an unconvincing result: across cell edges with more pairs, then looser."""
     tracks = Inputs(spark, data_dir, settings).tracks
+    found = variants.wide_search(tracks, settings)
     store = Store(spark, output_dir)
     with store.transaction():
-        outcomes, selected = _store_outcomes(store, variants.wide_search(tracks, settings), "search_mode")
+        outcomes, selected = _store_outcomes(store, found, "search_mode")
         store_map_tracks(store, selected, tracks, settings, ("search_mode",))
     return select_with_timestamps(outcomes, "search_mode", *TIER_COUNTS, *_SELECTED)
 

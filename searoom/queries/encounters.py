@@ -19,7 +19,9 @@ def encounter_window_pings(
 ) -> DataFrame:
     """Both vessels' pings around every encounter, labelled as before, near or after it."""
     pings = expand_copies(_window_pings(Inputs(spark, data_dir, settings)))
-    return select_with_timestamps(pings, *VESSEL_PAIR, "side", "ts", "dt_sec", "phase", "lat", "lon", "sog")
+    return select_with_timestamps(
+        pings, *VESSEL_PAIR, "side", "ts", "dt_sec", "phase", "lat", "lon", "sog"
+    )
 
 
 def encounter_phase_means(
@@ -159,7 +161,9 @@ def verify_tips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Outsiders' tips checked for ids and time, then found in the tracks and scored."""
     data = Inputs(spark, data_dir, settings)
     verified = tips.verify(data.table("encounter_tips"), data.tracks, settings)
-    return select_with_timestamps(verified, "tip_id", "status", "collision_ts", "dist_km", "validation_score", "tier")
+    return select_with_timestamps(
+        verified, "tip_id", "status", "collision_ts", "dist_km", "validation_score", "tier"
+    )
 
 
 def tip_trajectories(

@@ -77,7 +77,7 @@ def shipping_lane_network(
 def encounter_lane_context(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every encounter as a routine lane pass, or as a meeting in a lane, a junction or off route."""
+    """Every encounter as a routine lane pass, or a meeting in a lane, a junction or off route."""
     data = Inputs(spark, data_dir, settings)
     cells = lanes.network_cells(minute_moves(resample(data.tracks, settings)), settings=settings)
     placed = lanes.with_setting(with_geometry(data.validated(), settings), cells, settings=settings)

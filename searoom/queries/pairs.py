@@ -107,14 +107,18 @@ def predicted_close_approaches(
 ) -> DataFrame:
     """The minutes at which two vessels were on course to come dangerously close."""
     found = kinematics.predicted_approaches(Inputs(spark, data_dir, settings).minutes(), settings)
-    return select_with_timestamps(found, *VESSEL_PAIR, "minute_ts", "range_km", "tcpa_sec", "dcpa_km")
+    return select_with_timestamps(
+        found, *VESSEL_PAIR, "minute_ts", "range_km", "tcpa_sec", "dcpa_km"
+    )
 
 
 def nearest_vessel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each moving vessel's nearest neighbour and the crowding around it, minute by minute."""
     minutes = Inputs(spark, data_dir, settings).minutes().select("mmsi", "t", "lat", "lon")
     found = kinematics.nearest_neighbours(materialize(minutes, "minutes"))
-    return select_with_timestamps(found, "mmsi", "minute_ts", "n_neighbors", "nearest_mmsi", "nearest_km")
+    return select_with_timestamps(
+        found, "mmsi", "minute_ts", "n_neighbors", "nearest_mmsi", "nearest_km"
+    )
 
 
 def _all_pairs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

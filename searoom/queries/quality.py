@@ -103,4 +103,5 @@ def vessel_data_quality(
     typed = Inputs(spark, data_dir).typed()
     judged = cleaning.with_reason(typed, cleaning.rejection_rules(settings))
     judged = materialize(judged.select(*cleaning.PING_COLUMNS, "reason"), "judged")
-    return vessels.data_quality(judged, spikes.denoise(judged.where("reason IS NULL"), settings), settings)
+    tracks = spikes.denoise(judged.where("reason IS NULL"), settings)
+    return vessels.data_quality(judged, tracks, settings)

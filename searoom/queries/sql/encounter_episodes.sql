@@ -1,9 +1,9 @@
 WITH steps AS (
     SELECT
         *,
-        epoch(collision_ts - lag(collision_ts) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_ts))
-            AS step_sec
+        epoch(collision_ts - lag(collision_ts) OVER pair) AS step_sec
     FROM close_ping_pairs_complete
+    WINDOW pair AS (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_ts)
 ), numbered AS (
     SELECT
         *,

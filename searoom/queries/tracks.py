@@ -110,4 +110,6 @@ def sudden_slowdowns(
 ) -> DataFrame:
     """Sharp losses of speed on any track, also where the other party sent no reports."""
     found = tracks.slowdowns(Inputs(spark, data_dir, settings).denoised(), settings)
-    return select_with_timestamps(found, "mmsi", *_SPAN, "n_points", *_PLACE, "sog_before", "sog_after")
+    return select_with_timestamps(
+        found, "mmsi", *_SPAN, "n_points", *_PLACE, "sog_before", "sog_after"
+    )

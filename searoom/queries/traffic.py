@@ -21,7 +21,9 @@ def watch_area_visits(
     """Each vessel's visits to each watched circle."""
     data = Inputs(spark, data_dir, settings)
     found = areas.visits(data.denoised(), data.table("watch_areas"))
-    return select_with_timestamps(found, "area_id", "mmsi", "start_ts", "end_ts", "n_pings", "mean_sog")
+    return select_with_timestamps(
+        found, "area_id", "mmsi", "start_ts", "end_ts", "n_pings", "mean_sog"
+    )
 
 
 def vessel_risk_ranking(
@@ -59,7 +61,8 @@ def approx_distinct_vessels(
 ) -> DataFrame:
     """Distinct vessels per sea square, by day and overall, estimated from stored daily sketches."""
     sketches = traffic.vessel_sketches(Inputs(spark, data_dir, settings).pings())
-    return traffic.vessels_by_day_and_overall(Store(spark, output_dir).replace("sketches", sketches))
+    stored = Store(spark, output_dir).replace("sketches", sketches)
+    return traffic.vessels_by_day_and_overall(stored)
 
 
 def approx_motion_quantiles(

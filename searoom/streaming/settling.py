@@ -4,7 +4,7 @@ Files arrive in order of their day, and a timely ping is at most one day older t
 everything before the *horizon*, the start of the day before that of the newest ping, is complete.
 This is a watermark, but the state behind it is a stored table rather than Spark's keyed state:
 two days of one flooding vessel would be a single state entry in a single task, whereas a table is
-processed by the same skew-proof operators as a batch. It also lets ``finish`` flush what is pending.
+processed by the same sliced operators as a batch. It also lets ``finish`` flush what is pending.
 """
 
 import logging
@@ -18,7 +18,7 @@ from searoom.functions.geo import grid_cell
 from searoom.operators import spikes
 from searoom.operators.blocking import near_pings
 from searoom.operators.pairing import PAIR_KEY, VESSEL_PAIR
-from searoom.operators.sequences import Totals, sessions
+from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.spikes import FIX
 from searoom.operators.tracks import GAP_SEC
 from searoom.operators.traffic import CELL
@@ -56,7 +56,9 @@ class SettlingJob(MergingJob):
         since = notes.get("horizon", BEGINNING)
         batch.persist()
         try:
-            newest, overdue = batch.selectExpr("max(t)", f"count_if(t < {since})").first()
+            newest, overdue = batch.selectExpr(
+                f"greatest(max(t), {notes.get('newest', BEGINNING)})", f"count_if(t < {since})"
+            ).first()
             rows = self.contribute(batch.where(f"t >= {since}"))
             if "state" in self.store:
                 rows = rows.unionByName(self.carry_over(self.store.read("state"), since))
@@ -65,9 +67,8 @@ class SettlingJob(MergingJob):
             batch.unpersist()
         if overdue:
             log.warning("%d pings left out: their file came after their day was settled", overdue)
-        notes["overdue"] = notes.get("overdue", 0) + overdue
-        notes["newest"] = max(notes.get("newest", BEGINNING), BEGINNING if newest is None else newest)
-        self._advance((notes["newest"] // DAY - 1) * DAY)
+        notes.update(newest=newest, overdue=notes.get("overdue", 0) + overdue)
+        self._advance((newest // DAY - 1) * DAY)
 
     def finish(self) -> None:
         if "state" in self.store:
@@ -91,9 +92,8 @@ class CellTraffic(SettlingJob):
     SPAN_SEC = 2 * STEP_SEC
 
     def contribute(self, pings: DataFrame) -> DataFrame:
-        placed = pings.withColumns(
-            {"slot": bucket_start("t", self.STEP_SEC), **grid_cell("lat", "lon", self.settings.grid_deg)}
-        )
+        cell = grid_cell("lat", "lon", self.settings.grid_deg)
+        placed = pings.withColumns({"slot": bucket_start("t", self.STEP_SEC), **cell})
         return placed.selectExpr("slot", *CELL, "mmsi", "1 AS n_pings", "sog AS sum_sog")
 
     def carry_over(self, state: DataFrame, horizon: int) -> DataFrame:
@@ -118,7 +118,7 @@ class CellTraffic(SettlingJob):
 
 
 class GpsSpikes(SettlingJob):
-    """The spikes of the timely tracks. A ping is settled once its successor is behind the horizon."""
+    """Position spikes. A ping is settled once its successor is behind the horizon."""
 
     def contribute(self, pings: DataFrame) -> DataFrame:
         return pings.selectExpr("mmsi", *FIX, "1 AS copies")
@@ -160,15 +160,17 @@ class ClosePairs(SettlingJob):
             .groupBy(*PAIR_KEY, "time_diff_sec")
             .agg(F.min("dist_km").alias("dist_km"))
         )
-        return select_with_timestamps(pairs, *VESSEL_PAIR, "ts_a", "ts_b", "time_diff_sec", "dist_km")
+        return select_with_timestamps(
+            pairs, *VESSEL_PAIR, "ts_a", "ts_b", "time_diff_sec", "dist_km"
+        )
 
 
 class SilenceAlerts(SettlingJob):
     """Vessels that fell silent while making way. The state is one row per open spell of pings."""
 
     def contribute(self, pings: DataFrame) -> DataFrame:
-        return pings.selectExpr(
-            "mmsi", "t AS start_t", "t AS end_t", "1 AS n_pings", "struct(t, lat, lon, sog) AS latest"
+        return as_spans(pings).selectExpr(
+            "mmsi", "start_t", "end_t", "1 AS n_pings", "struct(t, lat, lon, sog) AS latest"
         )
 
     def carry_over(self, state: DataFrame, horizon: int) -> DataFrame:

@@ -8,11 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from searoom.functions.clock import DAY, HOUR
-from tests.building import LAT, LON, T0, A, B, C, collision, day, moment, report, write_reports
+from tests.building import LAT, LON, T0, A, B, C, collision, moment, report, write_reports
 
 NAN = float("nan")
 NAMES = (
-    None, "", " ", "None", "\tKARIN HØJ ", "Scot", "CAESAR", "SLÆB 1", "HSC X", "HSCX", "ÆHSC",
+    None, "", " ", "None", "\tKARIN HØJ\u00a0", "Scot", "CAESAR", "SLÆB 1", "HSC X", "HSCX", "ÆHSC",
     "ALMA", "alma ", "BERTA, THE", "CORA", "DORA", "ELSA", "FRIDA",
 )
 SHIP_TYPES = (None, "", "Cargo", "CARGO ", "Tanker", "Fishing", "Undefined", "Sailing", "Passenger")
@@ -53,7 +53,8 @@ def _spoiled(rng: random.Random, good: dict) -> list[dict]:
     if rng.random() < 0.08:
         column = rng.choice(list(DIRT))
         sent[column] = rng.choice(DIRT[column])
-    delays = rng.choices((0, 1, 2, 9, -1), (84, 12, 1, 2, 1), k=rng.choices((1, 2, 3), (90, 8, 2))[0])
+    (receptions,) = rng.choices((1, 2, 3), (90, 8, 2))
+    delays = rng.choices((0, 1, 2, 9, -1), (84, 12, 1, 2, 1), k=receptions)
     return [sent | {"file_day": sent["file_day"] + timedelta(delay)} for delay in delays]
 
 
@@ -76,7 +77,9 @@ def awkward_reports(seed: int = 1) -> list[dict]:
 
 def _deliveries(reports: list[dict]) -> dict[str, list[dict]]:
     headers = {
-        "# Timestamp,MMSI,Latitude,Longitude,SOG,Name": "timestamp mmsi latitude longitude sog name",
+        "# Timestamp,MMSI,Latitude,Longitude,SOG,Name": (
+            "timestamp mmsi latitude longitude sog name"
+        ),
         "\tSOG_,##mmsi, Longitude ,latitude,TIMESTAMP,Ship.type,": (
             "sog mmsi longitude latitude timestamp ship_type"
         ),
@@ -107,7 +110,7 @@ def _deliveries(reports: list[dict]) -> dict[str, list[dict]]:
                 fields = [*fields, "surplus"][: rng.choice((3, *[len(fields)] * 20, 9))]
                 texts.append(",".join(f'"{field}"' if "," in field else field for field in fields))
             lines += [(number, text) for text in texts]
-    numbered = [{"line_id": n, "delivery_id": of, "line": text} for n, (of, text) in enumerate(lines)]
+    numbered = _records("line_id delivery_id line", *lines)
     return {"file_deliveries": attempts, "delivery_lines": numbered}
 
 

@@ -53,9 +53,9 @@ def report(vessel: str, t: int, east_km: float = 0.0, north_km: float = 0.0, **c
 
 def collision(t: int, first: str = A, second: str = B, miss_km: float = 0.02, **changes) -> list:
     """Two vessels that meet at right angles at ``t``, after which the second falls silent."""
-    eastbound = [report(first, t + dt, dt / 200, 0, **changes) for dt in range(-600, 601, 30)]
-    northbound = [report(second, t + dt, miss_km, dt / 200, **changes) for dt in range(-600, 31, 30)]
-    return eastbound + northbound
+    east = [report(first, t + dt, dt / 200, 0, **changes) for dt in range(-600, 601, 30)]
+    north = [report(second, t + dt, miss_km, dt / 200, **changes) for dt in range(-600, 31, 30)]
+    return east + north
 
 
 def reports_frame(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:

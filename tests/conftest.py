@@ -67,8 +67,8 @@ def answers(
     def run(query: str, data: str) -> pa.Table:
         return as_table(catalogue()[query](spark, str(data_dirs[data])))
 
-    wanted = (item.callspec.params for item in request.session.items if "answer" in item.fixturenames)
-    cases = dict.fromkeys((params["query"], params["data"]) for params in wanted)
+    tests = (item.callspec for item in request.session.items if "answer" in item.fixturenames)
+    cases = dict.fromkeys((test.params["query"], test.params["data"]) for test in tests)
     with ThreadPoolExecutor(PARALLEL_QUERIES) as pool:
         running = {case: pool.submit(run, *case) for case in cases}
         yield lambda query, data: running[query, data].result()

@@ -29,7 +29,8 @@ def write_csv(folder, reports, columns):
 
 
 def test_search_from_csv_prints_the_record_and_writes_a_map(run, tmp_path):
-    folder = write_csv(tmp_path / "csv", collision(900), "timestamp mmsi latitude longitude sog name")
+    columns = "timestamp mmsi latitude longitude sog name"
+    folder = write_csv(tmp_path / "csv", collision(900), columns)
     status, printed, _ = run("search", folder, "--csv", "--names", "vessel 02")
     assert status == 0
     assert all(text in printed for text in (A, B, "strict", "n_pings"))

@@ -50,7 +50,8 @@ def test_report_times_have_exactly_one_form(evaluate):
         None, "", "31/11/2021 08:00:00", "01/12/2021 24:00:00", "01/12/2021 00:00:60",
         "1/12/2021 00:00:00", " 01/12/2021 00:00:00", "2021-12-01T00:00:00", "01/12/2021",
     )
-    cases = {"01/12/2021 00:00:01": 1638316801, "31/12/1969 23:59:59": -1} | dict.fromkeys(unreadable)
+    cases = {"01/12/2021 00:00:01": 1638316801, "31/12/1969 23:59:59": -1}
+    cases |= dict.fromkeys(unreadable)
     assert evaluate(clock.parse_report_time("v"), cases) == cases
 
 
@@ -79,7 +80,8 @@ def test_id_classes(evaluate):
         "819000001": "other",
     }
     assert evaluate(ids.id_class("v"), cases) == cases
-    assert [v for v, holds in evaluate(ids.is_ship_id("v"), cases).items() if holds] == ["219000001"]
+    is_ship = evaluate(ids.is_ship_id("v"), cases)
+    assert [mmsi for mmsi in cases if is_ship[mmsi]] == ["219000001"]
 
 
 def test_word_rules(evaluate):
@@ -99,5 +101,5 @@ def test_word_rules(evaluate):
 
 
 def test_labels(evaluate):
-    cases = {" A ": "A", "\tB ": "B"} | dict.fromkeys((None, " ", "NaN", " none", "NULL"), "N/A")
+    cases = {" A ": "A", "\tB\u00a0": "B"} | dict.fromkeys((None, " ", "NaN", " none", "NULL"), "N/A")
     assert evaluate(text.label("v"), cases) == cases

@@ -75,8 +75,8 @@ def test_components_of_graphs_larger_than_a_batch(spark):
         2: [(rng.randrange(80), rng.randrange(80)) for _ in range(45)],
     }
     flat = [(graph, *edge) for graph in edges for edge in edges[graph]]
-    labelled = graphs.connected_components(literal_frame(tight, flat, "graph long, src long, dst long"))
-    groups = labelled.toPandas().groupby(["graph", "component"]).node
+    frame = literal_frame(tight, flat, "graph long, src long, dst long")
+    groups = graphs.connected_components(frame).toPandas().groupby(["graph", "component"]).node
     assert {(graph, frozenset(nodes)) for (graph, _), nodes in groups} == {
         (graph, nodes) for graph in edges for nodes in brute_force.components(edges[graph])
     }
@@ -85,4 +85,5 @@ def test_components_of_graphs_larger_than_a_batch(spark):
 def test_page_rank_with_a_sharded_hub(spark):
     edges = [*((0, n) for n in range(1, 40)), *((n, n + 1) for n in range(39, 50)), (70, 71)]
     ranks = graphs.page_rank(literal_frame(spark, edges, "src int, dst int"), links_per_shard=5)
-    assert dict(rows(ranks, "node", "rank")) == pytest.approx(brute_force.page_rank(edges), rel=0.01)
+    exact = brute_force.page_rank(edges)
+    assert dict(rows(ranks, "node", "rank")) == pytest.approx(exact, rel=0.01)

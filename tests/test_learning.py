@@ -50,7 +50,10 @@ def test_forecast_beats_staying_in_place_fivefold(answer, data_dir):
     cases = minutes.merge(shifted(1)[key]).merge(shifted(-10), on=key, suffixes=("", "_then"))
     found = cases.query("minute_ts >= '2021-12-22'").merge(answer.to_pandas(), how="outer")
     np.testing.assert_allclose(found[["true_lat", "true_lon"]], found[["lat_then", "lon_then"]])
-    stay = [brute_force.km((0, c.lat, c.lon), (0, c.true_lat, c.true_lon)) for c in found.itertuples()]
+    stay = [
+        brute_force.km((0, case.lat, case.lon), (0, case.true_lat, case.true_lon))
+        for case in found.itertuples()
+    ]
     assert found.error_km.median(skipna=False) <= np.median(stay) / 5
 
 
@@ -84,7 +87,7 @@ def test_classifier_ignores_test_verdicts_and_scores_from_its_stored_model(spark
     ).selectExpr("*", "event_time AS reviewed_at", "1 AS review_id")
 
     def probabilities(is_collision, folder):
-        labelled = verdicts.withColumn("verdict", F.expr(f"if({is_collision}, 'collision', 'pass')"))
+        labelled = verdicts.selectExpr("*", f"if({is_collision}, 'collision', 'pass') AS verdict")
         scored = collisions.train_and_score(labelled, tracks, Store(spark, tmp_path / folder))
         return rows(scored, "mmsi_b", "collision_probability")
 
@@ -105,7 +108,7 @@ def test_learners_cope_with_nothing_to_learn_from(spark, store):
 
 def moves_frame(spark, moves):
     """Minute moves of cargo ships, from rows of id, minute, east, north, knots and course."""
-    placed = [(str(n), T0 + 60 * minute, *place(x, y), *motion) for n, minute, x, y, *motion in moves]
+    placed = [(str(n), T0 + 60 * minute, *place(x, y), *rest) for n, minute, x, y, *rest in moves]
     schema = "mmsi string, t long, lat double, lon double, knots double, course double"
     return literal_frame(spark, placed, schema).withColumn("ship_type", F.lit("Cargo"))
 

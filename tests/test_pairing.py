@@ -39,9 +39,11 @@ def test_near_pings_equal_all_against_all_anywhere_on_earth(spark, lat, lon, lon
 def test_sharding_crowded_blocks_loses_and_repeats_nothing(spark):
     rng = random.Random(2)
     crowd = [(rng.choice("aaaaabcdzzz"), rng.randrange(25)) for _ in range(150)]
-    points = [(n, *point) for n, point in enumerate([*crowd, *[("m", 55)] * 30, ("b", 80), ("c", 81)])]
+    flooded, quiet = [("m", 55)] * 30, [("b", 80), ("c", 81)]
+    points = [(n, *point) for n, point in enumerate(crowd + flooded + quiet)]
     frame = literal_frame(spark, points, "n int, mmsi string, x int")
-    pairs = blocking.candidate_pairs(frame, [Extent(F.col("x"), F.col("x") + 2, 10)], rows_per_shard=7)
+    reach = Extent(F.col("x"), F.col("x") + 2, block_size=10)
+    pairs = blocking.candidate_pairs(frame, [reach], rows_per_shard=7)
     assert rows(pairs.where("abs(x_a - x_b) <= 2"), "n_a", "n_b") == sorted(
         (a[0], b[0]) for a in points for b in points if a[1] < b[1] and abs(a[2] - b[2]) <= 2
     )
@@ -50,7 +52,7 @@ def test_sharding_crowded_blocks_loses_and_repeats_nothing(spark):
 def test_a_flooding_vessel_is_not_compared_with_itself(session):
     # Against itself this vessel would make 160 billion comparisons, and the test would not end.
     flood = session.range(400_000).selectExpr(
-        "if(id = 0, 'visitor', 'flood') AS mmsi", "id % 60 AS t", "55 + id / 1e9 AS lat", "14D AS lon"
+        "if(id = 0, 'visitor', 'flood') mmsi", "id % 60 AS t", "55 + id / 1e9 AS lat", "14D AS lon"
     )
     assert blocking.near_pings(flood, 0.5, 90).count() == 399_999
 

@@ -35,7 +35,7 @@ def test_raw_reports_are_scanned_and_parsed_once_without_unused_columns(inputs,
 
 def test_pairing_is_an_equi_join_on_one_shuffle(inputs, plan_of):
     plan = plan_of(pairing.near_pairs(inputs.tracks))
-    assert plan.count("FileScan") == plan.count("ReusedExchange") == plan.count("SortMergeJoin") == 1
+    assert [plan.count(node) for node in ("FileScan", "ReusedExchange", "SortMergeJoin")] == [1] * 3
 
 
 def test_the_search_has_no_cross_join_no_python_and_no_forced_broadcast(inputs, plan_of):

@@ -30,7 +30,7 @@ def test_search_counts_every_step_and_stores_result_and_tracks(spark, store):
     noise = [report(A, -295, 30), report(C, 0, sog="0"), report("0", 0), report(A, 0)]
     outcome = run_search(reports_frame(spark, collision(0) + noise), store)
     assert {step: n for step, n in outcome.counts.items() if n} == {
-        "read": 67, "bad_mmsi": 1, "slow": 1, "spike": 1, "pings": 64, "close_pairs": 24,
+        "read": 67, "bad_mmsi": 1, "slow": 1, "spike": 1, "pings": 64, "close_pairs": 25,
         "encounters": 1, "validated": 1, "strict": 1,
     }
     stored = Store(spark, store.root.path)
@@ -56,7 +56,7 @@ def test_an_empty_search_tells_where_the_candidates_ran_out(empty_from, hint):
         SearchOutcome(None, counts).require_result()
 
 
-def test_staged_search_reuses_only_finished_stages_of_the_same_run(spark, store, tmp_path, monkeypatch):
+def test_only_finished_stages_of_the_same_search_are_reused(spark, store, tmp_path, monkeypatch):
     def reopened(settings=Settings()):
         return StagedSearch(path, Store(spark, store.root.path), settings)
 
@@ -67,7 +67,7 @@ def test_staged_search_reuses_only_finished_stages_of_the_same_run(spark, store,
 
     assert reopened().run() == list(STAGES[3:])
     assert reopened().run() == []
-    assert [row.n_rows for row in reopened().summary().collect()] == [63, 63, 63, 24, 1, 1, 1, 1]
+    assert [row.n_rows for row in reopened().summary().collect()] == [63, 63, 63, 25, 1, 1, 1, 1]
     assert not reopened(Settings(close_km=0.4)).is_finished("clean")
     write_reports(path, collision(0)[1:])
     assert not reopened().is_finished("clean")

@@ -96,7 +96,8 @@ def test_runs(spark, keyed):
 
 def test_a_long_span_holds_later_ones_in_its_session(spark):
     spans = [(1, 0, 9000), (1, 2000, 2000), (1, 9600, 9600), (1, 10201, 10201)]
-    merged = sequences.sessions(literal_frame(spark, spans, "k int, start_t int, end_t int"), ["k"], GAP)
+    frame = literal_frame(spark, spans, "k int, start_t int, end_t int")
+    merged = sequences.sessions(frame, ["k"], GAP)
     assert rows(merged, "start_t", "end_t") == [(0, 9600), (10201, 10201)]
 
 

@@ -65,7 +65,8 @@ def test_anomaly_rule_can_be_switched_off(spark):
 
 def test_tier_goes_before_score_and_ids_break_ties(spark):
     high_scoring_relaxed = {"dist_km": 0.06, "pre_dist_km": 0.08, "a_span_km": 900}
-    validated = assessed(spark, [{"is_tug_like": 1}, high_scoring_relaxed, {"dist_km": 0.4}, {}, {}])
+    changes = [{"is_tug_like": 1}, high_scoring_relaxed, {"dist_km": 0.4}, {}, {}]
+    validated = assessed(spark, changes)
     assert rows(validation.select_best(validated), "mmsi_a") == [(3,)]
     counted = validation.outcomes(validated)
     assert rows(counted, "mmsi_a", "n_validated", "n_strict", "n_relaxed") == [(3, 5, 3, 1)]
