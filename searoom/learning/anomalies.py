@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import bucket_start
 from searoom.functions.geo import grid_cell
+from searoom.functions.planning import broadcast_if_small
 from searoom.functions.text import ship_class
-from searoom.operators.joins import broadcast_if_small
 from searoom.operators.traffic import ALL, CELL
 from searoom.settings import DEFAULTS, Settings
 

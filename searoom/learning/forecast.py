@@ -20,6 +20,7 @@ from searoom.learning import common
 from searoom.operators.sequences import with_local_windows
 from searoom.sources.scratch import materialize
 from searoom.sources.store import Store
+from searoom.sources.tables import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +89,17 @@ def fit(train: DataFrame) -> list[float]:
     return model.coefficients.toArray().tolist()
 
 
+def stored_weights(store: Store) -> list[float]:
+    """The weights that an earlier run learned, for ``predict``."""
+    return [row.weight for row in sorted(store.read("model").collect())]
+
+
 def train_and_forecast(
     minutes: DataFrame, store: Store, first_test_day: date = common.FIRST_TEST_DAY
 ) -> DataFrame:
     """Learn from the cases that end before the test day, and forecast those from that day on.
 
-    The store's notes keep the model, as ``weights``, and the median errors.
+    The weights are stored as the table ``model``, and the median errors as notes.
     """
     cutoff = midnight(first_test_day)
     known = materialize(cases(minutes), "cases")
@@ -106,7 +112,9 @@ def train_and_forecast(
         ),
     ).first()
     with store.transaction():
-        store.notes |= {"lookback_minutes": LOOKBACK_MINUTES, "weights": weights, **errors.asDict()}
+        model = list(zip(LOOKBACK_MINUTES, weights, strict=True))
+        store.replace("model", literal_frame(store.spark, model, "lookback int, weight double"))
+        store.notes |= errors.asDict()
     log.info("median error %s km, against %s km for staying in place", *errors)
     return select_with_timestamps(
         tested.withColumnRenamed("t", "minute_t"),

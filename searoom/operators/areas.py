@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.geo import EARTH_RADIUS_KM, KM_PER_NM, distance_km
-from searoom.operators.joins import broadcast_if_small
+from searoom.functions.planning import broadcast_if_small
 from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.tracks import PAUSE_SEC
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.geo import distance_km, space_position, within_km
-from searoom.operators.joins import SLACK_KM, broadcast_if_small, suffixed
+from searoom.functions.planning import broadcast_if_small
+from searoom.operators.joins import SLACK_KM, suffixed
 from searoom.sources.scratch import materialize
 
 # A block with more rows than this is compared in shards of about this size.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.geo import KM_PER_NM, angle_between, bearing_deg, distance_km
+from searoom.functions.planning import is_small
 from searoom.operators import joins
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.sequences import Totals, as_spans, sessions, with_neighbours
@@ -80,7 +81,7 @@ def aftermath(encounters: DataFrame, typed: DataFrame, settings: Settings = DEFA
     reach = settings.window_sec
     sides = per_side(encounters.select(*WINDOW_KEY))
     involved = sides.select("mmsi").distinct()
-    if joins.is_small(involved):
+    if is_small(involved):
         typed = typed.join(F.broadcast(involved), "mmsi", "semi")
     seconds = with_neighbours(reports_per_second(typed, settings), ["mmsi"], ["t"])
     afterwards = f"FILTER (WHERE dt_sec >= {settings.phase_gap_sec})"

@@ -12,7 +12,12 @@ from searoom.operators import kernels
 from searoom.sources.scratch import materialize
 
 LINKS_PER_SHARD = 100_000
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 5
+# Divided by 1 - damping, each of the two terms bounds every node's relative error. The second is
+# the tighter one where hubs have the largest residuals.
+_RELATIVE_RESIDUAL = (
+    "least(max(residual), max(residual / degree) * max(degree / greatest(checked, 1e-9)))"
+)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,9 +82,9 @@ def page_rank(
 ) -> DataFrame:
     """``node``, ``degree`` and ``rank`` for distinct undirected edges ``src``, ``dst``.
 
-    Every rank is within the relative ``tolerance`` of the true one: the iteration ends when no
-    node's residual exceeds that share of its teleport term. An undirected graph has real
-    eigenvalues, which lets Chebyshev acceleration do with under a third of the usual steps.
+    The iteration ends when the residuals prove every rank to be within the relative ``tolerance``.
+    An undirected graph has real eigenvalues, which lets Chebyshev acceleration do with about a
+    third of the usual steps.
     """
     arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, target)")
     degrees = materialize(arcs.groupBy("node").agg(F.expr("count(*) AS degree")), "degrees")
@@ -113,8 +118,8 @@ def page_rank(
         )
         if step % _STEPS_BETWEEN_CHECKS == 0:
             ranks = materialize(ranks, "ranks")
-            n_nodes, residual = ranks.selectExpr("count(*)", "coalesce(max(residual), 0)").first()
-            if residual <= tolerance * (1 - damping):
+            n_nodes, residual = ranks.selectExpr("count(*)", _RELATIVE_RESIDUAL).first()
+            if not n_nodes or residual <= tolerance * (1 - damping):
                 return ranks.selectExpr("node", "degree", f"checked / {max(n_nodes, 1)} AS rank")
 
 

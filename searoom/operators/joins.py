@@ -9,7 +9,6 @@ from searoom.functions.clock import bucket
 from searoom.functions.geo import distance_km, space_position, within_km
 
 SPACE_AXES = ("x", "y", "z")
-MAX_BROADCAST_ROWS = 500_000
 # Widens every reach, so that a floating-point error cannot lose a pair exactly at the limit.
 SLACK_KM = 1e-6
 
@@ -19,16 +18,6 @@ def suffixed(frame: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFra
     return frame.toDF(*(name if name in shared else f"{name}_{side}" for name in frame.columns))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame of narrow rows, by counting them, proves small enough to broadcast."""
-    return frame.count() <= MAX_BROADCAST_ROWS
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if small, else for a shuffle, in which Spark splits hot keys."""
-    return frame.hint("broadcast" if is_small(frame) else "merge")
-
-
 def rows_around(
     events: DataFrame,
     rows: DataFrame,

@@ -2,19 +2,22 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, bucket
 from searoom.operators import kernels
-from searoom.operators.sequences import as_spans, sessions
+from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.tracks import PAUSE_SEC, rows_in_spans, track_points
 
 
-def simplify(tracks: DataFrame, tolerance_km: float = 0.05, piece_sec: int = DAY) -> DataFrame:
+def simplify(
+    tracks: DataFrame, tolerance_km: float = 0.05, max_whole: int = 10_000, piece_sec: int = DAY
+) -> DataFrame:
     """The track points from which all others of their voyage interpolate within the tolerance.
 
-    A voyage is thinned in pieces of ``piece_sec``, each keeping its two ends. A task thus holds at
-    most that many points, and a long voyage costs two points more per piece. ``tracks`` is read
-    twice.
+    A voyage of more than ``max_whole`` points is thinned in pieces of ``piece_sec``, each keeping
+    its two ends. With one point per second at most, that bounds what a task holds. ``tracks`` is
+    read twice.
     """
 
     def thin(piece: pa.Table) -> pa.Table:
@@ -23,10 +26,12 @@ def simplify(tracks: DataFrame, tolerance_km: float = 0.05, piece_sec: int = DAY
         return piece.filter(kernels.essential_points(t, lat, lon, tolerance_km))
 
     points = track_points(tracks)
-    voyages = sessions(as_spans(points), ["mmsi"], PAUSE_SEC)
+    counted = as_spans(points).withColumn("n_points", F.lit(1))
+    voyages = sessions(counted, ["mmsi"], PAUSE_SEC, Totals(["n_points"]))
+    piece_no = F.when(F.col("n_points") > max_whole, bucket("t - start_t", piece_sec))
     pieces = (
         rows_in_spans(points, voyages)
-        .withColumn("piece", bucket("t - start_t", piece_sec))
+        .withColumn("piece", piece_no)
         .selectExpr("mmsi", "t", "session_no AS voyage_no", "lat", "lon", "piece")
     )
     thinned = pieces.groupBy("mmsi", "voyage_no", "piece").applyInArrow(thin, pieces.schema)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import distance_km
 from searoom.functions.ids import is_ship_id
+from searoom.functions.planning import broadcast_if_small
 from searoom.functions.text import BLANK_WORDS, folded
 from searoom.operators import spikes
-from searoom.operators.joins import broadcast_if_small
 from searoom.operators.sequences import Totals, as_spans, runs, with_neighbours, with_running_total
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize

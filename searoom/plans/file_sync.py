@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import calendar, distinct_days
-from searoom.operators.joins import broadcast_if_small
+from searoom.functions.planning import broadcast_if_small
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.csv_files import write_csv_folder
 from searoom.sources.store import Store

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -96,6 +97,9 @@ class Settings:
     def __post_init__(self) -> None:
         if self.cell_rule not in CELL_RULES:
             raise ValueError(f"cell_rule must be one of {CELL_RULES}, not {self.cell_rule!r}")
+        for name, value in asdict(self).items():
+            if isinstance(value, float) and not math.isfinite(value):
+                raise ValueError(f"{name} must be a finite number")
         if self.last_day < self.first_day:
             raise ValueError("last_day lies before first_day")
         if min(self.grid_deg, self.close_km, self.window_sec) <= 0:

@@ -101,5 +101,6 @@ def test_word_rules(evaluate):
 
 
 def test_labels(evaluate):
-    cases = {" A ": "A", "\tB\u00a0": "B"} | dict.fromkeys((None, " ", "NaN", " none", "NULL"), "N/A")
+    cases = {" A ": "A", "\tB\u00a0": "B"}
+    cases |= dict.fromkeys((None, " ", "NaN", " none", "NULL"), "N/A")
     assert evaluate(text.label("v"), cases) == cases

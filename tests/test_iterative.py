@@ -62,7 +62,9 @@ def test_untangling_in_slices_equals_one_sweep(spark):
 
 def test_a_long_voyage_is_thinned_in_pieces(spark):
     straight = tracks_frame(spark, (ping(A, t, t / 200) for t in range(0, 2000, 10)))
-    assert rows(simplify(straight, piece_sec=1000), f"t - {T0}") == [(0,), (990,), (1000,), (1990,)]
+    whole, cut = (simplify(straight, max_whole=n, piece_sec=1000) for n in (200, 199))
+    assert rows(whole, f"t - {T0}") == [(0,), (1990,)]
+    assert rows(cut, f"t - {T0}") == [(0,), (990,), (1000,), (1990,)]
 
 
 def test_components_of_graphs_larger_than_a_batch(spark):

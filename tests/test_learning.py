@@ -70,6 +70,21 @@ def test_routes_are_tight_and_voyages_lie_nearest_their_own(answer, data_dir):
     assert (offsets**2).mean() <= points.var(ddof=0).sum() / 5
 
 
+@pytest.mark.parametrize("data", ["awkward"])
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        ("collision_classifier", "collision_probability"),
+        ("ship_type_from_motion", "predicted_type"),
+        ("position_forecast", "error_km"),
+        ("route_clusters", "offset_km"),
+        ("track_anomaly_scores", "anomaly_score"),
+    ],
+)
+def test_models_always_answer_on_awkward_data(answer, column):
+    assert answer.num_rows > 0 and answer.to_pandas()[column].notna().all()
+
+
 def test_classifier_ignores_test_verdicts_and_scores_from_its_stored_model(spark, tmp_path):
     meetings = [(f"2190001{n:02}", n * DAY, n % 2 == 0) for n in range(18)]
     tracks = tracks_frame(
@@ -103,6 +118,7 @@ def test_learners_cope_with_nothing_to_learn_from(spark, store):
     assert rows(ship_types.train_and_predict(circling, store), "predicted_type") == [(None,)]
     forecasts = forecast.train_and_forecast(resample(circling), store)
     assert rows(forecasts, "round(error_km, 6)") == [(0.0,)]
+    assert forecast.stored_weights(store) == list(forecast.DEAD_RECKONING)
     assert routes.cluster_routes(voyages(circling), store).isEmpty()
 
 

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from searoom.operators import joins, pairing, spikes, validation
+from searoom.functions import planning
+from searoom.operators import pairing, spikes, validation
 from searoom.queries.inputs import Inputs
 
 
@@ -44,7 +45,8 @@ def test_the_search_has_no_cross_join_no_python_and_no_forced_broadcast(inputs,
 
 
 def test_only_a_counted_small_side_is_broadcast(inputs, plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", 5)
     numbers = inputs.spark.range
-    assert "Broadcast" in plan_of(numbers(99).join(joins.broadcast_if_small(numbers(5)), "id"))
-    assert "Broadcast" not in plan_of(numbers(99).join(joins.broadcast_if_small(numbers(6)), "id"))
+    small, large = (planning.broadcast_if_small(numbers(n)) for n in (5, 6))
+    assert "Broadcast" in plan_of(numbers(99).join(small, "id"))
+    assert "Broadcast" not in plan_of(numbers(99).join(large, "id"))

@@ -17,7 +17,7 @@ def test_assignments_take_the_type_of_the_setting():
     "text",
     [
         "speed=1", "time_shift=maybe", "pair_limit=many", "cell_rule=near", "close_km=0",
-        "close_sec=-1", "close_sec=2000", "last_day=2020-01-01",
+        "close_sec=-1", "close_sec=2000", "last_day=2020-01-01", "jump_knots=inf",
     ],
 )
 def test_senseless_assignments_are_refused(text):

@@ -64,7 +64,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     # Made-up files, broken on purpose.
     header = "# Timestamp,MMSI,Latitude,Longitude,Name"
     files = {
-        "a [1] 2021-12-01.csv": f'\ufeff{header}\r\nt,1,2,3,"X, Y"\r\n\r\n  \r\n{header}\r\nt,4\r\n',
+        "[1] 2021-12-01.csv": f'\ufeff{header}\r\nt,1,2,3,"X, Y"\r\n\r\n  \r\n{header}\r\nt,4\r\n',
         "deep/2021-12-02.csv": "Longitude, latitude ,mmsi,Ship-Type,TIMESTAMP\n5,, 6 ,Tug,t,more\n",
         "clash.csv": f"{header},name\nt,1,2,3,4,5\n",
         "lacking.csv": "Timestamp,MMSI\nt,1\n",
