@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.functions import planning
 from searoom.functions.geo import distance_km, space_position, within_km
-from searoom.functions.planning import broadcast_if_small
 from searoom.operators.joins import SLACK_KM, suffixed
 from searoom.sources.scratch import materialize
 
@@ -48,10 +48,14 @@ def candidate_pairs(
     Result columns end in ``_a`` and ``_b``. ``rows`` is read at least twice.
     """
     placed = _in_blocks(rows, extents, same)
-    crowded = placed.groupBy("_block").count().where(f"count > {rows_per_shard}")
+    busy = materialize(_busy_blocks(placed, rows_per_shard), "blocks")
+    n_busy, most_rows = busy.selectExpr("count(*)", "coalesce(max(n_rows), 0)").first()
+    if n_busy <= planning.MAX_BROADCAST_ROWS:
+        # At open sea most rows are alone in their blocks and need not be shuffled at all.
+        placed = placed.join(F.broadcast(busy), "_block", "semi")
     meet_here = "_guest_a & _guest_b = 0"
-    if not crowded.isEmpty():
-        placed = _in_shards(placed, crowded, rows_per_shard)
+    if most_rows > rows_per_shard:
+        placed = _in_shards(placed, busy.where(f"n_rows > {rows_per_shard}"), rows_per_shard)
         meet_here += " AND _shard_a = _meets_b"
     key = ["_block", *same]
     own = [name for name in rows.columns if name not in same]
@@ -84,6 +88,16 @@ def _in_blocks(rows: DataFrame, extents: Sequence[Extent], same: Sequence[str])
     )
 
 
+def _busy_blocks(placed: DataFrame, rows_per_shard: int) -> DataFrame:
+    """The blocks that hold several vessels or are crowded, with their ``n_rows``."""
+    several_vessels = F.expr("min(xxhash64(mmsi)) < max(xxhash64(mmsi)) AS is_shared")
+    return (
+        placed.groupBy("_block")
+        .agg(F.expr("count(*) AS n_rows"), several_vessels)
+        .where(f"is_shared OR n_rows > {rows_per_shard}")
+    )
+
+
 def _in_shards(placed: DataFrame, crowded: DataFrame, rows_per_shard: int) -> DataFrame:
     """Replace each crowded block by many, one for every two of its shards that have to meet.
 
@@ -110,7 +124,7 @@ def _in_shards(placed: DataFrame, crowded: DataFrame, rows_per_shard: int) -> Da
     END"""
     n_to_meet = "coalesce(_n_others + if(mmsi = _busiest, 0, _n_own), 1)"
     return (
-        placed.join(broadcast_if_small(materialize(plans, "crowded")), "_block", "left")
+        placed.join(planning.broadcast_if_small(materialize(plans, "crowded")), "_block", "left")
         .where("_n_others IS DISTINCT FROM 0")
         .selectExpr("*", f"{shard} AS _shard", f"explode(sequence(0, {n_to_meet} - 1)) AS _meets")
         .withColumn("_block", F.expr("xxhash64(_block, least(_shard, _meets), _shard + _meets)"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom import Settings
+from searoom.functions import planning
 from searoom.operators import blocking, pairing
 from searoom.operators.blocking import Extent
 from searoom.sources.tables import literal_frame
@@ -36,7 +37,9 @@ def test_near_pings_equal_all_against_all_anywhere_on_earth(spark, lat, lon, lon
     assert wanted and rows(blocking.near_pings(frame, 0.5, 90), "n_a", "n_b") == wanted
 
 
-def test_sharding_crowded_blocks_loses_and_repeats_nothing(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_sharding_crowded_blocks_loses_and_repeats_nothing(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(2)
     crowd = [(rng.choice("aaaaabcdzzz"), rng.randrange(25)) for _ in range(150)]
     flooded, quiet = [("m", 55)] * 30, [("b", 80), ("c", 81)]

@@ -18,6 +18,11 @@ def inputs(session, sample_root):
     return Inputs(spark, sample_root / "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def low_broadcast_limit(monkeypatch):
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", 5)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(frame):
@@ -44,8 +49,7 @@ def test_the_search_has_no_cross_join_no_python_and_no_forced_broadcast(inputs,
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Broadcast|SinglePartition", plan)
 
 
-def test_only_a_counted_small_side_is_broadcast(inputs, plan_of, monkeypatch):
-    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", 5)
+def test_only_a_counted_small_side_is_broadcast(inputs, plan_of):
     numbers = inputs.spark.range
     small, large = (planning.broadcast_if_small(numbers(n)) for n in (5, 6))
     assert "Broadcast" in plan_of(numbers(99).join(small, "id"))
