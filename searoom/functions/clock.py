@@ -62,7 +62,9 @@ def utc_day(t: str) -> Column:
 def parse_report_time(text: str) -> Column:
     """The epoch second of UTC text in exactly the form dd/MM/yyyy HH:mm:ss, else null."""
     parsed = f"try_to_timestamp(concat({text}, 'Z'), 'dd/MM/yyyy HH:mm:ssX')"
-    return F.expr(f"if(octet_length({text}) = 19, unix_seconds({parsed}), NULL)")
+    # The pattern alone would let signed years and the year 0 through.
+    plain_year = f"octet_length({text}) = 19 AND NOT contains({text}, '/0000')"
+    return F.expr(f"if({plain_year}, unix_seconds({parsed}), NULL)")
 
 
 def parse_iso_time(text: str) -> Column:

@@ -76,6 +76,7 @@ def tier_agreement(
         .groupBy(F.when(same_meeting, F.col("tier")).otherwise("not_found").alias("tier"))
         .agg(F.expr("count(*) AS n_cases"), F.expr("count_if(is_collision) AS n_collisions"))
     )
+    # The window spans five rows at most.
     return tiers.selectExpr(
         "*",
         "n_collisions / n_cases AS collision_rate",
@@ -87,14 +88,15 @@ def with_features(cases: DataFrame, tracks: DataFrame, settings: Settings = DEFA
     """Add the ``features`` vector, made of nothing but both vessels' pings in the case's window."""
     timed = cases.withColumn("collision_t", F.unix_seconds("event_time"))
     meetings = timed.select(*WINDOW_KEY).distinct()
-    pings = windows.window_pings(meetings, common.with_real_speeds(tracks), settings)
+    measured = tracks.where(F.col("sog") <= common.MAX_REAL_KNOTS)
+    sums = windows.window_sums(meetings, measured, settings)
     ways = {
         f"{side}_{way}_km": distance_km(*centroid(side, start), *centroid(side, end))
         for side in SIDES
         for way, start, end in (("way_in", "pre", "near"), ("way_out", "near", "post"))
     }
     return (
-        timed.join(windows.side_by_side(pings, WINDOW_KEY), list(WINDOW_KEY), "left")
+        timed.join(windows.side_by_side(sums, WINDOW_KEY), list(WINDOW_KEY), "left")
         .withColumns(windows.separations() | ways)
         .select(*cases.columns, common.feature_vector(FEATURES).alias("features"))
     )

@@ -20,11 +20,6 @@ MISSING = -1.0
 _ROWS_PER_TRAINING_TASK = 200_000
 
 
-def with_real_speeds(pings: DataFrame) -> DataFrame:
-    """Make ``sog`` null where it is no measurement, so that it cannot spoil a mean."""
-    return pings.withColumn("sog", F.expr(f"if(sog <= {MAX_REAL_KNOTS}, sog, NULL)"))
-
-
 def feature_vector(features: Mapping[str, str]) -> Column:
     """SQL expressions as a vector, cut to six decimals so that summation order leaves no trace."""
     values = ", ".join(f"nvl(round(double({sql}), 6), {MISSING}D)" for sql in features.values())

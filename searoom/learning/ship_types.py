@@ -50,7 +50,8 @@ def describe_vessels(tracks: DataFrame) -> DataFrame:
         for side, shift in (("prev", "lag"), ("next", "lead"))
         for name in spikes.FIX
     }
-    points = common.with_real_speeds(track_points(tracks))
+    real_speed = F.when(F.col("sog") <= common.MAX_REAL_KNOTS, F.col("sog"))
+    points = track_points(tracks).withColumn("sog", real_speed)
     motion = (
         spikes.with_legs(with_local_windows(points, GAP_SEC, GAP_SEC, adjacent))
         .selectExpr("*", f"(prev_sec <= {GAP_SEC} AND next_sec <= {GAP_SEC}) IS TRUE AS is_steady")

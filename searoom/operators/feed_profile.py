@@ -65,6 +65,7 @@ def transmitter_classes(typed: DataFrame) -> DataFrame:
         .groupBy(id_class("mmsi").alias("id_class"))
         .agg(F.sum("count").alias("n_rows"), F.count("mmsi").alias("n_ids"))
     )
+    # There are only eleven classes, so one task can add them up.
     all_classes = Window.partitionBy()
     return classes.withColumn("row_share", F.col("n_rows") / F.sum("n_rows").over(all_classes))
 

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.functions.planning import broadcast_if_small
 from searoom.operators import kernels, spikes
 from searoom.operators.copies import collapse_copies
 from searoom.operators.sequences import sweep_groups, with_neighbours, with_running_total
@@ -41,6 +42,7 @@ def spikes_until_stable(
         if oversized.isEmpty():
             removals.append(_settle_in_tasks(loose, pass_no, settings))
             break
+        oversized = broadcast_if_small(oversized)
         removals.append(_settle_in_tasks(loose.join(oversized, _RUN, "anti"), pass_no, settings))
         long_runs = loose.join(oversized, _RUN, "semi")
         caught = long_runs.where("spike_kind IS NOT NULL")

@@ -14,6 +14,7 @@ SIDES = ("a", "b")
 PHASES = ("pre", "near", "post")
 WINDOW_KEY = (*VESSEL_PAIR, "collision_t")
 _AVERAGED = ("lat", "lon", "sog")
+_BOX = (("min", "lat"), ("min", "lon"), ("max", "lat"), ("max", "lon"))
 
 
 def per_side(encounters: DataFrame) -> DataFrame:
@@ -40,24 +41,48 @@ def window_pings(
     return pings.withColumn("phase", phase)
 
 
-def phase_means(pings: DataFrame) -> DataFrame:
-    """From window pings, each side's centroid and mean speed in each phase that it was heard in."""
+def window_sums(
+    encounters: DataFrame,
+    tracks: DataFrame,
+    settings: Settings = DEFAULTS,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``window_pings``, but with sums and bounds in place of the pings' values.
+
+    All but the first of a vessel's pings of one second are added up before the join. An encounter
+    thus meets at most two rows per side and second, however many a vessel sends.
+    """
+    parts = {f"sum_{name}": ("sum", f"{name} * copies") for name in _AVERAGED}
+    parts |= {f"{end}_{name}": (end, name) for end, name in _BOX}
+    parts["copies"] = ("sum", "copies")
+    second = [*scope, "mmsi", "t"]
+    first = tracks.where("leads_second").selectExpr(
+        *second, *(f"{value} AS {name}" for name, (_, value) in parts.items())
+    )
+    rest = tracks.where("NOT leads_second").groupBy(*second).agg(
+        *(F.expr(f"{how}({value}) AS {name}") for name, (how, value) in parts.items())
+    )
+    return window_pings(encounters, first.unionByName(rest), settings, scope)
+
+
+def phase_means(sums: DataFrame) -> DataFrame:
+    """From window sums, each side's centroid and mean speed in each phase that it was heard in."""
     return (
-        pings.where("phase IS NOT NULL")
+        sums.where("phase IS NOT NULL")
         .groupBy(*VESSEL_PAIR, "side", "phase")
         .agg(_count().alias("n_pings"), *(_mean(name).alias(f"mean_{name}") for name in _AVERAGED))
     )
 
 
-def movement(pings: DataFrame) -> DataFrame:
-    """From window pings, each side's mean speed and the diagonal of the box that it stayed in."""
-    return pings.groupBy(*VESSEL_PAIR, "side").agg(
+def movement(sums: DataFrame) -> DataFrame:
+    """From window sums, each side's mean speed and the diagonal of the box that it stayed in."""
+    return sums.groupBy(*VESSEL_PAIR, "side").agg(
         _count().alias("n_pings"), _mean("sog").alias("mean_sog"), _span_km().alias("span_km")
     )
 
 
-def side_by_side(pings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Window pings as one row per ``key``, with ``a_n``, ``a_span_km``, ``b_pre_lat`` and so on."""
+def side_by_side(sums: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Window sums as one row per ``key``, with ``a_n``, ``a_span_km``, ``b_pre_lat`` and so on."""
     columns = {}
     for side in SIDES:
         of_side = f"side = '{side}'"
@@ -68,7 +93,7 @@ def side_by_side(pings: DataFrame, key: Sequence[str]) -> DataFrame:
             of_phase = f"{of_side} AND phase = '{phase}'"
             columns[f"{side}_{phase}_n"] = _count(of_phase)
             columns |= {f"{side}_{phase}_{name}": _mean(name, of_phase) for name in _AVERAGED}
-    return pings.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))
+    return sums.groupBy(*key).agg(*(value.alias(name) for name, value in columns.items()))
 
 
 def _count(among: str = "true") -> Column:
@@ -77,11 +102,11 @@ def _count(among: str = "true") -> Column:
 
 def _mean(name: str, among: str = "true") -> Column:
     only = f"FILTER (WHERE {among})"
-    return F.expr(f"sum({name} * copies) {only} / sum(copies) {only}")
+    return F.expr(f"sum(sum_{name}) {only} / sum(copies) {only}")
 
 
 def _span_km(among: str = "true") -> Column:
-    box = (f"{end}({on}) FILTER (WHERE {among})" for end in ("min", "max") for on in ("lat", "lon"))
+    box = (f"{end}({end}_{name}) FILTER (WHERE {among})" for end, name in _BOX)
     return F.coalesce(distance_km(*box), F.lit(0.0))
 
 
@@ -109,7 +134,7 @@ def with_features(
     One join and one aggregation do it all: the encounters, whose rows must be distinct, are
     themselves the grouping key.
     """
-    pings = window_pings(encounters, tracks, settings, scope)
+    sums = window_sums(encounters, tracks, settings, scope)
     offsets = {
         f"{side}_to_near_km": distance_km("collision_lat", "collision_lon", *centroid(side, "near"))
         for side in SIDES
@@ -121,7 +146,7 @@ def with_features(
         changes[f"{name}_km"] = F.expr(change_km)
         changes[f"{name}_rate_knots"] = knots(f"greatest({change_km}, 0)", to_phase_middle_sec)
     return (
-        side_by_side(pings, encounters.columns)
+        side_by_side(sums, encounters.columns)
         .withColumns(separations() | offsets)
         .withColumns(changes)
     )

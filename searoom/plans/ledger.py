@@ -28,7 +28,7 @@ from searoom.functions.clock import DAY, days_around, distinct_days, utc_day
 from searoom.operators import cleaning, pairing, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS, TRACK_ORDER
 from searoom.operators.pairing import ENCOUNTER_VALUES, VESSEL_PAIR
-from searoom.operators.spikes import FIX
+from searoom.operators.spikes import FIX, TRACK_COLUMNS
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, scratch_scope
 from searoom.sources.store import Store
@@ -47,6 +47,7 @@ class EncounterLedger:
         self.store = store
         self.settings = settings
         self.validated = validated
+        store.working_tables |= {"pings", "rims", "daily"}
         self._reach_sec = settings.close_sec + (settings.window_sec if validated else 0)
         if 2 * self._reach_sec >= DAY:
             raise ValueError("an encounter and its window must be shorter than a day")
@@ -125,7 +126,8 @@ class EncounterLedger:
             spikes.with_spike_kind(pings.where(needed), self.settings)
             .where(f"{_ON_RIM} OR spike_kind IS NULL")
             .join(rim_spikes, ["mmsi", "t"], "anti")
-            .select(*PING_COLUMNS, "copies")
+            .withColumn("leads_second", spikes.leads_second())
+            .select(*TRACK_COLUMNS)
         )
 
     def _pair_around(self, changed: set[date]) -> None:

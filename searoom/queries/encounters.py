@@ -7,7 +7,6 @@ from searoom.operators import context, kinematics, maps, reports, tips, validati
 from searoom.operators.copies import expand_copies
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.reports import FEATURE_COLUMNS, TIER_COLUMNS
-from searoom.operators.windows import WINDOW_KEY
 from searoom.plans.search import store_map_tracks
 from searoom.queries.inputs import Inputs
 from searoom.settings import DEFAULTS, Settings
@@ -18,7 +17,8 @@ def encounter_window_pings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Both vessels' pings around every encounter, labelled as before, near or after it."""
-    pings = expand_copies(_window_pings(Inputs(spark, data_dir, settings)))
+    data = Inputs(spark, data_dir, settings)
+    pings = expand_copies(windows.window_pings(data.encounters, data.tracks, settings))
     return select_with_timestamps(
         pings, *VESSEL_PAIR, "side", "ts", "dt_sec", "phase", "lat", "lon", "sog"
     )
@@ -28,14 +28,16 @@ def encounter_phase_means(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each vessel's mean position and speed before, near and after every encounter."""
-    return windows.phase_means(_window_pings(Inputs(spark, data_dir, settings)))
+    data = Inputs(spark, data_dir, settings)
+    return windows.phase_means(windows.window_sums(data.encounters, data.tracks, settings))
 
 
 def encounter_movement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far and how fast each vessel moved in the twenty minutes around every encounter."""
-    return windows.movement(_window_pings(Inputs(spark, data_dir, settings)))
+    data = Inputs(spark, data_dir, settings)
+    return windows.movement(windows.window_sums(data.encounters, data.tracks, settings))
 
 
 def encounter_features(
@@ -173,7 +175,3 @@ def tip_trajectories(
     data = Inputs(spark, data_dir, settings)
     pings = expand_copies(tips.tip_pings(data.table("encounter_tips"), data.tracks, settings))
     return select_with_timestamps(pings, "tip_id", "mmsi", "ts", "dt_sec", "lat", "lon", "sog")
-
-
-def _window_pings(data: Inputs) -> DataFrame:
-    return windows.window_pings(data.encounters.select(*WINDOW_KEY), data.tracks, data.settings)

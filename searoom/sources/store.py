@@ -2,7 +2,7 @@
 
 Every write goes to a new folder ``<table>/version=<id>``, and a one-line JSON file in
 ``_commits`` says which folders are current. A job that stops halfway therefore leaves the last
-commit intact, readers never see a table in the middle of being replaced, and nothing is ever
+commit intact, readers never see a table in the middle of being replaced, and no result is ever
 deleted. One job writes to a store at a time.
 """
 
@@ -14,17 +14,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searoom.sources.files import Location
+from searoom.sources.files import Location, OwnFolder
 from searoom.sources.scratch import scratch_folder
 
 
 class Store:
-    """Named tables, and a dictionary of ``notes`` that is committed with them."""
+    """Named tables, and a dictionary of ``notes`` that is committed with them.
+
+    ``working_tables`` names tables that only the job itself reads. A version of these that this
+    object wrote is removed once a commit supersedes it, so a long stream does not fill the disk.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Open the store in ``folder``, or a new one that lasts as long as the application."""
         self.spark = spark
         self.root = Location(spark, folder or scratch_folder(spark, "output"))
+        self.working_tables: set[str] = set()
+        self._own_versions: dict[tuple[str, str], OwnFolder] = {}
         self._in_transaction = False
         self._load()
 
@@ -101,16 +107,18 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The version folders that the last commit does not use, for a retention policy."""
-        unused = []
-        for name in self._tables:
-            in_use = {part.partition("/")[0] for part in self._parts(name)}
-            table = self.root / name
-            unused += [f"{table.path}/{entry}" for entry in table.names() if entry not in in_use]
-        return unused
+        return [
+            f"{self.root.path}/{name}/{version}"
+            for name in self._tables
+            for version in sorted(set((self.root / name).names()) - self._versions(name))
+        ]
 
     def _parts(self, name: str) -> list[str]:
         return self._tables[name]["parts"] if name in self else []
 
+    def _versions(self, name: str) -> set[str]:
+        return {part.partition("/")[0] for part in self._parts(name)}
+
     def _new_version(self) -> str:
         return f"version=v{self._commit_no + 1:06d}-{uuid.uuid4().hex[:8]}"
 
@@ -118,15 +126,18 @@ class Store:
         self, name: str, frame: DataFrame, by: str | None, sort: Sequence[str], kept: list[str]
     ) -> None:
         version = self._new_version()
-        target = self.root / f"{name}/{version}"
+        target = OwnFolder(self.spark, f"{self.root.path}/{name}/{version}")
         if by is None:
-            (frame.sortWithinPartitions(*sort) if sort else frame).write.parquet(target.path)
+            arranged = frame.sortWithinPartitions(*sort) if sort else frame
+            arranged.write.parquet(target.path, mode="append")
             written = [version]
         else:
             # Rebalancing gathers a small value in one file and spreads a large one over tasks.
             arranged = frame.hint("rebalance", by).sortWithinPartitions(by, *sort)
-            arranged.write.partitionBy(by).parquet(target.path)
+            arranged.write.parquet(target.path, mode="append", partitionBy=by)
             written = [f"{version}/{part}" for part in target.names() if part.startswith(f"{by}=")]
+        if name in self.working_tables:
+            self._own_versions[name, version] = target
         with self.transaction():
             self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": kept + written}
 
@@ -144,6 +155,9 @@ class Store:
         draft = self.root / f"_commits/{uuid.uuid4().hex}.draft"
         draft.create(json.dumps(state))
         draft.move_to(self.root / f"_commits/{self._commit_no:09d}.json")
+        for name, version in list(self._own_versions):
+            if version not in self._versions(name):
+                self._own_versions.pop((name, version)).remove()
 
 
 def _value_of(partition_folder: str) -> str:

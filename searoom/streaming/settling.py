@@ -52,6 +52,7 @@ class SettlingJob(MergingJob):
         return END
 
     def merge(self, batch: DataFrame) -> None:
+        self.store.working_tables.add("state")
         notes = self.store.notes
         since = notes.get("horizon", BEGINNING)
         batch.persist()

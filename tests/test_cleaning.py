@@ -5,7 +5,7 @@ from searoom.operators import cleaning, spikes
 from searoom.sources.tables import MissingColumnsError
 from tests.building import T0, A, B, C, D, ping, pings_frame, report, reports_frame, rows
 
-# Deliberately spoiled reports, with the rules that each of them breaks.
+# Made-up reports, spoiled on purpose, with the rules that each of them breaks.
 SPOILED = [
     ({}, None),
     ({"mmsi": f" {A} ", "sog": "0.5"}, None),

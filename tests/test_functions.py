@@ -1,3 +1,5 @@
+"""Column expressions on made-up values, many of them corrupted on purpose."""
+
 import math
 
 import pytest
@@ -49,6 +51,7 @@ def test_report_times_have_exactly_one_form(evaluate):
     unreadable = (
         None, "", "31/11/2021 08:00:00", "01/12/2021 24:00:00", "01/12/2021 00:00:60",
         "1/12/2021 00:00:00", " 01/12/2021 00:00:00", "2021-12-01T00:00:00", "01/12/2021",
+        "01/12/0000 00:00:00", "01/12/+12021 00:00:00",
     )
     cases = {"01/12/2021 00:00:01": 1638316801, "31/12/1969 23:59:59": -1}
     cases |= dict.fromkeys(unreadable)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from searoom.functions import planning
-from searoom.operators import pairing, spikes, validation
+from searoom.operators import pairing, reports, spikes, validation
 from searoom.queries.inputs import Inputs
 
 
@@ -49,6 +49,11 @@ def test_the_search_has_no_cross_join_no_python_and_no_forced_broadcast(inputs,
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Broadcast|SinglePartition", plan)
 
 
+def test_the_daily_shortlist_is_cut_before_its_shuffle(inputs, plan_of):
+    plan = plan_of(reports.daily_shortlist(inputs.validated()))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
 def test_only_a_counted_small_side_is_broadcast(inputs, plan_of):
     numbers = inputs.spark.range
     small, large = (planning.broadcast_if_small(numbers(n)) for n in (5, 6))

@@ -24,6 +24,16 @@ def test_replacing_adds_no_rows_and_deletes_no_files(spark, store):
     assert len(store.superseded()) == 1
 
 
+def test_working_tables_drop_only_the_old_versions_of_their_own_run(spark, store):
+    store.replace("t", table(spark, ("x", 0)))
+    later = Store(spark, store.root.path)
+    later.working_tables.add("t")
+    for value in (1, 2):
+        current = later.replace("t", table(spark, ("x", value)))
+    assert rows(current, "v") == [(2,)]
+    assert later.superseded() == store.folders("t")
+
+
 def test_replacing_some_parts_leaves_the_others_alone(spark, store):
     store.replace("t", table(spark, ("x", 1), ("y", 2), ("z", 3)), by="part")
     untouched = store.folders("t")[-1]
