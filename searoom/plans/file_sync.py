@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import calendar, distinct_days
 from searoom.functions.planning import broadcast_if_small
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.csv_files import write_csv_folder
+from searoom.sources.csv_files import CsvFolder, read_csv_folder, write_csv_folder
 from searoom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,14 @@ def with_outcome(deliveries: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) ->
     )
 
 
-def export_held(store: Store, deliveries: DataFrame, lines: DataFrame) -> str:
-    """Write the deliveries held after all attempts as daily CSV files, and name their folder."""
+def read_held(store: Store, deliveries: DataFrame, lines: DataFrame) -> CsvFolder:
+    """Write the deliveries held after all attempts as daily CSV files, and read that folder.
+
+    Headers are taken as delivered, so exactly the files that ``audit_headers`` passes are loaded.
+    """
     with store.new_folder("csv") as folder:
         write_csv_folder(with_outcome(deliveries).where("is_held"), lines, folder)
-    return folder
+    return read_csv_folder(store.spark, folder, unquote_header=False)
 
 
 def sync(store: Store, deliveries: DataFrame, lines: DataFrame) -> None:

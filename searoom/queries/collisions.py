@@ -14,7 +14,6 @@ from searoom.plans.staged import StagedSearch
 from searoom.plans.variants import PROFILE_SETTINGS, TIER_COUNTS
 from searoom.queries.inputs import Inputs
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.csv_files import read_csv_folder
 from searoom.sources.store import Store
 from searoom.sources.tables import REPORTS_TABLE, read_deliveries, read_reports, table_path
 
@@ -42,8 +41,8 @@ def collision_report_from_csv(
 ) -> DataFrame:
     """The search on the held deliveries, read as a folder of raw daily CSV files."""
     store = Store(spark, output_dir)
-    folder = file_sync.export_held(store, *read_deliveries(spark, data_dir))
-    outcome = run_search(read_csv_folder(spark, folder).reports, store, settings)
+    files = file_sync.read_held(store, *read_deliveries(spark, data_dir))
+    outcome = run_search(files.reports, store, settings)
     return outcome.result.select(
         *VESSEL_COLUMNS,
         *PLACE_COLUMNS,

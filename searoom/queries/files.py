@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searoom.operators import cleaning, feed_profile
 from searoom.plans import file_sync
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.csv_files import audit_headers, read_csv_folder
+from searoom.sources.csv_files import audit_headers
 from searoom.sources.store import Store
 from searoom.sources.tables import read_deliveries, read_reports
 
@@ -28,7 +28,7 @@ def load_csv_reports(
 ) -> DataFrame:
     """The held CSV files as one table of text columns under normalised names, stored by day."""
     store = Store(spark, output_dir)
-    files = read_csv_folder(spark, file_sync.export_held(store, *read_deliveries(spark, data_dir)))
+    files = file_sync.read_held(store, *read_deliveries(spark, data_dir))
     with store.transaction():
         raw = store.replace("raw", files.reports, by="file_day")
         store.notes |= {"files": len(files.loaded), "rows": raw.count(), "refused": files.refused}

@@ -76,6 +76,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "[1] 2021-12-01.csv": f'\ufeff{header}\r\nt,1,2,3,"X, Y"\r\n\r\n  \r\n{header}\r\nt,4\r\n',
         "deep/2021-12-02.csv": "Longitude, latitude ,mmsi,Ship-Type,TIMESTAMP\n5,, 6 ,Tug,t,more\n",
+        "quoted.csv": '"# Timestamp","a, b","MMSI","Latitude","Longitude"\nt,x,7,8,9\n',
         "clash.csv": f"{header},name\nt,1,2,3,4,5\n",
         "lacking.csv": "Timestamp,MMSI\nt,1\n",
         "notes.txt": f"{header}\nt,9,9,9,9\n",
@@ -85,7 +86,10 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
         (tmp_path / name).write_bytes(content.encode())
     folder = read_csv_folder(spark, tmp_path)
     assert rows(folder.reports, "day(file_day)", "mmsi", "latitude", "name", "ship_type") == [
-        (1, "1", "2", "X, Y", None), (1, "4", None, None, None), (2, " 6 ", None, None, "Tug"),
+        (None, "7", "8", None, None),
+        (1, "1", "2", "X, Y", None),
+        (1, "4", None, None, None),
+        (2, " 6 ", None, None, "Tug"),
     ]
     reasons = {Path(path).name: reason for path, reason in folder.refused.items()}
     assert "clash" in reasons.pop("clash.csv")
