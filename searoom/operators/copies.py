@@ -28,7 +28,7 @@ def expand_copies(rows: DataFrame, lot_size: int = COPIES_PER_LOT) -> DataFrame:
     further_lots = (
         rows.where(f"copies > {lot_size}")
         .selectExpr("*", f"explode(sequence({lot_size}L, copies - 1, {lot_size}L)) AS _done")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_done", "copies")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     )
     numbers = f"sequence(_done + 1, least(_done + {lot_size}, copies))"
     lots = first_lots.unionByName(further_lots)

@@ -82,7 +82,8 @@ class OwnFolder(Location):
 
 
 def inspect_files(frame: DataFrame, look: Callable[[Location], object]) -> dict[str, object]:
-    """Take a brief ``look`` at each file behind a frame, several at a time, in order of path."""
-    files = [Location(frame.sparkSession, unquote(uri)) for uri in sorted(frame.inputFiles())]
+    """Take a brief ``look`` at each file behind a frame, several at a time, by sorted URI."""
+    uris = sorted(frame.inputFiles())
+    files = [Location(frame.sparkSession, unquote(uri)) for uri in uris]
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return dict(zip((file.path for file in files), pool.map(look, files), strict=True))
+        return dict(zip(uris, pool.map(look, files), strict=True))
