@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from searoom import __version__
 from searoom.operators import cleaning, pairing, reports, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS
 from searoom.settings import DEFAULTS, Settings
@@ -83,7 +84,7 @@ class StagedSearch:
         }[stage]
 
     def _fingerprint(self) -> str:
-        digest = hashlib.sha256(json.dumps(self.settings.as_dict(), sort_keys=True).encode())
+        digest = hashlib.sha256(json.dumps([__version__, self.settings.as_dict()]).encode())
         for path, version in inspect_files(self.raw, Location.size_and_time).items():
             digest.update(f"{path} {version}\n".encode())
         return digest.hexdigest()
