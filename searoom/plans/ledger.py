@@ -98,6 +98,7 @@ class EncounterLedger:
         if "rims" in self.store:
             untouched = self.store.read("rims").where(~F.col("day").isin(sorted(touched)))
             rims = rims.unionByName(untouched.drop("flipped"))
+        # A vessel has two rims a day at most, however much it sends.
         across_days = Window.partitionBy("mmsi").orderBy(*TRACK_ORDER)
         bridged = {
             f"{side}_{name}": F.coalesce(f"{side}_{name}", shift(name).over(across_days))

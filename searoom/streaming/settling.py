@@ -22,6 +22,7 @@ from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.spikes import FIX
 from searoom.operators.tracks import GAP_SEC
 from searoom.operators.traffic import CELL
+from searoom.sources.scratch import materialize
 from searoom.streaming.feed import MergingJob
 
 log = logging.getLogger(__name__)
@@ -55,17 +56,14 @@ class SettlingJob(MergingJob):
         self.store.working_tables.add("state")
         notes = self.store.notes
         since = notes.get("horizon", BEGINNING)
-        batch.persist()
-        try:
-            newest, overdue = batch.selectExpr(
-                f"greatest(max(t), {notes.get('newest', BEGINNING)})", f"count_if(t < {since})"
-            ).first()
-            rows = self.contribute(batch.where(f"t >= {since}"))
-            if "state" in self.store:
-                rows = rows.unionByName(self.carry_over(self.store.read("state"), since))
-            self.store.replace("state", self.combine(rows))
-        finally:
-            batch.unpersist()
+        batch = materialize(batch, "batch")
+        newest, overdue = batch.selectExpr(
+            f"greatest(max(t), {notes.get('newest', BEGINNING)})", f"count_if(t < {since})"
+        ).first()
+        rows = self.contribute(batch.where(f"t >= {since}"))
+        if "state" in self.store:
+            rows = rows.unionByName(self.carry_over(self.store.read("state"), since))
+        self.store.replace("state", self.combine(rows))
         if overdue:
             log.warning("%d pings left out: their file came after their day was settled", overdue)
         notes.update(newest=newest, overdue=notes.get("overdue", 0) + overdue)
