@@ -21,6 +21,7 @@ _TOUCHING_KM = 0.00001
 _HEADING_FOR_KM = 0.001
 # A crossing must lie at least this fraction of a leg away from the leg's ends.
 _END_MARGIN = 0.000001
+_NOISE_DEG = 1e-13
 _CROSSING_BLOCK_DEG = 0.03
 
 
@@ -97,6 +98,8 @@ def crossings(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         )
         for side, other in ("ab", "ba")
     }
+    # Legs along one line have a turn of mere floating-point noise, and fractions to match.
+    noise = f"{_NOISE_DEG}D * (abs(east_a) + abs(north_a) + abs(east_b) + abs(north_b))"
     inside = f"BETWEEN {_END_MARGIN}D AND {1 - _END_MARGIN}D"
     return (
         candidate_pairs(legs, extents)
@@ -104,6 +107,7 @@ def crossings(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .withColumns(fractions)
         .withColumn("lag", F.expr("t_b - t_a + fraction_b * sec_b - fraction_a * sec_a"))
         .where(f"fraction_a {inside} AND fraction_b {inside} AND abs(lag) <= {max_lag}")
+        .where(f"abs({turn}) > {noise}")
         .selectExpr(
             *VESSEL_PAIR,
             "t_a AS leg_t_a",
