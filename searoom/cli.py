@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from searoom.functions.clock import distinct_days
 from searoom.operators import cleaning, maps, vessels
@@ -17,7 +18,7 @@ from searoom.plans.staged import STAGES, StagedSearch
 from searoom.queries import catalogue
 from searoom.session import build_session
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.csv_files import read_csv_folder
+from searoom.sources.csv_files import CsvFolder, file_day, read_csv_folder
 from searoom.sources.files import Location
 from searoom.sources.store import Store
 from searoom.sources.tables import MissingColumnsError, read_deliveries
@@ -42,7 +43,7 @@ class MissingDaysError(RuntimeError):
 
 def search(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Find the strongest collision-like encounter, and store its record, tracks and map."""
-    raw = _raw_reports(spark, args)
+    raw = _read_csv(spark, args.input).reports if args.csv else spark.read.parquet(args.input)
     if args.names:
         found = vessels.search_names(cleaning.clean_reports(raw, settings), args.names)
         found.show(100, truncate=False)
@@ -67,9 +68,16 @@ def staged(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Merge the daily files that are new into the table of each pair's closest encounter."""
-    raw = _raw_reports(spark, args)
     ledger = EncounterLedger(Store(spark, args.output), settings)
-    ledger.load_days(raw, distinct_days(raw, "file_day"))
+    if args.csv:
+        folder = _read_csv(spark, args.input, ledger.loaded_days)
+        raw, days = folder.reports, set(map(file_day, folder.loaded))
+    else:
+        raw = spark.read.parquet(args.input)
+        days = distinct_days(raw, "file_day")
+    if None in days:
+        raise MissingColumnsError("some reports have no file_day; a CSV file's path must name it")
+    ledger.load_days(raw, days)
     print("encounters:", *ledger.store.folders("encounters"))
 
 
@@ -106,14 +114,12 @@ def query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     print(f"{args.name}:", *store.folders(args.name))
 
 
-def _raw_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if not args.csv:
-        return spark.read.parquet(args.input)
-    folder = read_csv_folder(spark, args.input)
+def _read_csv(spark: SparkSession, path: str, skip_days: Collection[date] = ()) -> CsvFolder:
+    folder = read_csv_folder(spark, path, skip_days)
     if folder.refused and not folder.loaded:
         reasons = "; ".join(sorted(set(folder.refused.values())))
         raise MissingColumnsError(f"no CSV file can be loaded: {reasons}")
-    return folder.reports
+    return folder
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -19,9 +19,9 @@ def run(spark, tmp_path, capsys, monkeypatch):
     return command
 
 
-def write_csv(folder, reports, columns):
-    folder.mkdir()
-    with open(folder / "2021-12-10.csv", "w", newline="") as file:
+def write_csv(folder, reports, columns, name="2021-12-10.csv"):
+    folder.mkdir(exist_ok=True)
+    with open(folder / name, "w", newline="") as file:
         writer = csv.DictWriter(file, columns.split(), extrasaction="ignore")
         writer.writeheader()
         writer.writerows(reports)
@@ -51,6 +51,19 @@ def test_search_names_a_missing_column(run, tmp_path):
     assert status == 1 and "longitude" in error
 
 
+def test_merge_reads_only_new_files_and_needs_their_day(run, spark, tmp_path):
+    columns = "timestamp mmsi latitude longitude sog"
+    for vessel, name in ((A, "2021-12-10.csv"), (B, "late-2021-12-15.csv")):
+        sent = [report for report in collision(900) if report["mmsi"] == vessel]
+        assert run("merge", write_csv(tmp_path / "csv", sent, columns, name), "--csv")[0] == 0
+    store = Store(spark, tmp_path / "out")
+    assert rows(store.read("encounters"), "mmsi_a", "mmsi_b") == [(A, B)]
+    assert rows(store.read("pings"), "sum(copies)") == [(63,)]
+
+    status, _, error = run("merge", write_csv(tmp_path / "csv", [], columns, "more.csv"), "--csv")
+    assert status == 1 and "file_day" in error
+
+
 def test_sync_lists_missing_days_and_fails(run, sample_root):
     status, _, error = run("sync", sample_root / "sf0.001", "--set", "last_day=2022-01-01")
     assert status == 1 and "2022-01-01" in error
