@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import DAY, HOUR
 from searoom.functions.text import UNDEFINED_CLASS, ship_class
 from searoom.learning import common
-from searoom.operators import spikes
+from searoom.operators import legs
 from searoom.operators.sequences import with_local_windows
 from searoom.operators.tracks import GAP_SEC, track_points
 from searoom.sources.scratch import materialize
@@ -48,12 +48,12 @@ def describe_vessels(tracks: DataFrame) -> DataFrame:
     adjacent = {
         f"{side}_{name}": f"{shift}({name}) OVER ({{track}})"
         for side, shift in (("prev", "lag"), ("next", "lead"))
-        for name in spikes.FIX
+        for name in legs.FIX
     }
     real_speed = F.when(F.col("sog") <= common.MAX_REAL_KNOTS, F.col("sog"))
     points = track_points(tracks).withColumn("sog", real_speed)
     motion = (
-        spikes.with_legs(with_local_windows(points, GAP_SEC, GAP_SEC, adjacent))
+        legs.with_legs(with_local_windows(points, GAP_SEC, GAP_SEC, adjacent))
         .selectExpr("*", f"(prev_sec <= {GAP_SEC} AND next_sec <= {GAP_SEC}) IS TRUE AS is_steady")
         .groupBy("mmsi")
         .agg(common.feature_vector(FEATURES).alias("features"))

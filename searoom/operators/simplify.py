@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, bucket
 from searoom.operators import kernels
+from searoom.operators.joins import rows_in_spans
 from searoom.operators.sequences import Totals, as_spans, sessions
-from searoom.operators.tracks import PAUSE_SEC, rows_in_spans, track_points
+from searoom.operators.tracks import PAUSE_SEC, track_points
 
 
 def simplify(

@@ -1,60 +1,18 @@
-"""Position jumps: the legs around each ping, the two-sided spike rule, and the tracks left."""
+"""Position spikes: the two-sided rule that finds them, and the tracks that are left."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import HOUR
-from searoom.functions.geo import KM_PER_NM, distance_km, knots
-from searoom.operators import cleaning
-from searoom.operators.cleaning import PING_COLUMNS, RULE_NAMES, TRACK_ORDER
-from searoom.operators.copies import collapse_copies, expand_copies
-from searoom.operators.sequences import with_neighbours, with_running_total
+from searoom.operators.cleaning import PING_COLUMNS
+from searoom.operators.copies import collapse_copies
+from searoom.operators.legs import FIX, is_jump, leg_km, number_pings, with_adjacent_fixes
+from searoom.operators.sequences import with_neighbours
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 
-FIX = ("t", "lat", "lon")
 TRACK_COLUMNS = (*PING_COLUMNS, "copies", "leads_second")
-FUNNEL_STEPS = (*RULE_NAMES, "spike")
-
-# The column prefixes of the two ends of each leg around a ping.
-LEGS = {"prev": ("prev_", ""), "next": ("", "next_"), "bridge": ("prev_", "next_")}
-
-
-def with_adjacent_fixes(
-    pings: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = TRACK_ORDER
-) -> DataFrame:
-    """Give distinct pings the time and position of the vessel's previous and next ping."""
-    return with_neighbours(pings, [*scope, "mmsi"], order, ["lat", "lon"])
-
-
-def leg_km(leg: str) -> Column:
-    """The length of the leg ``prev``, ``next`` or ``bridge``; null if it lacks an end."""
-    start, end = LEGS[leg]
-    return distance_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
-
-
-def with_legs(pings: DataFrame) -> DataFrame:
-    """Add ``_km``, ``_sec`` and ``_knots`` of the legs ``prev``, ``next`` and ``bridge``.
-
-    A leg that lacks an end has 0 km, 0 knots and null seconds.
-    """
-    measures = {}
-    for leg, (start, end) in LEGS.items():
-        measures[f"{leg}_km"] = F.coalesce(leg_km(leg), F.lit(0.0))
-        measures[f"{leg}_sec"] = F.expr(f"{end}t - {start}t")
-    speeds = {f"{leg}_knots": knots(f"{leg}_km", f"{leg}_sec") for leg in LEGS}
-    return pings.withColumns(measures).withColumns(speeds)
-
-
-def is_jump(leg: str, settings: Settings) -> Column:
-    """Whether a leg is too long and too fast for a vessel; null if it lacks an end."""
-    start, end = LEGS[leg]
-    seconds = f"({end}t - {start}t)"
-    km_per_hour = settings.jump_knots * KM_PER_NM
-    reach_km = f"greatest({settings.jump_km}D, {km_per_hour}D * {seconds} / {HOUR})"
-    return F.expr(f"{seconds} > 0") & (leg_km(leg) > F.expr(reach_km))
 
 
 def is_loose(settings: Settings) -> Column:
@@ -98,67 +56,6 @@ def denoise(
     )
 
 
-def screen_reports(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tracks and an exact tally of what was removed, from a single pass over raw reports.
-
-    Rows with a null ``reason`` are the tracks. In the others, ``copies`` counts the reports that
-    this step of ``FUNNEL_STEPS`` removed. Unlike accumulators, these counts survive task retries.
-    """
-    judged = cleaning.with_reason(cleaning.type_reports(raw), cleaning.rejection_rules(settings))
-    blanked = judged.selectExpr(
-        "reason", *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in PING_COLUMNS)
-    )
-    distinct = collapse_copies(blanked, ["reason", *PING_COLUMNS])
-    reason = F.expr("if(spike_kind IS NULL, reason, 'spike')")
-    return (
-        with_spike_kind(with_adjacent_fixes(distinct), settings)
-        .withColumns({"leads_second": leads_second(), "reason": reason})
-        .select(*TRACK_COLUMNS, "reason")
-    )
-
-
-def tracks_of(screened: DataFrame) -> DataFrame:
-    """The tracks among the rows of ``screen_reports``."""
-    return screened.where("reason IS NULL").drop("reason")
-
-
-def funnel_of(screened: DataFrame) -> DataFrame:
-    """For each step, the reports that reach it, that it removes and that it leaves."""
-    tally = screened.selectExpr(
-        "coalesce(sum(copies), 0) AS received",
-        *(
-            f"coalesce(sum(copies) FILTER (WHERE reason = '{step}'), 0) AS {step}"
-            for step in FUNNEL_STEPS
-        ),
-    )
-    steps = ", ".join(
-        f"{done + 1}, '{step}', {' - '.join(('received', *FUNNEL_STEPS[:done]))}, {step}"
-        for done, step in enumerate(FUNNEL_STEPS)
-    )
-    return tally.selectExpr(
-        f"stack({len(FUNNEL_STEPS)}, {steps}) AS (step_no, reason, rows_in, rows_removed)"
-    ).selectExpr("*", "rows_in - rows_removed AS rows_left")
-
-
-def number_pings(pings: DataFrame) -> DataFrame:
-    """The distinct pings with their adjacent fixes and ``seq``, the place of their first copy."""
-    distinct = collapse_copies(pings, PING_COLUMNS)
-    counted = with_running_total(distinct, ["mmsi"], TRACK_ORDER, F.col("copies"), "seq")
-    return with_adjacent_fixes(counted).withColumn("seq", F.expr("seq - copies + 1"))
-
-
-def legs_per_report(pings: DataFrame) -> DataFrame:
-    """Every ping, repeats side by side, with its ``seq`` and its three legs."""
-    numbered = materialize(number_pings(pings).drop("sog", "name", "ship_type"), "numbered")
-    beside_own_copy = {
-        f"{side}_{name}": F.expr(f"if({has_copy}, {name}, {side}_{name})")
-        for side, has_copy in (("prev", "copy_no > 1"), ("next", "copy_no < copies"))
-        for name in FIX
-    }
-    reports = expand_copies(numbered)
-    return with_legs(reports.withColumns({**beside_own_copy, "seq": F.expr("seq + copy_no - 1")}))
-
-
 def displaced_runs(
     pings: DataFrame, settings: Settings = DEFAULTS, max_pings: int = 5
 ) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.planning import broadcast_if_small
-from searoom.operators import kernels, spikes
+from searoom.operators import kernels, legs, spikes
 from searoom.operators.copies import collapse_copies
+from searoom.operators.legs import FIX
 from searoom.operators.sequences import sweep_groups, with_neighbours, with_running_total
-from searoom.operators.spikes import FIX
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def without_spikes(pings: DataFrame, removed: DataFrame) -> DataFrame:
 def _loose_runs(fixes: DataFrame, settings: Settings) -> DataFrame:
     """The loose pings with their adjacent fixes, this pass's verdict and their ``run_no``."""
     loose = materialize(
-        spikes.with_spike_kind(spikes.with_adjacent_fixes(fixes, order=FIX), settings)
+        spikes.with_spike_kind(legs.with_adjacent_fixes(fixes, order=FIX), settings)
         .where(spikes.is_loose(settings))
         .selectExpr("mmsi", *FIX, *_ADJACENT, "spike_kind", "t AS loose_t"),
         "loose",

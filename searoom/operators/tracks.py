@@ -7,9 +7,10 @@ track points unless they are too long apart or the step is a jump.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import HOUR, MINUTE, bucket
+from searoom.functions.clock import MINUTE
 from searoom.functions.planning import evaluated_once
-from searoom.operators import cleaning, spikes
+from searoom.operators import cleaning, legs
+from searoom.operators.joins import rows_in_spans
 from searoom.operators.sequences import Totals, as_spans, runs, sessions, with_local_windows
 from searoom.settings import DEFAULTS, Settings
 
@@ -27,8 +28,8 @@ def track_points(tracks: DataFrame) -> DataFrame:
 
 def linked_points(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Track points with the next point's fix, and whether the leg to it ``is_usable``."""
-    ahead = {f"next_{name}": f"lead({name}) OVER ({{track}})" for name in spikes.FIX}
-    usable = F.expr(f"(next_t - t <= {GAP_SEC}) IS TRUE") & ~spikes.is_jump("next", settings)
+    ahead = {f"next_{name}": f"lead({name}) OVER ({{track}})" for name in legs.FIX}
+    usable = F.expr(f"(next_t - t <= {GAP_SEC}) IS TRUE") & ~legs.is_jump("next", settings)
     points = with_local_windows(track_points(tracks), 0, GAP_SEC, ahead)
     return points.withColumn("is_usable", usable)
 
@@ -59,9 +60,9 @@ def resample(tracks: DataFrame, settings: Settings = DEFAULTS, step_sec: int = M
 
 def with_sailed_km(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the distance sailed to each ping: 0 within a second, after a pause and after a jump."""
-    sailed = F.expr(f"t - prev_t BETWEEN 1 AND {PAUSE_SEC}") & ~spikes.is_jump("prev", settings)
-    sailed_km = F.when(sailed, spikes.leg_km("prev")).otherwise(0.0)
-    return spikes.with_adjacent_fixes(tracks).withColumn("sailed_km", sailed_km)
+    sailed = F.expr(f"t - prev_t BETWEEN 1 AND {PAUSE_SEC}") & ~legs.is_jump("prev", settings)
+    sailed_km = F.when(sailed, legs.leg_km("prev")).otherwise(0.0)
+    return legs.with_adjacent_fixes(tracks).withColumn("sailed_km", sailed_km)
 
 
 def voyages(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,21 +89,6 @@ def voyages(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def rows_in_spans(rows: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a vessel's spans, which must not overlap, to its rows from ``start_t`` to ``end_t``.
-
-    A span may last weeks, so it is entered once per bucket of a few hours that it touches.
-    """
-    size = 4 * HOUR
-    touched = F.explode(F.sequence(bucket("start_t", size), bucket("end_t", size)))
-    rows = rows.withColumnRenamed("mmsi", "_mmsi")
-    inside = (F.col("_bucket") == bucket("t", size)) & F.expr(
-        "mmsi = _mmsi AND t BETWEEN start_t AND end_t"
-    )
-    joined = spans.withColumn("_bucket", touched).join(rows.hint("merge"), inside, how)
-    return joined.drop("_bucket", "_mmsi")
-
-
 def reports_per_second(typed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per id and second, the reports of any quality, and how many say it moves or makes way."""
     return (

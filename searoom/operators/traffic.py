@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import HOUR, MINUTE, bucket, utc_day
 from searoom.functions.geo import grid_cell, grid_index
 from searoom.functions.text import ship_class
-from searoom.operators import spikes
+from searoom.operators import legs
 from searoom.operators.cleaning import PING_COLUMNS
 from searoom.operators.copies import collapse_copies
 from searoom.settings import DEFAULTS, Settings
@@ -108,8 +108,8 @@ def vessels_by_day_and_overall(sketches: DataFrame) -> DataFrame:
 
 def motion_quantiles(pings: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Estimated quantiles of reported speed, implied speed and reporting interval per class."""
-    legs = spikes.with_legs(spikes.with_adjacent_fixes(collapse_copies(pings, PING_COLUMNS)))
-    values = legs.where("prev_sec > 0").select(
+    linked = legs.with_adjacent_fixes(collapse_copies(pings, PING_COLUMNS))
+    values = legs.with_legs(linked).where("prev_sec > 0").select(
         ship_class("ship_type").alias("ship_class"),
         F.expr(
             "stack(3, 'reported_knots', sog, 'implied_knots', prev_knots,"

@@ -31,6 +31,7 @@ def with_blocks(pings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def block_profile(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The blocks that vessels share. Their cross-vessel ping pairs are counted, not formed."""
+    # The square of a flooded block's count would overflow a bigint.
     n = "CAST(n AS DECIMAL(14))"
     return (
         with_blocks(tracks, settings)

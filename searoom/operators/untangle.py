@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR, bucket
 from searoom.operators import kernels
+from searoom.operators.legs import FIX
 from searoom.operators.sequences import sweep_groups, with_running_total
-from searoom.operators.spikes import FIX
 from searoom.operators.tracks import GAP_SEC
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize

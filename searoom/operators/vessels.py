@@ -11,7 +11,7 @@ from searoom.functions.geo import distance_km
 from searoom.functions.ids import is_ship_id
 from searoom.functions.planning import broadcast_if_small
 from searoom.functions.text import BLANK_WORDS, folded
-from searoom.operators import spikes
+from searoom.operators import legs
 from searoom.operators.sequences import Totals, as_spans, runs, with_neighbours, with_running_total
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -76,11 +76,11 @@ def data_quality(judged: DataFrame, tracks: DataFrame, settings: Settings = DEFA
         .where(is_ship_id("mmsi"))
     )
     kept = (
-        spikes.with_adjacent_fixes(tracks)
+        legs.with_adjacent_fixes(tracks)
         .groupBy("mmsi")
         .agg(
             F.sum("copies").alias("n_kept"),
-            F.count_if(spikes.is_jump("prev", settings)).alias("n_jumps"),
+            F.count_if(legs.is_jump("prev", settings)).alias("n_jumps"),
             F.expr("median(nullif(t - prev_t, 0)) AS median_interval_sec"),
         )
     )

@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, days_around, distinct_days, utc_day
-from searoom.operators import cleaning, pairing, spikes, validation
+from searoom.operators import cleaning, legs, pairing, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS, TRACK_ORDER
+from searoom.operators.legs import FIX
 from searoom.operators.pairing import ENCOUNTER_VALUES, VESSEL_PAIR
-from searoom.operators.spikes import FIX, TRACK_COLUMNS
+from searoom.operators.spikes import TRACK_COLUMNS
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, scratch_scope
 from searoom.sources.store import Store
@@ -88,7 +89,7 @@ class EncounterLedger:
         if "pings" in self.store:
             pings = pings.unionByName(self.store.read("pings", touched).select(*pings.columns))
         distinct = pings.groupBy(*PING_COLUMNS, "day").agg(F.sum("copies").alias("copies"))
-        linked = spikes.with_adjacent_fixes(distinct, scope=["day"])
+        linked = legs.with_adjacent_fixes(distinct, scope=["day"])
         self.store.replace("pings", linked, by="day", only=touched)
 
     def _judge_rims(self, touched: set[date]) -> set[date]:

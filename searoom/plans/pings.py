@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from searoom.functions.clock import select_with_timestamps, utc_day
-from searoom.operators import spikes
+from searoom.operators import screening
 from searoom.operators.copies import expand_copies
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, scratch_scope
@@ -25,8 +25,8 @@ def store_pings(store: Store, name: str, pings: DataFrame) -> DataFrame:
 def store_denoised(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the pings that are no spikes as ``denoised_pings``, and note ``spikes_removed``."""
     with scratch_scope(), store.transaction():
-        screened = materialize(spikes.screen_reports(raw, settings), "screened")
-        stored = store_pings(store, "denoised_pings", expand_copies(spikes.tracks_of(screened)))
+        screened = materialize(screening.screen_reports(raw, settings), "screened")
+        stored = store_pings(store, "denoised_pings", expand_copies(screening.tracks_of(screened)))
         store.notes["spikes_removed"] = screened.where("reason = 'spike'").count()
     log.info("%(spikes_removed)d spikes removed", store.notes)
     return stored

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from searoom.operators import maps, pairing, reports, spikes, validation
-from searoom.operators.spikes import FUNNEL_STEPS
+from searoom.operators import maps, pairing, reports, screening, validation
+from searoom.operators.screening import FUNNEL_STEPS
 from searoom.operators.validation import QUALIFYING_TIERS
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, scratch_scope
@@ -63,8 +63,8 @@ def run_search(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> S
     into the store's notes.
     """
     with scratch_scope(), store.transaction():
-        screened = materialize(spikes.screen_reports(raw, settings), "screened")
-        tracks = spikes.tracks_of(screened)
+        screened = materialize(screening.screen_reports(raw, settings), "screened")
+        tracks = screening.tracks_of(screened)
         pairs = pairing.close_pairs(tracks, settings)
         met = materialize(pairing.vessel_pairs(pairs, settings), "met")
         closest = pairing.closest_encounters(pairing.encounters_among(met), settings.pair_limit)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.functions.clock import select_with_timestamps
-from searoom.operators import cleaning, feed_profile, spikes, vessels
+from searoom.operators import cleaning, feed_profile, screening, spikes, vessels
 from searoom.plans.pings import store_pings
 from searoom.queries.inputs import Inputs
 from searoom.settings import DEFAULTS, Settings
@@ -38,7 +38,7 @@ def rejection_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The rows that each cleaning rule and the spike rule remove, counted in one pass."""
-    return spikes.funnel_of(spikes.screen_reports(read_reports(spark, data_dir), settings))
+    return screening.funnel_of(screening.screen_reports(read_reports(spark, data_dir), settings))
 
 
 def rejected_reports(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.functions.clock import select_with_timestamps
-from searoom.operators import areas, spikes, stabilise, tracks
+from searoom.operators import areas, legs, spikes, stabilise, tracks
 from searoom.operators.simplify import simplify
 from searoom.operators.untangle import untangle
 from searoom.plans.pings import store_denoised, store_pings
@@ -19,17 +19,17 @@ _PLACE = ("lat", "lon")
 
 def neighbor_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ping's distance, time and speed to its two neighbours, and between those two."""
-    legs = spikes.legs_per_report(Inputs(spark, data_dir, settings).pings())
-    measures = (f"{leg}_{unit}" for unit in ("km", "sec", "knots") for leg in spikes.LEGS)
-    return select_with_timestamps(legs, "mmsi", "seq", "ts", *_PLACE, *measures)
+    reports = legs.legs_per_report(Inputs(spark, data_dir, settings).pings())
+    measures = (f"{leg}_{unit}" for unit in ("km", "sec", "knots") for leg in legs.LEGS)
+    return select_with_timestamps(reports, "mmsi", "seq", "ts", *_PLACE, *measures)
 
 
 def gps_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The position jumps that the two-sided spike rule catches, and by which of its cases."""
-    numbered = spikes.number_pings(Inputs(spark, data_dir, settings).pings())
+    numbered = legs.number_pings(Inputs(spark, data_dir, settings).pings())
     found = spikes.with_spike_kind(numbered, settings).where("spike_kind IS NOT NULL")
     return select_with_timestamps(
-        spikes.with_legs(found), "mmsi", "seq", "ts", *_PLACE, "prev_km", "next_km", "spike_kind"
+        legs.with_legs(found), "mmsi", "seq", "ts", *_PLACE, "prev_km", "next_km", "spike_kind"
     )
 
 

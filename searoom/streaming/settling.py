@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, bucket_start, select_with_timestamps
 from searoom.functions.geo import grid_cell
-from searoom.operators import spikes
+from searoom.operators import legs, spikes
 from searoom.operators.blocking import near_pings
+from searoom.operators.legs import FIX
 from searoom.operators.pairing import PAIR_KEY, VESSEL_PAIR
 from searoom.operators.sequences import Totals, as_spans, sessions
-from searoom.operators.spikes import FIX
 from searoom.operators.tracks import GAP_SEC
 from searoom.operators.traffic import CELL
 from searoom.sources.scratch import materialize
@@ -131,7 +131,7 @@ class GpsSpikes(SettlingJob):
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         fixes = contributions.groupBy("mmsi", *FIX).agg(F.sum("copies").alias("copies"))
-        return spikes.with_adjacent_fixes(fixes, order=FIX)
+        return legs.with_adjacent_fixes(fixes, order=FIX)
 
     def settle(self, state: DataFrame, since: int, horizon: int) -> DataFrame:
         due = state.where(f"coalesce(next_t, {END - 1}) BETWEEN {since} AND {horizon - 1}")

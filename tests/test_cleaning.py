@@ -1,7 +1,7 @@
 import pytest
 
 from searoom import Settings
-from searoom.operators import cleaning, spikes
+from searoom.operators import cleaning, legs, screening, spikes
 from searoom.sources.tables import MissingColumnsError
 from tests.building import T0, A, B, C, D, ping, pings_frame, report, reports_frame, rows
 
@@ -60,7 +60,7 @@ def test_optional_columns_may_be_absent(spark):
 )
 def test_spike_rule_across_a_slice_edge(spark, east_km, kinds):
     pings = pings_frame(spark, (ping(A, 10 * n - 15, east) for n, east in enumerate(east_km)))
-    judged = spikes.with_spike_kind(spikes.number_pings(pings)).where("spike_kind IS NOT NULL")
+    judged = spikes.with_spike_kind(legs.number_pings(pings)).where("spike_kind IS NOT NULL")
     assert dict(rows(judged, "seq - 1", "spike_kind")) == kinds
 
 
@@ -74,5 +74,5 @@ def test_only_a_ping_alone_in_its_second_can_be_a_spike(spark):
 
 
 def test_funnel_has_all_steps_without_any_report(spark):
-    funnel = spikes.funnel_of(spikes.screen_reports(reports_frame(spark, [])))
+    funnel = screening.funnel_of(screening.screen_reports(reports_frame(spark, [])))
     assert rows(funnel, "step_no", "rows_in", "rows_left") == [(n, 0, 0) for n in range(1, 8)]

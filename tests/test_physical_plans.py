@@ -5,7 +5,7 @@ import re
 import pytest
 
 from searoom.functions import planning
-from searoom.operators import pairing, reports, spikes, validation
+from searoom.operators import legs, pairing, reports, screening, validation
 from searoom.queries.inputs import Inputs
 
 
@@ -33,7 +33,7 @@ def plan_of(capsys):
 
 
 def test_raw_reports_are_scanned_and_parsed_once_without_unused_columns(inputs, plan_of):
-    for frame in (spikes.screen_reports(inputs.raw), spikes.number_pings(inputs.pings())):
+    for frame in (screening.screen_reports(inputs.raw), legs.number_pings(inputs.pings())):
         plan = plan_of(frame)
         assert plan.count("FileScan") == plan.count("gettimestamp") == 1
         assert "destination" not in plan
