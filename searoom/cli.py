@@ -167,8 +167,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
+    spark = build_session(args.local)
+    if args.local:
+        spark.sparkContext.setLogLevel("ERROR")
     try:
-        args.run(build_session(args.local), args, settings)
+        args.run(spark, args, settings)
     except (MissingColumnsError, MissingDaysError, NoEncounterError) as error:
         print(f"searoom: {error}", file=sys.stderr)
         return 1

@@ -87,7 +87,7 @@ def with_running_total(
     """Add column ``name``: the sum of ``amount`` over the key's rows up to and with this one.
 
     ``slices`` must never fall along ``order``. By default the order begins with epoch seconds and
-    is sliced by those. ``rows`` is read twice.
+    is sliced by those. Keys must not be null. ``rows`` is read twice.
     """
     if slices is None:
         # Were the key nullable, the join would filter one of the two reads, and they could no

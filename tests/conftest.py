@@ -75,6 +75,13 @@ def answers(
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request: pytest.FixtureRequest) -> None:
+    """Let the queries run beside the other tests from the start."""
+    if any("answer" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("answers")
+
+
 @pytest.fixture
 def answer(answers: Callable[[str, str], pa.Table], query: str, data: str) -> pa.Table:
     """The rows of the test's ``query`` on its ``data``."""
