@@ -1,5 +1,8 @@
 """Rules on vessel names and ship types."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,7 +55,9 @@ def joined_text(*columns: str) -> Column:
 
 def is_passenger_like(text: Column) -> Column:
     """Whether lower-case text speaks of a ferry, a passenger ship or a high-speed craft."""
-    return text.rlike("|".join((*PASSENGER_WORDS, _WHOLE_HSC)))
+    # This runs on every close pair, so the pattern is tried only where it has a chance.
+    is_craft = text.contains("hsc") & text.rlike(_WHOLE_HSC)
+    return reduce(or_, map(text.contains, PASSENGER_WORDS), is_craft)
 
 
 def is_tug_like(text: Column) -> Column:

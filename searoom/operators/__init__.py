@@ -5,8 +5,9 @@ They pass on a few shapes of frame. Times are epoch seconds in columns named ``t
 pings
     ``mmsi, t, lat, lon, sog, name, ship_type``: one row per report that survived cleaning.
 tracks
-    The distinct pings that are no spikes, with ``copies`` (how often the ping was received) and
-    ``leads_second`` (it is the vessel's first ping of that second in track order).
+    The distinct pings that are no spikes, with ``copies`` (how often the ping was received),
+    ``leads_second`` (it is the vessel's first ping of that second in track order) and
+    ``shares_second`` (the vessel has another distinct ping in that second).
 pairs
     Two pings of different vessels, their columns ending in ``_a`` and ``_b``, ``mmsi_a < mmsi_b``.
 encounters

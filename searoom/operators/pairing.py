@@ -19,11 +19,9 @@ VESSEL_PAIR = ("mmsi_a", "mmsi_b")
 PAIR_KEY = (*VESSEL_PAIR, "t_a", "t_b")
 PAIR_TEXT = ("name_a", "ship_type_a", "name_b", "ship_type_b")
 PING_VALUES = tuple(f"{name}_{side}" for side in "ab" for name in TRACK_ORDER[1:])
-# What an encounter keeps of its ping pair. The closest pair is the least in this order.
-ENCOUNTER_VALUES = (
-    "dist_km", "time_diff_sec", "collision_t", "t_a", "t_b", "collision_lat", "collision_lon",
-    *PAIR_TEXT,
-)
+# The closest of two vessels' pairs is the least in this order.
+PAIR_ORDER = ("dist_km", "time_diff_sec", "collision_t", "t_a", "t_b")
+ENCOUNTER_VALUES = (*PAIR_ORDER, "collision_lat", "collision_lon", *PAIR_TEXT)
 CLOSENESS_ORDER = ("dist_km", "time_diff_sec", *VESSEL_PAIR)
 # The most rows that a top-k may gather in one task; larger limits use distributed ranking.
 MAX_TOP_K = 100_000
@@ -57,8 +55,8 @@ def share_cell(settings: Settings) -> Column:
 def near_pairs(
     tracks: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Every two distinct pings that count as close. ``tracks`` is read several times."""
-    pings = tracks.selectExpr(*scope, *PING_COLUMNS)
+    """Every two distinct close pings, with their midpoint. ``tracks`` is read several times."""
+    pings = tracks.selectExpr(*scope, *PING_COLUMNS, "shares_second")
     if settings.cell_rule == "same":
         cell = grid_cell("lat", "lon", settings.grid_deg)
         pings = pings.withColumns(cell)
@@ -67,26 +65,23 @@ def near_pairs(
         near = near_pings(pings, settings.close_km, settings.close_sec, scope)
         near = near.where(share_cell(settings))
     blocks_lose_nothing = settings.time_shift and settings.time_block_sec >= 2 * settings.close_sec
-    return near if blocks_lose_nothing else near.where(share_time_block(settings))
+    return with_midpoint(near if blocks_lose_nothing else near.where(share_time_block(settings)))
 
 
-def one_per_two_seconds(near: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Where vessels have several pings in a second, the closest two, then the first in order."""
+def close_pairs(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Close pings of two vessels with their midpoint, one row per vessel pair and two seconds.
+
+    Where vessels have several pings in a second, the closest two win, then the first in order.
+    """
     return (
-        near.groupBy(*PAIR_KEY, *scope)
+        near_pairs(tracks, settings)
+        .groupBy(*PAIR_KEY)
         .agg(F.expr(f"min(struct(dist_km, {', '.join(PING_VALUES)})) AS closest"))
-        .selectExpr(*scope, *PAIR_KEY, "closest.*")
+        .selectExpr(*PAIR_KEY, "closest.*")
         .transform(with_midpoint)
     )
 
 
-def close_pairs(
-    tracks: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Close pings of two vessels with their midpoint, one row per vessel pair and two seconds."""
-    return one_per_two_seconds(near_pairs(tracks, settings, scope), scope)
-
-
 def with_midpoint(pairs: DataFrame) -> DataFrame:
     """Add the time between two pings, and the second and place halfway between them."""
     return pairs.withColumns(
@@ -103,27 +98,58 @@ def is_passenger_pair() -> Column:
     return text.is_passenger_like(text.joined_text(*PAIR_TEXT))
 
 
-def closest_of(pairs: DataFrame, keys: Sequence[str], eligible: Column | None = None) -> DataFrame:
+def is_eligible(settings: Settings) -> Column:
+    """Whether a pair may become an encounter; ferry traffic only if the settings say so."""
+    return ~is_passenger_pair() if settings.exclude_passenger else F.lit(True)
+
+
+def closest_of(
+    pairs: DataFrame, keys: Sequence[str], eligible: Column | None = None, stands_for: str = "1"
+) -> DataFrame:
     """Per key, the closest ``eligible`` pair with ``is_tug_like``, and ``n_pairs`` of any kind.
 
-    A key without an eligible pair has a null ``dist_km``.
+    Each row ``stands_for`` that many pairs. A key without an eligible pair has a null ``dist_km``.
     """
     values = F.expr(f"struct({', '.join(ENCOUNTER_VALUES)})")
     candidate = values if eligible is None else F.when(eligible, values)
     return (
         pairs.groupBy(*keys)
-        .agg(F.min(candidate).alias("closest"), F.expr("count(*) AS n_pairs"))
+        .agg(F.min(candidate).alias("closest"), F.expr(f"sum({stands_for}) AS n_pairs"))
         .selectExpr(*keys, "closest.*", "n_pairs")
         .withColumn("is_tug_like", text.is_tug_like(text.joined_text(*PAIR_TEXT)))
     )
 
 
+def contenders(near: DataFrame, keys: Sequence[str], eligible: Column) -> DataFrame:
+    """The few close pairs that can be their key's closest, without shuffling all ``near_pairs``.
+
+    A pair has a rival for its two seconds only if one of its pings shares a second, and rivals must
+    meet before eligibility counts. The other pairs, nearly all, shrink to the closest eligible and
+    the closest ineligible one in the task that finds them. A row stands for ``n_pairs`` pairs.
+    """
+    has_rival = F.expr("shares_second_a OR shares_second_b")
+    return (
+        near.groupBy(
+            *keys,
+            F.when(has_rival, F.col("t_a")).alias("contested_t"),
+            F.when(has_rival, F.col("t_b")),
+            has_rival | eligible,
+        )
+        .agg(
+            F.expr(f"min(struct({', '.join((*PAIR_ORDER, *PING_VALUES))})) AS closest"),
+            F.expr("count(*) AS n_rows"),
+        )
+        .selectExpr(*keys, "closest.*", "if(contested_t IS NULL, n_rows, 1) AS n_pairs")
+        .transform(with_midpoint)
+    )
+
+
 def vessel_pairs(
-    pairs: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
+    near: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """``closest_of`` each two vessels, where ferry traffic is eligible only if settings say so."""
-    eligible = ~is_passenger_pair() if settings.exclude_passenger else None
-    return closest_of(pairs, [*VESSEL_PAIR, *scope], eligible)
+    """From ``near_pairs``, the ``closest_of`` each two vessels' close pairs."""
+    keys, eligible = [*VESSEL_PAIR, *scope], is_eligible(settings)
+    return closest_of(contenders(near, keys, eligible), keys, eligible, stands_for="n_pairs")
 
 
 def encounters_among(closest: DataFrame) -> DataFrame:
@@ -135,7 +161,7 @@ def find_encounters(
     tracks: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The closest encounter of every two vessels that came close."""
-    return encounters_among(vessel_pairs(close_pairs(tracks, settings, scope), settings, scope))
+    return encounters_among(vessel_pairs(near_pairs(tracks, settings, scope), settings, scope))
 
 
 def with_closeness_rank(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

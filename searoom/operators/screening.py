@@ -7,7 +7,7 @@ from searoom.operators import cleaning
 from searoom.operators.cleaning import PING_COLUMNS, RULE_NAMES
 from searoom.operators.copies import collapse_copies
 from searoom.operators.legs import with_adjacent_fixes
-from searoom.operators.spikes import TRACK_COLUMNS, leads_second, with_spike_kind
+from searoom.operators.spikes import TRACK_COLUMNS, place_in_second, with_spike_kind
 from searoom.settings import DEFAULTS, Settings
 
 FUNNEL_STEPS = (*RULE_NAMES, "spike")
@@ -28,7 +28,7 @@ def screen_reports(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     reason = F.expr("if(spike_kind IS NULL, reason, 'spike')")
     return (
         with_spike_kind(with_adjacent_fixes(distinct), settings)
-        .withColumns({"leads_second": leads_second(), "reason": reason})
+        .withColumns({**place_in_second(), "reason": reason})
         .select(*TRACK_COLUMNS, "reason")
     )
 

@@ -12,7 +12,7 @@ from searoom.operators.sequences import with_neighbours
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 
-TRACK_COLUMNS = (*PING_COLUMNS, "copies", "leads_second")
+TRACK_COLUMNS = (*PING_COLUMNS, "copies", "leads_second", "shares_second")
 
 
 def is_loose(settings: Settings) -> Column:
@@ -35,12 +35,15 @@ def with_spike_kind(pings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return pings.withColumn("spike_kind", F.when(is_loose(settings), kind))
 
 
-def leads_second() -> Column:
-    """Whether a ping with adjacent fixes is its vessel's first of that second.
+def place_in_second() -> dict[str, Column]:
+    """Whether a ping with adjacent fixes is its vessel's first of the second, and one of several.
 
     A spike is always alone in its second, so removing spikes changes this for no other ping.
     """
-    return F.expr("prev_t IS DISTINCT FROM t")
+    return {
+        "leads_second": F.expr("NOT (prev_t <=> t)"),
+        "shares_second": F.expr("prev_t <=> t OR next_t <=> t"),
+    }
 
 
 def denoise(
@@ -51,7 +54,7 @@ def denoise(
     return (
         with_spike_kind(with_adjacent_fixes(distinct, scope), settings)
         .where("spike_kind IS NULL")
-        .withColumn("leads_second", leads_second())
+        .withColumns(place_in_second())
         .select(*scope, *TRACK_COLUMNS)
     )
 

@@ -128,15 +128,15 @@ class EncounterLedger:
             spikes.with_spike_kind(pings.where(needed), self.settings)
             .where(f"{_ON_RIM} OR spike_kind IS NULL")
             .join(rim_spikes, ["mmsi", "t"], "anti")
-            .withColumn("leads_second", spikes.leads_second())
+            .withColumns(spikes.place_in_second())
             .select(*TRACK_COLUMNS)
         )
 
     def _pair_around(self, changed: set[date]) -> None:
         days = days_around(changed, 1, 1)
         tracks = materialize(self._tracks_for(days), "tracks")
-        pairs = pairing.close_pairs(tracks, self.settings).withColumn("day", utc_day("collision_t"))
-        daily = pairing.encounters_among(pairing.vessel_pairs(pairs, self.settings, ["day"]))
+        near = pairing.near_pairs(tracks, self.settings).withColumn("day", utc_day("collision_t"))
+        daily = pairing.encounters_among(pairing.vessel_pairs(near, self.settings, ["day"]))
         if self.validated:
             checked = validation.validate(materialize(daily, "daily"), tracks, self.settings)
             daily = checked.select(*daily.columns, "validation_score", "tier")

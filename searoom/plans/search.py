@@ -65,8 +65,8 @@ def run_search(raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> S
     with scratch_scope(), store.transaction():
         screened = materialize(screening.screen_reports(raw, settings), "screened")
         tracks = screening.tracks_of(screened)
-        pairs = pairing.close_pairs(tracks, settings)
-        met = materialize(pairing.vessel_pairs(pairs, settings), "met")
+        near = pairing.near_pairs(tracks, settings)
+        met = materialize(pairing.vessel_pairs(near, settings), "met")
         closest = pairing.closest_encounters(pairing.encounters_among(met), settings.pair_limit)
         validated = materialize(validation.validate(closest, tracks, settings), "validated")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from searoom import __version__
 from searoom.operators import cleaning, pairing, reports, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS
+from searoom.operators.pairing import VESSEL_PAIR
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.files import Location, inspect_files
 from searoom.sources.store import Store
@@ -72,7 +73,7 @@ class StagedSearch:
             "denoised": lambda: spikes.denoise(read("clean"), settings),
             "close_pairs": lambda: pairing.close_pairs(read("denoised"), settings),
             "encounters": lambda: pairing.encounters_among(
-                pairing.vessel_pairs(read("close_pairs"), settings)
+                pairing.closest_of(read("close_pairs"), VESSEL_PAIR, pairing.is_eligible(settings))
             ),
             "validated": lambda: validation.validate(
                 pairing.closest_encounters(read("encounters"), settings.pair_limit),

@@ -85,7 +85,8 @@ def pings_frame(spark: SparkSession, pings: Iterable[tuple]) -> DataFrame:
 
 def tracks_frame(spark: SparkSession, pings: Iterable[tuple]) -> DataFrame:
     """Pings, at most one per vessel and second, taken as tracks without looking for spikes."""
-    return pings_frame(spark, pings).selectExpr("*", "1L AS copies", "true AS leads_second")
+    alone = ("1L AS copies", "true AS leads_second", "false AS shares_second")
+    return pings_frame(spark, pings).selectExpr("*", *alone)
 
 
 def rows(frame: DataFrame, *expressions: str) -> list[tuple]:

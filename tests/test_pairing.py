@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from searoom import Settings
 from searoom.functions import planning
-from searoom.operators import blocking, pairing
+from searoom.operators import blocking, pairing, spikes
 from searoom.operators.blocking import Extent
 from searoom.sources.tables import literal_frame
 from tests import brute_force
-from tests.building import T0, A, B, C, D, ping, rows, tracks_frame
+from tests.building import T0, A, B, C, D, ping, pings_frame, rows, tracks_frame
 
 
 @pytest.mark.parametrize(
@@ -92,6 +92,13 @@ def test_passenger_rule_works_ping_by_ping(spark, exclude, found):
     assert rows(met, f"collision_t - {T0}", "is_tug_like") == [found]
 
 
+def test_a_ferry_ping_that_wins_its_second_takes_its_rival_with_it(spark):
+    rivals = [ping(A, 0, 0.1, name="FERRY"), ping(A, 0, 0.2)]
+    tracks = spikes.denoise(pings_frame(spark, [*rivals, ping(A, 5, 0.3), ping(B, 0)]))
+    met = pairing.vessel_pairs(pairing.near_pairs(tracks))
+    assert rows(met, "round(dist_km, 3)", "n_pairs") == [(0.3, 2)]
+
+
 def test_distributed_ranking_equals_top_k(spark):
     encounters = spark.range(300).selectExpr(
         "0 AS area",
