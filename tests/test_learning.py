@@ -23,6 +23,8 @@ def test_classifier_ranks_held_out_collisions_first(answer, data_dir):
     cases = expected("labelled_cases", data_dir)
     assert_same_rows(answer.select(cases.column_names), cases)
     scored = answer.to_pandas()
+    by_date = np.where(scored.event_time < "2021-12-22", "train", "test")
+    assert (scored.data_split == np.where(scored.is_collision.isna(), "unlabelled", by_date)).all()
     assert scored.collision_probability.between(0, 1).all()
     tested = scored.query("data_split == 'test'").groupby("is_collision").collision_probability
     margins = np.subtract.outer(*(tested.get_group(label).to_numpy() for label in (True, False)))
@@ -31,8 +33,9 @@ def test_classifier_ranks_held_out_collisions_first(answer, data_dir):
 
 @on_large_data("ship_type_from_motion")
 def test_ship_types_beat_the_commonest_type(answer, data_dir):
+    reported = expected("reported_ship_types", data_dir)
+    assert_same_rows(answer.select(reported.column_names), reported)
     vessels = answer.to_pandas()
-    assert sorted(vessels.mmsi) == sorted(set(expected("voyages", data_dir)["mmsi"].to_pylist()))
     train, test = (vessels[vessels.data_split == split] for split in ("train", "test"))
     assert set(vessels.predicted_type) <= set(train.reported_type)
     baseline = (test.reported_type == train.reported_type.mode()[0]).mean()
