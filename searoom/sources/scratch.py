@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.sources.files import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -42,10 +44,28 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     A Parquet table rather than an RDD checkpoint: readers prune columns and push down filters,
     and Spark chooses joins by the table's real size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/table"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_table(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the frame that ``steps`` builds, and free all the disk it needed on the way.
+
+    Its scratch tables go when it ends. Its shuffle files go as soon as each table is written, where
+    Spark would otherwise keep them until the next garbage collection.
+    """
+    folder = scratch_folder(spark, purpose)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _write_table(steps(), folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _write_table(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/table")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/table")
 
 
 @contextmanager
