@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 

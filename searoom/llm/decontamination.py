@@ -14,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.arrays import Words, mix
+from searoom.llm.arrays import NOT_ALPHANUMERIC, Words, mix
 from searoom.llm.frames import free_name, let, map_texts, with_fields
 from searoom.sources.scratch import materialize
 
-# Every ASCII character but letters and digits ends a word.
-SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 BLOCK_WORDS = 3
 
 _WORDS_PER_CURSOR = 256
@@ -48,34 +46,54 @@ def mark_contamination(
     The search tables of about ``bytes_per_pass`` of item text go to the tasks at a time. A larger
     benchmark takes several passes over the corpus, with the same result.
     """
+    searched, name = _with_hits(docs, benchmark, window_words, bytes_per_pass)
+    verdict = let(F.col(name), lambda found: _verdict(found, max_hit_percent))
+    return with_fields(searched, verdict).drop(name)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    max_hit_percent: int = 5,
+    bytes_per_pass: int = 16 << 20,
+) -> DataFrame:
+    """The rows, unchanged, that ``mark_contamination`` does not call contaminated."""
+    searched, name = _with_hits(docs, benchmark, window_words, bytes_per_pass)
+    verdict = let(F.col(name), lambda found: _verdict(found, max_hit_percent))
+    return searched.where(~verdict["contaminated"]).drop(name)
+
+
+def _with_hits(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, bytes_per_pass: int
+) -> tuple[DataFrame, str]:
+    """The documents with a struct of what all passes found, and the name of that column."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_passes = math.ceil(n_bytes / bytes_per_pass)
     pass_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes))
-
     name = free_name(docs, "found")
-    found = F.col(name)
     docs = docs.withColumn(name, _search(items.where(pass_no == 0), window_words))
     for later in range(1, n_passes):
         more = _search(items.where(pass_no == later), window_words)
-        docs = materialize(docs, "searched").withColumn(name, _merged(found, more))
-
-    def verdict(n_hit: Column) -> Column:
-        is_over = 100 * n_hit >= max_hit_percent * found["n_words"]
-        return F.struct(
-            found["n_words"].alias("n_words"),
-            found["hit_words"].alias("hit_words"),
-            n_hit.alias("n_hit"),
-            F.sort_array(found["item_ids"]).alias("item_ids"),
-            ((n_hit > 0) & is_over).alias("contaminated"),
-        )
-
-    return with_fields(docs, let(F.size(found["hit_words"]).cast("long"), verdict)).drop(name)
+        docs = materialize(docs, "searched").withColumn(name, _merged(F.col(name), more))
+    return docs, name
+
+
+def _verdict(found: Column, max_hit_percent: int) -> Column:
+    n_hit = F.size(found["hit_words"]).cast("long")
+    return F.struct(
+        found["n_words"].alias("n_words"),
+        found["hit_words"].alias("hit_words"),
+        n_hit.alias("n_hit"),
+        F.sort_array(found["item_ids"]).alias("item_ids"),
+        ((n_hit > 0) & (100 * n_hit >= max_hit_percent * found["n_words"])).alias("contaminated"),
+    )
 
 
 def _search(items: DataFrame, window_words: int) -> Column:
     table = items.distinct().toArrow()
-    words = Words.of(table["text"].combine_chunks(), SEPARATORS)
+    words = Words.of(table["text"].combine_chunks(), NOT_ALPHANUMERIC)
     searcher = ItemSearcher(words, table["item_id"].to_pylist(), window_words)
     fields = "n_words long, hit_words array<int>, item_ids array<string>"
     return map_texts("text", lambda: searcher.search, fields)
@@ -179,7 +197,7 @@ class ItemSearcher:
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray, list[list[str]]]:
         """For each text: its number of words, the positions of those hit, and the items found."""
-        words = Words.of(texts, SEPARATORS)
+        words = Words.of(texts, NOT_ALPHANUMERIC)
         hasher = _BlockHasher(words)
         is_hit = np.zeros(len(words), bool)
         found: list[set] = [set() for _ in range(len(texts))]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from searoom.llm.arrays import portions, text_portions
 from searoom.llm.edit_distance import bigram_sketches, may_be_within, within_edits
-from searoom.llm.frames import free_name, let, with_fields
+from searoom.llm.frames import free_name, let, named, with_fields
 from searoom.llm.groups import (
     BLOCK_ROWS,
     NO_ID,
@@ -96,6 +96,28 @@ def remove_repeated_lines(
     any length are compared whole. Rows equal in id and text are one document and get the same
     result, and different texts under one id are ordered by their hash.
     """
+    shortened, name = _shortened(docs, rule, block_rows)
+    found = F.col(name)
+    counts = F.struct(
+        F.coalesce(found["n_exact"], F.lit(0)).alias("n_exact_lines"),
+        F.coalesce(found["n_near"], F.lit(0)).alias("n_near_lines"),
+        F.coalesce(found["sources"], F.array()).alias("source_ids"),
+    )
+    return with_fields(shortened, counts).drop(name)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, rule: LineRule = LineRule(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """As ``remove_repeated_lines``, but adding no column, and without the rows it leaves blank."""
+    shortened, name = _shortened(docs, rule, block_rows)
+    rewritten = with_fields(shortened, F.struct("text"))
+    remaining = rewritten.where(F.col(name).isNull() | F.col("text").rlike(r"\S"))
+    return remaining.select(*map(named, docs.columns))
+
+
+def _shortened(docs: DataFrame, rule: LineRule, block_rows: int) -> tuple[DataFrame, str]:
+    """The documents with their new texts and a struct of what went, and that column's name."""
     spark = docs.sparkSession
     exact = materialize_steps(spark, lambda: _exact_repeats(docs, rule), "repeats")
     candidates = materialize_steps(
@@ -127,12 +149,7 @@ def remove_repeated_lines(
         return F.array_join(F.transform(left, lambda line_no: lines[line_no]), "\n")
 
     shortened = F.when(found.isNotNull(), let(F.split("text", "\n"), without_repeats))
-    counts = F.struct(
-        F.coalesce(found["n_exact"], F.lit(0)).alias("n_exact_lines"),
-        F.coalesce(found["n_near"], F.lit(0)).alias("n_near_lines"),
-        F.coalesce(found["sources"], F.array()).alias("source_ids"),
-    )
-    return with_fields(marked.withColumn("text", F.coalesce(shortened, "text")), counts).drop(name)
+    return marked.withColumn("text", F.coalesce(shortened, "text")), name
 
 
 def _identified(docs: DataFrame) -> DataFrame:

@@ -4,14 +4,27 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 toxic) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searoom.llm.decontamination import mark_contamination
+from searoom.llm.html_extraction import extract_main_text
+from searoom.llm.language_id import fit_language_model, identify_language
+from searoom.llm.lattice import Vocabulary
 from searoom.llm.line_dedup import remove_repeated_lines
+from searoom.llm.lm_scoring import score_documents
+from searoom.llm.packing import cut_pieces, pack_pieces
+from searoom.llm.pii import pseudonymise
 from searoom.llm.quality import apply_quality_rules
 from searoom.llm.simhash import near_duplicate_groups
+from searoom.llm.tokenizing import vocabulary_file
+from searoom.llm.toxicity import fit_toxicity_model, score_toxicity
 from searoom.sources.tables import read_table
 
+PACKING_VOCABULARY = "word_bpe_49k.json"
+SCORING_VOCABULARY = "piece_bpe_32k.model"
+DEMONSTRATION_KEY = "public, and so for made-up data only"
+
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
@@ -46,6 +59,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    pieces = cut_pieces(_texts(spark, data_dir), vocabulary_file(PACKING_VOCABULARY, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near duplicates."""
     return near_duplicate_groups(_texts(spark, data_dir)).selectExpr(
@@ -53,5 +80,42 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_pseudonyms(spark: SparkSession, data_dir: str, key: str = DEMONSTRATION_KEY) -> DataFrame:
+    """Each document with pseudonyms for its personal data. Real data needs a secret ``key``."""
+    return pseudonymise(_texts(spark, data_dir), key).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(pii)) AS n_pseudonyms",
+        "array_join(array_sort(array_distinct(pii.kind)), ',') AS kinds",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labels of two thirds of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
+    identified = identify_language(docs, fit_language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learned from three quarters of the labels."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability, as learned from nine tenths of them."""
+    vocabulary = Vocabulary.load(vocabulary_file(SCORING_VOCABULARY, tokenizer_dir))
+    return score_documents(_texts(spark, data_dir), vocabulary, held_out=_in_fold(0, of=10))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one of some stable folds. One without an id is never learned from."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(checksum % of == fold, F.lit(True))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
