@@ -10,6 +10,7 @@ it. Check digits are left out and computed anew. All of it is one projection of
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from searoom.llm.frames import let, with_fields
 
 ROUNDS = 10
 
-_FIRST_DAY = "1900-01-01"
+_FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_RADICES = (17, 4_297)
 _DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
@@ -127,21 +128,20 @@ def _write_ipv4(value: Column, digits: Column) -> Column:
 def _date_format(separator: str, layout: str) -> Format:
     pattern = layout.replace(".", r"\.").replace("dd", "[0-3][0-9]").replace("MM", "[01][0-9]")
     pattern = pattern.replace("yyyy", "(?:19|20)[0-9]{2}") + rf"(?![{separator}]?\d)"
-    first_day = F.lit(_FIRST_DAY).cast("date")
     n_eras, era_days = _DAY_RADICES
 
     def day(value: Column) -> Column:
         parts = (value.substr(layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), first_day)
+        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(_FIRST_DAY))
 
     def read(value: Column) -> Column:
         era, within = F.floor(day(value) / era_days), day(value) % era_days
         return F.array(_digit(era, n_eras), _digit(within, era_days))
 
     def write(value: Column, digits: Column) -> Column:
-        date = F.date_add(first_day, digits[0] * era_days + digits[1])
+        new = F.date_add(F.lit(_FIRST_DAY), digits[0] * era_days + digits[1])
         template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$d")
-        return F.format_string(template, F.year(date), F.month(date), F.day(date))
+        return F.format_string(template, F.year(new), F.month(new), F.day(new))
 
     return Format("date", pattern, read, write, lambda value: day(value).isNotNull())
 
