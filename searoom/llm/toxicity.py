@@ -28,6 +28,7 @@ _STEM_BYTES = (5, 6)
 _MIN_ODDS_RATIO = 20
 _ORDINARY_WINDOWS = 8_000
 _CALIBRATION_FOLDS = 3
+_SHORT_TEXT_WINDOWS = 200
 _MAX_REMEMBERED_WINDOWS = 1_000_000
 # zstandard stores a block as it is unless it shrinks, which this tail makes sure of.
 _TAIL = b" " + bytes(32)
@@ -105,7 +106,7 @@ class WindowComparer:
         return len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, the logarithm of its number of windows, and its largest savings in order."""
+        """Per text: 1, its size, with which savings by chance grow, and its largest savings."""
         words = Words.of(texts, NOT_ALPHANUMERIC)
         codes, distinct = words.encoded()
         windows = distinct.to_numpy(zero_copy_only=False).tolist()
@@ -121,7 +122,8 @@ class WindowComparer:
         best = np.zeros((len(texts), N_TELLING_WINDOWS))
         top = rank < N_TELLING_WINDOWS
         best[text_nos[top], rank[top]] = savings[telling[top]]
-        return np.column_stack([np.ones(len(texts)), np.log1p(words.counts), best])
+        size = np.log1p(words.counts / _SHORT_TEXT_WINDOWS)
+        return np.column_stack([np.ones(len(texts)), size, best])
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -145,9 +147,11 @@ def _train_dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> tuple[bytes, b
         for kind in (True, False)
     )
     stands_out = _overrepresented(toxic, ordinary)
+    # Forms too rare to stand out alone may do so together, by their common stem.
+    rest = [counts * ~stands_out for counts in (toxic, ordinary)]
     for n_bytes in _STEM_BYTES:
         stems = pc.binary_slice(windows, 0, n_bytes).dictionary_encode().indices.to_numpy()
-        by_stem = _overrepresented(np.bincount(stems, toxic), np.bincount(stems, ordinary))
+        by_stem = _overrepresented(*(np.bincount(stems, counts) for counts in rest))
         stands_out |= by_stem[stems] & (toxic > ordinary)
     usual = np.argsort(-ordinary * ~stands_out, kind="stable")[:_ORDINARY_WINDOWS]
     usual = usual[~stands_out[usual]]
