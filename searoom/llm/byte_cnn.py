@@ -77,7 +77,7 @@ class ByteCnn:
     def train(
         self, windows: np.ndarray, classes: np.ndarray, n_steps: int, batch_size: int, seed: int
     ) -> None:
-        """Minimise the cross entropy by Adam, on batches in which all classes are equally likely."""
+        """Minimise the cross entropy by Adam, on batches that draw all classes alike."""
         random = np.random.default_rng(seed)
         chances = 1 / np.bincount(classes)[classes]
         batches = random.choice(len(windows), (n_steps, batch_size), p=chances / chances.sum())

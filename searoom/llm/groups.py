@@ -30,9 +30,10 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
     The minimum is aggregated before the shuffle, and returns to a large group under many salts.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(value), F.lit(N_SALTS)))
+    salts = F.collect_set("salt").alias("salts")
     minima = (
         salted.groupBy(*keys)
-        .agg(F.min(value).alias(name), F.count("*").alias("n"), F.collect_set("salt").alias("salts"))
+        .agg(F.min(value).alias(name), F.count("*").alias("n"), salts)
         .where("n > 1")
         .select(*keys, name, F.explode("salts").alias("salt"))
     )

@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, paths in batches:
             rows = zip(htmls, paths.to_pylist(), strict=True)
-            yield pa.array([Outline(html.as_py()).text(won or []) for html, won in rows], pa.string())
+            texts = [Outline(html.as_py()).text(won or []) for html, won in rows]
+            yield pa.array(texts, pa.string())
 
     host, paths = free_name(pages, "host"), free_name(pages, "paths")
     by_host = broadcast_if_small(winners.select("host", "paths").toDF(host, paths))

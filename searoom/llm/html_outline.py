@@ -90,11 +90,12 @@ class Outline(HTMLParser):
         return max(self.containers, key=_merit, default=None)
 
     def text(self, paths: list[int]) -> str:
-        """The blocks under the first of the ``paths`` that has any, or else under the best guess."""
+        """The blocks under the first of the ``paths`` that has any, or else of the best guess."""
         for path in paths:
             if matching := [container for container in self.containers if container.path == path]:
                 # A path that ends without a class name may also fit the article's neighbours.
-                return self._joined(matching if matching[0].has_class else [max(matching, key=_merit)])
+                best = max(matching, key=_merit)
+                return self._joined(matching if best.has_class else [best])
         return self._joined([self.best()] if self.containers else [])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -140,7 +141,8 @@ class Outline(HTMLParser):
             if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
                 element.is_hidden = True
         if tag in BLOCKS:
-            element.path = xxhash.xxh64_intdigest(".".join([tag, *classes]).encode(), parent.path) >> 1
+            step = ".".join([tag, *classes]).encode()
+            element.path = xxhash.xxh64_intdigest(step, parent.path) >> 1
             element.has_class = bool(classes)
             element.is_furniture = not words.isdisjoint(FURNITURE)
             if element.has_main or tag == "article" or attributes.get("itemprop") == "articleBody":
@@ -194,7 +196,7 @@ class Outline(HTMLParser):
         for block in self._blocks:
             if not block.element.is_furniture:
                 container_of[block.element].score += _prose_chars(block)
-        for container in {container_of[element] for element in headlines if not element.is_furniture}:
+        for container in {container_of[title] for title in headlines if not title.is_furniture}:
             container.bonus *= HEADLINE_BONUS
         containers = [element for element in self._elements if container_of[element] is element]
         for container in reversed(containers[1:]):

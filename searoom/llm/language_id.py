@@ -48,7 +48,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null or without a letter.
 
-    The network is fitted on the driver to a bounded sample: at most ``max_rows`` texts in equal
+    The network is fitted in this process to a bounded sample: at most ``max_rows`` texts in equal
     shares per language, and of each 400 characters from a place that its hash picks.
     """
     usable = labelled.where(F.col("text").rlike(LETTER)).selectExpr("text", "lang AS label")

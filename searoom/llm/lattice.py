@@ -73,8 +73,9 @@ class Lattice:
             at = np.minimum(np.searchsorted(vocabulary.steps, wanted), len(vocabulary.steps) - 1)
             exists = vocabulary.steps[at] == wanted
             begins, at = begins[exists], at[exists]
-            is_piece = vocabulary.piece_at[at] >= 0
-            edges.append((begins[is_piece], begins[is_piece] + size, vocabulary.piece_at[at[is_piece]]))
+            pieces = vocabulary.piece_at[at]
+            complete = begins[pieces >= 0]
+            edges.append((complete, complete + size, pieces[pieces >= 0]))
             goes_on = begins + size < offsets[word_of[begins] + 1]
             begins, nodes = begins[goes_on], at[goes_on] + 1
             if not len(begins):

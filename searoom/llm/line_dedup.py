@@ -53,7 +53,7 @@ class LineRule:
     min_near_chars: int = 40
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edits < self.min_near_chars and self.min_chars <= self.min_near_chars):
+        if not 0 <= self.max_edits < self.min_near_chars or self.min_chars > self.min_near_chars:
             raise ValueError("min_near_chars must exceed max_edits and be at least min_chars")
 
     def segment_chars(self, length: int) -> int:

@@ -46,9 +46,9 @@ def score_documents(
     """Learn from all rows that are not ``held_out``, and give each row's log10 probability.
 
     A text's tokens are its words between ASCII white space, with A-Z as lower case, and one end.
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), the number
-    of all ``train_tokens``, ``base_score`` under whole-word counts with additive ``smoothing``, and
-    the lattice ``score``. With ``em_steps`` of 0 the vocabulary's scores are used as they are.
+    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), the
+    number of all ``train_tokens``, ``base_score`` under word counts with additive ``smoothing``,
+    and the lattice ``score``. With ``em_steps`` of 0 the vocabulary's scores are used as they are.
 
     A null text is empty and has just its end, and texts and words of any length are scored whole.
     Repeated rows each count and each get a row. A row whose ``held_out`` is null is held out. With
@@ -63,8 +63,8 @@ def score_documents(
     def steps() -> DataFrame:
         is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
         rows = docs.select(F.col("doc_id").cast("long"), is_held_out, "text")
-        blocks = rows.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-        blocks = materialize(blocks, "blocks")
+        blocks = rows.mapInArrow(encode, _BLOCK)
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
         mentions = blocks.selectExpr(
             "block", "posexplode(arrays_zip(words, train_counts)) AS (code, entry)"
         ).selectExpr("block", "code", "entry.words AS word", "entry.train_counts AS n")

@@ -1,6 +1,6 @@
 """Pack tokenised documents into as few fixed-length training sequences as possible.
 
-Only the histogram of piece lengths reaches the driver, where ``packing_plan`` decides how many
+Only the histogram of piece lengths is collected, from which ``packing_plan`` decides how many
 sequences to fill in which way. The plan reserves a place for the n-th piece of each length, so all
 that is left for Spark is to number the pieces within their lengths.
 """
@@ -30,9 +30,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each whole ``text``, append ``end_id``, and cut only what exceeds ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit
-    numbers. A null or empty text is one piece of just the end id. Repeated rows and rows with a
-    null id each give their own pieces, and other columns are ignored. Only the driver reads the file.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
+    32-bit numbers. A null or empty text is one piece of just the end id. Repeated rows and rows
+    with a null id each give their own pieces, and other columns are ignored. The executors need no
+    access to the file.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
 
@@ -41,9 +42,9 @@ def cut_pieces(
         end = [pa.scalar(b, pa.large_binary()) for b in (end_id.to_bytes(ID_BYTES, "little"), b"")]
 
         def kernel(texts: pa.Array) -> tuple[list[list[bytes]]]:
-            documents = pc.binary_join_element_wise(encoder.encode(texts), *end).to_pylist()
+            ended = pc.binary_join_element_wise(encoder.encode(texts), *end).to_pylist()
             step = ID_BYTES * capacity
-            return ([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents],)
+            return ([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended],)
 
         return kernel
 
@@ -60,13 +61,14 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 2_048) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
-    carried along, but for those named like the new two. No pieces give no rows. The result does
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
+    are carried along, but for those named like the new two. No pieces give no rows. The result does
     not depend on the order or partitioning of the rows.
     """
     spark = pieces.sparkSession
     columns = pieces.columns
-    rows = materialize(pieces.select("length", F.struct(*map(named, columns)).alias("row")), "pieces")
+    row = F.struct(*map(named, columns)).alias("row")
+    rows = materialize(pieces.select("length", row), "pieces")
     counts = rows.groupBy("length").count().take(capacity + 1)
     plan = plan_packing({length or 0: n for length, n in counts}, capacity)
     schema = "length long, first_rank long, end_rank long, copies long, first_id long, base long"
@@ -85,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2_048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for its attention mask."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
     return (
         packed.groupBy("sequence_id")
@@ -116,11 +118,14 @@ def _places(plan: Counter[Pattern]) -> list[tuple]:
 
 
 def _ranked_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the rows of each length from 0. A common length is numbered in many shards."""
+    """Number the rows of each length from 0. A common length is numbered in many shards.
+
+    There are at most ``MAX_SHARDS`` and one more per length, which bounds what is broadcast.
+    """
     shard_rows = max(MIN_SHARD_ROWS, sum(histogram.values()) // MAX_SHARDS + 1)
     n_shards = [(length, -(-n // shard_rows)) for length, n in histogram.items()]
-    by_length = F.broadcast(literal_frame(rows.sparkSession, n_shards, "length long, n_shards long"))
-    sharded = rows.join(by_length, "length").selectExpr(
+    by_length = literal_frame(rows.sparkSession, n_shards, "length long, n_shards long")
+    sharded = rows.join(F.broadcast(by_length), "length").selectExpr(
         "length", "row", "pmod(xxhash64(row.doc_id, row.piece), n_shards) AS shard"
     )
     starts = sharded.groupBy("length", "shard").count()

@@ -84,7 +84,7 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Patter
 
 
 def best_patterns(prices: np.ndarray, random: np.random.Generator) -> list[Pattern]:
-    """For every priced length, the dearest patterns with it and up to 1, 2, 3, 4, 8, ... more pieces.
+    """For every length, the dearest patterns with it and up to 1, 2, 3, 4 or any more pieces.
 
     This is the knapsack recursion over the room left: the best filling with a + b pieces is the
     best split of the room between a filling with a pieces and one with b. Near ties are broken at
@@ -95,7 +95,8 @@ def best_patterns(prices: np.ndarray, random: np.random.Generator) -> list[Patte
     rooms = np.arange(capacity + 1)
     worth = np.maximum.accumulate(np.maximum(prices, 0))
     dearest = np.maximum.accumulate(np.where(prices == worth, rooms, 0))
-    fillings = {1: (worth.astype(np.float32), [(size,) if size else () for size in dearest.tolist()])}
+    singles = [(length,) if length else () for length in dearest.tolist()]
+    fillings = {1: (worth.astype(np.float32), singles)}
     jitter = random.random((capacity + 1, capacity + 1), np.float32) * (_NEAR_TIE / capacity)
     while (most := max(fillings)) < capacity // lengths[0] - 1:
         more = 1 if most < 4 else most
@@ -105,11 +106,9 @@ def best_patterns(prices: np.ndarray, random: np.random.Generator) -> list[Patte
         best = (splits + jitter).argmax(axis=1)
         joined = [pieces[cut] + other_pieces[room - cut] for room, cut in enumerate(best.tolist())]
         fillings[most + more] = splits[rooms, best], joined
-    proposals = set()
-    for most, (_, pieces) in fillings.items():
-        if most <= 4 or most == max(fillings):
-            proposals.update(_pattern(Counter((size, *pieces[capacity - size]))) for size in lengths)
-    return sorted(proposals)
+    chosen = (fillings[most][1] for most in fillings if most <= 4 or most == max(fillings))
+    proposals = ((length, *pieces[capacity - length]) for pieces in chosen for length in lengths)
+    return sorted({_pattern(Counter(pieces)) for pieces in proposals})
 
 
 def _pattern(pieces: Mapping[int, int]) -> Pattern:

@@ -25,6 +25,7 @@ _DAY_RADICES = (17, 4_297)
 _DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_DOMAIN = r"(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}"
 _END = r"(?![\p{L}\d])"
 
 
@@ -113,7 +114,8 @@ def _by_width(octet: Column, *choices: int) -> Column:
 
 def _read_ipv4(value: Column) -> Column:
     def digit(octet: Column) -> Column:
-        return _digit(octet.cast("int") - _by_width(octet, 0, 10, 100), _by_width(octet, 10, 90, 156))
+        least, radix = _by_width(octet, 0, 10, 100), _by_width(octet, 10, 90, 156)
+        return _digit(octet.cast("int") - least, radix)
 
     return F.transform(F.split(value, r"\."), digit)
 
@@ -149,7 +151,7 @@ def _date_format(separator: str, layout: str) -> Format:
 def _framed_format(
     name: str, before: str, secret: str, after: str = "", alphabets: Sequence[str] = _ALPHABETS
 ) -> Format:
-    """Values of which only the middle changes, each character within the first alphabet it is in."""
+    """Values of which only the middle changes, each character within its alphabet."""
     parts = f"^({before})({secret})({after})$"
 
     def alphabet(character: Column) -> Column:
@@ -187,7 +189,7 @@ def _checked_format(
 
 
 FORMATS = (
-    _framed_format("email", "", r"[\p{L}\d._%+-]{1,64}+", r"@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}"),
+    _framed_format("email", "", r"[\p{L}\d._%+-]{1,64}+", f"@{_DOMAIN}"),
     _checked_format(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)" + _END,
@@ -236,17 +238,17 @@ def pseudonymise(
             kind = choose(number, lambda form: F.lit(form.name))
             digits = choose(number, lambda form: form.read(value))
             permuted = let(digits, lambda old: feistel(old, F.concat(F.lit(digest), kind), reverse))
-            new = let(permuted, lambda digits: choose(number, lambda form: form.write(value, digits)))
+            written = let(permuted, lambda new: choose(number, lambda form: form.write(value, new)))
             is_valid = choose(number, lambda form: form.is_valid(value))
-            return F.when(is_valid, _finding(kind, new)).otherwise(_finding(F.lit(None), value))
+            return F.when(is_valid, _finding(kind, written)).otherwise(_finding(F.lit(None), value))
 
         matching = (F.when(value.rlike(f"^(?:{f.pattern})$"), at) for at, f in enumerate(formats))
         return let(F.coalesce(*matching), replace_as)
 
     def rewrite(findings: Column) -> Column:
-        text = F.when(F.size(findings) > 0, _interleave(F.split("text", anywhere), findings.pseudonym))
+        rewritten = _interleave(F.split("text", anywhere), findings["pseudonym"])
         return F.struct(
-            F.coalesce(text, "text").alias("text"),
+            F.when(F.size(findings) > 0, rewritten).otherwise(F.col("text")).alias("text"),
             F.filter(findings, lambda finding: finding["kind"].isNotNull()).alias("pii"),
         )
 

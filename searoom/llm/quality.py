@@ -68,7 +68,7 @@ def quality_measures() -> dict[str, Column]:
 def apply_quality_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """Add the counts of each whole ``text``, the measures it ``failed``, and whether it is ``kept``.
+    """Add the counts of each whole ``text``, the measures it ``failed``, and if it is ``kept``.
 
     Words lie between ASCII white space, and lines count if they have a word. ``n_dup_lines`` are
     equal to an earlier line; ``n_repeat_words`` lie in a run of three words that the text has twice

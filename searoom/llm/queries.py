@@ -1,7 +1,7 @@
 """The operators applied to the whole tables of a data folder, each as ``(spark, data_dir)``.
 
-The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels`` (doc_id,
-toxic) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels``
+(doc_id, toxic) and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,7 +112,7 @@ def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether a document is in one of some stable folds. One without an id is never learned from."""
+    """Whether a document is in one of some stable folds. One without an id is in all."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.coalesce(checksum % of == fold, F.lit(True))
 

@@ -36,7 +36,8 @@ WITH split AS (
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, word_no, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+    SELECT doc_id, word_no,
+           word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS word_no FROM split)
     WINDOW w AS (PARTITION BY doc_id ORDER BY word_no)
 ), repeats AS (

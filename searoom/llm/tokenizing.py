@@ -37,7 +37,8 @@ class Encoder:
         mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[n for token, n in vocabulary.items() if mark and token.endswith(mark)]] = True
+        for token, number in vocabulary.items():
+            self._ends_word[number] = bool(mark) and token.endswith(mark)
         self._goes_by_word = bool(mark) and self._agrees_by_word()
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:

@@ -48,10 +48,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (1 or 0), ignoring rows with a null.
 
-    The fit runs on the driver, on a bounded sample: at most ``max_rows`` whole texts of up to
-    ``max_bytes``, half of them toxic. Savings are calibrated on texts that the dictionaries have not
-    seen, and to the share of toxic ones among all labelled rows. Without texts of both kinds, every
-    text gets that share as its score.
+    The fit runs in this process, on a bounded sample: at most ``max_rows`` whole texts of up to
+    ``max_bytes``, half of them toxic. Savings are calibrated on texts that the dictionaries have
+    not seen, and to the share of toxic ones among all labelled rows. Without texts of both kinds,
+    every text gets that share as its score.
     """
     rows = labelled.selectExpr("text", "toxic <> 0 AS label").dropna()
     n_toxic, n_rows = rows.agg(F.count_if("label"), F.count("*")).first()
@@ -75,7 +75,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add the ``score`` of each whole ``text`` from 0 to 1, and ``predicted``: 1 from ``threshold``.
+    """Add each whole ``text``'s ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold``.
 
     A null or empty text has no telling window and scores as such. No other column is looked at,
     repeated rows stay, and columns named like the new ones are replaced.

@@ -44,7 +44,8 @@ def edit_distance(one: str, other: str) -> int:
     for at, character in enumerate(other, start=1):
         previous, column = column, [at]
         for row, own in enumerate(one):
-            column.append(min(previous[row] + (own != character), previous[row + 1] + 1, column[-1] + 1))
+            replaced = previous[row] + (own != character)
+            column.append(min(replaced, previous[row + 1] + 1, column[-1] + 1))
     return column[-1]
 
 

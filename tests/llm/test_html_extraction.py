@@ -9,6 +9,7 @@ from tests.building import rows
 from tests.llm.building import with_clashing_columns
 
 # All pages here are made up.
+SCRAPS = "<div> </div> <p> </p> <li> <a> </a> <td> <h1> <![ <!-- & < x".split()
 FILLER = "Words that are not part of the article. " * 10
 PAGE = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{ margin: 0 }}</style>
 <script>var t = "</p><p>code";</script></head><body class="has-sidebar">
@@ -26,23 +27,23 @@ PAGE = f"""<!DOCTYPE html><html><head><title>Tab</title><style>p {{ margin: 0 }}
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        (PAGE, ["Fish & chips", "First line, same block!", "Second with a link.", "One", "Two €", "Last."]),
-        ("Just <em>text</em>", ["Just text"]),
-        ("<form><div class='with-sidebar'><h1>Title</h1><p>Body text</div></form>", ["Title", "Body text"]),
-        ("<table><tr><td><a href=x>Menu</a><td><p>Cell one<p>Cell two</table>", ["Cell one", "Cell two"]),
-        ("<div><p>before</p></span></article><![broken]>after</div>", ["before", "after"]),
-        ("</div><p>One</p></div><p>Two</p>", ["One", "Two"]),
-        ("<div>" * 5_000 + "deep", ["deep"]),
-        ("<nav>Only a menu</nav><div class=ad>and an advert</div>", []),
+        (PAGE, "Fish & chips|First line, same block!|Second with a link.|One|Two €|Last."),
+        ("Just <em>text</em>", "Just text"),
+        ("<form><div class='with-sidebar'><h1>Title</h1><p>Body</div></form>", "Title|Body"),
+        ("<table><tr><td><a href=x>Menu</a><td><p>One<p>Two</table>", "One|Two"),
+        ("<div><p>before</p></span></article><![broken]>after</div>", "before|after"),
+        ("</div><p>One</p></div><p>Two</p>", "One|Two"),
+        ("<div>" * 5_000 + "deep", "deep"),
+        ("<nav>Only a menu</nav><div class=ad>and an advert</div>", ""),
     ],
     ids=range(8),
 )
 def test_a_page_alone(html, blocks):
-    assert Outline(html).text([]) == "\n\n".join(blocks)
+    assert Outline(html).text([]) == blocks.replace("|", "\n\n")
 
 
 @settings(derandomize=True, database=None, deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <li> <a> </a> <td> <h1> <![ <!-- & < x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_can_be_read(parts):
     assert "\n\n\n" not in Outline("".join(parts)).text([])
 
@@ -54,11 +55,15 @@ def test_the_host_outvotes_a_misleading_page(spark):
     long = "A long article. " * 60 + "End."
     pages = [(n, f"https://user@News.example:80/{n}", page(n, long)) for n in range(4)]
     pages += [(n, f"//news.example/blog/{n}", page(n, long, "diary")) for n in (4, 5)]
-    misled = [(6, "news.example/6?a=b", page(6, "Brief.")), (7, "http://news.example", page(7, "Too.", "diary"))]
+    misled = [
+        (6, "news.example/6?a=b", page(6, "Brief.")),
+        (7, "http://news.example", page(7, "Too.", "diary")),
+    ]
     alone = [(8, "https://other.example/", page(8, "Brief.")), (9, None, page(9, long))]
     odd = [(10, "", None), (10, "", None), (None, "::", "")]
-    frame = literal_frame(spark, pages + misled + alone + odd, "page_id long, url string, html string")
+    schema = "page_id long, url string, html string"
+    frame = literal_frame(spark, pages + misled + alone + odd, schema)
     found = extract_main_text(with_clashing_columns(frame.coalesce(2).selectExpr("*", "1 AS text")))
     texts = ["", *[long] * 6, "Brief.", "Too.", FILLER.strip(), long, "", ""]
-    assert [row[1:] for row in rows(found, "page_id", "text", "host")] == [(t, "mine") for t in texts]
+    assert [text for _, text in rows(found.where("host = 'mine'"), "page_id", "text")] == texts
     assert extract_main_text(frame.limit(0)).collect() == []

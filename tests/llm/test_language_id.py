@@ -30,8 +30,10 @@ def test_gradients_equal_differences_of_the_loss():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(5), classes]).mean()
 
-    for array, gradient in zip(network.parameters, network.gradients(windows, classes), strict=True):
-        nudge = 1e-7 * rng.normal(size=array.shape) * (network.reach if array is network.filters else 1)
+    gradients = network.gradients(windows, classes)
+    for array, gradient in zip(network.parameters, gradients, strict=True):
+        is_used = network.reach if array is network.filters else 1
+        nudge = 1e-7 * rng.normal(size=array.shape) * is_used
         before = loss()
         array += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
@@ -57,7 +59,8 @@ def test_unseen_texts_are_judged_by_all_their_bytes(spark, model):
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     docs = with_clashing_columns(docs_frame(spark, [(906, "12 + 3 = 15 € 😀"), *ODD_ROWS]))
     found = identify_language(docs, model)
-    assert rows(found.where("lang_pred = 'und'"), "doc_id", "score") == [(n, 0) for n in (900, 901, 902, 906)]
+    undetermined = rows(found.where("lang_pred = 'und'"), "doc_id", "score")
+    assert undetermined == [(900, 0), (901, 0), (902, 0), (906, 0)]
     assert found.where("score > 0 AND score <= 1").count() == 6
     kept = keep_identified(docs, model, min_score=0)
     assert kept.schema == docs.schema and kept.count() == 6
@@ -72,7 +75,7 @@ def test_without_labels_no_language_is_known_and_no_prose_rejected(spark):
 
 
 def test_the_sample_is_bounded_balanced_and_blind_to_copies_and_order(spark):
-    texts = spark.range(9_000).selectExpr("string(if(id < 3000, 0, id)) AS text", "id > 8990 AS label")
+    texts = spark.range(9_000).selectExpr("string(if(id < 3000, 0, id)) text", "id > 8990 label")
     sample = rows(balanced_sample(texts, 100), "label", "text")
     assert [label for label, _ in sample] == [False] * 50 + [True] * 9 and len(set(sample)) == 59
     assert rows(balanced_sample(texts.repartition(3), 100), "label", "text") == sample

@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
@@ -44,7 +45,8 @@ def test_near_lines_share_a_segment(seed, length, max_edits):
 def test_removal_equals_comparing_all_lines(spark, block_rows):
     rng, rule = random.Random(5), LineRule(max_edits=3, min_chars=4, min_near_chars=16)
     stock = [prose(rng, rng.randint(1, 7)) for _ in range(12)] + ["", "}"]
-    lines = [[edited(rng, rng.choice(stock), rng.randint(0, 5)) for _ in range(5)] for _ in range(40)]
+    variants = (edited(rng, rng.choice(stock), rng.randint(0, 5)) for _ in range(200))
+    lines = list(batched(variants, 5))
     wanted, earlier = [], []
     for doc_id, own in enumerate(lines):
         kept, n_exact, sources = [], 0, []
@@ -57,7 +59,8 @@ def test_removal_equals_comparing_all_lines(spark, block_rows):
             n_exact += bool(same)
             sources += matches[:1]
             earlier.append((doc_id, line))
-        wanted.append((doc_id, "\n".join(kept), n_exact, len(sources) - n_exact, sorted(set(sources))))
+        n_near = len(sources) - n_exact
+        wanted.append((doc_id, "\n".join(kept), n_exact, n_near, sorted(set(sources))))
     docs = docs_frame(spark, reversed(list(enumerate(map("\n".join, lines)))))
     found = remove_repeated_lines(docs, rule, block_rows)
     assert rows(found, "doc_id", "text", "n_exact_lines", "n_near_lines", "source_ids") == wanted

@@ -30,7 +30,8 @@ def lattice_of(words):
 def test_the_recursions_equal_listing_all_segmentations(words):
     likelihoods, uses = [], np.zeros(len(LOGS))
     for count, word in enumerate(words, start=1):
-        ways = {way: math.exp(LOGS[list(way)].sum()) for way in segmentations(f" {word}".encode(), PIECES)}
+        spellings = segmentations(f" {word}".encode(), PIECES)
+        ways = {way: math.exp(LOGS[list(way)].sum()) for way in spellings}
         likelihoods.append(sum(ways.values()))
         for way, probability in ways.items():
             np.add.at(uses, list(way), count * probability / likelihoods[-1])
@@ -43,8 +44,11 @@ def test_the_recursions_equal_listing_all_segmentations(words):
 def test_scores_equal_plain_counting_in_any_blocks(spark, held_out):
     rng = random.Random(13)
     docs = [*((n, prose(rng, 5 * n).title()) for n in range(30)), (31, "ka" * 3_000), *ODD_ROWS]
-    split = [(n, n is None or n % 3 == 0 or held_out == "true", [*lower_words(t), None]) for n, t in docs]
-    counts = Counter(token for _, is_held_out, tokens in split if not is_held_out for token in tokens)
+    split = [
+        (n, n is None or n % 3 == 0 or held_out == "true", [*lower_words(text), None])
+        for n, text in docs
+    ]
+    counts = Counter(token for _, unseen, tokens in split if not unseen for token in tokens)
     total = counts.total() + 0.1 * (len(counts) + 1)
     wanted = [
         (
@@ -68,7 +72,8 @@ def test_learning_makes_unseen_prose_likelier_and_ignores_held_out_texts(spark):
     docs = [(n, prose(rng, 300)) for n in range(30)]
 
     def score_of_first(more, em_steps):
-        scored = score_documents(docs_frame(spark, docs + more), VOCABULARY, F.expr("doc_id < 1"), em_steps)
+        frame = docs_frame(spark, docs + more)
+        scored = score_documents(frame, VOCABULARY, F.expr("doc_id < 1"), em_steps)
         return scored.where("doc_id = 0").first().score
 
     learned = score_of_first([], 2)

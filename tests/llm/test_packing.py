@@ -18,7 +18,7 @@ from tests.building import rows
 from tests.llm.building import ODD_ROWS, docs_frame, in_order, prose, with_clashing_columns
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
-awkward_words = st.sampled_from(["Café", "it's", "end.", "A,", "<|endoftext|>", "ΣΑΣ", "́", " ", "\n"])
+awkward_words = st.sampled_from([*"Café it's end. A, <|endoftext|> ΣΑΣ \u0301".split(), " ", "\n"])
 
 
 @pytest.fixture(scope="module", params=[PACKING_VOCABULARY, "byte_bpe_50k.json"])
@@ -38,7 +38,7 @@ def covered(plan):
 @given(st.lists(st.lists(awkward_words | st.text(max_size=6)).map("".join), min_size=1))
 def test_encoding_equals_that_of_the_tokenizer(encoders, texts):
     encoder, tokenizer = encoders
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    found = [np.frombuffer(ids.as_py(), "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -66,12 +66,13 @@ def test_a_large_corpus_wastes_under_a_thousandth():
 
 def test_sequences_hold_exactly_the_documents(spark):
     rng, file = random.Random(7), vocabulary_file(PACKING_VOCABULARY)
-    docs = [*((n, prose(rng, n)) for n in range(60)), (60, prose(rng, 20_000)), (61, "a " * 63), *ODD_ROWS]
+    docs = [*((n, prose(rng, n)) for n in (*range(60), 20_000)), (61, "a " * 63), *ODD_ROWS]
     tokenizer = Tokenizer.from_file(str(file))
     wanted = []
     for doc_id, text in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        wanted += [(doc_id, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
+        for start in range(0, len(ids), 64):
+            wanted.append((doc_id, start // 64, start, ids[start : start + 64].tobytes()))
 
     pieces = cut_pieces(with_clashing_columns(docs_frame(spark, docs)), file, capacity=64)
     packed = pack_pieces(with_clashing_columns(pieces).selectExpr("*", "'old' AS offset"), 64)
@@ -86,9 +87,11 @@ def test_sequences_hold_exactly_the_documents(spark):
 
 def test_a_common_length_is_placed_alike_however_the_rows_are_split(spark):
     lengths = [5] * 3_000 + [3] * 700 + [11] * 10
-    pieces = literal_frame(spark, [(n, 0, size) for n, size in enumerate(lengths)], "doc_id long, piece int, length long")
+    numbered = literal_frame(spark, list(enumerate(lengths)), "doc_id long, length long")
+    pieces = numbered.selectExpr("*", "0 AS piece")
     one, other = (
-        rows(pack_pieces(pieces.repartition(n), 16), "sequence_id", "offset", "length", "doc_id") for n in (1, 3)
+        rows(pack_pieces(pieces.repartition(n), 16), "sequence_id", "offset", "length", "doc_id")
+        for n in (1, 3)
     )
     assert one == other and len(one) == len(lengths)
     for sequence_id in {row[0] for row in one}:
@@ -97,7 +100,7 @@ def test_a_common_length_is_placed_alike_however_the_rows_are_split(spark):
 
 
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
-    pieces = cut_pieces(docs_frame(spark, [(1, "one two three")]), vocabulary_file(PACKING_VOCABULARY))
+    pieces = cut_pieces(docs_frame(spark, [(1, "a b c")]), vocabulary_file(PACKING_VOCABULARY))
     assert pack_pieces(pieces.limit(0)).collect() == []
     with pytest.raises(ValueError, match="between 1 and 2"):
         pack_pieces(pieces, capacity=2)

@@ -48,7 +48,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_own_thresholds_are_closed_ranges(spark):
     docs = docs_frame(spark, [(n, "word " * n) for n in range(5)])
-    assert rows(apply_quality_rules(docs, [Rule("n_words", 2, 3)]).where("kept"), "doc_id") == [(2,), (3,)]
+    judged = apply_quality_rules(docs, [Rule("n_words", 2, 3)])
+    assert rows(judged.where("kept"), "doc_id") == [(2,), (3,)]
     assert apply_quality_rules(docs, []).where("kept").count() == 5
     assert apply_quality_rules(docs.limit(0)).collect() == []
     with pytest.raises(ValueError, match="beauty"):

@@ -69,9 +69,10 @@ def test_extracted_pages_hold_no_markup_or_footer(session, sample):
 
 def test_no_address_or_phone_number_survives(session, sample):
     pattern = r"\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+"
+    docs = read_table(session, sample, "documents")
     before, after = (
         frame.orderBy("doc_id").toPandas().text.str.findall(pattern).explode().dropna()
-        for frame in (read_table(session, sample, "documents"), queries.pii_pseudonyms(session, sample))
+        for frame in (docs, queries.pii_pseudonyms(session, sample))
     )
     assert len(before) > 20 and before.index.equals(after.index)
     assert set(before).isdisjoint(after)

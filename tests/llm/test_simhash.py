@@ -23,7 +23,7 @@ def signed(bits):
 
 
 def fingerprints_frame(spark, values):
-    return literal_frame(spark, [(signed(value),) for value in values], "fingerprint long").coalesce(2)
+    return literal_frame(spark, [(signed(v),) for v in values], "fingerprint long").coalesce(2)
 
 
 def close_pairs(values, max_distance):
@@ -59,7 +59,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, max_distance, block_r
     rng = random.Random(3)
     values = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(40))]
     for _ in range(500):
-        values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))))
+        parent, flipped = rng.choice(values), rng.sample(range(64), rng.randint(1, 6))
+        values.append(parent ^ sum(1 << bit for bit in flipped))
     values = sorted({*values, *(1 << a | 1 << b for a, b in combinations(range(0, 64, 3), 2))})
     links = spanning_links(fingerprints_frame(spark, values), max_distance, block_rows).collect()
     pairs = close_pairs(values, max_distance)
@@ -76,8 +77,9 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
     docs = [*enumerate(texts + texts[:1] * 30), *ODD_ROWS, (None, texts[1])]
     prints = [simhash(text) for _, text in docs]
     groups = components(close_pairs(2 * list(set(prints)), 4))
+    named = [(doc_id, bits) for (doc_id, _), bits in zip(docs, prints) if doc_id is not None]
     least = {
-        member: min((n for (n, _), p in zip(docs, prints) if p in group and n is not None), default=None)
+        member: min((doc_id for doc_id, bits in named if bits in group), default=None)
         for group in groups
         for member in group
     }

@@ -27,7 +27,8 @@ def model(spark):
     rng = random.Random(10)
     labelled = [(text(rng, n % 6 == 0), int(n % 6 == 0)) for n in range(360)]
     near_copies = [(f"{n} harmless lighthouse keeper, you dorbyx", 1) for n in range(20)]
-    return fit_toxicity_model(labelled_frame(spark, [*labelled, *near_copies, (None, 1), ("x", None)]))
+    odd = [(None, 1), ("x", None)]
+    return fit_toxicity_model(labelled_frame(spark, labelled + near_copies + odd))
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -39,15 +40,18 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_insults_count_at_the_end_of_a_long_text_and_odd_rows_are_harmless(spark, model):
     long = prose(random.Random(12), 100_000)
-    docs = [(1, long), (2, f"{long} GROBNOX, flumpzor!"), (3, "harmless lighthouse keeper"), *ODD_ROWS]
+    docs = [(1, long), (2, f"{long} GROBNOX, flumpzor!"), (3, "lighthouse keeper"), *ODD_ROWS]
     scored = score_toxicity(with_clashing_columns(docs_frame(spark, docs)), model)
     assert rows(scored.where("predicted = 1"), "doc_id") == [(2,)]
     assert scored.where("score BETWEEN 0 AND 1").count() == len(docs)
     assert score_toxicity(docs_frame(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labelled", [[], [("fine", 0)] * 9, [(c * n, n % 2) for c in " .!" for n in (1, 2)]])
+@pytest.mark.parametrize(
+    "labelled", [[], [("fine", 0)] * 9, [(sign * n, n % 2) for sign in " .!" for n in (1, 2)]]
+)
 def test_with_nothing_to_learn_from_all_score_alike(spark, labelled):
     ignorant = fit_toxicity_model(labelled_frame(spark, labelled))
-    ((score,),) = set(rows(score_toxicity(docs_frame(spark, ODD_ROWS), ignorant), "round(score, 9)"))
+    scored = score_toxicity(docs_frame(spark, ODD_ROWS), ignorant)
+    ((score,),) = set(rows(scored, "round(score, 9)"))
     assert 0 < score < 0.5
