@@ -47,7 +47,7 @@ def rows_around(
 
 
 def rows_in_spans(rows: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a vessel's spans, which must not overlap, to its rows from ``start_t`` to ``end_t``.
+    """Join a vessel's spans, which may at most touch, to its rows from ``start_t`` to ``end_t``.
 
     A span may last weeks, so it is entered once per bucket of a few hours that it touches.
     """

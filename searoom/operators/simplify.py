@@ -4,36 +4,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, bucket
+from searoom.functions.geo import distance_km
 from searoom.operators import kernels
 from searoom.operators.joins import rows_in_spans
 from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.tracks import PAUSE_SEC, track_points
+from searoom.sources.scratch import materialize
+
+_SEGMENT = ("mmsi", "voyage_no", "head", "tail")
+_FIX = "struct(t, lat, lon)"
 
 
 def simplify(
-    tracks: DataFrame, tolerance_km: float = 0.05, max_whole: int = 10_000, piece_sec: int = DAY
+    tracks: DataFrame, tolerance_km: float = 0.05, points_per_task: int = 500_000
 ) -> DataFrame:
     """The track points from which all others of their voyage interpolate within the tolerance.
 
-    A voyage of more than ``max_whole`` points is thinned in pieces of ``piece_sec``, each keeping
-    its two ends. With one point per second at most, that bounds what a task holds. ``tracks`` is
-    read twice.
+    Starting from a voyage's ends, the worst-placed point is added until the bound holds. For
+    segments of over ``points_per_task`` an aggregation finds that point, and the rest are thinned
+    inside tasks, so the result does not depend on that size. ``tracks`` is read several times.
     """
 
-    def thin(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("t")
-        t, lat, lon = (piece[name].to_numpy() for name in ("t", "lat", "lon"))
-        return piece.filter(kernels.essential_points(t, lat, lon, tolerance_km))
-
-    points = track_points(tracks)
-    counted = as_spans(points).withColumn("n_points", F.lit(1))
-    voyages = sessions(counted, ["mmsi"], PAUSE_SEC, Totals(["n_points"]))
-    piece_no = F.when(F.col("n_points") > max_whole, bucket("t - start_t", piece_sec))
-    pieces = (
-        rows_in_spans(points, voyages)
-        .withColumn("piece", piece_no)
-        .selectExpr("mmsi", "t", "session_no AS voyage_no", "lat", "lon", "piece")
+    def thin(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by("t")
+        t, lat, lon = (segment[name].to_numpy() for name in ("t", "lat", "lon"))
+        return segment.filter(kernels.essential_points(t, lat, lon, tolerance_km))
+
+    points = track_points(tracks).select("mmsi", "t", "lat", "lon")
+    single = as_spans(points).selectExpr("*", "1 AS n_points", f"{_FIX} AS head", f"{_FIX} AS tail")
+    voyages = sessions(single, ["mmsi"], PAUSE_SEC, Totals(["n_points"], ["head"], ["tail"]))
+    segments = materialize(voyages.withColumnRenamed("session_no", "voyage_no"), "voyages")
+    fits = F.col("n_points") <= points_per_task
+    small, large = (segments.where(chosen).select(*_SEGMENT) for chosen in (fits, ~fits))
+    straight = large.limit(0)
+    while not large.isEmpty():
+        segments = materialize(_with_worst_point(large, points), "segments")
+        is_straight = F.col("off_km") <= tolerance_km
+        small = small.union(segments.where(fits).select(*_SEGMENT))
+        straight = straight.union(segments.where(~fits & is_straight).select(*_SEGMENT))
+        halves = "stack(2, head, worst, worst, tail) AS (head, tail)"
+        large = segments.where(~fits & ~is_straight).selectExpr("mmsi", "voyage_no", halves)
+
+    pieces = _points_of(small, points).select("mmsi", "voyage_no", "t", "lat", "lon", "start_t")
+    thinned = pieces.groupBy("mmsi", "start_t").applyInArrow(thin, pieces.schema).drop("start_t")
+    ends = straight.selectExpr("mmsi", "voyage_no", "inline(array(head, tail))")
+    return thinned.union(ends).distinct()
+
+
+def _points_of(segments: DataFrame, points: DataFrame) -> DataFrame:
+    return rows_in_spans(points, segments.selectExpr("*", "head.t AS start_t", "tail.t AS end_t"))
+
+
+def _with_worst_point(segments: DataFrame, points: DataFrame) -> DataFrame:
+    """Each segment's ``n_points``, its first ``worst`` point and how far that is ``off_km``."""
+    guess = (
+        f"(head.{axis} + (tail.{axis} - head.{axis}) / (end_t - start_t) * (t - start_t))"
+        for axis in ("lat", "lon")
+    )
+    return (
+        _points_of(segments, points)
+        .withColumn("km", distance_km("lat", "lon", *guess))
+        .groupBy(*_SEGMENT)
+        .agg(
+            F.expr("count(*) AS n_points"),
+            F.expr(f"max_by({_FIX}, struct(km, -t)) AS worst"),
+            F.expr("max(km) AS off_km"),
+        )
     )
-    thinned = pieces.groupBy("mmsi", "voyage_no", "piece").applyInArrow(thin, pieces.schema)
-    return thinned.drop("piece")
