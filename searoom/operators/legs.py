@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR
 from searoom.functions.geo import KM_PER_NM, distance_km, knots
 from searoom.operators.cleaning import PING_COLUMNS, TRACK_ORDER
 from searoom.operators.copies import collapse_copies, expand_copies
-from searoom.operators.sequences import with_neighbours, with_running_total
+from searoom.operators.sequences import totals_before, with_neighbours, with_slices
 from searoom.settings import Settings
 from searoom.sources.scratch import materialize
 
@@ -22,7 +22,9 @@ def with_adjacent_fixes(
     pings: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = TRACK_ORDER
 ) -> DataFrame:
     """Give distinct pings the time and position of the vessel's previous and next ping."""
-    return with_neighbours(pings, [*scope, "mmsi"], order, ["lat", "lon"])
+    keys = [*scope, "mmsi"]
+    sliced = with_slices(pings, keys)
+    return with_neighbours(sliced, keys, order, ["lat", "lon"], F.col("slice")).drop("slice")
 
 
 def leg_km(leg: str) -> Column:
@@ -44,20 +46,36 @@ def with_legs(pings: DataFrame) -> DataFrame:
     return pings.withColumns(measures).withColumns(speeds)
 
 
+def reach_km(leg: str, settings: Settings) -> Column:
+    """How far a vessel may seem to move in the time of a leg."""
+    start, end = LEGS[leg]
+    km_per_hour = settings.jump_knots * KM_PER_NM
+    return F.expr(f"greatest({settings.jump_km}D, {km_per_hour}D * ({end}t - {start}t) / {HOUR})")
+
+
 def is_jump(leg: str, settings: Settings) -> Column:
     """Whether a leg is too long and too fast for a vessel; null if it lacks an end."""
     start, end = LEGS[leg]
-    seconds = f"({end}t - {start}t)"
-    km_per_hour = settings.jump_knots * KM_PER_NM
-    reach_km = f"greatest({settings.jump_km}D, {km_per_hour}D * {seconds} / {HOUR})"
-    return F.expr(f"{seconds} > 0") & (leg_km(leg) > F.expr(reach_km))
+    return F.expr(f"{end}t > {start}t") & (leg_km(leg) > reach_km(leg, settings))
+
 
+def number_pings(pings: DataFrame, only: Column | None = None) -> DataFrame:
+    """The distinct pings with their adjacent fixes and ``seq``, the place of their first copy.
 
-def number_pings(pings: DataFrame) -> DataFrame:
-    """The distinct pings with their adjacent fixes and ``seq``, the place of their first copy."""
-    distinct = collapse_copies(pings, PING_COLUMNS)
-    counted = with_running_total(distinct, ["mmsi"], TRACK_ORDER, F.col("copies"), "seq")
-    return with_adjacent_fixes(counted).withColumn("seq", F.expr("seq - copies + 1"))
+    All are numbered within their slices, but ``only`` those that meet a condition go on to the join
+    that adds the vessel's earlier slices.
+    """
+    sliced = with_slices(collapse_copies(pings, PING_COLUMNS), ["mmsi"])
+    in_slice = Window.partitionBy("mmsi", "slice").orderBy(*TRACK_ORDER)
+    so_far = F.sum("copies").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    counted = sliced.withColumn("seq", so_far)
+    linked = with_neighbours(counted, ["mmsi"], TRACK_ORDER, ["lat", "lon"], F.col("slice"))
+    return (
+        (linked if only is None else linked.where(only))
+        .join(totals_before(sliced, ["mmsi"], "slice", F.col("copies")), ["mmsi", "slice"])
+        .withColumn("seq", F.expr("before + seq - copies + 1"))
+        .drop("slice", "before")
+    )
 
 
 def legs_per_report(pings: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from searoom.functions.clock import HOUR, bucket
+from searoom.functions.clock import HOUR, bucket, bucket_start
 
 SLICE_SEC = HOUR
+MAX_SLICE_ROWS = 1_000_000
 # For frames with at most one row per vessel and second, where longer slices are still small.
 OVERLAPPING_SLICE_SEC = 6 * HOUR
 
@@ -43,13 +44,35 @@ class Totals:
         return [F.expr(f"{how}({name}) AS {name}") for how in columns for name in columns[how]]
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``slice``: the start of the hour of ``t`` or, where a key floods that hour, ``t`` itself.
+
+    For rows of which a key may have any number in a second. At most one hour per
+    ``MAX_SLICE_ROWS`` rows is flooded, which bounds the list that is broadcast.
+    """
+    hour = bucket_start("t", SLICE_SEC)
+    key_hour = F.xxhash64(*keys, hour)
+    # By using the copies, this second read shares the shuffle that collapsed them.
+    size = F.sum("copies" if "copies" in rows.columns else F.lit(1)).alias("size")
+    sizes = rows.groupBy(key_hour.alias("_flooded")).agg(size)
+    flooded = F.broadcast(sizes.where(f"size > {MAX_SLICE_ROWS}").drop("size"))
+    start = F.when(F.col("_flooded").isNull(), hour).otherwise(F.col("t"))
+    marked = rows.join(flooded, key_hour == F.col("_flooded"), "left")
+    return marked.withColumn("slice", F.coalesce(start, F.lit(0))).drop("_flooded")
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str] = (),
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_*`` and ``next_*`` columns: those of the key's adjacent rows, however far off.
 
     ``order`` must be total within a key and begin with a column of epoch seconds. That column and
-    ``values`` are fetched from the neighbours.
+    ``values`` are fetched from the neighbours. ``slices``, by default the hours, must never fall
+    along ``order``.
     """
     t = order[0]
     shifted = {
@@ -58,7 +81,8 @@ def with_neighbours(
         for name in (t, *values)
     }
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", bucket(t, SLICE_SEC)).withColumns(
+    slices = bucket(t, SLICE_SEC) if slices is None else slices
+    sliced = rows.withColumn("_slice", slices).withColumns(
         {f"{side}_{name}": value.over(in_slice) for (side, name), value in shifted.items()}
     )
 
@@ -94,18 +118,23 @@ def with_running_total(
         # longer share the work that leads up to them.
         slices = F.coalesce(bucket(order[0], SLICE_SEC), F.lit(0))
     sliced = rows.withColumn("_slice", slices)
-    start = Window.unboundedPreceding
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(start, -1)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_offset"))
-        .withColumn("_offset", F.coalesce(F.sum("_offset").over(earlier), F.lit(0)))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    so_far = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        sliced.join(totals_before(sliced, keys, "_slice", amount), [*keys, "_slice"])
+        .withColumn(name, so_far + F.col("before"))
+        .drop("_slice", "before")
     )
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(start, 0)
+
+
+def totals_before(rows: DataFrame, keys: Sequence[str], slices: str, amount: Column) -> DataFrame:
+    """For each key and slice, the sum of ``amount`` over the key's slices ``before`` it."""
+    earlier = Window.partitionBy(*keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.join(offsets.hint("merge"), [*keys, "_slice"])
-        .withColumn(name, F.sum(amount).over(so_far) + F.col("_offset"))
-        .drop("_slice", "_offset")
+        rows.groupBy(*keys, slices)
+        .agg(F.sum(amount).alias("before"))
+        .withColumn("before", F.coalesce(F.sum("before").over(earlier), F.lit(0)))
+        .hint("merge")
     )
 
 

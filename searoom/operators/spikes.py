@@ -15,10 +15,15 @@ from searoom.sources.scratch import materialize
 TRACK_COLUMNS = (*PING_COLUMNS, "copies", "leads_second", "shares_second")
 
 
+def has_no_good_leg(settings: Settings) -> Column:
+    """Whether the legs to both adjacent fixes are jumps or missing."""
+    held = [(~is_jump(leg, settings)).eqNullSafe(True) for leg in ("prev", "next")]
+    return ~held[0] & ~held[1]
+
+
 def is_loose(settings: Settings) -> Column:
     """Whether a ping has no good leg. One that was received twice has a good leg to its copy."""
-    held = [(~is_jump(leg, settings)).eqNullSafe(True) for leg in ("prev", "next")]
-    return F.expr("copies = 1") & ~held[0] & ~held[1]
+    return F.expr("copies = 1") & has_no_good_leg(settings)
 
 
 def with_spike_kind(pings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,8 +73,7 @@ def displaced_runs(
     jump to the vessel's next, which leaves only the pings that end a jump to be looked at.
     """
     landings = (
-        number_pings(pings)
-        .where(is_jump("prev", settings))
+        number_pings(pings, only=is_jump("prev", settings).eqNullSafe(True))
         .withColumn("jump_km", leg_km("prev"))
         .selectExpr("mmsi", "seq", *FIX, "jump_km", "struct(prev_t, prev_lat, prev_lon) AS origin")
     )

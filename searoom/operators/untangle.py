@@ -1,54 +1,61 @@
 """Split the fixes of one id into physically possible tracks.
 
-Each fix joins the nearest track that can reach it, which makes the rule sequential. But all that
-a slice of time needs from the past is its *tails*: the last fixes of the tracks still open when it
-begins, oldest track first. So all slices run in parallel on assumed tails, at first none. Their
-results yield the real tails, and the slices that assumed otherwise run again until none is left.
-The outcome is then exactly that of one sequential sweep.
+Each fix joins the nearest track that can reach it, which makes the rule sequential. But no track
+outlasts a long pause, so an id's *spells* between such pauses are independent. A spell in which
+every fix can reach the next is one track, and an aggregation sums it up. Only the tangled spells
+are swept fix by fix.
+
+A tangled spell too long for one task is cut into slices. All that a slice needs from the past is
+its *tails*: the last fixes of the tracks still open when it begins, oldest track first. The slices
+run in parallel on assumed tails, at first none, and those that assumed wrongly run again until the
+tails stand. The outcome is then exactly that of one sequential sweep.
 """
 
+import logging
 from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import HOUR, bucket
-from searoom.operators import kernels
+from searoom.functions.clock import bucket
+from searoom.operators import kernels, legs
+from searoom.operators.joins import rows_in_spans
 from searoom.operators.legs import FIX
-from searoom.operators.sequences import sweep_groups, with_running_total
+from searoom.operators.sequences import Totals, as_spans, sweep_groups, with_running_total
 from searoom.operators.tracks import GAP_SEC
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_steps
 
+log = logging.getLogger(__name__)
+
+FIXES_PER_TASK = 1_000_000
+
+# A slice is named after its first second.
 _SLICE = ["mmsi", "slice"]
 _FIX_TYPE = "struct<t: long, lat: double, lon: double>"
 _PIECE = f"first {_FIX_TYPE}, last {_FIX_TYPE}, n_fixes long, length_km double"
+_PIECE_COLUMNS = ["first", "last", "n_fixes", "length_km"]
+_STAYS_OPEN = f"(last.t + {GAP_SEC} >= next_slice) IS TRUE"
+_CROSSES_SEAM = f"({_STAYS_OPEN} OR first.t < slice)"
 
 
 def untangle(
-    pings: DataFrame, settings: Settings = DEFAULTS, slice_sec: int = 6 * HOUR
+    pings: DataFrame, settings: Settings = DEFAULTS, fixes_per_task: int = FIXES_PER_TASK
 ) -> DataFrame:
     """Per id and ``track_no``: ``start_t``, ``end_t``, ``n_fixes`` and ``length_km``."""
-    if slice_sec < GAP_SEC:
-        raise ValueError(f"a slice must last at least {GAP_SEC} seconds")
-    fixes = pings.select("mmsi", *FIX).distinct().withColumn("slice", bucket("t", slice_sec))
-    fixes = materialize(fixes, "fixes")
-    assumed = fixes.selectExpr("*", "0 AS seniority").limit(0)
-    pieces = materialize(_thread(fixes, assumed, settings), "pieces")
-    while True:
-        crossing = materialize(_with_origin(pieces.where(_crosses_seam(slice_sec))), "crossing")
-        tails = _tails(crossing, slice_sec)
-        differences = tails.unionByName(assumed).groupBy(*tails.columns).count().where("count = 1")
-        stale = materialize(differences.select(*_SLICE).distinct(), "stale")
-        if stale.isEmpty():
-            break
-        again = _thread(*(rows.join(stale, _SLICE, "semi") for rows in (fixes, tails)), settings)
-        pieces = materialize(pieces.join(stale, _SLICE, "anti").unionByName(again), "pieces")
-        assumed = tails
-
-    whole = pieces.where(~_crosses_seam(slice_sec)).withColumn("origin", F.col("first"))
+    fixes = materialize(pings.select("mmsi", *FIX).distinct(), "fixes")
+    slices = materialize(spell_slices(fixes, settings, fixes_per_task), "slices")
+    tangled = slices.where("is_tangled")
+    find_tails = partial(_true_tails, fixes, tangled.where("is_cut"), settings)
+    tails = materialize_steps(fixes.sparkSession, find_tails, "tails")
+    pieces = materialize(_thread(fixes, tangled, tails, settings), "pieces")
+
+    whole = pieces.where(f"NOT {_CROSSES_SEAM}").select("mmsi", *_PIECE_COLUMNS)
+    whole = whole.union(slices.where("NOT is_tangled").select(*whole.columns))
     tracks = (
-        whole.unionByName(crossing)
+        whole.withColumn("origin", F.col("first"))
+        .unionByName(_with_origin(pieces.where(_CROSSES_SEAM)).select(*whole.columns, "origin"))
         .groupBy("mmsi", "origin")
         .agg(
             F.expr("max(last.t) AS end_t"),
@@ -60,43 +67,89 @@ def untangle(
     return with_running_total(tracks, ["mmsi"], ["start_t", "origin"], F.lit(1), "track_no")
 
 
-def _stays_open(slice_sec: int) -> Column:
-    return F.expr(f"last.t + {GAP_SEC} >= (slice + 1) * {slice_sec}")
-
-
-def _crosses_seam(slice_sec: int) -> Column:
-    return _stays_open(slice_sec) | F.expr(f"first.t < slice * {slice_sec}")
+def spell_slices(
+    fixes: DataFrame, settings: Settings = DEFAULTS, fixes_per_task: int = FIXES_PER_TASK
+) -> DataFrame:
+    """Each plain spell and each slice of a tangled one, summed up as if it were one track."""
+    km = F.when(F.expr(f"t - prev_t <= {GAP_SEC}"), legs.leg_km("prev")).otherwise(0.0)
+    fix = F.struct(*FIX)
+    single = as_spans(legs.with_adjacent_fixes(fixes, order=FIX)).withColumns(
+        {
+            "first": fix,
+            "last": fix,
+            "n_fixes": F.lit(1),
+            "length_km": km,
+            "is_tangled": km > legs.reach_km("prev", settings),
+        }
+    )
+    totals = Totals(["n_fixes", "length_km"], ["first"], ["last", "is_tangled"]).aggregates()
+    # No pause fits inside a bucket, and the calendar bounds the number of an id's buckets.
+    buckets = single.groupBy("mmsi", bucket("t", GAP_SEC)).agg(*totals)
+    in_order = Window.partitionBy("mmsi").orderBy("start_t")
+    spell = Window.partitionBy("mmsi", "spell")
+    earlier = F.sum("n_fixes").over(spell.orderBy("start_t")) - F.col("n_fixes")
+    return (
+        buckets.withColumn("paused", F.col("start_t") - F.lag("end_t").over(in_order) > GAP_SEC)
+        .withColumn("spell", F.count_if("paused").over(in_order))
+        .withColumn("is_tangled", F.max("is_tangled").over(spell))
+        .withColumn("part", F.when(F.col("is_tangled"), F.floor(earlier / fixes_per_task)))
+        .groupBy("mmsi", "spell", "part")
+        .agg(*totals)
+        .withColumn("slice", F.col("start_t"))
+        .withColumn("next_slice", F.lead("slice").over(spell.orderBy("slice")))
+        .withColumn("is_cut", F.count("*").over(spell) > 1)
+    )
 
 
-def _thread(fixes: DataFrame, tails: DataFrame, settings: Settings) -> DataFrame:
-    """The pieces of track that each slice makes of its fixes, given its tails."""
+def _true_tails(fixes: DataFrame, slices: DataFrame, settings: Settings) -> DataFrame:
+    """The tails of the slices of long spells. Only the pieces at seams are kept between sweeps."""
+    tails = fixes.selectExpr("mmsi", "t AS slice", *FIX, "0 AS seniority").limit(0)
+    stale, at_seams = slices, None
+    for n_sweeps in count():
+        if stale.isEmpty():
+            log.info("the seams of long spells took %d sweeps", n_sweeps)
+            return tails
+        swept = _thread(fixes, stale, tails.join(stale, _SLICE, "semi"), settings)
+        swept = swept.where(_CROSSES_SEAM)
+        if at_seams is not None:
+            swept = swept.unionByName(at_seams.join(stale, _SLICE, "anti"))
+        at_seams = materialize(swept, "seams")
+        assumed, tails = tails, materialize(_tails(at_seams), "tails")
+        differences = tails.union(assumed).groupBy(*tails.columns).count().where("count = 1")
+        stale = materialize(slices.join(differences, _SLICE, "semi"), "stale")
+
+
+def _thread(fixes: DataFrame, slices: DataFrame, tails: DataFrame, settings: Settings) -> DataFrame:
+    """The pieces of track that each of the slices makes of its fixes, given its tails."""
     thread = partial(
         kernels.thread_fixes,
         max_gap_sec=GAP_SEC,
         jump_km=settings.jump_km,
         jump_knots=settings.jump_knots,
     )
-    rows = fixes.unionByName(tails, allowMissingColumns=True)
+    sliced = rows_in_spans(fixes, slices.select(*_SLICE, "start_t", "end_t")).select(*_SLICE, *FIX)
+    rows = sliced.unionByName(tails, allowMissingColumns=True)
     rows = rows.withColumn("is_tail", F.col("seniority").isNotNull())
     order = [F.asc_nulls_last("seniority"), *FIX]
-    return sweep_groups(rows, _SLICE, order, ["is_tail", *FIX], thread, _PIECE)
+    pieces = sweep_groups(rows, _SLICE, order, ["is_tail", *FIX], thread, _PIECE)
+    return pieces.join(slices.where("is_cut").select(*_SLICE, "next_slice"), _SLICE, "left")
 
 
-def _with_origin(crossing: DataFrame) -> DataFrame:
+def _with_origin(at_seams: DataFrame) -> DataFrame:
     """Add the first fix of the whole track to the pieces at seams.
 
-    Open tracks end over ``jump_km`` apart, so the size of the sea bounds their number at a seam.
+    An id has one seam per task's worth of fixes. Open tracks end over ``jump_km`` apart, so the
+    size of the sea bounds their number at a seam.
     """
-    values = ["first", "last", "n_fixes", "length_km", "slice"]
-    traced = f"origin {_FIX_TYPE}, {_PIECE}, slice long"
-    return sweep_groups(crossing, ["mmsi"], ["slice"], values, kernels.trace_origins, traced)
+    trace, traced = kernels.trace_origins, f"origin {_FIX_TYPE}, {_PIECE}"
+    return sweep_groups(at_seams, ["mmsi"], ["slice"], _PIECE_COLUMNS, trace, traced)
 
 
-def _tails(crossing: DataFrame, slice_sec: int) -> DataFrame:
+def _tails(at_seams: DataFrame) -> DataFrame:
     """The fixes that each slice inherits from the one before, ranked by the age of their track."""
-    by_age = Window.partitionBy(*_SLICE).orderBy("origin")
+    still_open = at_seams.where(_STAYS_OPEN).selectExpr("mmsi", "last", "next_slice AS slice")
     return (
-        crossing.where(_stays_open(slice_sec))
-        .withColumn("seniority", F.row_number().over(by_age))
-        .selectExpr("mmsi", "slice + 1 AS slice", "last.*", "seniority")
+        still_open.join(_with_origin(at_seams), ["mmsi", "last"])
+        .withColumn("seniority", F.row_number().over(Window.partitionBy(*_SLICE).orderBy("origin")))
+        .select(*_SLICE, "last.*", "seniority")
     )

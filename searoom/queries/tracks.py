@@ -26,7 +26,8 @@ def neighbor_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def gps_spikes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The position jumps that the two-sided spike rule catches, and by which of its cases."""
-    numbered = legs.number_pings(Inputs(spark, data_dir, settings).pings())
+    pings = Inputs(spark, data_dir, settings).pings()
+    numbered = legs.number_pings(pings, only=spikes.has_no_good_leg(settings))
     found = spikes.with_spike_kind(numbered, settings).where("spike_kind IS NOT NULL")
     return select_with_timestamps(
         legs.with_legs(found), "mmsi", "seq", "ts", *_PLACE, "prev_km", "next_km", "spike_kind"

@@ -1,5 +1,6 @@
 """The iterative operators, with their bounds lowered so that the distributed paths run."""
 
+import logging
 import random
 
 import numpy as np
@@ -7,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from searoom.functions.clock import DAY
 from searoom.operators import graphs, kernels, stabilise
 from searoom.operators.simplify import simplify
-from searoom.operators.untangle import untangle
+from searoom.operators.untangle import spell_slices, untangle
 from searoom.sources.tables import literal_frame
 from tests import brute_force
 from tests.building import T0, A, B, C, ping, pings_frame, place, rows, tracks_frame
@@ -53,18 +55,40 @@ def test_untangling_in_slices_equals_one_sweep(spark):
     fixes = {A: scattered, B: [(-50, 0.0, 0.03), *abreast, (2450, 0.0, 0.0)]}
     pings = [(vessel, *fix) for vessel in fixes for fix in fixes[vessel]]
     frame = literal_frame(spark, pings, "mmsi string, t long, lat double, lon double")
-    assert rows(untangle(frame, slice_sec=600), "mmsi", "track_no", "end_t", "n_fixes") == [
+    assert rows(untangle(frame, fixes_per_task=20), "mmsi", "track_no", "end_t", "n_fixes") == [
         (vessel, number, track[-1][0], len(track))
         for vessel in fixes
         for number, track in enumerate(brute_force.possible_tracks(fixes[vessel]), start=1)
     ]
 
 
-def test_a_long_voyage_is_thinned_in_pieces(spark):
-    straight = tracks_frame(spark, (ping(A, t, t / 200) for t in range(0, 2000, 10)))
-    whole, cut = (simplify(straight, max_whole=n, piece_sec=1000) for n in (200, 199))
-    assert rows(whole, f"t - {T0}") == [(0,), (1990,)]
-    assert rows(cut, f"t - {T0}") == [(0,), (990,), (1000,), (1990,)]
+def test_a_month_of_two_vessels_under_one_id_takes_few_sweeps(spark, caplog):
+    pings = [ping(A, t, 1.9 * (t // 120 % 2)) for t in range(0, 30 * DAY, 120)] + [ping(A, 0, 1.9)]
+    wanted = [(len(track),) for track in brute_force.possible_tracks([p[1:4] for p in pings])]
+    for fixes_per_task, n_sweeps in ((1_000_000, 0), (12_000, 2)):
+        with caplog.at_level(logging.INFO, "searoom"):
+            found = untangle(pings_frame(spark, pings), fixes_per_task=fixes_per_task)
+        assert rows(found, "n_fixes") == sorted(wanted) and len(wanted) == 2
+        assert f"the seams of long spells took {n_sweeps} sweeps" in caplog.messages
+
+
+def test_a_plain_spell_is_summed_up_without_a_sweep(spark):
+    fixes = pings_frame(spark, (ping(A, t, t / 200) for t in (0, 600, 1200, 1801, 1802)))
+    slices = spell_slices(fixes.select("mmsi", "t", "lat", "lon"), fixes_per_task=1)
+    assert rows(slices, "n_fixes", "is_tangled") == [(2, False), (3, False)]
+
+
+@pytest.mark.parametrize("points_per_task", [60, 10_000, 500_000])
+def test_thinning_does_not_depend_on_the_task_size(spark, points_per_task):
+    walk = np.random.default_rng(0).normal(0, 0.03, (150, 2)).cumsum(axis=0)
+    winding = [ping(B, 30 * n, *offset) for n, offset in enumerate(walk)]
+    straight = [ping(A, 60 * n, n / 200) for n in range(10_001)]
+    thinned = simplify(tracks_frame(spark, straight + winding), points_per_task=points_per_task)
+    assert rows(thinned, "mmsi", "t") == [
+        (A, T0),
+        (A, T0 + 600_000),
+        *((B, fix[0]) for fix in brute_force.douglas_peucker([p[1:4] for p in winding], 0.05)),
+    ]
 
 
 def test_components_of_graphs_larger_than_a_batch(spark):

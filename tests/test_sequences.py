@@ -6,11 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from searoom.operators import sequences
+from searoom.operators import legs, sequences
 from searoom.operators.copies import collapse_copies, expand_copies
 from searoom.operators.sequences import OVERLAPPING_SLICE_SEC, SLICE_SEC, Totals, as_spans
 from searoom.sources.tables import literal_frame
-from tests.building import rows
+from tests.building import A, B, ping, pings_frame, rows
 
 GAP = 600
 near_slice_edges = st.builds(
@@ -48,6 +48,17 @@ def test_neighbours(spark, keyed):
     ]
 
 
+def test_a_flooded_hour_is_sliced_by_the_second_with_the_same_result(spark, monkeypatch):
+    flood = [ping(A, 3_600 + n // 4, n / 1_000) for n in range(400)]
+    others = [ping(vessel, 100 * n + 50, 9) for vessel in (A, B) for n in range(400)]
+    pings = pings_frame(spark, flood + others)
+    by_hours = rows(legs.number_pings(pings), "*")
+    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 50)
+    sizes = sequences.with_slices(pings, ["mmsi"]).groupBy("mmsi", "slice").count()
+    assert rows(sizes, "max(count)") == [(36,)]
+    assert rows(legs.number_pings(pings), "*") == by_hours
+
+
 @few_examples
 @given(timelines)
 def test_running_totals(spark, keyed):
