@@ -52,7 +52,8 @@ def closest_approaches(
             f"greatest(t, collision_t - {reach}) AS from_t",
             f"least(a.until_t, b.until_t, collision_t + {reach}) AS to_t",
         )
-        .selectExpr("*", "explode(if(from_t <= to_t, sequence(from_t, to_t), NULL)) AS second")
+        .where("from_t <= to_t")
+        .transform(_with_seconds_to_test)
     )
     positions = {
         f"{name}_{side}": coordinate_at(name, "second", f"{side}.")
@@ -64,7 +65,7 @@ def closest_approaches(
         .withColumn("apart_km", distance_km(*positions))
         .groupBy(*VESSEL_PAIR)
         .agg(
-            F.expr("count(*) AS n_seconds"),
+            F.expr("sum(if(second = from_t, to_t - from_t + 1, 0)) AS n_seconds"),
             F.expr(f"if(min(apart_km) < {_TOUCHING_KM}D, 0, min(apart_km)) AS closest_km"),
             F.expr("min_by(second, apart_km) AS closest_t"),
         )
@@ -72,6 +73,32 @@ def closest_approaches(
     return encounters.join(closest, list(VESSEL_PAIR), "left").fillna({"n_seconds": 0})
 
 
+def _with_seconds_to_test(stretches: DataFrame) -> DataFrame:
+    """A row for each ``second`` of a stretch at which its spans ``a`` and ``b`` can be closest.
+
+    On a local chart one vessel moves past the other in a straight line, so those are the ends of
+    the stretch and the seconds around the foot of the perpendicular.
+    """
+    offsets = {}
+    for end in ("from", "to"):
+        lat_a, lon_a, lat_b, lon_b = (
+            coordinate_at(name, f"{end}_t", f"{side}.") for side in SIDES for name in ("lat", "lon")
+        )
+        offsets[f"{end}_x"] = (lon_b - lon_a) * F.cos(F.radians((lat_a + lat_b) / 2))
+        offsets[f"{end}_y"] = lat_b - lat_a
+    share = (
+        "try_divide(from_x * (from_x - to_x) + from_y * (from_y - to_y),"
+        " pow(from_x - to_x, 2) + pow(from_y - to_y, 2))"
+    )
+    foot = f"from_t + floor(least(greatest({share}, 0), 1) * (to_t - from_t))"
+    around = "sequence(greatest(foot - 1, from_t), least(foot + 2, to_t))"
+    return (
+        stretches.withColumns(offsets)
+        .selectExpr(*stretches.columns, f"{foot} AS foot")
+        .selectExpr("*", f"explode(array_union(array(from_t, to_t), {around})) AS second")
+    )
+
+
 def crossings(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The points where legs of two vessels cross, and that both pass within ``window_sec``."""
     max_lag = settings.window_sec
