@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from searoom.functions.clock import distinct_days
 from searoom.operators import cleaning, maps, vessels
@@ -23,6 +23,7 @@ from searoom.sources.files import Location
 from searoom.sources.store import Store
 from searoom.sources.tables import MissingColumnsError, read_deliveries
 from searoom.streaming import alerts, ingest, settling
+from searoom.streaming.feed import Feed
 
 FEED_JOBS = {
     "clean-pings": ingest.CleanPings,
@@ -34,6 +35,7 @@ FEED_JOBS = {
     "close-pairs": settling.ClosePairs,
     "silence-alerts": settling.SilenceAlerts,
     "collision-alerts": alerts.CollisionAlerts,
+    "delivery-alerts": alerts.DeliveryAlerts,
 }
 
 
@@ -43,7 +45,7 @@ class MissingDaysError(RuntimeError):
 
 def search(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Find the strongest collision-like encounter, and store its record, tracks and map."""
-    raw = _read_csv(spark, args.input).reports if args.csv else spark.read.parquet(args.input)
+    raw = _read_reports(spark, args)
     if args.names:
         found = vessels.search_names(cleaning.clean_reports(raw, settings), args.names)
         found.show(100, truncate=False)
@@ -61,7 +63,7 @@ def search(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def staged(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run the search in stored stages, going on from the last finished one."""
-    run = StagedSearch(args.input, Store(spark, args.output), settings)
+    run = StagedSearch(_read_reports(spark, args), Store(spark, args.output), settings)
     run.run(args.until)
     run.summary().show()
 
@@ -94,11 +96,12 @@ def sync(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 def stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a feed job on the files that have arrived in a folder, or keep following the folder."""
     job = FEED_JOBS[args.job](Store(spark, args.output), settings)
+    is_csv = args.csv or isinstance(job, alerts.DeliveryAlerts)
+    feed = Feed(args.input, is_csv, args.files_per_batch)
     if args.follow:
-        job.start(args.input, args.files_per_batch, processingTime=f"{args.follow} seconds")
-        spark.streams.awaitAnyTermination()
+        job.start(feed, processingTime=f"{args.follow} seconds").awaitTermination()
         return
-    job.catch_up(args.input, args.files_per_batch)
+    job.catch_up(feed)
     if args.finish:
         job.finish()
 
@@ -114,6 +117,10 @@ def query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     print(f"{args.name}:", *store.folders(args.name))
 
 
+def _read_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _read_csv(spark, args.input).reports if args.csv else spark.read.parquet(args.input)
+
+
 def _read_csv(spark: SparkSession, path: str, skip_days: Collection[date] = ()) -> CsvFolder:
     folder = read_csv_folder(spark, path, skip_days)
     if folder.refused and not folder.loaded:
@@ -138,18 +145,18 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     reports = "Parquet table of raw reports"
-    searching, merging = (add_command(run, reports) for run in (search, merge))
-    for command in (searching, merging):
+    searching, staging, merging = (add_command(run, reports) for run in (search, staged, merge))
+    streaming = add_command(stream, "folder in which Parquet files of raw reports arrive")
+    for command in (searching, staging, merging, streaming):
         command.add_argument("--csv", action="store_true", help="input is a folder of CSV files")
     searching.add_argument("--names", nargs="+", metavar="TEXT", help="first list these vessels")
+    staging.add_argument("--until", choices=STAGES, default=STAGES[-1])
 
-    add_command(staged, reports).add_argument("--until", choices=STAGES, default=STAGES[-1])
     add_command(sync, "data folder with file_deliveries and delivery_lines")
     add_command(query, "data folder").add_argument(
         "--name", required=True, choices=catalogue(), metavar="NAME", help="one of: %(choices)s"
     )
 
-    streaming = add_command(stream, "folder in which Parquet files of raw reports arrive")
     streaming.add_argument("--job", required=True, choices=FEED_JOBS)
     streaming.add_argument("--files-per-batch", type=int)
     ending = streaming.add_mutually_exclusive_group()

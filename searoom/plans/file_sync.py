@@ -43,11 +43,11 @@ def with_outcome(deliveries: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) ->
 def read_held(store: Store, deliveries: DataFrame, lines: DataFrame) -> CsvFolder:
     """Write the deliveries held after all attempts as daily CSV files, and read that folder.
 
-    Headers are taken as delivered, so exactly the files that ``audit_headers`` passes are loaded.
+    All text is taken as delivered, so exactly the files that ``audit_headers`` passes are loaded.
     """
     with store.new_folder("csv") as folder:
         write_csv_folder(with_outcome(deliveries).where("is_held"), lines, folder)
-    return read_csv_folder(store.spark, folder, unquote_header=False)
+    return read_csv_folder(store.spark, folder, verbatim=True)
 
 
 def sync(store: Store, deliveries: DataFrame, lines: DataFrame) -> None:

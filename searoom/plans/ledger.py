@@ -1,42 +1,44 @@
 """Each vessel pair's closest encounter, kept current as reports arrive in any order.
 
-A late report can make or unmake a spike and complete a pair, but its reach is small. Inside its
-day it changes anything. Outside, it changes only the verdict on a *rim* ping: a vessel's first or
-last of another day. The store therefore keeps
+A late report can make or unmake a spike and complete a pair, but its reach is small: the verdicts
+on its vessel's adjacent pings, and that vessel's encounters of the minutes around those. The store
+keeps, all laid out by day,
 
 ``pings``
-    the distinct pings by day, with their adjacent fixes within that day;
-``rims``
-    the rim pings, two per vessel and day, and whether each is a spike;
-``daily``
-    each vessel pair's closest encounter of each day;
+    the pings of every load with their number of copies, which is negative for withdrawn ones;
+``marks``
+    the spikes, and each vessel's first and last ping of a day, its *rims*, which are all that
+    another day needs to know of it;
+``hourly``
+    each vessel pair's closest encounter of each hour;
 ``encounters``
     the closest of those per pair.
 
-A load rewrites the pings of the days that it touches, judges the rims again, and pairs again only
-around the days whose tracks have changed.
+A load appends its pings, judges the days of the vessels that sent them, and pairs again only the
+changed hours of those vessels, with whoever was near. It rewrites no day in which nothing changed.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, days_around, distinct_days, utc_day
+from searoom.functions.clock import DAY, HOUR, bucket, days_around, distinct_days, utc_day
+from searoom.functions.geo import space_position
 from searoom.operators import cleaning, legs, pairing, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS, TRACK_ORDER
+from searoom.operators.joins import SLACK_KM
 from searoom.operators.legs import FIX
 from searoom.operators.pairing import ENCOUNTER_VALUES, VESSEL_PAIR
-from searoom.operators.spikes import TRACK_COLUMNS
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, scratch_scope
 from searoom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_ON_RIM = "prev_t IS NULL OR next_t IS NULL"
+_ON_RIM = "(prev_t IS NULL OR next_t IS NULL)"
 
 
 class EncounterLedger:
@@ -48,7 +50,7 @@ class EncounterLedger:
         self.store = store
         self.settings = settings
         self.validated = validated
-        store.working_tables |= {"pings", "rims", "daily"}
+        store.working_tables |= {"marks", "hourly", "encounters"}
         self._reach_sec = settings.close_sec + (settings.window_sec if validated else 0)
         if 2 * self._reach_sec >= DAY:
             raise ValueError("an encounter and its window must be shorter than a day")
@@ -72,82 +74,146 @@ class EncounterLedger:
             self.add_pings(cleaning.clean_reports(files, self.settings))
             self.store.notes["loaded_days"] = sorted(map(str, self.loaded_days | new_days))
 
-    def add_pings(self, pings: DataFrame) -> None:
-        """Merge clean pings of any days into the stored tables."""
+    def add_pings(self, pings: DataFrame, replacing: Collection[date] = ()) -> set[date]:
+        """Merge clean pings in place of all from the files of ``replacing``, and note their cost.
+
+        Returns the days on which ``encounters`` changed.
+        """
         with scratch_scope(), self.store.transaction():
             self.store.pin("settings", self.settings.as_dict())
-            arrived = materialize(pings.select(*PING_COLUMNS, utc_day("t").alias("day")), "arrived")
-            touched = distinct_days(arrived, "day")
-            self._rewrite_pings(arrived, touched)
-            changed = touched | self._judge_rims(touched)
-            self._pair_around(changed)
-            self._pick_closest()
-        log.info("%d days received pings, and the tracks of %d changed", len(touched), len(changed))
-
-    def _rewrite_pings(self, arrived: DataFrame, touched: set[date]) -> None:
-        pings = arrived.withColumn("copies", F.lit(1))
-        if "pings" in self.store:
-            pings = pings.unionByName(self.store.read("pings", touched).select(*pings.columns))
-        distinct = pings.groupBy(*PING_COLUMNS, "day").agg(F.sum("copies").alias("copies"))
-        linked = legs.with_adjacent_fixes(distinct, scope=["day"])
-        self.store.replace("pings", linked, by="day", only=touched)
-
-    def _judge_rims(self, touched: set[date]) -> set[date]:
-        """Store the rims with their verdicts, and name the days on which a verdict flipped."""
-        rims = self.store.read("pings", touched).where(_ON_RIM)
-        rims = rims.withColumn("is_spike", F.lit(None).cast("boolean"))
-        if "rims" in self.store:
-            untouched = self.store.read("rims").where(~F.col("day").isin(sorted(touched)))
-            rims = rims.unionByName(untouched.drop("flipped"))
-        # A vessel has two rims a day at most, however much it sends.
-        across_days = Window.partitionBy("mmsi").orderBy(*TRACK_ORDER)
+            arrived = materialize(self._net_change(pings, replacing), "arrived")
+            self.store.append("pings", arrived, by="day", sort=["t"])
+            changed = arrived.select("mmsi", "t").union(self._mark_spikes(arrived))
+            stale = changed.select("mmsi", self._hours_in_reach()).distinct()
+            stale = materialize(stale.withColumn("day", utc_day(f"hour * {HOUR}")), "stale")
+            days = self._pick_closest(self._pair_again(stale))
+        log.info("%d pings paired, %d days changed", self.store.notes["pings_paired"], len(days))
+        return days
+
+    def _net_change(self, pings: DataFrame, replacing: Collection[date]) -> DataFrame:
+        keys = [*PING_COLUMNS, "file_day", "day"]
+        rows = pings.withColumn("day", utc_day("t")).selectExpr(*keys, "1L AS copies")
+        if replacing and "pings" in self.store:
+            withdrawn = self.store.read("pings").where(F.col("file_day").isin(sorted(replacing)))
+            rows = rows.union(withdrawn.selectExpr(*keys, "-copies"))
+        return _summed(rows, keys)
+
+    def _stored(self, name: str, like: DataFrame) -> DataFrame:
+        return self.store.read(name) if name in self.store else like.limit(0)
+
+    def _hours_in_reach(self) -> Column:
+        first, last = (bucket(f"t {sign} {self._reach_sec}", HOUR) for sign in "-+")
+        return F.explode(F.sequence(first, last)).alias("hour")
+
+    def _mark_spikes(self, arrived: DataFrame) -> DataFrame:
+        """Bring ``marks`` up to date, and give the ``mmsi`` and ``t`` of every flipped verdict."""
+        touched, vessel_day = distinct_days(arrived, "day"), ["mmsi", "day"]
+        senders = materialize(arrived.select(*vessel_day).distinct(), "senders")
+        pings = self.store.read("pings", touched).join(senders, vessel_day, "semi")
+        linked = legs.with_adjacent_fixes(_summed(pings, [*PING_COLUMNS, "day"]), scope=["day"])
+        fresh = (
+            spikes.with_spike_kind(linked, self.settings)
+            .selectExpr(*linked.columns, "spike_kind IS NOT NULL AS is_spike")
+            .where(f"is_spike OR {_ON_RIM}")
+        )
+        stored = self._stored("marks", like=fresh)
+        old = stored.join(senders, "mmsi", "semi")
+        new = materialize(self._judged(old.join(senders, vessel_day, "anti"), fresh), "marks")
+
+        verdicts = (marks.where("is_spike").select("mmsi", "t", "day") for marks in (old, new))
+        flipped = materialize(_in_one_only(*verdicts), "flipped")
+        days = touched | distinct_days(flipped, "day")
+        marks = stored.join(senders, "mmsi", "anti").unionByName(new)
+        self.store.replace("marks", marks, by="day", only=days)
+        return flipped.drop("day")
+
+    def _judged(self, kept: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Marks with their verdicts, for which rims of adjacent days are neighbours."""
+        # A vessel has two rims a day at most. Its spikes need no neighbour and may go anywhere.
+        rims = Window.partitionBy("mmsi", F.expr(f"if({_ON_RIM}, NULL, t)")).orderBy(*TRACK_ORDER)
         bridged = {
-            f"{side}_{name}": F.coalesce(f"{side}_{name}", shift(name).over(across_days))
+            f"{side}_{name}": F.coalesce(f"{side}_{name}", shift(name).over(rims))
             for side, shift in (("prev", F.lag), ("next", F.lead))
             for name in FIX
         }
-        judged = (
-            rims.selectExpr("*", "struct(* EXCEPT (is_spike)) AS as_stored")
+        return (
+            fresh.unionByName(kept)
+            .selectExpr("*", "struct(* EXCEPT (is_spike)) AS as_stored")
             .withColumns(bridged)
             .transform(spikes.with_spike_kind, self.settings)
-            .selectExpr(
-                "as_stored.*",
-                "is_spike <> (spike_kind IS NOT NULL) AS flipped",
-                "spike_kind IS NOT NULL AS is_spike",
-            )
+            .selectExpr("as_stored.*", "spike_kind IS NOT NULL AS is_spike")
         )
-        return distinct_days(self.store.replace("rims", judged).where("flipped"), "day")
-
-    def _tracks_for(self, days: set[date]) -> DataFrame:
-        """The tracks of ``days`` and of the minutes around them that their encounters need."""
-        pings = self.store.read("pings", days_around(days, 1, 1))
-        reach, wanted = self._reach_sec, sorted(days)
-        needed = utc_day(f"t - {reach}").isin(wanted) | utc_day(f"t + {reach}").isin(wanted)
-        rim_spikes = self.store.read("rims").where("is_spike").select("mmsi", "t")
+
+    def _tracks_near(self, stale: DataFrame, days: set[date]) -> DataFrame:
+        """Per stale ``hour``, with margins, the tracks of its stale vessels and those near them."""
+        around = days_around(days, 1, 1)
+        pings = self.store.read("pings", around).select("*", self._hours_in_reach())
+        reach = self.settings.close_km + SLACK_KM
+        position, size = space_position("lat", "lon"), 4 * reach
+        placed = pings.withColumns({axis: F.floor(at / size) for axis, at in position.items()})
+        visited = pings.join(stale, ["mmsi", "hour"], "semi")
+        for axis, at in position.items():
+            first, last = (F.floor((at + step) / size) for step in (-reach, reach))
+            visited = visited.withColumn(axis, F.explode(F.sequence(first, last)))
+        cube = ["hour", *position]
+        near = placed.select(*cube, "mmsi").distinct().join(visited[cube].distinct(), cube, "semi")
+        wanted = pings.join(near.select("mmsi", "hour").distinct(), ["mmsi", "hour"], "semi")
+        marked = self.store.read("marks", around).where("is_spike").select("mmsi", "t")
+        second = Window.partitionBy("hour", "mmsi", "t").orderBy(*TRACK_ORDER)
         return (
-            spikes.with_spike_kind(pings.where(needed), self.settings)
-            .where(f"{_ON_RIM} OR spike_kind IS NULL")
-            .join(rim_spikes, ["mmsi", "t"], "anti")
+            _summed(wanted, ["hour", *PING_COLUMNS])
+            .join(marked, ["mmsi", "t"], "anti")
+            .withColumns({"prev_t": F.lag("t").over(second), "next_t": F.lead("t").over(second)})
             .withColumns(spikes.place_in_second())
-            .select(*TRACK_COLUMNS)
+            .select("hour", *spikes.TRACK_COLUMNS)
         )
 
-    def _pair_around(self, changed: set[date]) -> None:
-        days = days_around(changed, 1, 1)
-        tracks = materialize(self._tracks_for(days), "tracks")
-        near = pairing.near_pairs(tracks, self.settings).withColumn("day", utc_day("collision_t"))
-        daily = pairing.encounters_among(pairing.vessel_pairs(near, self.settings, ["day"]))
+    def _pair_again(self, stale: DataFrame) -> DataFrame:
+        """Bring ``hourly`` up to date, and give the vessel pairs that lost or gained a row."""
+        days = distinct_days(stale, "day")
+        tracks = materialize(self._tracks_near(stale, days), "tracks")
+        self.store.notes["pings_paired"] = tracks.count()
+        near = pairing.near_pairs(tracks, self.settings, ["hour"])
+        near = near.where(bucket("collision_t", HOUR) == F.col("hour"))
+        found = pairing.encounters_among(pairing.vessel_pairs(near, self.settings, ["hour"]))
+        found = _with_staleness(found, stale).where("is_stale").drop("is_stale")
+        new = materialize(found.withColumn("day", utc_day("collision_t")), "found")
         if self.validated:
-            checked = validation.validate(materialize(daily, "daily"), tracks, self.settings)
-            daily = checked.select(*daily.columns, "validation_score", "tier")
-        is_revised = F.col("day").isin(sorted(days))
-        daily = daily.where(is_revised)
-        if "daily" in self.store:
-            daily = daily.unionByName(self.store.read("daily").where(~is_revised))
-        self.store.replace("daily", daily)
-
-    def _pick_closest(self) -> None:
-        daily = self.store.read("daily")
-        values = dict.fromkeys((*ENCOUNTER_VALUES, *daily.drop("day", *VESSEL_PAIR).columns))
-        closest = daily.groupBy(*VESSEL_PAIR).agg(F.min(F.struct(*values)).alias("closest"))
-        self.store.replace("encounters", closest.select(*VESSEL_PAIR, "closest.*"))
+            checked = validation.validate(new, tracks, self.settings, ["hour"])
+            new = materialize(checked.select(*new.columns, "validation_score", "tier"), "checked")
+
+        stored = self._stored("hourly", like=new).where(F.col("day").isin(sorted(days)))
+        old = _with_staleness(stored, stale)
+        kept = old.where("NOT is_stale").drop("is_stale")
+        self.store.replace("hourly", new.unionByName(kept), by="day", only=days)
+        return old.where("is_stale").select(*VESSEL_PAIR).union(new.select(*VESSEL_PAIR))
+
+    def _pick_closest(self, pairs: DataFrame) -> set[date]:
+        pairs, key = materialize(pairs.distinct(), "pairs"), list(VESSEL_PAIR)
+        hourly = self.store.read("hourly").join(pairs, key, "semi").drop("hour")
+        values = dict.fromkeys((*ENCOUNTER_VALUES, *hourly.drop(*key).columns))
+        closest = hourly.groupBy(*key).agg(F.min(F.struct(*values)).alias("closest"))
+        new = materialize(closest.select(*key, "closest.*"), "closest")
+        stored = self._stored("encounters", like=new)
+        days = distinct_days(_in_one_only(stored.join(pairs, key, "semi"), new), "day")
+        encounters = new.unionByName(stored.join(pairs, key, "anti"))
+        self.store.replace("encounters", encounters, by="day", only=days)
+        return days
+
+
+def _summed(pings: DataFrame, keys: list[str]) -> DataFrame:
+    return pings.groupBy(*keys).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+
+def _in_one_only(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that just one of two sets of distinct rows has."""
+    return rows.unionByName(others).groupBy(*rows.columns).count().where("count = 1").drop("count")
+
+
+def _with_staleness(encounters: DataFrame, stale: DataFrame) -> DataFrame:
+    """Add whether either vessel of an encounter ``is_stale`` in its hour."""
+    marked = encounters
+    for vessel in VESSEL_PAIR:
+        side = stale.selectExpr(f"mmsi AS {vessel}", "hour", f"true AS stale_{vessel}")
+        marked = marked.join(side, [vessel, "hour"], "left")
+    return marked.selectExpr(*encounters.columns, "(stale_mmsi_a OR stale_mmsi_b) IS TRUE is_stale")

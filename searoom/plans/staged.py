@@ -12,7 +12,7 @@ from searoom.operators import cleaning, pairing, reports, spikes, validation
 from searoom.operators.cleaning import PING_COLUMNS
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.files import Location, inspect_files
+from searoom.sources.files import Location, as_pattern, for_each_file
 from searoom.sources.store import Store
 from searoom.sources.tables import literal_frame
 
@@ -24,16 +24,20 @@ STAGES = (
 
 
 class StagedSearch:
-    """A search over a Parquet table of raw reports that leaves a table per stage in a store.
+    """A search over raw reports in Parquet or CSV files that leaves a table per stage in a store.
 
     A stage is finished once its commit holds the fingerprint of the input files and the settings.
     A half-written stage has no commit, and one made for other input has another fingerprint.
+
+    The tables have the form in which the next stage reads them: times are epoch seconds, and in
+    ``denoised`` a report that was received several times is one row with its number of ``copies``.
     """
 
-    def __init__(self, reports_path: str, store: Store, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, raw: DataFrame, store: Store, settings: Settings = DEFAULTS) -> None:
+        """``raw`` must be all rows of its files, because only those make its fingerprint."""
         self.store = store
         self.settings = settings
-        self.raw = store.spark.read.parquet(str(reports_path))
+        self.raw = raw
         self.fingerprint = self._fingerprint()
 
     def run(self, until: str = STAGES[-1]) -> list[str]:
@@ -86,6 +90,11 @@ class StagedSearch:
 
     def _fingerprint(self) -> str:
         digest = hashlib.sha256(json.dumps([__version__, self.settings.as_dict()]).encode())
-        for path, version in inspect_files(self.raw, Location.size_and_time).items():
+        spark, uris = self.store.spark, self.raw.inputFiles()
+        for path, version in for_each_file(spark, uris, Location.size_and_time).items():
             digest.update(f"{path} {version}\n".encode())
+        # Transfers often keep a CSV file's time, and a corrected file may well keep its size.
+        if texts := [as_pattern(uri) for uri in uris if uri.endswith(".csv")]:
+            checksum = "sum(decimal(hash(_metadata.file_path, value)))"
+            digest.update(str(spark.read.text(texts).selectExpr(checksum).first()[0]).encode())
         return digest.hexdigest()

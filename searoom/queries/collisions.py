@@ -15,7 +15,7 @@ from searoom.plans.variants import PROFILE_SETTINGS, TIER_COUNTS
 from searoom.queries.inputs import Inputs
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.store import Store
-from searoom.sources.tables import REPORTS_TABLE, read_deliveries, read_reports, table_path
+from searoom.sources.tables import read_deliveries, read_reports
 
 _SELECTED = (*VESSEL_PAIR, *PLACE_COLUMNS, "dist_km", "validation_score", "tier")
 
@@ -92,12 +92,16 @@ def staged_run_with_restart(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The rows of each stored stage of a search that stops after spike removal and is resumed."""
-    reports_path = table_path(data_dir, REPORTS_TABLE)
+    return _stop_and_resume(read_reports(spark, data_dir), Store(spark, output_dir), settings)
+
+
+def staged_run_from_csv(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The same stages of a stopped and resumed search, on the held deliveries as CSV files."""
     store = Store(spark, output_dir)
-    StagedSearch(reports_path, store, settings).run(until="denoised")
-    resumed = StagedSearch(reports_path, Store(spark, store.root.path), settings)
-    resumed.run()
-    return resumed.summary()
+    files = file_sync.read_held(store, *read_deliveries(spark, data_dir))
+    return _stop_and_resume(files.reports, store, settings)
 
 
 def merge_daily_encounters(
@@ -117,6 +121,13 @@ def merge_daily_encounters(
     )
 
 
+def _stop_and_resume(raw: DataFrame, store: Store, settings: Settings) -> DataFrame:
+    StagedSearch(raw, store, settings).run(until="denoised")
+    resumed = StagedSearch(raw, Store(store.spark, store.root.path), settings)
+    resumed.run()
+    return resumed.summary()
+
+
 def _store_outcomes(store: Store, found: DataFrame, *labels: str) -> tuple[DataFrame, DataFrame]:
     """Store ``outcomes`` and their ``result`` records; give all outcomes and those with a pair."""
     with store.transaction():

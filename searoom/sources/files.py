@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _PARALLEL_REQUESTS = 16
+_GLOB_SIGN = re.compile(r"[\[\]{}*?]")
 
 
 class Location:
@@ -38,15 +40,18 @@ class Location:
         status = self._fs.getFileStatus(self._hadoop_path)
         return status.getLen(), status.getModificationTime()
 
-    def first_line(self) -> str:
-        """The first line of a UTF-8 file without any byte order mark; empty for an empty file."""
+    def first_line(self, verbatim: bool = False) -> str:
+        """The first line of a UTF-8 file; empty for an empty file.
+
+        Unless ``verbatim``, a byte order mark is dropped and a carriage return ends the line too.
+        """
         stream = self._fs.open(self._hadoop_path)
         try:
-            decoder = getattr(self.spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            line = getattr(self.spark._jvm, "java.io.BufferedReader")(decoder).readLine()
+            scanner = getattr(self.spark._jvm, "java.util.Scanner")(stream, "UTF-8")
+            line = scanner.findWithinHorizon(r"[^\n]*" if verbatim else r"[^\r\n]*", 0) or ""
         finally:
             stream.close()
-        return (line or "").removeprefix("\ufeff")
+        return line if verbatim else line.removeprefix("\ufeff")
 
     def create(self, text: str) -> None:
         """Write a new file; fails if there is one."""
@@ -81,9 +86,21 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._hadoop_path)
 
 
-def inspect_files(frame: DataFrame, look: Callable[[Location], object]) -> dict[str, object]:
-    """Take a brief ``look`` at each file behind a frame, several at a time, by sorted URI."""
-    uris = sorted(frame.inputFiles())
-    files = [Location(frame.sparkSession, unquote(uri)) for uri in uris]
+def as_uri(path: str) -> str:
+    """A path with its scheme, escaped like those of ``DataFrame.inputFiles``."""
+    return quote(path, safe="/:=@,+")
+
+
+def as_pattern(uri: str) -> str:
+    """The pattern by which Spark's readers open exactly the file of a URI."""
+    return _GLOB_SIGN.sub(r"\\\g<0>", unquote(uri))
+
+
+def for_each_file(
+    spark: SparkSession, uris: Iterable[str], request: Callable[[Location], object]
+) -> dict[str, object]:
+    """The answers to a brief ``request`` for each file, several at a time, by sorted URI."""
+    uris = sorted(uris)
+    files = [Location(spark, unquote(uri)) for uri in uris]
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return dict(zip(uris, pool.map(look, files), strict=True))
+        return dict(zip(uris, pool.map(request, files), strict=True))

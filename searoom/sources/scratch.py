@@ -47,7 +47,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_table(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+def materialize_steps(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
     """Materialize the frame that ``steps`` builds, and free all the disk it needed on the way.
 
     Its scratch tables go when it ends. Its shuffle files go as soon as each table is written, where

@@ -21,7 +21,7 @@ from searoom.sources.scratch import scratch_folder
 class Store:
     """Named tables, and a dictionary of ``notes`` that is committed with them.
 
-    ``working_tables`` names tables that only the job itself reads. A version of these that this
+    ``working_tables`` names tables that a job keeps rewriting. A version of these that this
     object wrote is removed once a commit supersedes it, so a long stream does not fill the disk.
     """
 
@@ -72,9 +72,11 @@ class Store:
         self._write(name, frame, by, sort, kept)
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a table."""
-        self._write(name, frame, None, (), self._parts(name))
+    def append(
+        self, name: str, frame: DataFrame, by: str | None = None, sort: Sequence[str] = ()
+    ) -> None:
+        """Add rows to a table, which must always be laid out ``by`` the same column."""
+        self._write(name, frame, by, sort, self._parts(name))
 
     @contextmanager
     def new_folder(self, name: str) -> Iterator[str]:

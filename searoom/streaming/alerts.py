@@ -1,15 +1,25 @@
 """The whole collision search on the feed."""
 
-from pyspark.sql import DataFrame
+import re
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from searoom.functions.clock import select_with_timestamps
 from searoom.operators.reports import TIER_COLUMNS
 from searoom.operators.validation import QUALIFIES
+from searoom.plans.file_sync import with_outcome
 from searoom.plans.ledger import EncounterLedger
-from searoom.streaming.feed import MergingJob
+from searoom.sources.csv_files import file_day, read_csv_files
+from searoom.sources.tables import literal_frame
+from searoom.streaming.feed import Batch, FeedJob, timely_pings
+
+_DELIVERY_FOLDER = re.compile(r"/delivery=([^/]+)/")
 
 
-class CollisionAlerts(MergingJob):
+class CollisionAlerts(FeedJob):
     """Keep ``alerts`` current: the vessel pairs whose closest encounter looks like a collision.
 
     After every batch the table is what a batch search of all timely pings so far would give. An
@@ -17,11 +27,84 @@ class CollisionAlerts(MergingJob):
     encounter, and is already final when the feed ends.
     """
 
-    def merge(self, batch: DataFrame) -> None:
-        ledger = EncounterLedger(self.store, self.settings, validated=True)
-        ledger.add_pings(batch)
-        alerts = ledger.encounters().where(QUALIFIES)
-        self.store.replace("alerts", select_with_timestamps(alerts, *TIER_COLUMNS))
+    rewritten = ("alerts",)
+
+    def merge(self, batch: Batch) -> None:
+        self._update(batch.reports(), replacing=set())
 
     def result(self) -> DataFrame:
-        return self.store.read("alerts")
+        return self.store.read("alerts").drop("day")
+
+    def _update(self, reports: DataFrame, replacing: set[date]) -> None:
+        ledger = EncounterLedger(self.store, self.settings, validated=True)
+        days = ledger.add_pings(timely_pings(reports, self.settings), replacing)
+        alerts = select_with_timestamps(ledger.encounters().where(QUALIFIES), *TIER_COLUMNS, "day")
+        self.store.replace("alerts", alerts, by="day", only=days)
+
+
+class DeliveryAlerts(CollisionAlerts):
+    """Collision alerts from deliveries of daily CSV files, of which one per day is held.
+
+    A delivery is a CSV file, or a folder ``delivery=<name>`` of files. Its name holds its day, and
+    the names of one day sort in the order of delivery. A delivery is skipped if its day is held,
+    unless its name has the word "forced". With the word "broken" it leaves its day empty. For
+    example, ``2021-12-05_2_forced.csv`` replaces ``2021-12-05_1.csv``.
+
+    The table ``journal`` lists the files seen. The note ``refused`` says which held files cannot be
+    read, and why.
+    """
+
+    rewritten = ("alerts", "journal")
+
+    def merge(self, batch: Batch) -> None:
+        dated = [uri for uri in batch.uris if file_day(uri)]
+        schema = "uri string, file_day date, name string, forced boolean, complete boolean"
+        files = literal_frame(self.spark, list(map(_DeliveredFile.of, dated)), schema)
+        before = set()
+        if "journal" in self.store:
+            before = self._held_files()
+            files = files.unionByName(self.store.read("journal").select(*files.columns))
+        deliveries = with_outcome(files.drop("uri").distinct(), ["name"])
+        held = deliveries.select("file_day", "name", "outcome", "is_held")
+        self.store.replace("journal", files.join(held, ["file_day", "name"]))
+
+        now = self._held_files()
+        days = set(map(file_day, before ^ now))
+        of_those_days = [uri for uri in now if file_day(uri) in days]
+        new = read_csv_files(self.spark, of_those_days, batch.feed.verbatim)
+        earlier = self.store.notes.get("refused", {})
+        self.store.notes["refused"] = (
+            {uri: reason for uri, reason in earlier.items() if file_day(uri) not in days}
+            | dict.fromkeys(set(batch.uris) - set(dated), "its path names no day")
+            | new.refused
+        )
+        if days or "alerts" not in self.store:
+            self._update(new.reports, replacing=days)
+
+    def _held_files(self) -> set[str]:
+        return {file.uri for file in self.store.read("journal").where("is_held").collect()}
+
+
+def delivery_label() -> Column:
+    """The name under which ``DeliveryAlerts`` understands a row of ``file_deliveries``."""
+    # Flipping the sign bit makes the digits of negative numbers sort first.
+    order = (
+        F.expr(f"lpad(hex(bigint({number}) ^ shiftleft(1L, 63)), 16, '0')")
+        for number in ("unix_micros(timestamp(delivered_at))", "delivery_id")
+    )
+    words = (F.expr("if(forced, 'forced', NULL)"), F.expr("if(complete, NULL, 'broken')"))
+    return F.concat_ws("_", *order, "file_day", *words)
+
+
+class _DeliveredFile(NamedTuple):
+    uri: str
+    file_day: date
+    name: str
+    forced: bool
+    complete: bool
+
+    @classmethod
+    def of(cls, uri: str) -> "_DeliveredFile":
+        name = [uri.rpartition("/")[2], *_DELIVERY_FOLDER.findall(uri)][-1]
+        words = re.findall("[a-z]+", name)
+        return cls(uri, file_day(uri), name, "forced" in words, "broken" not in words)

@@ -1,7 +1,9 @@
 """Feed jobs whose results must wait until no timely ping can change them.
 
 Files arrive in order of their day, and a timely ping is at most one day older than its file. So
-everything before the *horizon*, the start of the day before that of the newest ping, is complete.
+everything before the *horizon* is complete: the start of the day before that of the newest ping or,
+if older files are still waiting in the folder, before theirs.
+
 This is a watermark, but the state behind it is a stored table rather than Spark's keyed state:
 two days of one flooding vessel would be a single state entry in a single task, whereas a table is
 processed by the same sliced operators as a batch. It also lets ``finish`` flush what is pending.
@@ -9,11 +11,12 @@ processed by the same sliced operators as a batch. It also lets ``finish`` flush
 
 import logging
 from abc import abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, bucket_start, select_with_timestamps
+from searoom.functions.clock import DAY, bucket_start, midnight, select_with_timestamps
 from searoom.functions.geo import grid_cell
 from searoom.operators import legs, spikes
 from searoom.operators.blocking import near_pings
@@ -22,16 +25,22 @@ from searoom.operators.pairing import PAIR_KEY, VESSEL_PAIR
 from searoom.operators.sequences import Totals, as_spans, sessions
 from searoom.operators.tracks import GAP_SEC
 from searoom.operators.traffic import CELL
-from searoom.sources.scratch import materialize
-from searoom.streaming.feed import MergingJob
+from searoom.sources.scratch import materialize, scratch_scope
+from searoom.streaming.feed import Batch, FeedJob, timely_pings
 
 log = logging.getLogger(__name__)
 
 BEGINNING, END = -(2**60), 2**60
 
 
-class SettlingJob(MergingJob):
-    """Keeps what is open in the table ``state``, and appends what settles to ``results``."""
+class SettlingJob(FeedJob):
+    """Keeps what is open in the table ``state``, and appends what settles to ``results``.
+
+    ``finish`` puts what is still open into ``tail``, which counts only until more files come. The
+    pings of a file that appears after its day was settled go to the table ``overdue``.
+    """
+
+    rewritten = ("state", "tail")
 
     @abstractmethod
     def contribute(self, pings: DataFrame) -> DataFrame:
@@ -52,36 +61,39 @@ class SettlingJob(MergingJob):
     def final_horizon(self) -> int:
         return END
 
-    def merge(self, batch: DataFrame) -> None:
-        self.store.working_tables.add("state")
+    def merge(self, batch: Batch) -> None:
         notes = self.store.notes
         since = notes.get("horizon", BEGINNING)
-        batch = materialize(batch, "batch")
-        newest, overdue = batch.selectExpr(
+        pings = materialize(timely_pings(batch.reports(), self.settings), "batch")
+        newest, overdue = pings.selectExpr(
             f"greatest(max(t), {notes.get('newest', BEGINNING)})", f"count_if(t < {since})"
         ).first()
-        rows = self.contribute(batch.where(f"t >= {since}"))
+        if overdue:
+            self.store.append("overdue", pings.where(f"t < {since}"))
+            log.warning("%d pings set aside: their file came after their day was settled", overdue)
+        rows = self.contribute(pings.where(f"t >= {since}"))
         if "state" in self.store:
             rows = rows.unionByName(self.carry_over(self.store.read("state"), since))
-        self.store.replace("state", self.combine(rows))
-        if overdue:
-            log.warning("%d pings left out: their file came after their day was settled", overdue)
-        notes.update(newest=newest, overdue=notes.get("overdue", 0) + overdue)
-        self._advance((newest // DAY - 1) * DAY)
+        state = self.store.replace("state", self.combine(rows))
+
+        waiting = batch.oldest_waiting_day()
+        reached = min(newest // DAY * DAY, midnight(waiting) if waiting else END)
+        horizon = max(since, reached - DAY)
+        if horizon > since or "results" not in self.store:
+            self.store.append("results", self.settle(state, since, horizon))
+        overdue += notes.get("overdue", 0)
+        notes.update(newest=newest, horizon=horizon, overdue=overdue, is_finished=False)
 
     def finish(self) -> None:
-        if "state" in self.store:
-            with self.store.transaction():
-                self._advance(self.final_horizon())
+        if "state" in self.store and not self.store.notes["is_finished"]:
+            state, since = self.store.read("state"), self.store.notes["horizon"]
+            with scratch_scope(), self.store.transaction():
+                self.store.replace("tail", self.settle(state, since, self.final_horizon()))
+                self.store.notes["is_finished"] = True
 
     def result(self) -> DataFrame:
-        return self.store.read("results")
-
-    def _advance(self, horizon: int) -> None:
-        since = self.store.notes.get("horizon", BEGINNING)
-        if horizon > since or "results" not in self.store:
-            self.store.append("results", self.settle(self.store.read("state"), since, horizon))
-        self.store.notes["horizon"] = max(since, horizon)
+        tables = ("results", "tail") if self.store.notes["is_finished"] else ("results",)
+        return reduce(DataFrame.union, map(self.store.read, tables))
 
 
 class CellTraffic(SettlingJob):

@@ -1,6 +1,7 @@
 """Made-up vessels, reports and pings for tests. Times are seconds after ``T0``."""
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from math import cos, radians
 from pathlib import Path
@@ -68,6 +69,15 @@ def write_reports(path: Path, reports: Iterable[dict]) -> Path:
     return path
 
 
+def write_csv(path: Path, reports: Iterable[dict], columns: Sequence[str] = TEXT_COLUMNS) -> Path:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with open(path, "w", newline="") as file:
+        writer = csv.DictWriter(file, columns, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(reports)
+    return path
+
+
 def ping(
     vessel: str,
     t: int,

@@ -1,11 +1,10 @@
-import csv
 import json
 
 import pytest
 
 from searoom import cli
 from searoom.sources.store import Store
-from tests.building import A, B, collision, rows, write_reports
+from tests.building import A, B, collision, rows, write_csv, write_reports
 
 
 @pytest.fixture
@@ -19,18 +18,13 @@ def run(spark, tmp_path, capsys, monkeypatch):
     return command
 
 
-def write_csv(folder, reports, columns, name="2021-12-10.csv"):
-    folder.mkdir(exist_ok=True)
-    with open(folder / name, "w", newline="") as file:
-        writer = csv.DictWriter(file, columns.split(), extrasaction="ignore")
-        writer.writeheader()
-        writer.writerows(reports)
-    return folder
+def csv_folder(folder, reports, columns, name="2021-12-10.csv"):
+    return write_csv(folder / name, reports, columns.split()).parent
 
 
 def test_search_from_csv_prints_the_record_and_writes_a_map(run, tmp_path):
     columns = "timestamp mmsi latitude longitude sog name"
-    folder = write_csv(tmp_path / "csv", collision(900), columns)
+    folder = csv_folder(tmp_path / "csv", collision(900), columns)
     status, printed, _ = run("search", folder, "--csv", "--names", "vessel 02")
     assert status == 0
     assert all(text in printed for text in (A, B, "strict", "n_pings"))
@@ -46,7 +40,7 @@ def test_search_without_a_result_shows_diagnostics_and_fails(run, tmp_path):
 
 
 def test_search_names_a_missing_column(run, tmp_path):
-    folder = write_csv(tmp_path / "csv", collision(900), "timestamp mmsi latitude")
+    folder = csv_folder(tmp_path / "csv", collision(900), "timestamp mmsi latitude")
     status, _, error = run("search", folder, "--csv")
     assert status == 1 and "longitude" in error
 
@@ -55,12 +49,12 @@ def test_merge_reads_only_new_files_and_needs_their_day(run, spark, tmp_path):
     columns = "timestamp mmsi latitude longitude sog"
     for vessel, name in ((A, "2021-12-10.csv"), (B, "late-2021-12-15.csv")):
         sent = [report for report in collision(900) if report["mmsi"] == vessel]
-        assert run("merge", write_csv(tmp_path / "csv", sent, columns, name), "--csv")[0] == 0
+        assert run("merge", csv_folder(tmp_path / "csv", sent, columns, name), "--csv")[0] == 0
     store = Store(spark, tmp_path / "out")
     assert rows(store.read("encounters"), "mmsi_a", "mmsi_b") == [(A, B)]
     assert rows(store.read("pings"), "sum(copies)") == [(63,)]
 
-    status, _, error = run("merge", write_csv(tmp_path / "csv", [], columns, "more.csv"), "--csv")
+    status, _, error = run("merge", csv_folder(tmp_path / "csv", [], columns, "more.csv"), "--csv")
     assert status == 1 and "file_day" in error
 
 
@@ -76,3 +70,12 @@ def test_query_stream_and_staged_commands(run, spark, tmp_path):
     assert run("stream", feed, "--job", "silence-alerts", "--finish")[0] == 0
     status, printed, _ = run("staged", feed, "--until", "clean")
     assert status == 0 and "clean" in printed and "denoised" not in printed
+
+
+def test_stream_and_staged_commands_read_csv_folders(run, spark, tmp_path):
+    folder = csv_folder(tmp_path / "csv", collision(900), "mmsi sog longitude latitude timestamp")
+    assert run("stream", folder, "--csv", "--job", "latest-positions")[0] == 0
+    assert run("staged", folder, "--csv", "--until", "clean")[0] == 0
+    store = Store(spark, tmp_path / "out")
+    assert rows(store.read("vessels"), "mmsi", "n_pings") == [(A, 41), (B, 22)]
+    assert store.read("clean").count() == 63

@@ -1,5 +1,7 @@
 """Jobs that store results: what they report, and how they survive reruns and stops."""
 
+import os
+
 import pytest
 
 from searoom import Settings
@@ -8,9 +10,12 @@ from searoom.plans import file_sync
 from searoom.plans.ledger import EncounterLedger
 from searoom.plans.search import COUNTS, NoEncounterError, SearchOutcome, run_search
 from searoom.plans.staged import STAGES, StagedSearch
+from searoom.sources.csv_files import read_csv_folder
 from searoom.sources.store import Store
 from searoom.sources.tables import literal_frame
-from tests.building import T0, A, B, C, collision, day, report, reports_frame, rows, write_reports
+from tests.building import (
+    T0, A, B, C, D, collision, day, report, reports_frame, rows, write_csv, write_reports,
+)
 
 
 def stop_after_writing(monkeypatch, store, table):
@@ -58,12 +63,12 @@ def test_an_empty_search_tells_where_the_candidates_ran_out(empty_from, hint):
 
 def test_only_finished_stages_of_the_same_search_are_reused(spark, store, tmp_path, monkeypatch):
     def reopened(settings=Settings()):
-        return StagedSearch(path, Store(spark, store.root.path), settings)
+        return StagedSearch(spark.read.parquet(str(path)), Store(spark, store.root.path), settings)
 
     path = write_reports(tmp_path / "reports.parquet", collision(0))
     stop_after_writing(monkeypatch, store, "close_pairs")
     with pytest.raises(InterruptedError):
-        StagedSearch(path, store).run()
+        StagedSearch(spark.read.parquet(str(path)), store).run()
 
     assert reopened().run() == list(STAGES[3:])
     assert reopened().run() == []
@@ -73,6 +78,23 @@ def test_only_finished_stages_of_the_same_search_are_reused(spark, store, tmp_pa
     assert not reopened().is_finished("clean")
 
 
+def test_stages_are_not_reused_for_other_csv_files(spark, store, tmp_path):
+    def computed():
+        return StagedSearch(read_csv_folder(spark, tmp_path / "csv").reports, store).run("clean")
+
+    first = write_csv(tmp_path / "csv/2021-12-10.csv", collision(900))
+    assert (computed(), computed()) == (["raw", "clean"], [])
+    second = write_csv(tmp_path / "csv/2021-12-11.csv", collision(DAY + 900))
+    assert computed() and store.read("clean").count() == 126
+    second.unlink()
+    assert computed() and store.read("clean").count() == 63
+
+    before = first.stat()
+    os.utime(write_csv(first, collision(900, C, D)), ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert first.stat().st_size == before.st_size
+    assert computed() and set(rows(store.read("clean"), "mmsi")) == {(C,), (D,)}
+
+
 def test_sync_in_two_runs_applies_each_delivery_once(spark, store):
     # Id, day, forced and complete of each attempt; attempts 4 to 7 come in the second run.
     attempts = [
@@ -117,7 +139,7 @@ def test_ledger_revises_old_days_and_survives_a_stop(spark, store, monkeypatch):
         return rows(ledger.encounters(), "mmsi_b", f"collision_t - {T0}")
 
     assert load(0, store) == []
-    stop_after_writing(monkeypatch, store, "rims")
+    stop_after_writing(monkeypatch, store, "marks")
     with pytest.raises(InterruptedError):
         load(5, store)
 
@@ -127,3 +149,23 @@ def test_ledger_revises_old_days_and_survives_a_stop(spark, store, monkeypatch):
     assert rows(restarted.read("pings"), "sum(copies)") == [(6,)]
     with pytest.raises(ValueError, match="other settings"):
         EncounterLedger(restarted, Settings(close_km=0.1)).load_days(raw, [day(10 * DAY)])
+
+
+def test_a_late_row_costs_only_its_own_day_and_neighbourhood(spark, store):
+    far_away = [report(f"21900010{n}", 1800 + t, 40 + n / 10) for n in range(3) for t in range(99)]
+    on_time = far_away + [row for t in (1800, 30_000, DAY + 1800) for row in collision(t)]
+    late = report(A, 1801, 0.019, file_day=day(8 * DAY))
+    raw = reports_frame(spark, [*on_time, *collision(DAY + 9000, C, D), late])
+    ledger = EncounterLedger(store)
+
+    def folders():
+        tables = ("pings", "marks", "hourly", "encounters")
+        return {folder for table in tables for folder in store.folders(table)}
+
+    ledger.load_days(raw, [day(0), day(DAY)])
+    before = folders()
+    ledger.load_days(raw, [day(8 * DAY)])
+    assert {folder.rpartition("=")[2] for folder in before ^ folders()} == {str(day(0))}
+    assert not any("/pings/" in folder for folder in before - folders())
+    assert store.notes["pings_paired"] == len(collision(1800)) + 1
+    assert rows(ledger.encounters(), "mmsi_a", "round(dist_km, 3)")[:2] == [(A, 0.001), (C, 0.02)]

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from searoom.plans.file_sync import read_held
 from searoom.sources import scratch
 from searoom.sources.csv_files import read_csv_folder, write_csv_folder
 from searoom.sources.store import Store
@@ -111,3 +112,17 @@ def test_long_deliveries_are_written_verbatim_in_parts(spark, tmp_path):
     parts = [path.read_text("utf-8").splitlines() for path in tmp_path.rglob("*.csv")]
     assert [part[0] for part in parts] == [header] * 3
     assert sorted(line for part in parts for line in part[1:]) == sorted(lines)
+
+
+def test_held_deliveries_are_loaded_exactly_as_delivered(spark, store):
+    # Made-up deliveries: one header has a byte order mark, and one value a carriage return.
+    header = "# Timestamp,MMSI,Latitude,Longitude,Name"
+    deliveries = literal_frame(
+        spark,
+        [(1, date(2021, 12, 1), header), (2, date(2021, 12, 2), f"\ufeff{header}")],
+        "delivery_id long, file_day date, header_line string",
+    ).selectExpr("*", "false AS forced", "true AS complete", "now() AS delivered_at")
+    lines = deliveries.selectExpr("delivery_id", "1L AS line_id", "'t,1,2,3,AB\\rCD' AS line")
+    held = read_held(store, deliveries, lines)
+    assert rows(held.reports, "day(file_day)", "timestamp", "name") == [(1, "t", "AB\rCD")]
+    assert list(held.refused.values()) == ["required columns missing: timestamp"]
