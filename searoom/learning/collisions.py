@@ -88,7 +88,7 @@ def with_features(cases: DataFrame, tracks: DataFrame, settings: Settings = DEFA
     """Add the ``features`` vector, made of nothing but both vessels' pings in the case's window."""
     timed = cases.withColumn("collision_t", F.unix_seconds("event_time"))
     meetings = timed.select(*WINDOW_KEY).distinct()
-    measured = tracks.where(F.col("sog") <= common.MAX_REAL_KNOTS)
+    measured = tracks.withColumn("sog", common.real_speed())
     sums = windows.window_sums(meetings, measured, settings)
     ways = {
         f"{side}_{way}_km": distance_km(*centroid(side, start), *centroid(side, end))

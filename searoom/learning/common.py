@@ -18,6 +18,13 @@ MAX_REAL_KNOTS = 100
 MISSING = -1.0
 
 _ROWS_PER_TRAINING_TASK = 200_000
+# Not the cluster's number of cores, on which a seeded model would then depend.
+_MIN_TRAINING_TASKS = 8
+
+
+def real_speed() -> Column:
+    """``sog``, or null where it is no speed. The ping's position is good all the same."""
+    return F.when(F.col("sog") <= MAX_REAL_KNOTS, F.col("sog"))
 
 
 def feature_vector(features: Mapping[str, str]) -> Column:
@@ -31,7 +38,8 @@ def training_set(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     n_rows = rows.count()
     if not n_rows:
         return None
-    return rows.repartition(1 + n_rows // _ROWS_PER_TRAINING_TASK, *key).sortWithinPartitions(*key)
+    n_tasks = max(_MIN_TRAINING_TASKS, n_rows // _ROWS_PER_TRAINING_TASK)
+    return rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
 def save_model(store: Store, model: Model) -> None:

@@ -1,17 +1,22 @@
 """The network of shipping lanes and junctions, learned from where vessels make way.
 
 Each vessel that passes through a cell votes once for the axes that it sailed along, in either
-direction. A *flow* is an axis with clearly more votes than is usual anywhere, and more than the
-axes beside it. A cell with one flow is part of a *lane*, and one with several is part of a
-*junction*. Touching cells of a kind form one element, and elements that touch are linked.
+direction. A *flow* is an axis of a cell along which, both ahead and astern, there are clearly more
+votes than is usual anywhere, and more than for the axes beside it. Looking along the axis bridges
+the holes of a thin lane and ignores a busy spot that leads nowhere.
+
+Flows of touching cells with nearly the same axis form a *lane*, which may bend, and which runs on
+through any other. A *junction* is where the cells of two or more lanes coincide.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.geo import plane_position
+from searoom.functions.geo import distance_km, plane_position
+from searoom.operators.graphs import connected_components
 from searoom.operators.networks import touching_cells, with_region
 from searoom.operators.traffic import CELL
 from searoom.settings import DEFAULTS, Settings
@@ -19,8 +24,13 @@ from searoom.sources.scratch import materialize
 from searoom.sources.store import Store
 
 # Axes are counted in sectors that overlap by half, so that no flow is split between two.
-_SECTORS = 12
+_SECTORS = 18
 _STEP_DEG = 180 / _SECTORS
+# Doubling the angles makes axes of 1 and 179 degrees average to 0.
+_MEAN_AXIS = (
+    "pmod(degrees(atan2(sum(sin(radians(2 * axis_deg))) {0}, sum(cos(radians(2 * axis_deg))) {0}))"
+    " / 2 + 180, 180)"
+)
 
 
 @dataclass(frozen=True)
@@ -28,121 +38,65 @@ class LaneRules:
     """What makes a cell part of a lane."""
 
     cell_km: float = 2.0
-    # A flow has at least this many vessels, and this multiple of the mean over all axes sailed.
-    min_vessels: int = 3
-    min_traffic: float = 1.8
-    # Fewer cells in a line are a coincidence rather than a lane.
-    min_lane_cells: int = 3
-    # By how much a course, or the next cell's axis, may differ from a cell's axis.
+    # How far a flow looks ahead and astern; also the spacing of a centre line's points.
+    look_km: float = 12.0
+    # A flow has at least this many vessels per cell, and this multiple of the mean of all axes.
+    min_vessels: float = 1.5
+    min_traffic: float = 2.2
+    # A shorter string of flows is a coincidence rather than a lane.
+    min_length_km: float = 30.0
+    # By how much a course may differ from a lane's axis and still follow it.
     max_deviation_deg: float = 25.0
 
 
-def _cell(lat: str, lon: str, rules: LaneRules, settings: Settings) -> dict[str, Column]:
-    charted = plane_position(lat, lon, settings.center_lat)
-    return {f"grid_{axis}": F.floor(km / rules.cell_km).cast("int") for axis, km in charted.items()}
-
-
-def _votes_at(sector: str) -> str:
-    return f"votes[pmod({sector}, {_SECTORS})]"
-
-
-def _along(course: str, axis: str, rules: LaneRules) -> str:
-    return f"abs(cos(radians({course} - {axis}))) >= cos(radians({rules.max_deviation_deg}))"
-
-
-def _count_votes(moves: DataFrame, rules: LaneRules, settings: Settings) -> DataFrame:
-    """Per visited cell: its mean position, ``n_vessels`` and their ``votes`` per sector."""
-    step = f"int(course / {_STEP_DEG}D + 0.5)"
-    sectors = f"shiftleft(1, {step} % {_SECTORS}) | shiftleft(1, ({step} + 1) % {_SECTORS})"
-    votes = ", ".join(f"sum(bit_get(sectors, {sector}))" for sector in range(_SECTORS))
-    position = [F.avg(name).alias(name) for name in ("lat", "lon")]
-    return (
-        moves.where(F.col("knots") >= settings.sail_on_knots)
-        .withColumns(_cell("lat", "lon", rules, settings))
-        .groupBy(*CELL, "mmsi")
-        .agg(*position, F.expr(f"bit_or({sectors}) AS sectors"))
-        .groupBy(*CELL)
-        .agg(*position, F.expr("count(*) AS n_vessels"), F.expr(f"array({votes}) AS votes"))
-    )
-
-
-def _cells_with_flows(visited: DataFrame, rules: LaneRules) -> DataFrame:
-    """The cells that have a flow, with their ``kind`` and, for a lane, its ``axis_deg``."""
-    (usual,) = visited.selectExpr("explode(votes) AS n").selectExpr("avg(nullif(n, 0))").first()
-    enough = max(rules.min_vessels, rules.min_traffic * (usual or 0))
-    stands_out = " AND ".join(
-        f"votes[s] > {_votes_at(f's - {n}')} AND votes[s] >= {_votes_at(f's + {n}')}"
-        for n in (1, 2)
-    )
-    flows = f"filter(sequence(0, {_SECTORS - 1}), s -> votes[s] >= {enough}D AND {stands_out})"
-    below, peak, above = (_votes_at(f"flows[0] + {n}") for n in (-1, 0, 1))
-    middle = f"flows[0] - 0.5D + ({above} - {below}) / ({below} + {peak} + {above})"
-    return (
-        visited.selectExpr("*", f"{flows} AS flows")
-        .where("size(flows) > 0")
-        .selectExpr(
-            *CELL,
-            "lat",
-            "lon",
-            "n_vessels",
-            "if(size(flows) = 1, 'lane', 'junction') AS kind",
-            f"if(size(flows) = 1, pmod(({middle}) * {_STEP_DEG}D, 180), NULL) AS axis_deg",
-        )
-    )
-
-
 def network_cells(
     moves: DataFrame, rules: LaneRules = LaneRules(), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The cells of the network, each with its ``element``, named after its westernmost cell."""
-    visited = materialize(_count_votes(moves, rules, settings), "votes")
-    in_line = _along("axis_deg_a", "axis_deg_b", rules)
-    cells = with_region(
-        materialize(_cells_with_flows(visited, rules), "flows"),
-        alike=f"kind_a = kind_b AND (kind_a = 'junction' OR {in_line})",
-    )
-    name = F.min_by(F.concat_ws(":", "kind", *CELL), F.struct(*CELL))
-    elements = (
-        cells.groupBy("region", "kind")
-        .agg(name.alias("element"), F.expr("count(*) AS n_cells"))
-        .where(f"kind = 'junction' OR n_cells >= {rules.min_lane_cells}")
-    )
-    return cells.join(elements.select("region", "element"), "region").drop("region")
+    """Each cell of each ``lane`` with its ``axis_deg`` and its ``junction``, if it has one.
+
+    Lanes and junctions are named after their westernmost cells. The size of the sea bounds all
+    frames after the votes.
+    """
+    votes = materialize(_count_votes(moves, rules, settings), "votes")
+    lanes = materialize(_lanes(materialize(_flows(votes, rules), "flows"), rules), "lanes")
+    shared = lanes.groupBy(*CELL).agg(F.collect_set("lane").alias("lanes")).where("size(lanes) > 1")
+    same_two_lanes = "size(array_intersect(lanes_a, lanes_b)) > 1"
+    regions = with_region(materialize(shared, "shared"), same_two_lanes)
+    name = F.min_by(F.concat_ws(":", F.lit("junction"), *CELL), F.struct(*CELL))
+    junctions = regions.select(*CELL, name.over(Window.partitionBy("region")).alias("junction"))
+    return lanes.join(junctions, list(CELL), "left").withColumns(_centre(rules, settings))
 
 
 def learn_network(
     moves: DataFrame, store: Store, rules: LaneRules = LaneRules(), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the network as ``cells``, ``links`` and ``elements``, and return the elements."""
+    """Store the network as ``cells``, ``links`` and ``elements``, and return the elements.
+
+    A lane has its ends, length and width, and its ``centre_line`` as well-known text. A junction
+    has its place and the lanes that it ``joins``; those of a lane are its junctions.
+    """
     with store.transaction():
         cells = store.replace("cells", network_cells(moves, rules, settings))
-        # The arms of a junction touch at their corners, but are linked only through it.
-        linked = touching_cells(cells).where(
-            "element_a < element_b"
-            " AND (kind_a <> kind_b OR grid_x_a = grid_x_b OR grid_y_a = grid_y_b)"
+        links = store.replace("links", cells.select("junction", "lane").dropna().distinct())
+        kinds = "stack(2, 'lane', lane, 'junction', junction) AS (kind, element)"
+        members = cells.selectExpr("*", kinds).dropna(subset="element")
+        elements = members.groupBy("element", "kind").agg(
+            F.count_distinct(*CELL).alias("n_cells"),
+            F.expr("avg(lat) AS lat"),
+            F.expr("avg(lon) AS lon"),
+            (F.sum("n_vessels") / F.count_distinct(*CELL)).alias("vessels_per_cell"),
         )
-        links = store.replace("links", linked.select("element_a", "element_b").distinct())
-        return store.replace("elements", _describe_elements(cells, links, rules))
-
-
-def _describe_elements(cells: DataFrame, links: DataFrame, rules: LaneRules) -> DataFrame:
-    # Doubling the angles makes axes of 1 and 179 degrees average to 0.
-    doubled = "atan2(sum(sin(radians(2 * axis_deg))), sum(cos(radians(2 * axis_deg))))"
-    diagonal = "hypot(max(grid_x) - min(grid_x), max(grid_y) - min(grid_y))"
-    elements = cells.groupBy("element", "kind").agg(
-        F.expr("count(*) AS n_cells"),
-        F.expr("avg(lat) AS lat"),
-        F.expr("avg(lon) AS lon"),
-        F.expr(f"(degrees({doubled}) / 2 + 180) % 180 AS axis_deg"),
-        F.expr(f"({diagonal} + 1) * {rules.cell_km}D AS length_km"),
-        F.expr("avg(n_vessels) AS vessels_per_cell"),
-    )
-    n_links = (
-        links.selectExpr("explode(array(element_a, element_b)) AS element")
-        .groupBy("element")
-        .agg(F.expr("count(*) AS n_links"))
-    )
-    return elements.join(n_links, "element", "left").fillna(0, "n_links")
+        joined = (
+            links.selectExpr("stack(2, junction, lane, lane, junction) AS (element, other)")
+            .groupBy("element")
+            .agg(
+                F.expr("count(*) AS n_links"),
+                F.expr("array_join(sort_array(collect_list(other)), ',') AS joins"),
+            )
+        )
+        for more in (_lane_shapes(cells, rules), joined):
+            elements = elements.join(more, "element", "left")
+        return store.replace("elements", elements.fillna(0, "n_links"))
 
 
 def with_setting(
@@ -153,18 +107,142 @@ def with_setting(
 ) -> DataFrame:
     """Add the ``element`` in which each encounter lies, and its ``setting``.
 
-    That is "lane_pass" if both courses follow the lane, "in_lane" if one does not or is unknown,
-    "junction", or "off_route". The encounters need ``course_a`` and ``course_b``.
+    That is "lane_pass" if both courses follow one lane, else "junction", "in_lane" or "off_route".
+    The encounters need ``course_a`` and ``course_b``; an unknown course follows no lane.
     """
-    both_follow = " AND ".join(_along(f"course_{side}", "axis_deg", rules) for side in "ab")
-    setting = f"""CASE
-        WHEN kind IS NULL THEN 'off_route'
-        WHEN kind = 'junction' THEN 'junction'
-        WHEN {both_follow} THEN 'lane_pass'
-        ELSE 'in_lane'
+    both_follow = " AND ".join(
+        f"abs(cos(radians(course_{side} - l.axis_deg))) >= cos(radians({rules.max_deviation_deg}))"
+        for side in "ab"
+    )
+    setting = """CASE
+        WHEN followed IS NOT NULL THEN 'lane_pass'
+        WHEN junction IS NOT NULL THEN 'junction'
+        WHEN lanes IS NOT NULL THEN 'in_lane'
+        ELSE 'off_route'
     END"""
+    lanes = F.expr("sort_array(collect_list(struct(lane, axis_deg))) AS lanes")
     return (
         encounters.withColumns(_cell("collision_lat", "collision_lon", rules, settings))
-        .join(cells.select(*CELL, "element", "kind", "axis_deg"), list(CELL), "left")
-        .withColumn("setting", F.expr(setting))
+        .join(cells.groupBy(*CELL, "junction").agg(lanes), list(CELL), "left")
+        .withColumn("followed", F.expr(f"get(filter(lanes, l -> {both_follow}), 0).lane"))
+        .selectExpr(
+            *encounters.columns,
+            "coalesce(followed, junction, lanes[0].lane) AS element",
+            f"{setting} AS setting",
+        )
+    )
+
+
+def _cell(lat: str, lon: str, rules: LaneRules, settings: Settings) -> dict[str, Column]:
+    charted = plane_position(lat, lon, settings.center_lat)
+    return {f"grid_{axis}": F.floor(km / rules.cell_km).cast("int") for axis, km in charted.items()}
+
+
+def _centre(rules: LaneRules, settings: Settings) -> dict[str, Column]:
+    km_per_degree = plane_position(1, 1, settings.center_lat)
+    return {
+        name: (F.col(f"grid_{axis}") + 0.5) * rules.cell_km / km_per_degree[axis]
+        for name, axis in (("lat", "y"), ("lon", "x"))
+    }
+
+
+def _count_votes(moves: DataFrame, rules: LaneRules, settings: Settings) -> DataFrame:
+    """The ``n_vessels`` per cell and ``sector``, whose axis is its number of steps from north."""
+    step = f"int(course / {_STEP_DEG}D)"
+    return (
+        moves.where(F.col("knots") >= settings.sail_on_knots)
+        .withColumns(_cell("lat", "lon", rules, settings))
+        .selectExpr(*CELL, "mmsi", f"explode(array({step}, {step} + 1)) AS step")
+        .groupBy(*CELL, F.expr(f"step % {_SECTORS} AS sector"))
+        .agg(F.count_distinct("mmsi").alias("n_vessels"))
+    )
+
+
+def _flows(votes: DataFrame, rules: LaneRules) -> DataFrame:
+    """The cells and sectors that have a flow, with their own ``n_vessels``."""
+    n_votes, n_cells = votes.agg(F.sum("n_vessels"), F.count_distinct(*CELL)).first()
+    usual = n_votes / n_cells / _SECTORS if n_cells else 0
+    enough = max(rules.min_vessels, rules.min_traffic * usual)
+    reach = math.ceil(rules.look_km / rules.cell_km)
+    seen_from = [
+        f"int(grid_{axis} + round(step * {part}(radians(sector * {_STEP_DEG}D)))) AS grid_{axis}"
+        for axis, part in (("x", "sin"), ("y", "cos"))
+    ]
+    # However busy, a cell counts as no more than two that are just busy enough.
+    ahead, astern = (
+        f"sum(if(step {side} 0, least(n_vessels, {2 * enough}D), 0)) / {reach + 1}"
+        for side in ("<=", ">=")
+    )
+    supported = (
+        votes.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS step")
+        .selectExpr(*seen_from, "sector", "step", "n_vessels")
+        .groupBy(*CELL, "sector")
+        .agg(
+            F.expr("sum(if(step = 0, n_vessels, 0)) AS n_vessels"),
+            F.expr("sum(n_vessels) AS along"),
+            F.expr(f"sqrt({ahead} * {astern}) AS support"),
+        )
+    )
+    axes = F.collect_list(F.struct("sector", "along")).over(Window.partitionBy(*CELL))
+    beside = f"ifnull(axes[pmod(sector + turn, {_SECTORS})], 0)"
+    return (
+        supported.withColumn("axes", F.map_from_entries(axes))
+        .where(f"support >= {enough}D")
+        .where(f"forall(array(-2, -1, 1, 2), turn -> along >= {beside})")
+        .where(f"exists(array(-3, -2, 2, 3), turn -> along >= {rules.min_traffic}D * {beside})")
+        .select(*CELL, "sector", "n_vessels")
+    )
+
+
+def _lanes(flows: DataFrame, rules: LaneRules) -> DataFrame:
+    """The cells of every string of flows that is long enough, with its name as ``lane``."""
+    nodes = flows.selectExpr("*", f"(grid_x * {2**24}L + grid_y) * {_SECTORS} + sector AS node")
+    in_line = touching_cells(nodes).where(f"pmod(sector_a - sector_b, {_SECTORS}) <= 1")
+    edges = in_line.selectExpr("0L AS graph", "node_a AS src", "node_b AS dst")
+    whole = Window.partitionBy("component")
+    name = F.min_by(F.concat_ws(":", F.lit("lane"), *CELL, "sector"), "node").over(whole)
+    extent = F.hypot(*(F.max(axis).over(whole) - F.min(axis).over(whole) for axis in CELL))
+    return (
+        nodes.join(connected_components(materialize(edges, "edges")), "node")
+        .withColumns({"lane": name, "km": extent * rules.cell_km})
+        .where(F.col("km") >= rules.min_length_km)
+        .withColumn("axis_deg", F.col("sector") * _STEP_DEG)
+        .groupBy("lane", *CELL)
+        .agg(F.max("n_vessels").alias("n_vessels"), F.expr(f"{_MEAN_AXIS.format('')} AS axis_deg"))
+    )
+
+
+def _lane_shapes(cells: DataFrame, rules: LaneRules) -> DataFrame:
+    """Each lane's line through the middles of its stretches, which follow its mean axis."""
+    along = "grid_x * sin(radians(mean_axis)) + grid_y * cos(radians(mean_axis))"
+    lane = Window.partitionBy("lane")
+    from_start, to_end = (F.abs(F.col("km") - end("km").over(lane)) for end in (F.min, F.max))
+    # The outermost cells are stretches of their own, so that the line reaches the lane's ends.
+    stretch = (
+        F.when(from_start < rules.cell_km, -math.inf)
+        .when(to_end < rules.cell_km, math.inf)
+        .otherwise(F.floor(from_start / rules.look_km))
+    )
+    middle = (F.round(F.avg(name), 5).alias(name) for name in ("lat", "lon"))
+    in_order = lane.orderBy("stretch")
+    length_km = F.sum(distance_km("prev_lat", "prev_lon", "lat", "lon"))
+    points = "transform(sort_array(collect_list((stretch, lon, lat))), p -> p.lon || ' ' || p.lat)"
+    return (
+        cells.withColumn("mean_axis", F.expr(_MEAN_AXIS.format("OVER (PARTITION BY lane)")))
+        .withColumn("km", F.expr(along) * rules.cell_km)
+        .withColumn("stretch", stretch)
+        .groupBy("lane", "mean_axis", "stretch")
+        .agg(F.expr("count(*) AS n"), *middle)
+        .withColumns({f"prev_{name}": F.lag(name).over(in_order) for name in ("lat", "lon")})
+        .groupBy(F.col("lane").alias("element"), F.col("mean_axis").alias("axis_deg"))
+        .agg(
+            length_km.alias("length_km"),
+            F.try_divide(F.sum("n") * rules.cell_km**2, length_km).alias("width_km"),
+            *(
+                pick(name, "stretch").alias(f"{end}_{name}")
+                for end, pick in (("start", F.min_by), ("end", F.max_by))
+                for name in ("lat", "lon")
+            ),
+            F.expr(f"'LINESTRING (' || array_join({points}, ', ') || ')' AS centre_line"),
+        )
     )

@@ -19,9 +19,6 @@ from searoom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Types are free text, so the model answers with the commonest ones only.
-MAX_TYPES = 50
-
 # Aggregates over a vessel's track points. Shares stand in for quantiles, because they combine
 # before the shuffle.
 FEATURES = {
@@ -50,8 +47,7 @@ def describe_vessels(tracks: DataFrame) -> DataFrame:
         for side, shift in (("prev", "lag"), ("next", "lead"))
         for name in legs.FIX
     }
-    real_speed = F.when(F.col("sog") <= common.MAX_REAL_KNOTS, F.col("sog"))
-    points = track_points(tracks).withColumn("sog", real_speed)
+    points = track_points(tracks).withColumn("sog", common.real_speed())
     motion = (
         legs.with_legs(with_local_windows(points, GAP_SEC, GAP_SEC, adjacent))
         .selectExpr("*", f"(prev_sec <= {GAP_SEC} AND next_sec <= {GAP_SEC}) IS TRUE AS is_steady")
@@ -75,10 +71,7 @@ def describe_vessels(tracks: DataFrame) -> DataFrame:
 
 def fit(vessels: DataFrame) -> PipelineModel | None:
     """Learn from the train vessels; None if there are none."""
-    train = vessels.where("data_split = 'train'")
-    commonest = train.groupBy("reported_type").count().orderBy(F.desc("count"), "reported_type")
-    known = [row.reported_type for row in commonest.take(MAX_TYPES)]
-    train = common.training_set(train.where(F.col("reported_type").isin(known)), ["mmsi"])
+    train = common.training_set(vessels.where("data_split = 'train'"), ["mmsi"])
     stages = [
         StringIndexer(inputCol="reported_type", outputCol="label"),
         RandomForestClassifier(numTrees=40, maxDepth=9, seed=1),

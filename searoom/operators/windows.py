@@ -54,7 +54,7 @@ def window_sums(
     """
     parts = {f"sum_{name}": ("sum", f"{name} * copies") for name in _AVERAGED}
     parts |= {f"{end}_{name}": (end, name) for end, name in _BOX}
-    parts["copies"] = ("sum", "copies")
+    parts |= {"copies": ("sum", "copies"), "n_speeds": ("sum", "nvl2(sog, copies, NULL)")}
     second = [*scope, "mmsi", "t"]
     first = tracks.where("leads_second").selectExpr(
         *second, *(f"{value} AS {name}" for name, (_, value) in parts.items())
@@ -102,7 +102,8 @@ def _count(among: str = "true") -> Column:
 
 def _mean(name: str, among: str = "true") -> Column:
     only = f"FILTER (WHERE {among})"
-    return F.expr(f"sum(sum_{name}) {only} / sum(copies) {only}")
+    n_values = "n_speeds" if name == "sog" else "copies"
+    return F.expr(f"sum(sum_{name}) {only} / sum({n_values}) {only}")
 
 
 def _span_km(among: str = "true") -> Column:

@@ -1,16 +1,20 @@
 """The models, judged on held-out data and on made-up traffic with a known answer."""
 
+import math
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY
-from searoom.learning import anomalies, collisions, forecast, lanes, routes, ship_types
+from searoom.learning import anomalies, collisions, common, forecast, routes, ship_types
 from searoom.operators.tracks import resample, voyages
+from searoom.queries import models
 from searoom.sources.store import Store
 from searoom.sources.tables import literal_frame
 from tests import brute_force
-from tests.building import T0, A, moment, ping, place, rows, tracks_frame
+from tests.building import T0, A, moment, ping, place, report, rows, tracks_frame, write_reports
 from tests.comparing import assert_same_rows, expected
 
 
@@ -125,6 +129,15 @@ def test_learners_cope_with_nothing_to_learn_from(spark, store):
     assert routes.cluster_routes(voyages(circling), store).isEmpty()
 
 
+def test_every_ship_type_is_learned_however_rare(spark):
+    vessels = spark.range(120).selectExpr(
+        "id AS mmsi", "string(id % 60) AS reported_type", "'train' AS data_split"
+    )
+    features = common.feature_vector({"type": "mmsi % 60"})
+    model = ship_types.fit(vessels.withColumn("features", features))
+    assert model.stages[-1].numClasses == 60
+
+
 def moves_frame(spark, moves):
     """Minute moves of cargo ships, from rows of id, minute, east, north, knots and course."""
     placed = [(str(n), T0 + 60 * minute, *place(x, y), *rest) for n, minute, x, y, *rest in moves]
@@ -144,24 +157,43 @@ def test_wrong_way_and_wrong_speed_stand_out_even_from_a_flooding_vessel(spark):
     }
 
 
-def test_two_crossing_lanes_give_four_arms_and_a_junction(spark, store):
-    steps = range(-10, 11)
-    east_west = [(n, km, km, 0, 12, 90 + 180 * (n % 2)) for n in range(6) for km in steps]
-    north_south = [(n, km, 0, km, 12, 180 * (n % 2)) for n in range(6, 12) for km in steps]
-    stray = [("stray", km, km, 30, 12, 90) for km in range(-60, 60)]
-    elements = lanes.learn_network(moves_frame(spark, east_west + north_south + stray), store)
-    assert rows(elements, "kind", "n_links", "round(axis_deg) % 180") == [
-        ("junction", 4, None), ("lane", 1, 0), ("lane", 1, 0), ("lane", 1, 90), ("lane", 1, 90),
+def passage(vessel, t, east_km, north_km, course, minutes):
+    """Reports of a vessel at 15 knots for ``minutes`` either side of its passing a place."""
+    east, north = (0.46 * part(math.radians(course)) for part in (math.sin, math.cos))
+    return [
+        report(str(219_100_000 + vessel), t + 60 * m, east_km + east * m, north_km + north * m)
+        for m in range(-minutes, minutes + 1, 2)
     ]
 
+
+def test_two_noisy_lanes_are_found_with_their_junction_and_tell_meetings_apart(session, tmp_path):
+    rng = random.Random(5)
+    routes = [(rng.uniform(-15, 15), rng.gauss(0, 1.2), 90, 60) for _ in range(30)]
+    routes += [(rng.gauss(0, 1.2) + 0.58 * y, y, 30, 60) for y in range(-12, 12)]
+    strays = [(rng.uniform(-55, 55), rng.uniform(-55, 55), rng.uniform(0, 180)) for _ in range(150)]
+    routes += [(*stray, 14) for stray in strays]
+    traffic = [
+        passage(n, 8000 * n, x, y, axis + rng.gauss(0, 2) + 180 * (n % 2), minutes)
+        for n, (x, y, axis, minutes) in enumerate(routes)
+    ]
     meetings = {
-        "lane_pass": (8, 0, 85, 275), "in_lane": (8, 0, 90, 0), "junction": (0, 0, 90, 0),
-        "off_route": (8, 30, 90, 270),
+        "lane_pass": (20, 0, 85, 275), "in_lane": (20, 0, 90, 0), "junction": (0, 0, 90, 30),
+        "off_route": (-30, 30, 90, 270),
     }
-    encounters = literal_frame(
-        spark,
-        [(name, *place(x, y), *courses) for name, (x, y, *courses) in meetings.items()],
-        "name string, collision_lat double, collision_lon double, course_a double, course_b double",
-    )
-    placed = lanes.with_setting(encounters, store.read("cells"))
-    assert rows(placed, "name", "setting") == [(name, name) for name in sorted(meetings)]
+    for n, (x, y, *courses) in enumerate(meetings.values()):
+        traffic += [passage(900 + 2 * n + m, -DAY * (n + 1), x, y, courses[m], 10) for m in (0, 1)]
+    write_reports(tmp_path / "ais_reports.parquet", [row for track in traffic for row in track])
+
+    network = models.shipping_lane_network(session, tmp_path).orderBy("kind", "axis_deg").collect()
+    junction, *found = network
+    assert [element.kind for element in network] == ["junction", "lane", "lane"]
+    assert junction.joins.split(",") == sorted(lane.element for lane in found)
+    assert brute_force.km((0, junction.lat, junction.lon), (0, *place())) < 2
+    for lane, axis in zip(found, (30, 90)):
+        ends = (0, lane.start_lat, lane.start_lon), (0, lane.end_lat, lane.end_lon)
+        assert lane.axis_deg == pytest.approx(axis, abs=3) and 3 < lane.width_km < 9
+        assert 60 < brute_force.km(*ends) <= lane.length_km < 95
+        assert lane.centre_line.startswith(f"LINESTRING ({lane.start_lon} {lane.start_lat}, ")
+
+    placed = rows(models.encounter_lane_context(session, tmp_path), "mmsi_a", "setting")
+    assert [setting for _, setting in placed] == list(meetings)
