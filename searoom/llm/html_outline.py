@@ -183,8 +183,9 @@ class Outline(HTMLParser):
         for element in self._elements[1:]:
             parent = element.parent
             # A name like "with-sidebar", or a form, may well wrap the article itself.
-            holds_most = element.has_headline and 2 * element.prose_chars > root.prose_chars
-            is_aside = (element.is_furniture or element.tag == "form") and not holds_most
+            holds_most = 2 * element.prose_chars > root.prose_chars
+            is_story = element.has_headline and (holds_most or element.tag == "article")
+            is_aside = (element.is_furniture or element.tag == "form") and not is_story
             element.is_furniture = parent.is_furniture or is_aside and not element.has_main
             is_container = element.tag in CONTAINERS and not element.is_furniture
             container_of[element] = element if is_container else container_of[parent]

@@ -61,8 +61,8 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 2_048) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
-    are carried along, but for those named like the new two. No pieces give no rows. The result does
+    ``pieces`` needs a ``length`` from 1 to ``capacity``. Other columns, which must be sortable, are
+    carried along, but for those named like the new two. No pieces give no rows. The result does
     not depend on the order or partitioning of the rows.
     """
     spark = pieces.sparkSession
@@ -126,7 +126,7 @@ def _ranked_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFra
     n_shards = [(length, -(-n // shard_rows)) for length, n in histogram.items()]
     by_length = literal_frame(rows.sparkSession, n_shards, "length long, n_shards long")
     sharded = rows.join(F.broadcast(by_length), "length").selectExpr(
-        "length", "row", "pmod(xxhash64(row.doc_id, row.piece), n_shards) AS shard"
+        "length", "row", "pmod(xxhash64(row), n_shards) AS shard"
     )
     starts = sharded.groupBy("length", "shard").count()
     starts = starts.selectExpr(

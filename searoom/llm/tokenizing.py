@@ -13,7 +13,7 @@ from searoom.llm.arrays import Words, flat_bytes
 
 _MAX_REMEMBERED_WORDS = 600_000
 _PLAIN_WORD = r"^ [a-zA-ZÀ-ÖØ-öø-ÿ]+[.,]?$"
-_PROBE = "It's 10 o'clock,  Über-café.\n\tWe'll GO, née Éa. x <|endoftext|> é ́"
+_PROBE = "It's 10 o'clock,  Über-café.\n\tWe'll GO, née Éa. x <|endoftext|> e\u0301 \u0301"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
