@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 rows that the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from searoom.llm.decontamination import drop_contaminated
 from searoom.llm.language_id import fit_language_model, keep_identified
 from searoom.llm.line_dedup import drop_repeated_lines
-from searoom.llm.packing import cut_pieces, pack_pieces
+from searoom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from searoom.llm.queries import PACKING_VOCABULARY
 from searoom.llm.simhash import drop_near_duplicates
 from searoom.llm.tokenizing import vocabulary_file
+from searoom.session import build_session
 from searoom.sources.scratch import materialize_steps
 from searoom.sources.tables import read_table
 
@@ -47,9 +49,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
+    """Every piece of every document, with its ids and its place in sequences of 2,048 tokens."""
     pieces = cut_pieces(docs, vocabulary_file(PACKING_VOCABULARY))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(args.local), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
