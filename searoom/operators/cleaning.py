@@ -25,10 +25,14 @@ NO_FIX_DEG = 0.001
 
 
 def parse_number(text: str) -> Column:
-    """Text as a double, or null. A bare cast would also accept forms like ``1d`` and ``0x1p3``."""
-    suspect = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfFxX")
-    java_only = f"({suspect}) AND {text} NOT ILIKE '%inf%'"
-    return F.expr(f"if({java_only}, NULL, try_cast({text} AS DOUBLE))")
+    """Text as a double, or null. A bare cast also takes ``1d``, ``0x1p3``, ``inf`` and tabs."""
+    bare = f"trim({text})"
+    is_decimal = (
+        f"left({bare}, 1) BETWEEN '+' AND '9' AND right({bare}, 1) BETWEEN '.' AND '9'"
+        f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )
+    is_named = f"{bare} IN ('NaN', 'Infinity', '+Infinity', '-Infinity')"
+    return F.expr(f"if({is_decimal} OR {is_named}, try_cast({text} AS DOUBLE), NULL)")
 
 
 def type_reports(raw: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def with_reason(typed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def passing(typed: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The typed reports that fail none of ``rules``."""
-    return with_reason(typed, rules).where("reason IS NULL").drop("reason")
+    # A later join would add the test of the id to just one of several reads that share this scan.
+    return with_reason(typed, rules).where("reason IS NULL AND mmsi IS NOT NULL").drop("reason")
 
 
 def clean_reports(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

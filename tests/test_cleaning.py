@@ -11,7 +11,8 @@ SPOILED = [
     ({"mmsi": f" {A} ", "sog": "0.5"}, None),
     ({"sog": "NaN", "timestamp": "31/12/2021 23:59:59"}, None),
     ({"mmsi": None, "sog": "0"}, "malformed"),
-    ({"latitude": "55,2"}, "malformed"),
+    *(({"latitude": text}, "malformed") for text in ("55,2", "\t55.2", "55.2\n", "inf", "55d")),
+    ({"latitude": " +552e-1 ", "longitude": "14."}, None),
     ({"mmsi": "777777777"}, "bad_mmsi"),
     ({"mmsi": "", "sog": None}, "bad_mmsi,slow"),
     ({"latitude": "NaN"}, "bad_position"),
