@@ -3,4 +3,4 @@
 from searoom.settings import DEFAULTS, Settings
 
 __all__ = ["DEFAULTS", "Settings"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
