@@ -138,7 +138,7 @@ class Store:
             arranged = frame.hint("rebalance", by).sortWithinPartitions(by, *sort)
             arranged.write.parquet(target.path, mode="append", partitionBy=by)
             written = [f"{version}/{part}" for part in target.names() if part.startswith(f"{by}=")]
-        if name in self.working_tables:
+        if name in self.working_tables or not written:
             self._own_versions[name, version] = target
         with self.transaction():
             self._tables[name] = {"schema": frame.schema.jsonValue(), "parts": kept + written}

@@ -1,5 +1,6 @@
 """Sessions and data folders shared by the tests."""
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -54,9 +55,22 @@ def data_dirs(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> di
     return {"sample": sample_root / "sf0.01", "large": sample_root / "sf0.1", "awkward": awkward}
 
 
+@pytest.fixture(scope="session")
+def output_root(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Holds what the queries of ``answers`` store, in a folder per query and data."""
+    return tmp_path_factory.mktemp("outputs")
+
+
+def stores_tables(query: str) -> bool:
+    return "output_dir" in inspect.signature(catalogue()[query]).parameters
+
+
 @pytest.fixture(scope="session")
 def answers(
-    request: pytest.FixtureRequest, session: SparkSession, data_dirs: dict[str, Path]
+    request: pytest.FixtureRequest,
+    session: SparkSession,
+    data_dirs: dict[str, Path],
+    output_root: Path,
 ) -> Iterator[Callable[[str, str], pa.Table]]:
     """Runs the queries of all selected tests that have the parameters ``query`` and ``data``.
 
@@ -67,7 +81,8 @@ def answers(
     spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
 
     def run(query: str, data: str) -> pa.Table:
-        return as_table(catalogue()[query](spark, str(data_dirs[data])))
+        options = {"output_dir": str(output_root / query / data)} if stores_tables(query) else {}
+        return as_table(catalogue()[query](spark, str(data_dirs[data]), **options))
 
     tests = (item.callspec for item in request.session.items if "answer" in item.fixturenames)
     cases = dict.fromkeys((test.params["query"], test.params["data"]) for test in tests)
