@@ -5,8 +5,9 @@ sum is a product over the words, and the lattice of each distinct word of the co
 The pieces are those of an existing vocabulary. Their weights start from its scores and are adapted
 to the training documents by expectation maximisation.
 
-Documents are handled in blocks of a few megabytes, as word numbers. A block sends each of its
-distinct words through the shuffle once, so the commonest word costs one row per block.
+The corpus is read twice: to count its words, and to add up their scores. For that, the commonest
+words go to every task, within a fixed budget of bytes. Only the rarer ones are looked up by a join,
+which so has no hot keys.
 """
 
 import math
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +24,15 @@ from searoom.llm.frames import map_texts
 from searoom.llm.lattice import Lattice, Vocabulary
 from searoom.sources.scratch import materialize, materialize_steps
 
-BLOCK_BYTES = 4 << 20
+COMMON_WORD_BYTES = 12 << 20
 # The vocabulary's own scores weigh as much as this many pieces of training text.
 PRIOR_PIECES = 10_000
 
+_PORTION_BYTES = 4 << 20
 _LATTICE_BYTES = 1 << 17
-_DOCS = "array<struct<doc_id: long, held_out: boolean, n_words: long>>"
-_BLOCK = f"docs {_DOCS}, codes binary, words array<binary>, train_counts array<long>"
-_SCORES = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-    " base_score double, score double"
-)
+_MAX_COMMON_WORD = 64
+# What each token adds to its document.
+_SUMS = ("n_known", "base_score", "score")
 
 
 def score_documents(
@@ -41,7 +41,7 @@ def score_documents(
     held_out: Column,
     em_steps: int = 2,
     smoothing: float = 0.1,
-    block_bytes: int = BLOCK_BYTES,
+    common_word_bytes: int = COMMON_WORD_BYTES,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and give each row's log10 probability.
 
@@ -55,23 +55,16 @@ def score_documents(
     nothing to learn from, the vocabulary's scores stay. Other columns are ignored.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], block_bytes):
-                yield _encode_block(batch[part])
-
     def steps() -> DataFrame:
         is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
         rows = docs.select(F.col("doc_id").cast("long"), is_held_out, "text")
-        blocks = rows.mapInArrow(encode, _BLOCK)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        mentions = blocks.selectExpr(
-            "block", "posexplode(arrays_zip(words, train_counts)) AS (code, entry)"
-        ).selectExpr("block", "code", "entry.words AS word", "entry.train_counts AS n")
-        counts = materialize(mentions.groupBy("word").agg(F.sum("n").alias("count")), "words")
-
-        n_ends = blocks.selectExpr("inline(docs)").where("NOT held_out").count()
+        counted = rows.mapInArrow(_count_words, "word binary, count long, mentions long")
+        sums = (F.sum(name).alias(name) for name in ("count", "mentions"))
+        counts = materialize(counted.groupBy("word").agg(*sums), "words")
+
+        n_ends = rows.where("NOT held_out").count()
         n_words, n_kinds = counts.selectExpr("ifnull(sum(count), 0)", "count_if(count > 0)").first()
+        total = n_words + n_ends + smoothing * (n_kinds + bool(n_ends) + 1)
         weights = vocabulary.log_probabilities
         for _ in range(em_steps):
             weights = _reestimate(vocabulary, weights, counts.where("count > 0"), n_ends)
@@ -79,69 +72,80 @@ def score_documents(
         def likelihoods(words: pa.Array) -> tuple[np.ndarray]:
             return (Lattice(vocabulary, as_bytes(words)).log_likelihoods(weights),)
 
-        likelihood = map_texts("word", lambda: likelihoods, "log double", _LATTICE_BYTES)["log"]
-        lexicon = materialize(counts.withColumn("log", likelihood), "lexicon")
-        answers = mentions.join(lexicon, "word").select("block", "code", "count", "log")
-        n_tokens = n_words + n_ends
-        total = n_tokens + smoothing * (n_kinds + bool(n_ends) + 1)
-
-        def add_up(block: pa.Table, words: pa.Table) -> pa.Table:
-            words = words.sort_by("code")
-            count = np.append(words["count"].to_numpy(), n_ends)
-            log = np.append(words["log"].to_numpy(), weights[-1])
-            base = np.log10((count + smoothing) / total)
-            return _score_block(block, count > 0, base, log / math.log(10), n_tokens)
+        def token_values(count: Column, log: Column) -> dict[str, Column]:
+            values = F.sign(count), F.log10((count + smoothing) / total), log / math.log(10)
+            return dict(zip(_SUMS, values, strict=True))
 
-        by_block = blocks.selectExpr("block + 0 AS number", "docs", "codes").groupBy("number")
-        return by_block.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
+        likelihood = map_texts("word", lambda: likelihoods, "log double", _LATTICE_BYTES)["log"]
+        lexicon = counts.withColumns(token_values(F.col("count"), likelihood))
+        end = token_values(F.lit(n_ends), F.lit(weights[-1]))
+        return _add_up(rows, materialize(lexicon, "lexicon"), common_word_bytes).select(
+            "doc_id",
+            "held_out",
+            (F.col("n_words") + 1).alias("n_tokens"),
+            (F.col("n_known") + end["n_known"]).cast("long").alias("n_known"),
+            F.lit(n_words + n_ends).cast("long").alias("train_tokens"),
+            *((F.col(name) + end[name]).alias(name) for name in ("base_score", "score")),
+        )
 
     return materialize_steps(docs.sparkSession, steps, "scores")
 
 
-def _encode_block(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for some documents: their words as numbers, and each word's count in training."""
-    words = Words.of(rows["text"])
-    codes, distinct = words.encoded()
-    trains = np.repeat(~np.asarray(rows["held_out"]), words.counts)
-    docs = pa.StructArray.from_arrays(
-        [rows["doc_id"], rows["held_out"], words.counts], ["doc_id", "held_out", "n_words"]
-    )
-
-    def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
-    return pa.record_batch(
-        {
-            "docs": one_list(docs),
-            "codes": [codes.astype("<i4").tobytes()],
-            "words": one_list(distinct.cast(pa.binary())),
-            "train_counts": one_list(np.bincount(codes[trains], minlength=len(distinct))),
-        }
-    )
-
-
-def _score_block(
-    block: pa.Table, is_known: np.ndarray, base: np.ndarray, score: np.ndarray, n_train: int
-) -> pa.Table:
-    """Add up per document the values of its words. The last value is that of the end."""
-    doc_id, held_out, n_words = block["docs"][0].values.flatten()
-    codes = np.frombuffer(block["codes"][0].as_buffer(), "<i4")
-    owner = owners(n_words.to_numpy())
-
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values[codes], len(doc_id)) + values[-1]
-
-    return pa.table(
-        {
-            "doc_id": doc_id,
-            "held_out": held_out,
-            "n_tokens": n_words.to_numpy() + 1,
-            "n_known": summed(is_known).astype(np.int64),
-            "train_tokens": np.full(len(doc_id), n_train),
-            "base_score": summed(base),
-            "score": summed(score),
-        }
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        for part in text_portions(batch["text"], _PORTION_BYTES):
+            yield batch[part], Words.of(batch["text"][part])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per portion and distinct word, its ``count`` in training and its ``mentions`` in all."""
+    for rows, words in _portions(batches):
+        codes, distinct = words.encoded()
+        trains = np.repeat(~np.asarray(rows["held_out"]), words.counts)
+        counts = (np.bincount(some, minlength=len(distinct)) for some in (codes[trains], codes))
+        yield pa.record_batch([distinct.cast(pa.binary()), *counts], ["word", "count", "mentions"])
+
+
+def _common_words(lexicon: DataFrame, max_bytes: int) -> pa.Table:
+    """The most mentioned words with their values, as far as they fit into ``max_bytes``."""
+    short = lexicon.where(F.length("word") <= _MAX_COMMON_WORD)
+    level = F.floor(4 * F.log2("mentions"))
+    sizes = short.groupBy(level).agg(F.sum(F.length("word") + 8 * len(_SUMS))).collect()
+    levels, n_bytes = np.array(sorted(sizes, reverse=True), np.int64).reshape(-1, 2).T
+    fitting = levels[n_bytes.cumsum() <= max_bytes].tolist()
+    return short.where(level.isin(fitting)).select("word", *_SUMS).toArrow()
+
+
+def _add_up(rows: DataFrame, lexicon: DataFrame, common_word_bytes: int) -> DataFrame:
+    """Each row's ``n_words`` and the sums of their values in the lexicon."""
+    common = _common_words(lexicon, common_word_bytes)
+
+    def add_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spellings = common["word"].cast(pa.large_binary())
+        values = {name: np.append(common[name].to_numpy(), 0.0) for name in _SUMS}
+        for portion, words in _portions(batches):
+            codes, distinct = words.encoded()
+            places = pc.index_in(distinct, spellings).fill_null(-1).to_numpy()[codes]
+            owner, rare = owners(words.counts), np.flatnonzero(places < 0)
+            sums = [np.bincount(owner, values[name][places], len(portion)) for name in _SUMS]
+            rare_words = pa.ListArray.from_arrays(
+                np.searchsorted(rare, words.text_starts).astype(np.int32),
+                distinct.take(codes[rare]).cast(pa.binary()),
+            )
+            columns = [*portion.columns[:2], words.counts, rare_words, *np.array(sums, float)]
+            yield pa.record_batch(columns, ["doc_id", "held_out", "n_words", "rare", *_SUMS])
+
+    schema = "doc_id long, held_out boolean, n_words long, rare array<binary>"
+    begun = rows.mapInArrow(add_common, schema + "".join(f", {name} double" for name in _SUMS))
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()), "begun")
+    rest = (
+        begun.select("row", F.explode("rare").alias("word"))
+        .join(lexicon, "word")
+        .groupBy("row")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("rest"))
     )
+    totals = {name: F.col(name) + F.zeroifnull(f"rest.{name}") for name in _SUMS}
+    return begun.join(rest, "row", "left").withColumns(totals)
 
 
 def _reestimate(

@@ -40,8 +40,10 @@ def test_the_recursions_equal_listing_all_segmentations(words):
     np.testing.assert_allclose(lattice.expected_counts(LOGS, np.arange(len(words)) + 1), uses)
 
 
-@pytest.mark.parametrize("held_out", ["doc_id % 3 = 0", "true"])
-def test_scores_equal_plain_counting_in_any_blocks(spark, held_out):
+@pytest.mark.parametrize(
+    ("held_out", "n_bytes"), [("doc_id % 3 = 0", 10**6), ("doc_id % 3 = 0", 2_000), ("true", 0)]
+)
+def test_scores_equal_plain_counting_however_many_words_are_common(spark, held_out, n_bytes):
     rng = random.Random(13)
     docs = [*((n, prose(rng, 5 * n).title()) for n in range(30)), (31, "ka" * 3_000), *ODD_ROWS]
     split = [
@@ -63,7 +65,7 @@ def test_scores_equal_plain_counting_in_any_blocks(spark, held_out):
         for doc_id, is_held_out, tokens in split
     ]
     frame = with_clashing_columns(docs_frame(spark, docs))
-    scored = score_documents(frame, VOCABULARY, F.expr(held_out), em_steps=0, block_bytes=500)
+    scored = score_documents(frame, VOCABULARY, F.expr(held_out), 0, common_word_bytes=n_bytes)
     assert rows(scored, "*") == [pytest.approx(row) for row in in_order(wanted)]
 
 
