@@ -64,11 +64,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each is written to the shared folder and read again, and removed once the next is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return materialize_steps(spark, lambda: stage(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
