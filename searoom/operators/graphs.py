@@ -20,7 +20,7 @@ _RELATIVE_RESIDUAL = (
 )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, gather_by: str = "graph") -> DataFrame:
     """Label the nodes of many graphs at once.
 
     ``edges`` has the bigints ``graph``, ``src`` and ``dst`` and is read twice. The result has
@@ -29,11 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step, tasks merge what is linked within each batch of edges, and the graph is contracted
     to the merged nodes. Nodes merge in a fresh hashed order, so even a long chain shrinks by a
-    constant factor per step, and a graph that fits in a batch is done in one.
+    constant factor per step, and a graph that fits in a batch is done in one. Batches gather edges
+    by the column ``gather_by``, for which a single large graph should take ``src``.
     """
     labels = None
     for step in count():
-        merged = materialize(_merge_linked(edges, seed=step), "merged")
+        merged = materialize(_merge_linked(edges, gather_by, seed=step), "merged")
         if labels is None:
             labels = merged
         else:
@@ -50,7 +51,7 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _merge_linked(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_linked(edges: DataFrame, gather_by: str, seed: int) -> DataFrame:
     """For each node, the first in hashed order of the nodes that some batch links it to."""
 
     def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +66,7 @@ def _merge_linked(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch(columns, names=["graph", "node", "rank", "lowest"])
 
     return (
-        edges.hint("rebalance", "graph")
+        edges.hint("rebalance", gather_by)
         .sortWithinPartitions("graph", "src")
         .selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("src", "dst")))
         .mapInArrow(within_batches, "graph long, node long, rank long, lowest long")
