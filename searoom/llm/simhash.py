@@ -81,7 +81,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows:
         copies = materialize(copies, "copies")
         nodes = copies.where("who = first")
         links = spanning_links(nodes, max_distance, block_rows).selectExpr("0L AS graph", "*")
-        labels = connected_components(materialize(links, "links"))
+        labels = connected_components(materialize(links, "links"), gather_by="src")
         linked = nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
         led = with_group_minimum(materialize(linked, "linked"), ["component"], "who", "leader")
         # A linked fingerprint's leader joins its copies as one more row, and wins their minimum.
