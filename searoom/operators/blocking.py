@@ -17,8 +17,9 @@ from searoom.sources.scratch import materialize
 
 # A block with more rows than this is compared in shards of about this size.
 ROWS_PER_SHARD = 2_000
-# A block is this many times as wide as the distance sought; few rows then reach into the next.
-_BLOCK_WIDTHS = 10
+# A block is this many times as wide as the distance sought. Narrower blocks save few comparisons
+# for the many more rows that reach into the next.
+_BLOCK_WIDTHS = 5
 
 
 @dataclass(frozen=True)
