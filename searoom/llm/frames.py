@@ -71,22 +71,26 @@ def map_texts(
     return F.arrow_udf(over_texts, spark_type)(text)
 
 
+def draw() -> Column:
+    """A number from 0 to 1 that depends on nothing but the ``text``."""
+    return (F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) / _HASH_RANGE).alias("draw")
+
+
 def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows of ``text`` and ``label``, in equal shares per label.
+    """At most ``max_rows`` distinct rows in equal shares per ``label``, by the least ``draw``.
 
-    Rows are chosen by the hash of their text, so the sample does not depend on their order, and
-    copies of a text count once. Rows with a null are left out.
+    The sample so does not depend on the order of the rows, and copies of a text count once. Rows
+    with a null are left out.
     """
-    draw = F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    rows = labelled.select("text", "label").dropna().withColumn("draw", draw)
+    rows = labelled.dropna()
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).take(MAX_LABELS + 1)
     if len(sizes) > min(MAX_LABELS, max_rows):
         raise ValueError(f"there are more than {min(MAX_LABELS, max_rows)} different labels")
     if not sizes:
-        return rows.drop("draw")
+        return rows
     quota = max_rows // len(sizes)
     # Thinning first leaves little more than the quota of each label to be shuffled and ranked.
     rates = [F.lit(value) for label, size in sizes for value in (label, (1.3 * quota + 20) / size)]
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     thinned = rows.where(F.col("draw") < F.create_map(*rates)[F.col("label")]).distinct()
-    return thinned.withColumn("place", place).where(f"place <= {quota}").select("text", "label")
+    return thinned.withColumn("place", place).where(f"place <= {quota}").drop("place")

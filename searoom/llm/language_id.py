@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.byte_cnn import ByteCnn, byte_windows
-from searoom.llm.frames import balanced_sample, map_texts, with_fields
+from searoom.llm.frames import balanced_sample, draw, map_texts, with_fields
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -51,9 +51,10 @@ def fit_language_model(
     The network is fitted in this process to a bounded sample: at most ``max_rows`` texts in equal
     shares per language, and of each 400 characters from a place that its hash picks.
     """
-    usable = labelled.where(F.col("text").rlike(LETTER)).selectExpr("text", "lang AS label")
+    usable = labelled.where(F.col("text").rlike(LETTER))
+    drawn = usable.select("text", draw(), F.col("lang").alias("label"))
     start = f"1 + pmod(hash(text), greatest(length(text) - {EXCERPT_CHARS}, 1))"
-    excerpts = balanced_sample(usable, max_rows).selectExpr(
+    excerpts = balanced_sample(drawn, max_rows).selectExpr(
         "label", f"substr(text, {start}, {EXCERPT_CHARS}) AS text"
     )
     sample = excerpts.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])

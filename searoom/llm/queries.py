@@ -100,8 +100,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, as learned from three quarters of the labels."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.arrays import NOT_ALPHANUMERIC, Words, mix, owners
-from searoom.llm.frames import TextKernel, balanced_sample, map_texts, with_fields
+from searoom.llm.frames import TextKernel, balanced_sample, draw, map_texts, with_fields
+from searoom.sources.scratch import materialize, scratch_scope
 
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 6
@@ -44,19 +45,25 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, max_rows: int = 4_000, max_bytes: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_bytes: int = 20_000
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (1 or 0), ignoring rows with a null.
+    """Learn from the ``text`` of each ``doc_id`` that ``labels`` calls ``toxic`` (1) or not (0).
 
     The fit runs in this process, on a bounded sample: at most ``max_rows`` whole texts of up to
     ``max_bytes``, half of them toxic. Savings are calibrated on texts that the dictionaries have
     not seen, and to the share of toxic ones among all labelled rows. Without texts of both kinds,
-    every text gets that share as its score.
+    every text gets that share as its score. Null texts and labels are ignored.
     """
-    rows = labelled.selectExpr("text", "toxic <> 0 AS label").dropna()
-    n_toxic, n_rows = rows.agg(F.count_if("label"), F.count("*")).first()
+    # The sample is drawn among the texts' hashes, so that only its own texts are ever shuffled.
+    drawn = docs.where("text IS NOT NULL").select("doc_id", "text", draw())
+    narrow = drawn.selectExpr("doc_id", "draw", f"octet_length(text) <= {max_bytes} AS fits")
+    with scratch_scope():
+        verdicts = labels.selectExpr("doc_id", "toxic <> 0 AS label").dropna()
+        rows = materialize(narrow.join(verdicts, "doc_id"), "labelled")
+        n_toxic, n_rows = rows.agg(F.count_if("label"), F.count("*")).first()
+        chosen = F.broadcast(balanced_sample(rows.where("fits").select("draw", "label"), max_rows))
+        sample = drawn.join(chosen, "draw").select("text", "label").distinct().toArrow()
     prior = (n_toxic + 0.1) / (n_rows + 1)
-    sample = balanced_sample(rows.where(F.octet_length("text") <= max_bytes), max_rows).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool)
     if min(is_toxic.sum(), (~is_toxic).sum()) < _CALIBRATION_FOLDS:

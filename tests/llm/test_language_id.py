@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from searoom.llm.byte_cnn import ByteCnn, byte_windows
-from searoom.llm.frames import balanced_sample
+from searoom.llm.frames import balanced_sample, draw
 from searoom.llm.language_id import fit_language_model, identify_language, keep_identified
 from searoom.sources.tables import literal_frame
 from tests.building import rows
@@ -76,6 +76,7 @@ def test_without_labels_no_language_is_known_and_no_prose_rejected(spark):
 
 def test_the_sample_is_bounded_balanced_and_blind_to_copies_and_order(spark):
     texts = spark.range(9_000).selectExpr("string(if(id < 3000, 0, id)) text", "id > 8990 label")
+    texts = texts.select("*", draw())
     sample = rows(balanced_sample(texts, 100), "label", "text")
     assert [label for label, _ in sample] == [False] * 50 + [True] * 9 and len(set(sample)) == 59
     assert rows(balanced_sample(texts.repartition(3), 100), "label", "text") == sample

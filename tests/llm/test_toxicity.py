@@ -18,8 +18,10 @@ def text(rng, is_toxic):
     return " ".join(words)
 
 
-def labelled_frame(spark, labelled):
-    return with_clashing_columns(literal_frame(spark, labelled, "text string, toxic int"))
+def fit(spark, labelled):
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(labelled)]
+    frame = literal_frame(spark, numbered, "doc_id long, text string, toxic int").coalesce(2)
+    return fit_toxicity_model(with_clashing_columns(frame), frame.drop("text"))
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def model(spark):
     labelled = [(text(rng, n % 6 == 0), int(n % 6 == 0)) for n in range(360)]
     near_copies = [(f"{n} harmless lighthouse keeper, you dorbyx", 1) for n in range(20)]
     odd = [(None, 1), ("x", None)]
-    return fit_toxicity_model(labelled_frame(spark, labelled + near_copies + odd))
+    return fit(spark, labelled + near_copies + odd)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -51,7 +53,7 @@ def test_insults_count_at_the_end_of_a_long_text_and_odd_rows_are_harmless(spark
     "labelled", [[], [("fine", 0)] * 9, [(sign * n, n % 2) for sign in " .!" for n in (1, 2)]]
 )
 def test_with_nothing_to_learn_from_all_score_alike(spark, labelled):
-    ignorant = fit_toxicity_model(labelled_frame(spark, labelled))
+    ignorant = fit(spark, labelled)
     scored = score_toxicity(docs_frame(spark, ODD_ROWS), ignorant)
     ((score,),) = set(rows(scored, "round(score, 9)"))
     assert 0 < score < 0.5
