@@ -5,7 +5,6 @@ rows that the stage before it kept. All but the last return the columns that the
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
