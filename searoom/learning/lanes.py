@@ -6,7 +6,7 @@ votes than is usual anywhere, and more than for the axes beside it. Looking alon
 the holes of a thin lane and ignores a busy spot that leads nowhere.
 
 Flows of touching cells with nearly the same axis form a *lane*, which may bend, and which runs on
-through any other. A *junction* is where the cells of two or more lanes coincide.
+through any other. A *junction* is a patch of cells that two lanes have in common.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import distance_km, plane_position
 from searoom.operators.graphs import connected_components
-from searoom.operators.networks import touching_cells, with_region
+from searoom.operators.networks import touching_cells
 from searoom.operators.traffic import CELL
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -26,6 +26,7 @@ from searoom.sources.store import Store
 # Axes are counted in sectors that overlap by half, so that no flow is split between two.
 _SECTORS = 18
 _STEP_DEG = 180 / _SECTORS
+_CELL_NUMBER = f"(grid_x * {2**24}L + grid_y)"
 # Doubling the angles makes axes of 1 and 179 degrees average to 0.
 _MEAN_AXIS = (
     "pmod(degrees(atan2(sum(sin(radians(2 * axis_deg))) {0}, sum(cos(radians(2 * axis_deg))) {0}))"
@@ -42,7 +43,9 @@ class LaneRules:
     look_km: float = 12.0
     # A flow has at least this many vessels per cell, and this multiple of the mean of all axes.
     min_vessels: float = 1.5
-    min_traffic: float = 2.2
+    min_traffic: float = 3.0
+    # It also has this multiple of the votes of some axis 20 or 30 degrees off.
+    min_contrast: float = 2.2
     # A shorter string of flows is a coincidence rather than a lane.
     min_length_km: float = 30.0
     # By how much a course may differ from a lane's axis and still follow it.
@@ -52,19 +55,16 @@ class LaneRules:
 def network_cells(
     moves: DataFrame, rules: LaneRules = LaneRules(), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each cell of each ``lane`` with its ``axis_deg`` and its ``junction``, if it has one.
+    """Each cell of each ``lane`` with its ``axis_deg`` and the lane's ``junctions`` there.
 
     Lanes and junctions are named after their westernmost cells. The size of the sea bounds all
     frames after the votes.
     """
     votes = materialize(_count_votes(moves, rules, settings), "votes")
     lanes = materialize(_lanes(materialize(_flows(votes, rules), "flows"), rules), "lanes")
-    shared = lanes.groupBy(*CELL).agg(F.collect_set("lane").alias("lanes")).where("size(lanes) > 1")
-    same_two_lanes = "size(array_intersect(lanes_a, lanes_b)) > 1"
-    regions = with_region(materialize(shared, "shared"), same_two_lanes)
-    name = F.min_by(F.concat_ws(":", F.lit("junction"), *CELL), F.struct(*CELL))
-    junctions = regions.select(*CELL, name.over(Window.partitionBy("region")).alias("junction"))
-    return lanes.join(junctions, list(CELL), "left").withColumns(_centre(rules, settings))
+    at_junctions = _junctions(lanes).groupBy("lane", *CELL)
+    junctions = at_junctions.agg(F.sort_array(F.collect_list("junction")).alias("junctions"))
+    return lanes.join(junctions, ["lane", *CELL], "left").withColumns(_centre(rules, settings))
 
 
 def learn_network(
@@ -77,9 +77,11 @@ def learn_network(
     """
     with store.transaction():
         cells = store.replace("cells", network_cells(moves, rules, settings))
-        links = store.replace("links", cells.select("junction", "lane").dropna().distinct())
-        kinds = "stack(2, 'lane', lane, 'junction', junction) AS (kind, element)"
-        members = cells.selectExpr("*", kinds).dropna(subset="element")
+        crossing = cells.withColumn("junction", F.explode("junctions"))
+        links = store.replace("links", crossing.select("junction", "lane").distinct())
+        members = cells.selectExpr("*", "lane AS element", "'lane' AS kind").union(
+            crossing.withColumn("kind", F.lit("junction"))
+        )
         elements = members.groupBy("element", "kind").agg(
             F.count_distinct(*CELL).alias("n_cells"),
             F.expr("avg(lat) AS lat"),
@@ -121,9 +123,10 @@ def with_setting(
         ELSE 'off_route'
     END"""
     lanes = F.expr("sort_array(collect_list(struct(lane, axis_deg))) AS lanes")
+    junction = F.expr("min(junctions[0]) AS junction")
     return (
         encounters.withColumns(_cell("collision_lat", "collision_lon", rules, settings))
-        .join(cells.groupBy(*CELL, "junction").agg(lanes), list(CELL), "left")
+        .join(cells.groupBy(*CELL).agg(lanes, junction), list(CELL), "left")
         .withColumn("followed", F.expr(f"get(filter(lanes, l -> {both_follow}), 0).lane"))
         .selectExpr(
             *encounters.columns,
@@ -189,14 +192,14 @@ def _flows(votes: DataFrame, rules: LaneRules) -> DataFrame:
         supported.withColumn("axes", F.map_from_entries(axes))
         .where(f"support >= {enough}D")
         .where(f"forall(array(-2, -1, 1, 2), turn -> along >= {beside})")
-        .where(f"exists(array(-3, -2, 2, 3), turn -> along >= {rules.min_traffic}D * {beside})")
+        .where(f"exists(array(-3, -2, 2, 3), turn -> along >= {rules.min_contrast}D * {beside})")
         .select(*CELL, "sector", "n_vessels")
     )
 
 
 def _lanes(flows: DataFrame, rules: LaneRules) -> DataFrame:
     """The cells of every string of flows that is long enough, with its name as ``lane``."""
-    nodes = flows.selectExpr("*", f"(grid_x * {2**24}L + grid_y) * {_SECTORS} + sector AS node")
+    nodes = flows.selectExpr("*", f"{_CELL_NUMBER} * {_SECTORS} + sector AS node")
     in_line = touching_cells(nodes).where(f"pmod(sector_a - sector_b, {_SECTORS}) <= 1")
     edges = in_line.selectExpr("0L AS graph", "node_a AS src", "node_b AS dst")
     whole = Window.partitionBy("component")
@@ -212,6 +215,26 @@ def _lanes(flows: DataFrame, rules: LaneRules) -> DataFrame:
     )
 
 
+def _junctions(lanes: DataFrame) -> DataFrame:
+    """The cells of each ``junction``, once for either ``lane`` of it."""
+    shared = (
+        lanes.join(lanes.select(*CELL, F.col("lane").alias("other")), list(CELL))
+        .where("lane < other")
+        .selectExpr(*CELL, "lane", "other", "xxhash64(lane, other) graph", f"{_CELL_NUMBER} node")
+    )
+    edges = touching_cells(shared).where("graph_a = graph_b")
+    edges = edges.selectExpr("graph_a AS graph", "node_a AS src", "node_b AS dst")
+    patch = Window.partitionBy("graph", "component")
+    corner = F.min_by(F.concat_ws(":", *CELL), "node").over(patch)
+    number = F.dense_rank().over(Window.partitionBy("corner").orderBy("lane", "other"))
+    return (
+        shared.join(connected_components(materialize(edges, "edges")), ["graph", "node"])
+        .withColumn("corner", corner)
+        .withColumn("junction", F.concat_ws(":", F.lit("junction"), "corner", number))
+        .selectExpr(*CELL, "junction", "explode(array(lane, other)) AS lane")
+    )
+
+
 def _lane_shapes(cells: DataFrame, rules: LaneRules) -> DataFrame:
     """Each lane's line through the middles of its stretches, which follow its mean axis."""
     along = "grid_x * sin(radians(mean_axis)) + grid_y * cos(radians(mean_axis))"
