@@ -80,9 +80,9 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows in equal shares per ``label``, by the least ``draw``.
 
     The sample so does not depend on the order of the rows, and copies of a text count once. Rows
-    with a null are left out.
+    without a label are left out.
     """
-    rows = labelled.dropna()
+    rows = labelled.dropna(subset="label")
     sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).take(MAX_LABELS + 1)
     if len(sizes) > min(MAX_LABELS, max_rows):
         raise ValueError(f"there are more than {min(MAX_LABELS, max_rows)} different labels")

@@ -51,13 +51,11 @@ def fit_language_model(
     The network is fitted in this process to a bounded sample: at most ``max_rows`` texts in equal
     shares per language, and of each 400 characters from a place that its hash picks.
     """
-    usable = labelled.where(F.col("text").rlike(LETTER))
-    drawn = usable.select("text", draw(), F.col("lang").alias("label"))
+    usable = labelled.where(F.col("text").rlike(LETTER)).select("text", "lang", draw())
     start = f"1 + pmod(hash(text), greatest(length(text) - {EXCERPT_CHARS}, 1))"
-    excerpts = balanced_sample(drawn, max_rows).selectExpr(
-        "label", f"substr(text, {start}, {EXCERPT_CHARS}) AS text"
-    )
-    sample = excerpts.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
+    excerpt = f"substr(text, {start}, {EXCERPT_CHARS}) AS text"
+    sample = balanced_sample(usable.selectExpr("lang AS label", "draw", excerpt), max_rows)
+    sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     if not sample.num_rows:
         return LanguageModel()
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
