@@ -67,6 +67,8 @@ def map_texts(
                 results = zip(kernel(texts[portion]), arrow_fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        # Workers are reused, and would else keep their peak of memory for the next operator.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, spark_type)(text)
 

@@ -48,7 +48,7 @@ def cut_pieces(
 
         return kernel
 
-    pieces = map_texts("text", make_kernel, "pieces array<binary>", portion_bytes=8 << 20)["pieces"]
+    pieces = map_texts("text", make_kernel, "pieces array<binary>")["pieces"]
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",
