@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import select_with_timestamps
@@ -27,16 +27,12 @@ def map_tracks(
 ) -> DataFrame:
     """Both vessels' reports around each encounter, numbered and in Web Mercator metres.
 
-    ``ids`` are the columns that tell encounters apart. The numbering sorts one vessel's distinct
-    pings of one window, and repeats are restored afterwards.
+    ``ids`` are the columns that tell encounters apart. Distinct pings are numbered, and repeats
+    are restored afterwards.
     """
     named = encounters.select(*dict.fromkeys((*ids, *WINDOW_KEY)), "name_a", "name_b")
-    track = Window.partitionBy(*ids, "mmsi")
-    so_far = track.orderBy(*TRACK_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    pings = window_pings(named, tracks, settings).withColumns(
+    pings = _with_places(window_pings(named, tracks, settings), [*ids, "mmsi"]).withColumns(
         {
-            "n_before": F.sum("copies").over(so_far) - F.col("copies"),
-            "n_in_track": F.sum("copies").over(track),
             "vessel_label": label(F.expr("if(side = 'a', name_a, name_b)")),
             "x_m": mercator_x("lon"),
             "y_m": mercator_y("lat"),
@@ -54,6 +50,41 @@ def map_tracks(
     )
 
 
+def _with_places(pings: DataFrame, track: Sequence[str]) -> DataFrame:
+    """Add how many reports a ping's track has in all, ``n_in_track``, and ``n_before`` the ping.
+
+    Only the first ping of each second meets the rest of its track, and brings the counts back to
+    the others. A vessel that floods a window so reaches no task with more than one of its seconds.
+    """
+    second = Window.partitionBy(*track, "t")
+    firsts = Window.partitionBy(*track, "stays_at")
+
+    def total_before(amount: str, ordered: WindowSpec) -> Column:
+        return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
+
+    def of_first(name: str) -> Column:
+        return F.min_by(name, "n_ahead").over(second)
+
+    in_second = {
+        "n_ahead": total_before("copies", second.orderBy(*TRACK_ORDER)),
+        "n_in_second": F.sum("copies").over(second),
+    }
+    in_track = {
+        "n_before": total_before("n_in_second", firsts.orderBy("t")),
+        "n_in_track": F.sum("n_in_second").over(firsts),
+    }
+    handed_on = {
+        "n_before": of_first("n_before") + F.col("n_ahead"),
+        "n_in_track": of_first("n_in_track"),
+    }
+    return (
+        pings.withColumns(in_second)
+        .withColumn("stays_at", F.expr("if(n_ahead > 0, t, NULL)"))
+        .withColumns(in_track)
+        .withColumns(handed_on)
+    )
+
+
 def map_frames(
     encounters: DataFrame, tracks: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
