@@ -20,6 +20,8 @@ ROWS_PER_SHARD = 2_000
 # A block is this many times as wide as the distance sought. Narrower blocks save few comparisons
 # for the many more rows that reach into the next.
 _BLOCK_WIDTHS = 5
+# Even thin traffic has a block with several vessels for about this many rows.
+_ROWS_PER_SHARED_BLOCK = 30
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,10 @@ def candidate_pairs(
     Result columns end in ``_a`` and ``_b``. ``rows`` is read at least twice.
     """
     placed = _in_blocks(rows, extents, same)
-    busy = materialize(_busy_blocks(placed, rows_per_shard), "blocks")
+    lists_shared = rows.count() <= _ROWS_PER_SHARED_BLOCK * planning.MAX_BROADCAST_ROWS
+    busy = materialize(_busy_blocks(placed, rows_per_shard, lists_shared), "blocks")
     n_busy, most_rows = busy.selectExpr("count(*)", "coalesce(max(n_rows), 0)").first()
-    if n_busy <= planning.MAX_BROADCAST_ROWS:
+    if lists_shared and n_busy <= planning.MAX_BROADCAST_ROWS:
         # At open sea most rows are alone in their blocks and need not be shuffled at all.
         placed = placed.join(F.broadcast(busy), "_block", "semi")
     meet_here = "_guest_a & _guest_b = 0"
@@ -89,12 +92,15 @@ def _in_blocks(rows: DataFrame, extents: Sequence[Extent], same: Sequence[str])
     )
 
 
-def _busy_blocks(placed: DataFrame, rows_per_shard: int) -> DataFrame:
-    """The blocks that hold several vessels or are crowded, with their ``n_rows``."""
-    several_vessels = F.expr("min(xxhash64(mmsi)) < max(xxhash64(mmsi)) AS is_shared")
+def _busy_blocks(placed: DataFrame, rows_per_shard: int, lists_shared: bool) -> DataFrame:
+    """The crowded blocks with their ``n_rows`` and, if asked for, all that hold several vessels.
+
+    The latter are of use only while they are few enough to broadcast.
+    """
+    several_vessels = "min(xxhash64(mmsi)) < max(xxhash64(mmsi))" if lists_shared else "false"
     return (
         placed.groupBy("_block")
-        .agg(F.expr("count(*) AS n_rows"), several_vessels)
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"{several_vessels} AS is_shared"))
         .where(f"is_shared OR n_rows > {rows_per_shard}")
     )
 
