@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.operators import kernels
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import RollingTable, materialize
 
 LINKS_PER_SHARD = 100_000
 _STEPS_BETWEEN_CHECKS = 5
@@ -32,17 +32,15 @@ def connected_components(edges: DataFrame, gather_by: str = "graph") -> DataFram
     constant factor per step, and a graph that fits in a batch is done in one. Batches gather edges
     by the column ``gather_by``, for which a single large graph should take ``src``.
     """
-    labels = None
-    for step in count():
-        merged = materialize(_merge_linked(edges, gather_by, seed=step), "merged")
-        if labels is None:
-            labels = merged
-        else:
-            labels = materialize(_relabel(labels, "component", merged), "labels")
+    merge_table, label_table, edge_table = map(RollingTable, ("merged", "labels", "edges"))
+    labels = merged = label_table.replace(_merge_linked(edges, gather_by, seed=0))
+    for step in count(1):
         contracted = _relabel(_relabel(edges, "src", merged), "dst", merged).where("src <> dst")
-        edges = materialize(contracted.distinct(), "edges")
+        edges = edge_table.replace(contracted.distinct())
         if edges.isEmpty():
             return labels
+        merged = merge_table.replace(_merge_linked(edges, gather_by, seed=step))
+        labels = label_table.replace(_relabel(labels, "component", merged))
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -103,6 +101,7 @@ def page_rank(
         F.expr(f"max({name}) FILTER (WHERE is_own) AS own_{name}")
         for name in ("degree", "rank", "checked")
     ]
+    rank_table = RollingTable("ranks")
     for step, weight in enumerate(_chebyshev_weights(damping), start=1):
         ranks = (
             ranks.selectExpr("*", f"explode(sequence(0, {n_shards} - 1)) AS shard")
@@ -118,7 +117,7 @@ def page_rank(
             )
         )
         if step % _STEPS_BETWEEN_CHECKS == 0:
-            ranks = materialize(ranks, "ranks")
+            ranks = rank_table.replace(ranks)
             n_nodes, residual = ranks.selectExpr("count(*)", _RELATIVE_RESIDUAL).first()
             if not n_nodes or residual <= tolerance * (1 - damping):
                 return ranks.selectExpr("node", "degree", f"checked / {max(n_nodes, 1)} AS rank")

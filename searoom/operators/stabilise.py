@@ -17,7 +17,7 @@ from searoom.operators.copies import collapse_copies
 from searoom.operators.legs import FIX
 from searoom.operators.sequences import sweep_groups, with_neighbours, with_running_total
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import RollingTable
 
 MAX_RUN_PER_TASK = 500_000
 
@@ -36,8 +36,9 @@ def spikes_until_stable(
     """
     fixes = collapse_copies(pings, ["mmsi", *FIX])
     removals = []
+    loose_table, removal_table = RollingTable("loose"), RollingTable("removals")
     for pass_no in count(1):
-        loose = _loose_runs(fixes, settings)
+        loose = _loose_runs(fixes, settings, loose_table)
         oversized = loose.groupBy(*_RUN).count().where(F.col("count") > max_run).select(*_RUN)
         if oversized.isEmpty():
             removals.append(_settle_in_tasks(loose, pass_no, settings))
@@ -49,7 +50,7 @@ def spikes_until_stable(
         if caught.isEmpty():
             break
         removals.append(caught.selectExpr("mmsi", *FIX, f"{pass_no} AS pass_no", "spike_kind"))
-        removals = [materialize(reduce(DataFrame.unionByName, removals), "removals")]
+        removals = [removal_table.replace(reduce(DataFrame.unionByName, removals))]
         fixes = _survivors_between_anchors(long_runs)
     return reduce(DataFrame.unionByName, removals)
 
@@ -59,13 +60,12 @@ def without_spikes(pings: DataFrame, removed: DataFrame) -> DataFrame:
     return pings.join(removed.select("mmsi", "t"), ["mmsi", "t"], "anti")
 
 
-def _loose_runs(fixes: DataFrame, settings: Settings) -> DataFrame:
+def _loose_runs(fixes: DataFrame, settings: Settings, table: RollingTable) -> DataFrame:
     """The loose pings with their adjacent fixes, this pass's verdict and their ``run_no``."""
-    loose = materialize(
+    loose = table.replace(
         spikes.with_spike_kind(legs.with_adjacent_fixes(fixes, order=FIX), settings)
         .where(spikes.is_loose(settings))
-        .selectExpr("mmsi", *FIX, *_ADJACENT, "spike_kind", "t AS loose_t"),
-        "loose",
+        .selectExpr("mmsi", *FIX, *_ADJACENT, "spike_kind", "t AS loose_t")
     )
     chained = with_neighbours(loose, ["mmsi"], ["loose_t"]).selectExpr(
         *loose.columns,
@@ -73,7 +73,7 @@ def _loose_runs(fixes: DataFrame, settings: Settings) -> DataFrame:
         "(next_t = next_loose_t) IS NOT TRUE AS closes_run",
     )
     numbered = with_running_total(chained, ["mmsi"], ["t"], F.expr("int(opens_run)"), "run_no")
-    return materialize(numbered, "runs")
+    return table.replace(numbered)
 
 
 def _with_anchors(loose: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from searoom.operators.legs import FIX
 from searoom.operators.sequences import Totals, as_spans, sweep_groups, with_running_total
 from searoom.operators.tracks import GAP_SEC
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.scratch import materialize, materialize_steps
+from searoom.sources.scratch import RollingTable, materialize, materialize_steps
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +105,7 @@ def _true_tails(fixes: DataFrame, slices: DataFrame, settings: Settings) -> Data
     """The tails of the slices of long spells. Only the pieces at seams are kept between sweeps."""
     tails = fixes.selectExpr("mmsi", "t AS slice", *FIX, "0 AS seniority").limit(0)
     stale, at_seams = slices, None
+    stale_table, seam_table = RollingTable("stale"), RollingTable("seams")
     for n_sweeps in count():
         if stale.isEmpty():
             log.info("the seams of long spells took %d sweeps", n_sweeps)
@@ -113,10 +114,10 @@ def _true_tails(fixes: DataFrame, slices: DataFrame, settings: Settings) -> Data
         swept = swept.where(_CROSSES_SEAM)
         if at_seams is not None:
             swept = swept.unionByName(at_seams.join(stale, _SLICE, "anti"))
-        at_seams = materialize(swept, "seams")
+        at_seams = seam_table.replace(swept)
         assumed, tails = tails, materialize(_tails(at_seams), "tails")
         differences = tails.union(assumed).groupBy(*tails.columns).count().where("count = 1")
-        stale = materialize(slices.join(differences, _SLICE, "semi"), "stale")
+        stale = stale_table.replace(slices.join(differences, _SLICE, "semi"))
 
 
 def _thread(fixes: DataFrame, slices: DataFrame, tails: DataFrame, settings: Settings) -> DataFrame:

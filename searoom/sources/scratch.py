@@ -29,13 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the ``scratch_scope`` or the application ends."""
+    return _own_folder(spark, purpose).path
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/searoom-{purpose}-{uuid.uuid4().hex}")
     scope = _made_in_scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -47,6 +51,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_table(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+class RollingTable:
+    """The state of a loop, which takes the disk of two versions however long the loop runs."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Materialize a frame, which may read the last version, and then remove that version."""
+        superseded, self._folder = self._folder, _own_folder(frame.sparkSession, self._purpose)
+        table = _write_table(frame, self._folder.path)
+        if superseded:
+            superseded.remove()
+        return table
+
+
 def materialize_steps(
     spark: SparkSession, steps: Callable[[], DataFrame], purpose: str
 ) -> DataFrame:

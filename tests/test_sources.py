@@ -65,6 +65,17 @@ def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_removed(sp
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_a_rolling_table_keeps_only_its_last_version(spark):
+    state, numbers, files = scratch.RollingTable("numbers"), spark.range(3).coalesce(1), []
+    with scratch.scratch_scope():
+        for _ in range(3):
+            numbers = state.replace(numbers.selectExpr("2 * id AS id"))
+            files += [Path(urlparse(file).path) for file in numbers.inputFiles()]
+        assert rows(numbers, "id") == [(0,), (8,), (16,)]
+        assert [file.exists() for file in files] == [False, False, True]
+    assert not files[-1].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
