@@ -21,13 +21,13 @@ from searoom.llm.arrays import NOT_ALPHANUMERIC, Words, mix, owners
 from searoom.llm.frames import TextKernel, balanced_sample, draw, map_texts, with_fields
 from searoom.sources.scratch import materialize, scratch_scope
 
-DICTIONARY_BYTES = 1 << 16
+DICTIONARY_BYTES = 1 << 18
 LEVEL = 6
 N_TELLING_WINDOWS = 3
 
 _STEM_BYTES = (5, 6)
 _MIN_ODDS_RATIO = 20
-_ORDINARY_WINDOWS = 8_000
+_ORDINARY_WINDOWS = 16_000
 _CALIBRATION_FOLDS = 3
 _SHORT_TEXT_WINDOWS = 200
 _MAX_REMEMBERED_WINDOWS = 1_000_000
@@ -134,11 +134,24 @@ class WindowComparer:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """Loaded as plain content, both dictionaries use the same codes and differ only in matches."""
+    """Loaded as plain content, both dictionaries use the same codes and differ only in matches.
+
+    The search is a thorough one. A quick search often misses the longest match in one of the
+    dictionaries, and that accident is as large as the saving on a toxic word.
+    """
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=64, dict_size=DICTIONARY_BYTES, min_match=4
+        LEVEL,
+        source_size=64,
+        dict_size=DICTIONARY_BYTES,
+        strategy=zstandard.STRATEGY_BTLAZY2,
+        min_match=4,
+        search_log=8,
+        hash_log=18,
+        chain_log=20,
+        window_log=20,
     )
+    content.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
 
 
@@ -185,7 +198,7 @@ def _train(windows: list[bytes]) -> bytes:
     n_orders = max(8, 4_000 // len(windows))
     stream = [window for _ in range(n_orders) for window in shuffler.sample(windows, len(windows))]
     samples = [b" ".join(some) + b" " for some in batched(stream, 32)]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=6, level=LEVEL).as_bytes()
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, level=LEVEL).as_bytes()
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.ndarray:

@@ -57,7 +57,7 @@ def test_held_out_toxic_documents_are_caught(session, sample_root):
     found = queries.toxicity(session, data_dir).join(labels, "doc_id").toPandas()
     assert found.held_out.tolist() == in_fold(found.doc_id, 2, 4)
     flagged = found[found.held_out].groupby("toxic").predicted.mean()
-    assert flagged[1] >= 0.85 and flagged[0] <= 0.02
+    assert flagged[1] >= 0.93 and flagged[0] <= 0.008
 
 
 def test_extracted_pages_hold_no_markup_or_footer(session, sample):
