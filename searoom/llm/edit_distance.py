@@ -1,12 +1,6 @@
 """Deciding quickly whether two strings are within a few edits of each other."""
 
-from collections.abc import Sequence
-
-import numpy as np
-
-from searoom.llm.arrays import mix, owners
-
-SKETCH_BITS = 256
+_PIECE_CHARS = 5
 
 
 def within_edits(one: str, other: str, max_edits: int) -> bool:
@@ -51,19 +45,15 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
     return True
 
 
-def bigram_sketches(strings: Sequence[str]) -> np.ndarray:
-    """The parities of each string's hashed character pairs. One edit flips at most four of them."""
-    codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    owner = owners(np.array([len(string) for string in strings], np.int64))
-    slots = (mix(codes[:-1], codes[1:]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    cells = (owner[1:] * SKETCH_BITS + slots)[owner[1:] == owner[:-1]]
-    parities = np.bincount(cells, minlength=len(strings) * SKETCH_BITS) & 1
-    return np.packbits(parities).view(np.uint64).reshape(len(strings), SKETCH_BITS // 64)
-
-
-def may_be_within(sketches: np.ndarray, others: np.ndarray, max_edits: int) -> np.ndarray:
-    """False for those pairs of sketches that prove their strings to be further apart."""
-    return np.bitwise_count(sketches ^ others).sum(axis=1) <= 4 * max_edits
+def keeps_enough_pieces(one: str, other: str, max_edits: int) -> bool:
+    """False if more pieces of one string are missing near their place than edits can spoil."""
+    spare = max_edits
+    for start in range(0, len(one), _PIECE_CHARS):
+        end = start + _PIECE_CHARS
+        spare -= other.find(one[start:end], max(start - max_edits, 0), end + max_edits) < 0
+        if spare < 0:
+            return False
+    return True
 
 
 def _common_start(short: str, long: str) -> int:

@@ -1,34 +1,16 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-The edit join follows Li et al., "Pass-Join" (2011). A line is indexed under ``max_edits + 1``
-segments, of which that many edits must leave one intact. Other lines probe the index with the few
-substrings that such a segment can have become, and the candidates are verified one by one.
-
-Exact copies are settled on 128-bit digests first, so that only distinct lines meet. The index holds
-hashes, and only the lines that have a candidate are sent anywhere as text.
+Exact copies are settled on 128-bit digests first, so that only distinct lines meet in the edit
+join. The edits that it allows grow with the length of the lines.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.arrays import portions, text_portions
-from searoom.llm.edit_distance import bigram_sketches, may_be_within, within_edits
+from searoom.llm.edit_join import earliest_near_lines
 from searoom.llm.frames import free_name, let, named, with_fields
-from searoom.llm.groups import (
-    BLOCK_ROWS,
-    NO_ID,
-    Pairs,
-    compare_in_tiles,
-    identity,
-    with_group_minimum,
-    with_tiles,
-)
+from searoom.llm.groups import BLOCK_ROWS, NO_ID, identity, with_group_minimum
+from searoom.llm.segments import LineRule
 from searoom.sources.scratch import materialize, materialize_steps
 
 PADDING = " \t\r"
@@ -37,50 +19,6 @@ PADDING = " \t\r"
 _LINE_BITS = 32
 _VARIANT = f"int(shiftright(place, {_LINE_BITS}))"
 _LINE_NO = f"int(place & {(1 << _LINE_BITS) - 1})"
-_CHARS_PER_ROW = 4_096
-
-
-@dataclass(frozen=True)
-class LineRule:
-    """When a line repeats another. Lengths are in characters, without padding at the ends.
-
-    Lines under ``min_chars``, such as blank ones or a lone bracket, always stay. Edits count only
-    between two lines of ``min_near_chars`` or more: shorter ones come that close by chance.
-    """
-
-    max_edits: int = 3
-    min_chars: int = 10
-    min_near_chars: int = 40
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_near_chars or self.min_chars > self.min_near_chars:
-            raise ValueError("min_near_chars must exceed max_edits and be at least min_chars")
-
-    def segment_chars(self, length: int) -> int:
-        """How much of each segment makes its key. Similar lengths share a size, and so probes."""
-        exact = length // (self.max_edits + 1)
-        spare_bits = max(exact.bit_length() - 3, 0)
-        return exact >> spare_bits << spare_bits
-
-    def probes(self, length: int) -> list[tuple[int, int, int, bool]]:
-        """The substrings that a line probes with: index, start, end, and if it is its own segment.
-
-        There is an index for each segment size and number. Some intact segment ``i`` has at most
-        ``i`` edits before it and ``max_edits - i`` behind it, so measured from the nearer end of
-        the line it has moved by no more than that.
-        """
-        n_segments = self.max_edits + 1
-        partners = range(max(length - self.max_edits, self.min_near_chars), length + n_segments)
-        found = []
-        for size in sorted({self.segment_chars(partner) for partner in partners}):
-            for number in range(n_segments):
-                behind = self.max_edits - number
-                home = number * size if number <= behind else length - (behind + 1) * size
-                reach = min(number, behind)
-                for start in range(max(home - reach, 0), min(home + reach, length - size) + 1):
-                    is_own = start == home and size == self.segment_chars(length)
-                    found.append((size * n_segments + number, start, start + size, is_own))
-        return found
 
 
 def remove_repeated_lines(
@@ -120,17 +58,8 @@ def _shortened(docs: DataFrame, rule: LineRule, block_rows: int) -> tuple[DataFr
     """The documents with their new texts and a struct of what went, and that column's name."""
     spark = docs.sparkSession
     exact = materialize_steps(spark, lambda: _exact_repeats(docs, rule), "repeats")
-    candidates = materialize_steps(
-        spark, lambda: _candidates(docs, exact, rule, block_rows), "candidates"
-    )
-    near = compare_in_tiles(
-        _with_lines(candidates, docs),
-        lambda table, pairs: _earliest_matches(table, pairs, rule.max_edits),
-        "doc long, place long, source long",
-    )
-    repeats = exact.withColumn("is_exact", F.lit(True)).union(
-        near.groupBy("doc", "place").agg(F.min("source"), F.lit(False))
-    )
+    near = materialize_steps(spark, lambda: _near_repeats(docs, exact, rule, block_rows), "near")
+    repeats = exact.selectExpr("*", "true AS is_exact").union(near.selectExpr("*", "false"))
     name = free_name(docs, "repeats")
     marked = _join_per_document(
         docs,
@@ -169,114 +98,35 @@ def _join_per_document(
     return docs.join(summed.toDF(*keys, name).hint("shuffle_hash"), same, how).drop(*keys)
 
 
-def _exact_repeats(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """The lines that equal an earlier one, with the document of the first as ``source``."""
-    digests = (
+def _lines(docs: DataFrame, rule: LineRule) -> DataFrame:
+    """Each ``line`` that may be removed, without its padding, and its ``position``."""
+    return (
         _identified(docs)
         .select("doc", "first_place", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", F.btrim("line", F.lit(PADDING)))
-        .selectExpr(
-            "struct(doc, first_place + line_no AS place) AS position",
-            "length(line) AS chars",
-            "xxhash64(line) AS high",
-            "xxhash64(1, line) AS low",
-        )
+        .where(f"length(line) >= {rule.min_chars}")
+        .selectExpr("struct(doc, first_place + line_no AS place) AS position", "line")
     )
-    long_enough = materialize(digests, "digests").where(f"chars >= {rule.min_chars}")
+
+
+def _exact_repeats(docs: DataFrame, rule: LineRule) -> DataFrame:
+    """The lines that equal an earlier one, with the document of the first as ``source``."""
+    halves = "xxhash64(line) AS high", "xxhash64(1, line) AS low"
+    digests = materialize(_lines(docs, rule).selectExpr("position", *halves), "digests")
     return (
-        with_group_minimum(long_enough, ["high", "low"], "position", "first")
+        with_group_minimum(digests, ["high", "low"], "position", "first")
         .where("position <> first")
         .selectExpr("position.doc", "position.place", "first.doc AS source")
     )
 
 
-def _candidates(docs: DataFrame, exact: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
-    """The tiled index entries of those distinct lines that share a bucket with another."""
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], 16 << 20):
-                yield _index_entries(batch[part], rule)
-
-    schema = "key long, doc long, place long, weight int, indexed boolean, follower boolean"
-    entries = _identified(docs).mapInArrow(index, schema)
-    # Nearly every key is alone in its bucket. Followers know that theirs is not and go to any task,
-    # so even the commonest key sends just two rows per portion to the task that counts it.
-    salt = F.when(F.col("follower"), F.xxhash64("doc", "place"))
-    company = F.count("*").over(Window.partitionBy("key", salt))
-    shared = entries.withColumn("company", company).where("follower OR company > 1")
-    distinct = shared.drop("follower", "company").join(exact, ["doc", "place"], "anti")
-    distinct = materialize(distinct, "shared")
-    buckets = distinct.groupBy("key").agg(F.expr("count(*) > 1 AND any(indexed) AS is_live"))
-    live = distinct.join(materialize(buckets.where("is_live"), "buckets"), "key", "semi")
-    members = materialize(live, "live").selectExpr("*", "(doc, place) AS member", "true AS probing")
-    return with_tiles(members, block_rows, "weight").drop("weight", "member")
-
-
-def _index_entries(docs: pa.RecordBatch, rule: LineRule) -> pa.RecordBatch:
-    """The keys of the distinct lines of some documents. A key's third and later rows follow."""
-    earliest: dict[str, tuple[int, int]] = {}
-    for doc, first_place, text in zip(*(column.to_pylist() for column in docs.columns)):
-        for place, padded in enumerate((text or "").split("\n"), first_place):
-            if len(line := padded.strip(PADDING)) >= rule.min_near_chars:
-                earliest[line] = min(earliest.get(line, (doc, place)), (doc, place))
-    probes = {length: rule.probes(length) for length in set(map(len, earliest))}
-    plans = [probes[len(line)] for line in earliest]
-    hashes = [
-        xxhash.xxh3_64_intdigest(line[start:end].encode(), index)
-        for line, plan in zip(earliest, plans)
-        for index, start, end, _ in plan
-    ]
-    keys = np.array(hashes, np.uint64).view(np.int64)
-    per_line = [(*position, 1 + len(line) // _CHARS_PER_ROW) for line, position in earliest.items()]
-    n_keys = np.array([len(plan) for plan in plans], np.int64)
-    doc, place, weight = np.array(per_line, np.int64).reshape(-1, 3).repeat(n_keys, axis=0).T
-    order = np.argsort(keys, kind="stable")
-    follower = np.zeros(len(keys), bool)
-    follower[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-    return pa.record_batch(
-        {
-            "key": keys,
-            "doc": doc,
-            "place": place,
-            "weight": weight.astype(np.int32),
-            "indexed": np.array([probe[-1] for plan in plans for probe in plan], bool),
-            "follower": follower,
-        }
-    )
-
-
-def _with_lines(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the text of each candidate ``line`` from its document."""
-    wanted = _join_per_document(
-        docs.select("doc_id", "text"), candidates, "wanted", "inner", places="collect_set(place)"
+def _near_repeats(docs: DataFrame, exact: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
+    """The other lines that are near an earlier one, with the first one's document as ``source``."""
+    distinct = (
+        _lines(docs, rule)
+        .select("position.*", "line")
+        .join(exact.hint("shuffle_hash"), ["doc", "place"], "anti")
+        .selectExpr("(doc, place) AS member", "line")
     )
-
-    def picked(lines: Column) -> Column:
-        def pick(place: Column) -> Column:
-            line = lines[place.bitwiseAND((1 << _LINE_BITS) - 1).cast("int")]
-            return F.struct(place.alias("place"), F.btrim(line, F.lit(PADDING)).alias("line"))
-
-        return F.transform("wanted.places", pick)
-
-    lines = wanted.select(identity()[0].alias("doc"), F.inline(let(F.split("text", "\n"), picked)))
-    fetched = candidates.join(lines.distinct(), ["doc", "place"])
-    return fetched.withColumn("member", F.struct("doc", "place"))
-
-
-def _earliest_matches(table: pa.Table, pairs: Pairs, max_edits: int) -> pa.RecordBatch:
-    """For each probing line, the document of the first earlier line of its tile that is near it."""
-    lines = table["line"].to_pylist()
-    lengths = np.array([len(line) for line in lines])
-    sketches = np.concatenate([bigram_sketches(lines[part]) for part in portions(lengths, 1 << 16)])
-    match_of: dict[int, int] = {}
-    for later, earlier in pairs:
-        fitting = (earlier < later) & (np.abs(lengths[later] - lengths[earlier]) <= max_edits)
-        later, earlier = later[fitting], earlier[fitting]
-        close = may_be_within(sketches[later], sketches[earlier], max_edits)
-        for probe, candidate in zip(later[close].tolist(), earlier[close].tolist()):
-            if probe not in match_of and within_edits(lines[probe], lines[candidate], max_edits):
-                match_of[probe] = candidate
-    probes, matches = np.array(list(match_of.items()), np.int64).reshape(-1, 2).T
-    doc, place = table["doc"].to_numpy(), table["place"].to_numpy()
-    return pa.record_batch({"doc": doc[probes], "place": place[probes], "source": doc[matches]})
+    near = earliest_near_lines(distinct, rule, block_rows)
+    return near.selectExpr("member.doc", "member.place", "match.doc AS source")

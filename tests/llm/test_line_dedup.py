@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from searoom.llm.edit_distance import bigram_sketches, may_be_within, within_edits
+from searoom.llm import edit_join
+from searoom.llm.edit_distance import keeps_enough_pieces, within_edits
 from searoom.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
+from searoom.llm.segments import choose_segments
 from tests.building import rows
 from tests.llm.brute_force import edit_distance
 from tests.llm.building import ODD_ROWS, docs_frame, in_order, prose, with_clashing_columns
@@ -21,29 +23,53 @@ def edited(rng, line, n_edits):
     return line
 
 
+def are_near(one, other, chars_per_edit):
+    longer = max(len(one), len(other))
+    allowed = min(max(longer // chars_per_edit, 1), longer - 1)
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
 @repeatable
 @given(st.text("ab😀", max_size=14), st.text("ab😀", max_size=14), st.integers(0, 6))
 def test_banded_distance_equals_the_whole_table(one, other, max_edits):
     is_near = edit_distance(one, other) <= max_edits
     assert within_edits(one, other, max_edits) == is_near
-    sketches = bigram_sketches([one, other])
-    assert may_be_within(sketches[:1], sketches[1:], max_edits)[0] or not is_near
+    assert keeps_enough_pieces(one, other, max_edits) or not is_near
 
 
 @repeatable
-@given(st.integers(0, 10**6), st.integers(20, 140), st.integers(0, 5))
-def test_near_lines_share_a_segment(seed, length, max_edits):
-    rng, rule = random.Random(seed), LineRule(max_edits, 1, 10)
-    line = "".join(chr(0x100 + at) for at in range(length))
-    other = edited(rng, line, max_edits)
-    segments = {(index, line[a:b]) for index, a, b, is_own in rule.probes(length) if is_own}
-    assert len(segments) == max_edits + 1
-    assert segments & {(index, other[a:b]) for index, a, b, _ in rule.probes(len(other))}
-
-
-@pytest.mark.parametrize("block_rows", [1_000, 4])
-def test_removal_equals_comparing_all_lines(spark, block_rows):
-    rng, rule = random.Random(5), LineRule(max_edits=3, min_chars=4, min_near_chars=16)
+@given(st.integers(0, 10**6), st.integers(2, 700), st.sampled_from([2, 5, 20]), st.booleans())
+def test_near_lines_share_a_segment(seed, length, chars_per_edit, evenly):
+    rng, rule = random.Random(seed), LineRule(chars_per_edit)
+    line = "".join(map(chr, rng.sample(range(0x100, 0x1000), length)))
+    other = edited(rng, line, n_edits := max(length // chars_per_edit, 1))
+    if evenly:
+        spoiled = {length * (n + 1) // (n_edits + 1) for n in range(n_edits)}
+        edit = rng.choice(["", "a", "a{}"])
+        other = "".join(edit.format(c) if at in spoiled else c for at, c in enumerate(line))
+    *_, length_class = rule.length_classes(max(length, len(other)))
+    assert length_class.shortest <= min(length, len(other))
+    line_no, keys, _ = choose_segments([line, other], rule, length_class)
+    assert set(keys[line_no == 0]) & set(keys[line_no == 1])
+
+
+def test_allowed_edits_grow_with_the_line(spark):
+    # The lines and the damage to them are made up for the test.
+    rng, docs, wanted = random.Random(4), [], []
+    for length, allowed in [(12, 1), (39, 1), (100, 5), (661, 33), (5_000, 250)]:
+        line = prose(rng, length)[: length - 1] + "."
+        for n_edits, mark in [(0, ""), (allowed + 1, "#"), (allowed, "%")]:
+            spoiled = {length * (n + 1) // (n_edits + 1) for n in range(n_edits)}
+            text = "".join(mark if at in spoiled else c for at, c in enumerate(line))
+            wanted.append((len(docs), *(("", [len(docs) - 2]) if mark == "%" else (text, []))))
+            docs.append((len(docs), text))
+    found = remove_repeated_lines(docs_frame(spark, docs))
+    assert rows(found, "doc_id", "text", "source_ids") == wanted
+
+
+@pytest.mark.parametrize(("block_rows", "chars_per_edit"), [(1_000, 5), (4, 5), (1_000, 20)])
+def test_removal_equals_comparing_all_lines(spark, block_rows, chars_per_edit):
+    rng, rule = random.Random(5), LineRule(chars_per_edit, min_chars=4)
     stock = [prose(rng, rng.randint(1, 7)) for _ in range(12)] + ["", "}"]
     variants = (edited(rng, rng.choice(stock), rng.randint(0, 5)) for _ in range(200))
     lines = list(batched(variants, 5))
@@ -53,8 +79,8 @@ def test_removal_equals_comparing_all_lines(spark, block_rows):
         for padded in own:
             line = padded.strip(" ")
             same = [doc for doc, other in earlier if other == line and len(line) >= 4]
-            long = [(doc, other) for doc, other in earlier if min(len(line), len(other)) >= 16]
-            matches = same or [doc for doc, other in long if edit_distance(line, other) <= 3]
+            long = [(doc, other) for doc, other in earlier if min(len(line), len(other)) >= 4]
+            matches = same or [doc for doc, other in long if are_near(line, other, chars_per_edit)]
             kept += [] if matches else [padded]
             n_exact += bool(same)
             sources += matches[:1]
@@ -67,10 +93,17 @@ def test_removal_equals_comparing_all_lines(spark, block_rows):
     assert sum(row[2] for row in wanted) > 10 and sum(row[3] for row in wanted) > 10
 
 
+def test_turns_shards_and_crowded_buckets_change_nothing(spark, monkeypatch):
+    sizes = {"CHARS_PER_TURN": 2_000, "CHARS_PER_SHARD": 200, "N_LEADERS": 2}
+    for name, size in sizes.items():
+        monkeypatch.setattr(edit_join, name, size)
+    test_removal_equals_comparing_all_lines(spark, block_rows=4, chars_per_edit=8)
+
+
 def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     long = prose(random.Random(6), 20_000)
-    staying = [(1, long), (3, long + " more"), *ODD_ROWS]
-    going = [(2, f"X{long[1:]}!"), (4, f"\n {long}\r\n")]
+    staying = [(1, long), (3, long + "+" * (len(long) // 19 + 1)), *ODD_ROWS]
+    going = [(2, f"X{long[1:]}!"), (4, f"\n {long}\r\n"), (5, long + " more")]
     frame = with_clashing_columns(docs_frame(spark, [*staying, *going, (None, f"Own.\n{long}")]))
     kept = drop_repeated_lines(frame)
     assert kept.columns == frame.columns

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -30,15 +31,16 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, write_corpus)
         (1, f"{first}\n{footer}"),
         (2, f"{second}\n{footer}!"),
         (3, f"{first}\n{footer}"),
-        (4, f"{first} with an afterthought"),
+        (4, textwrap.fill(f"{first} with an afterthought", len(first) // 2)),
         (5, f"{third} {item}"),
         (6, "12345 67890"),
+        (7, f"{first} with an afterthought"),
     ]
     data_dir = write_corpus([*planted, *ODD_ROWS], item)
     docs = read_table(spark, data_dir, "documents")
     schema = docs.schema
     survivors = {
-        "language_id": [None, 1, 2, 3, 4, 5, 903, 904, 904, 905, 905],
+        "language_id": [None, 1, 2, 3, 4, 5, 7, 903, 904, 904, 905, 905],
         "line_dedup": [None, 1, 2, 4, 5, 903, 904, 904, 905, 905],
         "simhash_near_dedup": [None, 1, 2, 5, 903, 904, 905, 905],
         "decontamination": [None, 1, 2, 903, 904, 905, 905],
