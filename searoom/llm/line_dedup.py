@@ -57,7 +57,7 @@ def drop_repeated_lines(
 def _shortened(docs: DataFrame, rule: LineRule, block_rows: int) -> tuple[DataFrame, str]:
     """The documents with their new texts and a struct of what went, and that column's name."""
     spark = docs.sparkSession
-    exact = materialize_steps(spark, lambda: _exact_repeats(docs, rule), "repeats")
+    exact = materialize_steps(spark, lambda: _exact_repeats(docs), "repeats")
     near = materialize_steps(spark, lambda: _near_repeats(docs, exact, rule, block_rows), "near")
     repeats = exact.selectExpr("*", "true AS is_exact").union(near.selectExpr("*", "false"))
     name = free_name(docs, "repeats")
@@ -98,21 +98,21 @@ def _join_per_document(
     return docs.join(summed.toDF(*keys, name).hint("shuffle_hash"), same, how).drop(*keys)
 
 
-def _lines(docs: DataFrame, rule: LineRule) -> DataFrame:
-    """Each ``line`` that may be removed, without its padding, and its ``position``."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, without its padding, and its ``position``."""
     return (
         _identified(docs)
         .select("doc", "first_place", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", F.btrim("line", F.lit(PADDING)))
-        .where(f"length(line) >= {rule.min_chars}")
+        .where("line <> ''")
         .selectExpr("struct(doc, first_place + line_no AS place) AS position", "line")
     )
 
 
-def _exact_repeats(docs: DataFrame, rule: LineRule) -> DataFrame:
+def _exact_repeats(docs: DataFrame) -> DataFrame:
     """The lines that equal an earlier one, with the document of the first as ``source``."""
     halves = "xxhash64(line) AS high", "xxhash64(1, line) AS low"
-    digests = materialize(_lines(docs, rule).selectExpr("position", *halves), "digests")
+    digests = materialize(_lines(docs).selectExpr("position", *halves), "digests")
     return (
         with_group_minimum(digests, ["high", "low"], "position", "first")
         .where("position <> first")
@@ -123,7 +123,7 @@ def _exact_repeats(docs: DataFrame, rule: LineRule) -> DataFrame:
 def _near_repeats(docs: DataFrame, exact: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
     """The other lines that are near an earlier one, with the first one's document as ``source``."""
     distinct = (
-        _lines(docs, rule)
+        _lines(docs)
         .select("position.*", "line")
         .join(exact.hint("shuffle_hash"), ["doc", "place"], "anti")
         .selectExpr("(doc, place) AS member", "line")

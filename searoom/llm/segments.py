@@ -33,11 +33,10 @@ class LineRule:
     """When a line repeats another. Lengths are in characters, without padding at the ends.
 
     Two lines may differ by one edit for every ``chars_per_edit`` of the longer, and always by one
-    unless that is all there is of it. Lines under ``min_chars`` always stay.
+    unless that is all there is of it. Blank lines always stay.
     """
 
     chars_per_edit: int = 20
-    min_chars: int = 10
 
     def __post_init__(self) -> None:
         if self.chars_per_edit < 2:

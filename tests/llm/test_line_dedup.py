@@ -69,7 +69,7 @@ def test_allowed_edits_grow_with_the_line(spark):
 
 @pytest.mark.parametrize(("block_rows", "chars_per_edit"), [(1_000, 5), (4, 5), (1_000, 20)])
 def test_removal_equals_comparing_all_lines(spark, block_rows, chars_per_edit):
-    rng, rule = random.Random(5), LineRule(chars_per_edit, min_chars=4)
+    rng, rule = random.Random(5), LineRule(chars_per_edit)
     stock = [prose(rng, rng.randint(1, 7)) for _ in range(12)] + ["", "}"]
     variants = (edited(rng, rng.choice(stock), rng.randint(0, 5)) for _ in range(200))
     lines = list(batched(variants, 5))
@@ -78,9 +78,9 @@ def test_removal_equals_comparing_all_lines(spark, block_rows, chars_per_edit):
         kept, n_exact, sources = [], 0, []
         for padded in own:
             line = padded.strip(" ")
-            same = [doc for doc, other in earlier if other == line and len(line) >= 4]
-            long = [(doc, other) for doc, other in earlier if min(len(line), len(other)) >= 4]
-            matches = same or [doc for doc, other in long if are_near(line, other, chars_per_edit)]
+            same = [doc for doc, other in earlier if other == line and line]
+            near = (doc for doc, other in earlier if are_near(line, other, chars_per_edit))
+            matches = same or list(near)
             kept += [] if matches else [padded]
             n_exact += bool(same)
             sources += matches[:1]

@@ -54,6 +54,14 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, write_corpus)
     assert rows(pack(spark, docs, data_dir).where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_a_copy_with_short_lines_leaves_no_stub(spark, write_corpus):
+    rng = random.Random(16)
+    first, second, third, item = (prose(rng, n) for n in (80, 80, 80, 20))
+    original = f"{first}\nKami ta.\n\n{second}\n}}"
+    data_dir = write_corpus([(1, original), (2, original), (3, f"{third}\nKami ta.")], item)
+    assert rows(corpus_pipeline.run(spark, data_dir).where("piece = 0"), "doc_id") == [(1,), (3,)]
+
+
 def test_an_empty_corpus_runs_through(spark, write_corpus):
     packed = corpus_pipeline.run(spark, write_corpus([], None))
     assert packed.collect() == [] and "sequence_id" in packed.columns
