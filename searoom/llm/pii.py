@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from searoom.llm.frames import let, with_fields
 
 ROUNDS = 10
+CHUNK_DIGITS = 256
 
 _FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
@@ -208,7 +209,7 @@ FORMATS = (
     _framed_format("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     _framed_format("phone", r"\+\d{1,3}[ -]|\+\d\d", r"\d{7,12}|\d{1,5}(?:[ -]\d{2,8}){1,4}"),
     _framed_format("secret", "AKIA", "[A-Z2-7]{16}", alphabets=[_ALPHABETS[2] + "234567"]),
-    _framed_format("secret", r"(?:password|token|secret|api_key) ?[=:] ?[\"']?", r"[\w-]{12,256}"),
+    _framed_format("secret", r"(?i:password|token|secret|api_key) ?[=:] ?[\"']?", r"[\w-]{12,}"),
 )
 
 
@@ -237,7 +238,7 @@ def pseudonymise(
         def replace_as(number: Column) -> Column:
             kind = choose(number, lambda form: F.lit(form.name))
             digits = choose(number, lambda form: form.read(value))
-            permuted = let(digits, lambda old: feistel(old, F.concat(F.lit(digest), kind), reverse))
+            permuted = let(digits, lambda old: permute(old, F.concat(F.lit(digest), kind), reverse))
             written = let(permuted, lambda new: choose(number, lambda form: form.write(value, new)))
             is_valid = choose(number, lambda form: form.is_valid(value))
             return F.when(is_valid, _finding(kind, written)).otherwise(_finding(F.lit(None), value))
@@ -256,6 +257,23 @@ def pseudonymise(
     return with_fields(docs, let(F.transform(candidates, replace), rewrite))
 
 
+def permute(digits: Column, key: Column, reverse: bool = False) -> Column:
+    """Apply ``feistel``, whose cost is quadratic, to chunks of at most ``CHUNK_DIGITS`` digits.
+
+    The chunks are of even size, so that none is short enough to guess, and each has its own key.
+    """
+    n_digits = F.size(digits)
+    n_chunks = F.greatest(F.ceil(n_digits / CHUNK_DIGITS), F.lit(1))
+
+    def permuted(chunk_no: Column) -> Column:
+        start, end = ((at * n_digits / n_chunks).cast("int") for at in (chunk_no, chunk_no + 1))
+        own_key = F.concat_ws("/", key, F.when(chunk_no > 0, chunk_no.cast("string")))
+        chunk = F.struct(F.slice(digits, start + 1, end - start).alias("old"), own_key.alias("key"))
+        return let(chunk, lambda bound: feistel(bound["old"], bound["key"], reverse))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), n_chunks - 1), permuted))
+
+
 def feistel(digits: Column, key: Column, reverse: bool = False) -> Column:
     """Permute an array of ``value`` and ``radix`` under a key, and give the new values.
 
