@@ -47,6 +47,14 @@ def mix(*parts: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of numbers from 0 up, much faster if their positions fit beside them."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
     """Texts as UTF-8, with null as the empty text."""
     return texts.cast(pa.large_binary()).fill_null(b"")

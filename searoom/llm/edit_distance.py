@@ -1,6 +1,32 @@
 """Deciding quickly whether two strings are within a few edits of each other."""
 
+from collections.abc import Sequence
+from itertools import batched
+
+import numpy as np
+
+from searoom.llm.arrays import owners, portions
+
 _PIECE_CHARS = 5
+_N_BINS = 64
+_ONE_BY_ONE = 8
+_CHARS_AT_ONCE = 1 << 18
+_COLUMNS_PER_LOOK = 32
+
+
+def first_within_edits(one: str, others: Sequence[str], max_edits: Sequence[int]) -> int | None:
+    """The number of the first of ``others`` that is within its ``max_edits`` of ``one``, if any."""
+    for at, (other, edits) in enumerate(zip(others[:_ONE_BY_ONE], max_edits)):
+        if keeps_enough_pieces(one, other, edits) and within_edits(one, other, edits):
+            return at
+    at = _ONE_BY_ONE
+    while at < len(others):
+        end = at + min(8 * at, 1 + _CHARS_AT_ONCE // (len(one) + 1))
+        near = each_within_edits(one, others[at:end], np.array(max_edits[at:end]))
+        if near.any():
+            return at + int(near.argmax())
+        at = end
+    return None
 
 
 def within_edits(one: str, other: str, max_edits: int) -> bool:
@@ -45,6 +71,61 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
     return True
 
 
+def each_within_edits(one: str, others: Sequence[str], max_edits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many strings at once, whose bands lie side by side in one number.
+
+    Each band has the diagonal of its last cell in the middle, and spare bits to catch its carry.
+    """
+    growth = np.array([len(other) - len(one) for other in others])
+    edits = np.abs(growth)
+    reach = int(max(max_edits.max(), edits.max()))
+    width = (2 * reach + 9) // 8 * 8
+    rows = np.full((len(others), len(one) + width), -1, np.int32)
+    for row, other, start in zip(rows, others, (reach - growth).tolist()):
+        row[start : start + len(other)] = _code_points(other)
+
+    def as_number(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    bits = np.tile(np.arange(width), (len(others), 1))
+    band, lowest = as_number(bits <= 2 * reach), as_number(bits == 0)
+    down = as_number(bits < (reach - growth)[:, None])
+    up = band ^ down
+    for columns in batched(enumerate(map(ord, one)), _COLUMNS_PER_LOOK):
+        n_level = 0
+        for column, character in columns:
+            equal = as_number(rows[:, column : column + width] == character)
+            level = (((equal & up) + up ^ up) | equal | down) & band
+            n_level += level >> reach & lowest
+            rising, falling, below = down | (level | up) ^ band, level & up, level >> 1 & band
+            up, down = falling | (below | rising) ^ band, below & rising
+        counters = np.frombuffer(n_level.to_bytes(bits.size // 8, "little"), np.uint8)
+        edits += len(columns) - counters[:: width // 8]
+        if (edits > max_edits).all():
+            break
+    return edits <= max_edits
+
+
+def character_counts(texts: Sequence[str]) -> np.ndarray:
+    """How many characters of each text fall into each of a few bins, counted up to 255."""
+    lengths = np.array([len(text) for text in texts], np.int64)
+    counts = np.zeros((len(texts), _N_BINS), np.uint8)
+    for part in portions(lengths, _CHARS_AT_ONCE):
+        bins = owners(lengths[part]) * _N_BINS + (_code_points("".join(texts[part])) & _N_BINS - 1)
+        found = np.bincount(bins, minlength=counts[part].size)
+        counts[part] = np.minimum(found, 255).reshape(-1, _N_BINS)
+    return counts
+
+
+def least_edits(counts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For pairs of rows of ``character_counts``, the edits it takes just to make those equal."""
+    edits = np.zeros(len(one), np.int64)
+    for part in portions(np.full(len(one), _N_BINS), _CHARS_AT_ONCE):
+        surplus = counts[one[part]].astype(np.int16) - counts[other[part]]
+        edits[part] = (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
+    return edits
+
+
 def keeps_enough_pieces(one: str, other: str, max_edits: int) -> bool:
     """False if more pieces of one string are missing near their place than edits can spoil."""
     spare = max_edits
@@ -56,6 +137,10 @@ def keeps_enough_pieces(one: str, other: str, max_edits: int) -> bool:
     return True
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
 def _common_start(short: str, long: str) -> int:
     low, high = 0, len(short)
     while low < high:

@@ -1,30 +1,42 @@
 """Find for each line of a corpus the earliest line before it that is within the allowed edits.
 
-Lines meet under the hashes of their segments, and no near pair is missed. Only pairs whose lengths
-and shared segment fit are sent anywhere as text, and once however many segments they share.
+Lines meet under the hashes of their segments, and no near pair is missed. The lines that share a
+segment at a fitting place gather at a *hub*, the least of their ids, and are compared there. Near
+copies share many segments but few hubs, so a text travels a few times and no pair is ever a row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.arrays import mix, portions, ranges, text_portions
-from searoom.llm.edit_distance import keeps_enough_pieces, within_edits
+from searoom.functions.planning import broadcast_if_small
+from searoom.llm.arrays import mix, portions, stable_order, text_portions
+from searoom.llm.edit_distance import character_counts, first_within_edits, least_edits
+from searoom.llm.frames import map_texts, with_fields
 from searoom.llm.groups import Pairs, compare_in_tiles, with_tiles
-from searoom.llm.segments import ANYWHERE, LengthClass, LineRule, choose_segments
+from searoom.llm.segments import ANYWHERE, LengthClass, LineRule, choose_segments, frequent_segments
 from searoom.sources.scratch import materialize, materialize_steps
 
 # The length classes of a large corpus are joined in turns, each of which frees its disk again.
 MAX_TURNS = 3
 CHARS_PER_TURN = 256 << 20
 CHARS_PER_SHARD = 4 << 20
-SMALL_BUCKET = 32
+# The sample tells which segments to avoid. It bears on the work, never on the result.
+SAMPLE_CHARS = 16 << 20
+MAX_SAMPLE_SHARE = 1 / 8
+# An entry with this many of about its length in its bucket is kept without a look at their places.
+N_NEIGHBOURS = 64
 N_LEADERS = 8
+N_KNOWN_HUBS = 8
+MAX_UNSCREENED_SHARE = 1
+# A line counts as one more row of its tile for each so many characters.
+CHARS_PER_ROW = 2_048
 
 _ENTRY = np.dtype(
     [("key", "i8"), ("id", "i8"), ("chars", "i4"), ("start", "i4"), ("is_common", "?")]
@@ -33,78 +45,96 @@ _ENTRY = np.dtype(
 
 def earliest_near_lines(lines: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
     """The ``member`` of each ``line`` that is near one with a lower, and the lowest as ``match``."""
+    spark = lines.sparkSession
     numbered = lines.selectExpr("*", "length(line) AS chars", "monotonically_increasing_id() AS id")
     lines = materialize(numbered, "lines")
     n_chars, longest = lines.agg(F.sum("chars"), F.max("chars")).fillna(0).first()
     classes = list(rule.length_classes(max(longest, 2)))
     n_turns = min(1 + n_chars // CHARS_PER_TURN, MAX_TURNS, len(classes))
     n_shards = 1 + n_chars // n_turns // CHARS_PER_SHARD
+    sample = lines.select("line").sample(min(SAMPLE_CHARS / (n_chars + 1), MAX_SAMPLE_SHARE), 0)
+    frequent = spark.sparkContext.broadcast(frequent_segments(sample.toArrow()["line"], rule))
+
+    def matches_within(some: Sequence[LengthClass]) -> DataFrame:
+        own = lines.where(" OR ".join(f"chars BETWEEN {c.shortest} AND {c.longest}" for c in some))
+        hubs = _hubs(own, rule, some, frequent, n_shards)
+        return _matches(own, hubs, rule, block_rows, MAX_UNSCREENED_SHARE * n_chars / n_turns)
 
     def in_turn(turn: int) -> DataFrame:
-        steps = partial(_matches, lines, rule, classes[turn::n_turns], n_shards, block_rows)
-        return materialize_steps(lines.sparkSession, steps, "matches")
+        return materialize_steps(spark, partial(matches_within, classes[turn::n_turns]), "matches")
 
     matches = reduce(DataFrame.union, map(in_turn, range(n_turns)))
+    frequent.destroy()
     return matches.groupBy("member").agg(F.min("match").alias("match"))
 
 
-def _matches(
-    lines: DataFrame, rule: LineRule, classes: Sequence[LengthClass], n_shards: int, block_rows: int
+def _hubs(
+    lines: DataFrame,
+    rule: LineRule,
+    classes: Sequence[LengthClass],
+    frequent: Broadcast,
+    n_shards: int,
 ) -> DataFrame:
-    """Some matches of each line within the ``classes``, among them its earliest.
-
-    In a crowded bucket, lines are first compared with its leaders, the few earliest entries. That
-    settles a group of near copies without forming its pairs. They then meet all further entries
-    that could still be an earlier match.
-    """
-    lines = lines.where(" OR ".join(f"chars BETWEEN {c.shortest} AND {c.longest}" for c in classes))
+    """The sorted ``hubs`` of each ``id`` that has any. Near lines of the ``classes`` share one."""
     # Nearly every segment is alone in its bucket, so segments travel packed and not as rows.
     sifted = materialize(
         lines.select("id", "chars", "line")
-        .mapInArrow(partial(_pack, rule, classes, n_shards), "shard long, entries binary")
+        .mapInArrow(partial(_pack, rule, classes, frequent, n_shards), "shard long, entries binary")
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_sift, rule), "key long, id long, chars int, start int, other long"),
+        .mapInArrow(partial(_sift, rule), "id long, hub long, key long"),
         "sifted",
     )
-    crowded = sifted.where("other IS NULL").drop("other")
-    entries = materialize(crowded.join(lines.select("id", "member"), "id"), "crowded")
-
-    def paired(sides: DataFrame) -> DataFrame:
-        tiled = with_tiles(sides, block_rows)
-        return compare_in_tiles(tiled, partial(_tile_pairs, rule), "id long, other long")
-
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("member"))
-    leaders = materialize(entries.withColumn("rank", rank).where(f"rank <= {N_LEADERS}"), "lead")
-    sides = _side(leaders.drop("rank"), indexed=True).unionByName(_side(entries, indexed=False))
-    pairs = sifted.select("id", "other").dropna().union(paired(sides))
-    early = materialize(_verified(pairs, lines, rule), "early")
-
-    last_leaders = leaders.where(f"rank = {N_LEADERS}").selectExpr("key", "member AS last_leader")
-    rest = (
-        entries.join(last_leaders, "key")
-        .where("member > last_leader")
-        .join(early, "member", "left")
-        .withColumn("bound", F.coalesce("match", "member"))
-        .selectExpr(*entries.columns, "bound", "bound > last_leader AS probing", "true AS indexed")
-    )
-    rest = materialize(rest, "rest")
-    unsettled = rest.join(rest.where("probing").select("key").distinct(), "key", "semi")
-    return early.union(_verified(paired(unsettled), lines, rule))
+    spread = sifted.where("hub IS NULL").drop("hub")
+    firsts = materialize(spread.groupBy("key").agg(F.min("id").alias("hub")), "firsts")
+    common = spread.join(broadcast_if_small(firsts), "key")
+    visits = sifted.where("hub IS NOT NULL").unionByName(common)
+    return visits.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+
+
+def _matches(
+    lines: DataFrame, hubs: DataFrame, rule: LineRule, block_rows: int, max_chars: float
+) -> DataFrame:
+    """The earliest match of each line among those with which it shares a hub.
 
+    Before over ``max_chars`` are sent to the hubs, the counts of the lines' characters go ahead.
+    They part nearly all lines that met by chance, as more and more do in a growing corpus.
+    """
 
-def _side(entries: DataFrame, indexed: bool) -> DataFrame:
-    flags = {"indexed": F.lit(indexed), "probing": F.lit(not indexed)}
-    return entries.withColumns({"bound": F.col("member"), **flags})
+    def at_hubs(rows: DataFrame, kernel: Callable, schema: str, *columns: str) -> DataFrame:
+        sides = "true AS indexed", "true AS probing"
+        entries = rows.selectExpr("member", "chars", *columns, "explode(hubs) AS key", *sides)
+        tiled = with_tiles(entries, block_rows, weight=f"1 + chars DIV {CHARS_PER_ROW}")
+        return compare_in_tiles(tiled, partial(kernel, rule), schema)
+
+    gathered = lines.join(hubs.hint("shuffle_hash"), "id")
+    counts = map_texts("line", lambda: _count, "counts binary")
+    gathered = materialize(with_fields(gathered, counts), "gathered")
+    if gathered.selectExpr("coalesce(sum(bigint(chars) * size(hubs)), 0)").first()[0] > max_chars:
+        alike = at_hubs(gathered, _screen, "id long, hubs array<long>", "id", "counts")
+        merged = F.expr("sort_array(array_distinct(flatten(collect_list(hubs)))) AS hubs")
+        hubs = materialize(alike.groupBy("id").agg(merged), "alike").hint("shuffle_hash")
+        gathered = materialize(gathered.drop("hubs").join(hubs, "id"), "gathered")
+    member = lines.schema["member"].dataType.simpleString()
+    columns = "line", "counts", f"slice(hubs, 1, {N_KNOWN_HUBS}) AS first_hubs"
+    found = at_hubs(gathered, _compare, f"member {member}, match {member}", *columns)
+    return found.groupBy("member").agg(F.min("match").alias("match"))
 
 
 def _pack(
-    rule: LineRule, classes: Sequence[LengthClass], n_shards: int, batches: Iterator[pa.RecordBatch]
+    rule: LineRule,
+    classes: Sequence[LengthClass],
+    frequent: Broadcast,
+    n_shards: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    # Keys are as short as the corpus allows. Two that clash cost a comparison and lose no match.
+    key_mask = (1 << min((n_shards * CHARS_PER_SHARD).bit_length() + 6, 63)) - 1
     for batch in batches:
         for part in text_portions(batch["line"], 4 << 20):
-            entries = np.concatenate(list(_entries(batch[part], rule, classes)))
-            order = np.argsort(entries["key"])
+            entries = np.concatenate(list(_entries(batch[part], rule, classes, frequent.value)))
+            entries["key"] &= key_mask
+            order = stable_order(entries["key"])
             keys = entries["key"][order]
             # All but a few entries of a common key go to any shard, so that none is flooded.
             common = keys[N_LEADERS:] == keys[:-N_LEADERS]
@@ -114,115 +144,118 @@ def _pack(
             dealt_by[followers] = mix(dealt_by[followers], entries["id"][followers])
             shards = (dealt_by % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
             order = np.argsort(shards, kind="stable")
-            entries, shards = entries.take(order), shards[order].astype(np.int64)
+            shards = shards[order].astype(np.int64)
+            # The entries' first bytes go ahead of their second, and so on, which compresses well.
+            planes = entries.take(order).view(np.uint8).reshape(-1, _ENTRY.itemsize).T
             cuts = np.flatnonzero(np.diff(shards, prepend=-1))
-            packed = [entries[start:end].tobytes() for start, end in pairwise([*cuts, len(shards)])]
+            packed = [planes[:, a:b].copy().tobytes() for a, b in pairwise([*cuts, len(shards)])]
             yield pa.record_batch({"shard": shards[cuts], "entries": pa.array(packed, pa.binary())})
 
 
 def _entries(
-    lines: pa.RecordBatch, rule: LineRule, classes: Sequence[LengthClass]
+    lines: pa.RecordBatch, rule: LineRule, classes: Sequence[LengthClass], frequent: np.ndarray
 ) -> Iterator[np.ndarray]:
     ids, chars = lines["id"].to_numpy(), lines["chars"].to_numpy()
     for length_class in classes:
         members = np.flatnonzero((chars >= length_class.shortest) & (chars <= length_class.longest))
+        members = members[stable_order(chars[members])]
         for part in portions(chars[members], 1 << 18):
             texts = lines["line"].take(members[part]).to_pylist()
-            line_no, keys, starts = choose_segments(texts, rule, length_class)
+            line_no, keys, starts = choose_segments(texts, rule, length_class, frequent)
             rows, entries = members[part][line_no], np.zeros(len(keys), _ENTRY)
             entries["key"], entries["start"] = keys, starts
             entries["id"], entries["chars"] = ids[rows], chars[rows]
             yield entries
 
 
-def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs ``id``, ``other`` of the small buckets, and the entries of the crowded ones."""
-    schema = pa.schema([(name, pa.from_numpy_dtype(_ENTRY[name])) for name in _ENTRY.names[:-1]])
-    schema = schema.append(pa.field("other", pa.int64()))
+def _unpack(packed: pa.BinaryScalar) -> memoryview:
+    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().data
 
-    def padded(**columns: np.ndarray) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(len(columns["id"]), field.type) for field in schema}
-        return pa.record_batch(nulls | columns, schema=schema)
 
+def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``hub`` of each entry with a partner, or its ``key`` if other shards have that too."""
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["entries"]))
     for _, shard in groupby(rows, lambda row: row[0]):
-        entries = np.frombuffer(b"".join(packed.as_py() for _, packed in shard), _ENTRY)
-        order = np.argsort(entries["key"])
+        entries = np.frombuffer(b"".join(_unpack(packed) for _, packed in shard), _ENTRY)
+        order = stable_order(entries["key"])
         same = np.diff(entries["key"][order]) == 0
         shared = np.append(same, False) | np.append(False, same) | entries["is_common"][order]
         entries = entries.take(order[shared])
-        keys, ids, chars, start, is_common = (entries[name] for name in _ENTRY.names)
-        first, end = keys.searchsorted(keys), keys.searchsorted(keys, side="right")
-        crowded = (end - first > SMALL_BUCKET) | np.isin(keys, keys[is_common])
-        yield padded(**{name: entries[name][crowded] for name in _ENTRY.names[:-1]})
-        small = np.flatnonzero(~crowded)
-        one, other = small.repeat(small - first[small]), ranges(first[small], small - first[small])
-        one, other = _within_reach(rule, chars, start, one, other)
-        yield padded(id=np.maximum(ids[one], ids[other]), other=np.minimum(ids[one], ids[other]))
-
-
-def _within_reach(
-    rule: LineRule, chars: np.ndarray, start: np.ndarray, one: np.ndarray, other: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of entries whose lengths and starts the allowed edits can account for."""
+        is_spread = np.isin(entries["key"], entries["key"][entries["is_common"]])
+        ids, keys = entries["id"][is_spread], entries["key"][is_spread]
+        yield pa.record_batch({"id": ids, "hub": pa.nulls(len(ids), pa.int64()), "key": keys})
+
+        entries = _with_partner(rule, entries[~is_spread])
+        _, firsts, sizes = np.unique(entries["key"], return_index=True, return_counts=True)
+        hubs = np.minimum.reduceat(entries["id"], firsts).repeat(sizes)
+        visits = pa.table({"id": entries["id"].copy(), "hub": hubs})
+        visits = visits.group_by(["id", "hub"], use_threads=False).aggregate([])
+        yield from visits.append_column("key", pa.nulls(len(visits), pa.int64())).to_batches()
+
+
+def _with_partner(rule: LineRule, entries: np.ndarray) -> np.ndarray:
+    """By key, the entries whose length and start may be within the allowed edits of another's."""
+    entries = entries.take(np.lexsort((entries["chars"], entries["key"])))
+    keys, chars, start = (entries[name].copy() for name in ("key", "chars", "start"))
+    edits, kept = rule.max_edits(chars), np.zeros(len(entries), bool)
+    longer = np.arange(len(entries))
+    for step in range(1, N_NEIGHBOURS + 1):
+        longer = longer[longer >= step]
+        growth = chars[longer] - chars[longer - step]
+        near = (keys[longer] == keys[longer - step]) & (growth <= edits[longer])
+        longer, shorter, growth = longer[near], longer[near] - step, growth[near]
+        is_placed = (start[longer] != ANYWHERE) & (start[shorter] != ANYWHERE)
+        shift = np.where(is_placed & (step < N_NEIGHBOURS), start[longer] - start[shorter], 0)
+        fitting = np.abs(shift) + np.abs(growth - shift) <= edits[longer]
+        kept[longer[fitting]] = kept[shorter[fitting]] = True
+    return entries[kept]
+
+
+def _count(lines: pa.Array) -> tuple[list[bytes]]:
+    return ([counts.tobytes() for counts in character_counts(lines.to_pylist())],)
+
+
+def _alike(rule: LineRule, table: pa.Table, pairs: Pairs) -> Pairs:
+    """The pairs of a line and an earlier one whose lengths and characters do not rule them out."""
+    chars = table["chars"].to_numpy()
+    doc, place = (field.to_numpy() for field in table["member"].flatten())
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(len(table), -1)
     edits = rule.max_edits(chars)
-    growth, allowed = chars[one] - chars[other], np.maximum(edits[one], edits[other])
-    near = np.flatnonzero(np.abs(growth) <= allowed)
-    one, other, growth, allowed = one[near], other[near], growth[near], allowed[near]
-    is_placed = (start[one] != ANYWHERE) & (start[other] != ANYWHERE)
-    shift = np.where(is_placed, start[one] - start[other], 0)
-    fitting = np.abs(shift) + np.abs(growth - shift) <= allowed
-    return one[fitting], other[fitting]
-
-
-def _tile_pairs(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
-    """The pairs within reach in which the indexed line is below the ``bound`` of the other."""
-    ids, chars, start = (table[name].to_numpy() for name in ("id", "chars", "start"))
-    (doc, place), (bound_doc, bound_place) = (
-        [field.to_numpy() for field in table[name].flatten()] for name in ("member", "bound")
-    )
-    found = [np.empty((2, 0), np.int64)]
-    for portion in pairs:
-        one, other = _within_reach(rule, chars, start, *portion)
-        same_doc = doc[other] == bound_doc[one]
-        below = np.where(same_doc, place[other] < bound_place[one], doc[other] < bound_doc[one])
-        pair = ids[one[below]], ids[other[below]]
-        found.append(np.stack([np.maximum(*pair), np.minimum(*pair)]))
-    return pa.record_batch(list(np.concatenate(found, axis=1)), ["id", "other"])
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
-    """For each line, the first of the earlier lines paired with it that is near it, if any is."""
-
-    def first_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settled = None
-        for batch in batches:
-            found = np.zeros(len(batch), bool)
-            columns = (batch[name].to_pylist() for name in ("later", "line", "other_line"))
-            for row, (later, one, other) in enumerate(zip(*columns)):
-                if later != settled:
-                    edits = int(rule.max_edits(max(len(one), len(other))))
-                    if keeps_enough_pieces(one, other, edits) and within_edits(one, other, edits):
-                        found[row], settled = True, later
-            yield batch.select(["member", "match"]).filter(found)
-
-    texts = lines.select("id", "member", "line")
-    member_type = lines.schema["member"].dataType.simpleString()
-    return (
-        materialize(pairs.distinct(), "pairs")
-        .hint("shuffle_hash")
-        .join(texts.toDF("other", "other_member", "other_line"), "other")
-        .join(texts, "id")
-        .where("member <> other_member")
-        .selectExpr(
-            "if(member > other_member, id, other) AS later",
-            "greatest(member, other_member) AS member",
-            "least(member, other_member) AS match",
-            "line",
-            "other_line",
-        )
-        .sortWithinPartitions("later", "match")
-        .mapInArrow(first_matches, f"member {member_type}, match {member_type}")
-        .groupBy("member")
-        .agg(F.min("match").alias("match"))
-    )
+    for one, other in pairs:
+        allowed = np.maximum(edits[one], edits[other])
+        near = (other < one) & (np.abs(chars[one] - chars[other]) <= allowed)
+        one, other, allowed = one[near], other[near], allowed[near]
+        near = least_edits(counts, one, other) <= allowed
+        near &= (doc[one] != doc[other]) | (place[one] != place[other])
+        yield one[near], other[near]
+
+
+def _screen(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
+    """For each line of some tiles, the ``hubs`` at which another line is like it."""
+    kept = np.zeros(len(table), bool)
+    for one, other in _alike(rule, table, pairs):
+        kept[one] = kept[other] = True
+    ids, hubs = (table[name].to_numpy()[kept] for name in ("id", "key"))
+    order = stable_order(ids)
+    ids, firsts = np.unique(ids[order], return_index=True)
+    offsets = np.append(firsts, len(order)).astype(np.int32)
+    return pa.record_batch({"id": ids, "hubs": pa.ListArray.from_arrays(offsets, hubs[order])})
+
+
+def _compare(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
+    """For each probing line, the first of the earlier lines of its tile that is near it."""
+    texts, edits = table["line"].to_pylist(), rule.max_edits(table["chars"].to_numpy())
+    hubs = zip(table["key"].to_pylist(), table["first_hubs"].to_pylist())
+    lower_hubs = [{hub for hub in known if hub < here} for here, known in hubs]
+    matches = np.full(len(table), -1)
+    for one, other in _alike(rule, table, pairs):
+        rows, firsts = np.unique(one, return_index=True)
+        for row, earlier in zip(rows.tolist(), np.split(other, firsts[1:])):
+            # Two lines that share a lower hub are compared there.
+            due = [at for at in earlier.tolist() if lower_hubs[row].isdisjoint(lower_hubs[at])]
+            limits = np.maximum(edits[row], edits[due]).tolist()
+            first = first_within_edits(texts[row], [texts[at] for at in due], limits)
+            if first is not None:
+                matches[row] = due[first]
+    rows, members = np.flatnonzero(matches >= 0), table["member"].combine_chunks()
+    return pa.record_batch({"member": members.take(rows), "match": members.take(matches[rows])})

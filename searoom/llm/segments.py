@@ -4,19 +4,26 @@ All substrings of one size are ranked by their hash. A line takes them from the
 it holds one more that do not overlap than it may have edits (Xiao et al., "Ed-Join", 2008). Of two
 near lines, the one that stopped at the lower rank has a segment that no edit touched, and the other
 has taken that too. So the segments grow with a line's length, not with the square of its edits.
+
+That holds for any ranking that all lines share. Frequent segments rank later, so that unrelated
+lines seldom meet.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from searoom.llm.arrays import mix, offsets_of
+from searoom.llm.arrays import mix, offsets_of, stable_order, text_portions
 
 ANYWHERE = -1
 
 _RANK_BITS = 8
 _CEILINGS = np.geomspace(12, (1 << _RANK_BITS) - 1, 32).round().astype(np.uint8)
+_SLOT_BITS = 26
+_SETBACK = 96
 
 
 @dataclass(frozen=True)
@@ -61,8 +68,24 @@ class LineRule:
             first = last + 1
 
 
+def frequent_segments(sample: pa.ChunkedArray, rule: LineRule) -> np.ndarray:
+    """A table of bits, set for the segments that a bounded sample of lines has more than once."""
+    classes = rule.length_classes(pc.max(pc.utf8_length(sample)).as_py() or 0)
+    frequent = np.zeros(1 << _SLOT_BITS - 3, np.uint8)
+    # The segments of a line with one edit fill it, so it has no choice.
+    for size in {c.segment_chars for c in classes if rule.max_edits(c.longest) > 1}:
+        texts = ("\n".join(sample[part].to_pylist()) for part in text_portions(sample, 1 << 18))
+        marks = np.concatenate([_marks(_substring_hashes(text, size)) for text in texts])
+        marks.sort()
+        np.bitwise_or.at(frequent, *_byte_and_bit(marks[1:][marks[1:] == marks[:-1]]))
+    return frequent
+
+
 def choose_segments(
-    lines: Sequence[str], rule: LineRule, length_class: LengthClass
+    lines: Sequence[str],
+    rule: LineRule,
+    length_class: LengthClass,
+    frequent: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The line number, key and start of each distinct segment of some lines of a class.
 
@@ -73,7 +96,11 @@ def choose_segments(
     offsets = offsets_of(lengths)
     edits = rule.max_edits(np.minimum(rule.longest_partner(lengths), length_class.longest))
     hashes = _substring_hashes("".join(lines) + " " * (size - 1), size)
-    ranks = (hashes >> np.uint64(64 - _RANK_BITS)).astype(np.uint8)
+    marks = _marks(hashes)
+    ranks = (marks >> 32 - _RANK_BITS).astype(np.uint8)
+    if frequent is not None:
+        byte, bit = _byte_and_bit(marks)
+        ranks += (frequent.take(byte) & bit > 0) * np.minimum(~ranks, _SETBACK)
 
     def taken(levels: np.ndarray) -> np.ndarray:
         return np.flatnonzero(ranks <= _CEILINGS[levels].repeat(lengths))
@@ -87,7 +114,7 @@ def choose_segments(
     inside = starts + size <= offsets[line_no + 1]
     starts, line_no = starts[inside], line_no[inside]
     keys = mix(hashes[starts], np.array([length_class.longest])).view(np.int64)
-    order = np.argsort(keys, kind="stable")
+    order = stable_order(keys & 0xFFFF_FFFF)
     keys, line_no, starts = keys[order], line_no[order], (starts - offsets[line_no])[order]
     again = np.flatnonzero((keys[1:] == keys[:-1]) & (line_no[1:] == line_no[:-1])) + 1
     starts[again - 1] = ANYWHERE
@@ -105,17 +132,23 @@ def _substring_hashes(text: str, size: int) -> np.ndarray:
     return hashes * factors[size]
 
 
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _byte_and_bit(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return marks >> 35 - _SLOT_BITS, np.uint8(1) << (marks.astype(np.uint8) & 7)
+
+
 def _hold_apart(
     starts: np.ndarray, size: int, offsets: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
     """Whether each line has, among those at ``starts``, ``wanted`` segments that do not overlap."""
-    starts = np.append(starts, offsets[-1])
+    ends = np.append(starts, offsets[-1]) + size
+    order = np.argsort(wanted, kind="stable")
+    free = offsets[order]
+    for done in wanted[order].searchsorted(np.arange(wanted.max()), side="right").tolist():
+        free[done:] = ends[starts.searchsorted(free[done:])]
     enough = np.zeros(len(wanted), bool)
-    rows, free, n_found = np.arange(len(wanted)), offsets[:-1], 0
-    while len(rows):
-        free, n_found = starts[starts.searchsorted(free)] + size, n_found + 1
-        fits, is_last = free <= offsets[1:][rows], wanted[rows] == n_found
-        enough[rows] = fits & is_last
-        going_on = fits > is_last
-        rows, free = rows[going_on], free[going_on]
+    enough[order] = free <= offsets[order + 1]
     return enough

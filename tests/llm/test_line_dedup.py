@@ -1,14 +1,18 @@
 import random
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from searoom.llm import edit_join
-from searoom.llm.edit_distance import keeps_enough_pieces, within_edits
+from searoom.llm.edit_distance import (
+    character_counts, each_within_edits, keeps_enough_pieces, least_edits, within_edits,
+)
 from searoom.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
-from searoom.llm.segments import choose_segments
+from searoom.llm.segments import choose_segments, frequent_segments
 from tests.building import rows
 from tests.llm.brute_force import edit_distance
 from tests.llm.building import ODD_ROWS, docs_frame, in_order, prose, with_clashing_columns
@@ -100,6 +104,55 @@ def test_turns_shards_and_crowded_buckets_change_nothing(spark, monkeypatch):
     test_removal_equals_comparing_all_lines(spark, block_rows=4, chars_per_edit=8)
 
 
+def test_screening_and_full_buckets_change_nothing(spark, monkeypatch):
+    sizes = {"MAX_UNSCREENED_SHARE": 0, "MAX_SAMPLE_SHARE": 1.0, "N_NEIGHBOURS": 2, "N_LEADERS": 99}
+    for name, size in sizes.items():
+        monkeypatch.setattr(edit_join, name, size)
+    test_removal_equals_comparing_all_lines(spark, block_rows=4, chars_per_edit=5)
+
+
+@repeatable
+@given(st.lists(st.text("ab😀", max_size=70), min_size=2, max_size=5), st.booleans())
+def test_many_distances_at_once_equal_the_whole_table(texts, too_few):
+    one, *others = texts
+    distances = np.array([edit_distance(one, other) for other in others])
+    limits = np.maximum(distances - too_few, 0)
+    assert (each_within_edits(one, others, limits) == (distances <= limits)).all()
+    numbers = np.arange(1, len(texts))
+    assert (least_edits(character_counts(texts), 0 * numbers, numbers) <= distances).all()
+
+
+def test_a_frequent_phrase_brings_no_lines_together():
+    rng, rule = random.Random(8), LineRule()
+    phrase, *own = ("".join(rng.choices("abcdefgh ", k=k)) for k in [60] + [500] * 40)
+    lines = [start + phrase for start in own]
+    *_, length_class = rule.length_classes(560)
+    frequent = frequent_segments(pa.chunked_array([lines[:4]]), rule)
+    assert choose_segments(lines, rule, length_class)[2].max() >= 500
+    assert choose_segments(lines, rule, length_class, frequent)[2].max() < 500
+
+
+def test_a_group_of_alike_lines_makes_no_rows_for_its_pairs(spark, monkeypatch):
+    # The line and the damage to it are made up for the test.
+    rng, n_rows, compare = random.Random(7), [], edit_join.compare_in_tiles
+    line = prose(rng, 200)[:200]
+    lines = list(dict.fromkeys(edited(rng, line, rng.randint(5, 10)) for _ in range(150)))
+
+    def counted(*arguments):
+        found = compare(*arguments)
+        n_rows.append(found.count())
+        return found
+
+    def source(n):
+        near = (within_edits(lines[n], old, max(len(lines[n]), len(old)) // 20) for old in lines)
+        return next(([m] for m, is_near in zip(range(n), near) if is_near), [])
+
+    monkeypatch.setattr(edit_join, "compare_in_tiles", counted)
+    found = remove_repeated_lines(docs_frame(spark, list(enumerate(lines))))
+    assert rows(found, "doc_id", "source_ids") == [(n, source(n)) for n in range(len(lines))]
+    assert 0 < sum(n_rows) < 3 * len(lines)
+
+
 def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     long = prose(random.Random(6), 20_000)
     staying = [(1, long), (3, long + "+" * (len(long) // 19 + 1)), *ODD_ROWS]
