@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from searoom.plans.file_sync import read_held
@@ -137,3 +138,18 @@ def test_held_deliveries_are_loaded_exactly_as_delivered(spark, store):
     held = read_held(store, deliveries, lines)
     assert rows(held.reports, "day(file_day)", "timestamp", "name") == [(1, "t", "AB\rCD")]
     assert list(held.refused.values()) == ["required columns missing: timestamp"]
+
+
+def test_only_the_tables_of_steps_that_save_disk_are_compressed_harder(spark):
+    def codec(table):
+        files = (pq.read_metadata(urlparse(uri).path) for uri in table.inputFiles())
+        return {file.row_group(0).column(0).compression for file in files}
+
+    def steps():
+        inner = scratch.materialize(numbers, "inner")
+        assert codec(inner) == {"ZSTD"}
+        return inner
+
+    numbers = spark.range(9, numPartitions=1)
+    assert codec(scratch.materialize_steps(spark, steps, "outer")) == {"ZSTD"}
+    assert codec(scratch.materialize(numbers, "later")) == {"SNAPPY"}
