@@ -36,9 +36,12 @@ def simplify(
     segments = materialize(voyages.withColumnRenamed("session_no", "voyage_no"), "voyages")
     fits = F.col("n_points") <= points_per_task
     small, large = (segments.where(chosen).select(*_SEGMENT) for chosen in (fits, ~fits))
-    straight = large.limit(0)
+    straight, of_long_voyages = large.limit(0), None
     while not large.isEmpty():
-        segments = materialize(_with_worst_point(large, points), "segments")
+        if of_long_voyages is None:
+            inside = _points_of(large, points, few=True).select(*points.columns)
+            of_long_voyages = materialize(inside, "points")
+        segments = materialize(_with_worst_point(large, of_long_voyages), "segments")
         is_straight = F.col("off_km") <= tolerance_km
         small = small.union(segments.where(fits).select(*_SEGMENT))
         straight = straight.union(segments.where(~fits & is_straight).select(*_SEGMENT))
@@ -51,8 +54,9 @@ def simplify(
     return thinned.union(ends).distinct()
 
 
-def _points_of(segments: DataFrame, points: DataFrame) -> DataFrame:
-    return rows_in_spans(points, segments.selectExpr("*", "head.t AS start_t", "tail.t AS end_t"))
+def _points_of(segments: DataFrame, points: DataFrame, few: bool = False) -> DataFrame:
+    spans = segments.selectExpr("*", "head.t AS start_t", "tail.t AS end_t")
+    return rows_in_spans(points, spans, few=few)
 
 
 def _with_worst_point(segments: DataFrame, points: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def _with_worst_point(segments: DataFrame, points: DataFrame) -> DataFrame:
         for axis in ("lat", "lon")
     )
     return (
-        _points_of(segments, points)
+        _points_of(segments, points, few=True)
         .withColumn("km", distance_km("lat", "lon", *guess))
         .groupBy(*_SEGMENT)
         .agg(

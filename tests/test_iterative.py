@@ -15,6 +15,7 @@ from searoom.operators.untangle import spell_slices, untangle
 from searoom.sources.tables import literal_frame
 from tests import brute_force
 from tests.building import T0, A, B, C, ping, pings_frame, place, rows, tracks_frame
+from tests.measuring import with_shuffled_rows
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
@@ -91,6 +92,17 @@ def test_thinning_does_not_depend_on_the_task_size(spark, points_per_task):
     ]
 
 
+def test_splitting_a_long_voyage_does_not_shuffle_the_other_points_again(spark):
+    short = [ping(str(vessel), 30 * n, n / 10) for vessel in range(30) for n in range(60)]
+    bent = [ping(A, 30 * n, n / 10, (n / 100) ** 2) for n in range(200)]
+    tracks = tracks_frame(spark, short + bent)
+    kept, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(simplify(tracks, points_per_task=60), "mmsi")
+    )
+    assert len(kept) == 2 * 30 + len(brute_force.douglas_peucker([p[1:4] for p in bent], 0.05))
+    assert n_shuffled < 3 * len(short)
+
+
 def test_components_of_graphs_larger_than_a_batch(spark):
     tight = spark.newSession()
     tight.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
