@@ -5,18 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import select_with_timestamps
+from searoom.functions.clock import bucket, select_with_timestamps
 from searoom.functions.geo import mercator_x, mercator_y
+from searoom.functions.planning import broadcast_if_small
 from searoom.functions.text import label
 from searoom.operators.cleaning import TRACK_ORDER
 from searoom.operators.copies import expand_copies
 from searoom.operators.pairing import VESSEL_PAIR
-from searoom.operators.windows import SIDES, WINDOW_KEY, window_pings
+from searoom.operators.windows import SIDES, WINDOW_KEY, per_side, window_pings
 from searoom.settings import DEFAULTS, Settings
 
 # A map shows this share of its content's width, plus this many metres, beyond each edge.
 MAP_MARGIN_SHARE = 0.3
 MAP_MARGIN_M = 500
+# One task numbers a vessel's tracks of a stretch of this many windows, unless the vessel floods a
+# stretch with over this many pings beyond one a second.
+WINDOWS_PER_STRETCH = 6
+MAX_EXTRA_PINGS = 100_000
 
 
 def map_tracks(
@@ -31,7 +36,7 @@ def map_tracks(
     are restored afterwards.
     """
     named = encounters.select(*dict.fromkeys((*ids, *WINDOW_KEY)), "name_a", "name_b")
-    pings = _with_places(window_pings(named, tracks, settings), [*ids, "mmsi"]).withColumns(
+    pings = _placed_pings(named, tracks, settings, [*ids, "mmsi"]).withColumns(
         {
             "vessel_label": label(F.expr("if(side = 'a', name_a, name_b)")),
             "x_m": mercator_x("lon"),
@@ -50,6 +55,43 @@ def map_tracks(
     )
 
 
+def _placed_pings(
+    encounters: DataFrame, tracks: DataFrame, settings: Settings, track: Sequence[str]
+) -> DataFrame:
+    """The pings around each encounter, with ``n_before`` and ``n_in_track``.
+
+    Pings near the end of a stretch are lent to the adjacent one. A track is thus whole in the task
+    that joins it, and its pings are not shuffled once more for every encounter they belong to.
+    """
+    reach = settings.window_sec
+    size = max(2 * reach * WINDOWS_PER_STRETCH, 1)
+    extra = tracks.where("NOT leads_second").groupBy("mmsi", bucket("t", size)).count()
+    flooding = extra.where(f"count > {MAX_EXTRA_PINGS}").select("mmsi")
+    needed_in = F.sequence(bucket(f"t - {reach}", size), bucket(f"t + {reach}", size))
+    sides = per_side(encounters).withColumn("stretch", bucket("collision_t", size))
+    in_order = Window.partitionBy("stretch", *track).orderBy(*TRACK_ORDER)
+    so_far, in_all = (
+        F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+
+    def by_stretch(pings: DataFrame) -> DataFrame:
+        return (
+            pings.withColumn("stretch", F.explode(needed_in))
+            .join(sides, ["stretch", "mmsi"])
+            .withColumn("dt_sec", F.expr("t - collision_t"))
+            .where(f"abs(dt_sec) <= {reach}")
+            .withColumns({"n_before": so_far - F.col("copies"), "n_in_track": in_all})
+        )
+
+    if flooding.isEmpty():
+        return by_stretch(tracks)
+    flooding = broadcast_if_small(flooding)
+    calm, floods = (tracks.join(flooding, "mmsi", how) for how in ("anti", "semi"))
+    by_second = _with_places(window_pings(encounters, floods, settings), track)
+    return by_stretch(calm).unionByName(by_second, allowMissingColumns=True)
+
+
 def _with_places(pings: DataFrame, track: Sequence[str]) -> DataFrame:
     """Add how many reports a ping's track has in all, ``n_in_track``, and ``n_before`` the ping.
 
@@ -86,10 +128,21 @@ def _with_places(pings: DataFrame, track: Sequence[str]) -> DataFrame:
 
 
 def map_frames(
-    encounters: DataFrame, tracks: DataFrame, settings: Settings = DEFAULTS
+    encounters: DataFrame,
+    tracks: DataFrame,
+    settings: Settings = DEFAULTS,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
-    """Per encounter, in Web Mercator metres: its marker, the tracks' ends and the map's extent."""
+    """Per encounter, in Web Mercator metres: its marker, the tracks' ends and the map's extent.
+
+    ``drawn``, the stored ``map_tracks`` by vessel pair, spares a second join with all tracks.
+    """
     place = ("collision_lat", "collision_lon")
+    events = encounters.select(*WINDOW_KEY, *place)
+    if drawn is None:
+        pings = window_pings(events, tracks, settings)
+    else:
+        pings = _outlines(drawn).join(events, list(VESSEL_PAIR))
     ends = {
         f"{side}_{end}": f"{pick}(struct(t, lat, lon)) FILTER (WHERE side = '{side}')"
         for side in SIDES
@@ -113,14 +166,23 @@ def map_frames(
         extent += [f"low_{axis} - {margin} AS min_{axis}", f"high_{axis} + {margin} AS max_{axis}"]
     markers = [f"{point}_{axis}" for point in ("event", *ends) for axis in "xy"]
     return (
-        window_pings(encounters.select(*WINDOW_KEY, *place), tracks, settings)
-        .groupBy(*VESSEL_PAIR, *place)
+        pings.groupBy(*VESSEL_PAIR, *place)
         .agg(*(F.expr(f"{sql} AS {point}") for point, sql in points.items()))
         .withColumns(projected)
         .selectExpr(*VESSEL_PAIR, *markers, *extent)
     )
 
 
+def _outlines(drawn: DataFrame) -> DataFrame:
+    """Per vessel pair, the ends of its tracks and, without a side, two corners of their box."""
+    box = (F.expr(f"{end}({on}) AS {end}_{on}") for end in ("min", "max") for on in ("lat", "lon"))
+    corners = drawn.groupBy(*VESSEL_PAIR).agg(*box).selectExpr(
+        *VESSEL_PAIR, "stack(2, min_lat, min_lon, max_lat, max_lon) AS (lat, lon)"
+    )
+    ends = drawn.where("is_start OR is_end").selectExpr(*corners.columns, "side", "dt_sec AS t")
+    return ends.unionByName(corners, allowMissingColumns=True)
+
+
 def geojson(records: DataFrame, drawn: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     """Per encounter, a GeoJSON feature collection that any web map or GIS can show.
 

@@ -107,8 +107,9 @@ def encounter_map_frames(
     data = Inputs(spark, data_dir, settings)
     store = Store(spark, output_dir)
     with store.transaction():
-        store_map_tracks(store, data.encounters, data.tracks, settings, VESSEL_PAIR)
-        return store.replace("frames", maps.map_frames(data.encounters, data.tracks, settings))
+        drawn = store_map_tracks(store, data.encounters, data.tracks, settings, VESSEL_PAIR)
+        frames = maps.map_frames(data.encounters, data.tracks, settings, drawn)
+        return store.replace("frames", frames)
 
 
 def encounter_geojson(

@@ -1,8 +1,10 @@
 import random
 
 from searoom.operators import maps, spikes
+from searoom.sources.scratch import materialize
 from searoom.sources.tables import literal_frame
-from tests.building import T0, A, B, ping, pings_frame, rows
+from tests.building import LAT, LON, T0, A, B, ping, pings_frame, rows, tracks_frame
+from tests.measuring import with_shuffled_rows, without_automatic_broadcasts
 
 
 def test_map_tracks_are_numbered_through_crowded_seconds_and_repeats(spark):
@@ -18,3 +20,28 @@ def test_map_tracks_are_numbered_through_crowded_seconds_and_repeats(spark):
         for vessel, track in pings.items()
         for seq, one in enumerate(sorted(track), start=1)
     ]
+
+
+def test_the_tracks_of_a_flooding_vessel_are_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(maps, "MAX_EXTRA_PINGS", 10)
+    test_map_tracks_are_numbered_through_crowded_seconds_and_repeats(spark)
+
+
+def test_a_ping_is_not_shuffled_for_each_of_its_encounters(spark):
+    spark, rng = without_automatic_broadcasts(spark), random.Random(6)
+    others = {str(n): 20 * n - 300 for n in range(30)}
+    pings = [ping(A, t, rng.random(), rng.random()) for t in range(-1000, 1000, 4)]
+    tracks = tracks_frame(spark, pings + [ping(other, t) for other, t in others.items()])
+    met = [(A, other, T0 + t, LAT, LON, None, None) for other, t in others.items()]
+    schema = """mmsi_a string, mmsi_b string, collision_t long, collision_lat double,
+        collision_lon double, name_a string, name_b string"""
+    encounters, pair = literal_frame(spark, met, schema), ["mmsi_a", "mmsi_b"]
+    drawn, n_shuffled = with_shuffled_rows(
+        spark, lambda: materialize(maps.map_tracks(encounters, tracks, ids=pair), "drawn")
+    )
+    assert n_shuffled < 2 * len(pings)
+    assert rows(drawn.where("side = 'a'"), "mmsi_b", "seq", "dt_sec") == sorted(
+        (other, n + 1, 4 * n - 600) for other in others for n in range(301)
+    )
+    frames = maps.map_frames(encounters, tracks, drawn=drawn)
+    assert rows(frames, "*") == rows(maps.map_frames(encounters, tracks), "*")
