@@ -16,6 +16,7 @@ from searoom.sources.tables import literal_frame
 from tests.building import (
     T0, A, B, C, D, collision, day, report, reports_frame, rows, write_csv, write_reports,
 )
+from tests.measuring import with_shuffled_rows, without_automatic_broadcasts
 
 
 def stop_after_writing(monkeypatch, store, table):
@@ -169,3 +170,15 @@ def test_a_late_row_costs_only_its_own_day_and_neighbourhood(spark, store):
     assert not any("/pings/" in folder for folder in before - folders())
     assert store.notes["pings_paired"] == len(collision(1800)) + 1
     assert rows(ledger.encounters(), "mmsi_a", "round(dist_km, 3)")[:2] == [(A, 0.001), (C, 0.02)]
+
+
+def test_a_late_report_does_not_shuffle_the_stored_pings_of_its_day(spark, tmp_path):
+    spark = without_automatic_broadcasts(spark)
+    elsewhere = [report(C, t, 20) for t in range(0, 20_000, 10)]
+    late = report(B, 1800, 0.001, file_day=day(8 * DAY))
+    raw = reports_frame(spark, [*collision(1800), *elsewhere, late])
+    ledger = EncounterLedger(Store(spark, tmp_path))
+    ledger.load_days(raw, [day(0)])
+    _, n_shuffled = with_shuffled_rows(spark, lambda: ledger.load_days(raw, [day(8 * DAY)]))
+    assert rows(ledger.encounters(), "mmsi_a", "round(dist_km, 3)") == [(A, 0.001)]
+    assert n_shuffled < len(elsewhere) / 2
