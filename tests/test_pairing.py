@@ -11,6 +11,7 @@ from searoom.operators.blocking import Extent
 from searoom.sources.tables import literal_frame
 from tests import brute_force
 from tests.building import T0, A, B, C, D, ping, pings_frame, rows, tracks_frame
+from tests.measuring import with_shuffled_rows
 
 
 @pytest.mark.parametrize(
@@ -52,6 +53,23 @@ def test_sharding_crowded_blocks_loses_and_repeats_nothing(spark, monkeypatch, b
     )
 
 
+def test_lone_rows_are_not_shuffled_when_shared_blocks_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", 30)
+    lone = [("a", 10 * block) for block in range(400) for _ in range(20)]
+    visitors = [("b", 100 * n) for n in range(40)]
+    frame = literal_frame(spark, lone + visitors, "mmsi string, x int")
+    reach = Extent(F.col("x"), F.col("x") + 2, block_size=10)
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(blocking.candidate_pairs(frame, [reach]), "x_a", "x_b")
+    )
+    assert found == [(x, x) for _, x in visitors for _ in range(20)]
+    assert n_shuffled < len(lone) / 2
+
+
+def test_sharding_behind_a_sieve_loses_and_repeats_nothing(spark, monkeypatch):
+    test_sharding_crowded_blocks_loses_and_repeats_nothing(spark, monkeypatch, broadcast_rows=1)
+
+
 def test_a_flooding_vessel_is_not_compared_with_itself(session):
     # Against itself this vessel would make 160 billion comparisons, and the test would not end.
     flood = session.range(400_000).selectExpr(
