@@ -49,6 +49,12 @@ def test_the_search_has_no_cross_join_no_python_and_no_forced_broadcast(inputs,
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|Broadcast|SinglePartition", plan)
 
 
+def test_single_pings_get_their_sums_and_bounds_behind_the_window_join(inputs, plan_of):
+    plan = plan_of(validation.validate(inputs.encounters, inputs.tracks))
+    above, below = plan.split("SortMergeJoin")
+    assert "AS sum_lat" in above and "AS sum_lat" not in below
+
+
 def test_the_daily_shortlist_is_cut_before_its_shuffle(inputs, plan_of):
     plan = plan_of(reports.daily_shortlist(inputs.validated()))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
