@@ -33,6 +33,7 @@ MAX_SAMPLE_SHARE = 1 / 8
 # An entry with this many of about its length in its bucket is kept without a look at their places.
 N_NEIGHBOURS = 64
 N_LEADERS = 8
+LINES_PER_DEAL = 256
 N_KNOWN_HUBS = 8
 MAX_UNSCREENED_SHARE = 1
 # A line counts as one more row of its tile for each so many characters.
@@ -41,6 +42,7 @@ CHARS_PER_ROW = 2_048
 _ENTRY = np.dtype(
     [("key", "i8"), ("id", "i8"), ("chars", "i4"), ("start", "i4"), ("is_common", "?")]
 )
+_HUBS = "id long, hubs array<long>"
 
 
 def earliest_near_lines(lines: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
@@ -82,14 +84,19 @@ def _hubs(
         .mapInArrow(partial(_pack, rule, classes, frequent, n_shards), "shard long, entries binary")
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_sift, rule), "id long, hub long, key long"),
+        .mapInArrow(partial(_sift, rule), "id long, hub long, key long, ids array<long>"),
         "sifted",
     )
-    spread = sifted.where("hub IS NULL").drop("hub")
+    spread = sifted.where("key IS NOT NULL").drop("hub")
     firsts = materialize(spread.groupBy("key").agg(F.min("id").alias("hub")), "firsts")
-    common = spread.join(broadcast_if_small(firsts), "key")
-    visits = sifted.where("hub IS NOT NULL").unionByName(common)
-    return visits.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+    common = spread.join(broadcast_if_small(firsts), "key").select("hub", "ids")
+    rare = sifted.where("hub IS NOT NULL").groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    return _merged(rare.unionByName(common.mapInArrow(_by_line, _HUBS)))
+
+
+def _merged(hubs: DataFrame) -> DataFrame:
+    merged = F.expr("sort_array(array_distinct(flatten(collect_list(hubs)))) AS hubs")
+    return materialize(hubs.groupBy("id").agg(merged), "hubs")
 
 
 def _matches(
@@ -111,9 +118,7 @@ def _matches(
     counts = map_texts("line", lambda: _count, "counts binary")
     gathered = materialize(with_fields(gathered, counts), "gathered")
     if gathered.selectExpr("coalesce(sum(bigint(chars) * size(hubs)), 0)").first()[0] > max_chars:
-        alike = at_hubs(gathered, _screen, "id long, hubs array<long>", "id", "counts")
-        merged = F.expr("sort_array(array_distinct(flatten(collect_list(hubs)))) AS hubs")
-        hubs = materialize(alike.groupBy("id").agg(merged), "alike").hint("shuffle_hash")
+        hubs = _merged(at_hubs(gathered, _screen, _HUBS, "id", "counts")).hint("shuffle_hash")
         gathered = materialize(gathered.drop("hubs").join(hubs, "id"), "gathered")
     member = lines.schema["member"].dataType.simpleString()
     columns = "line", "counts", f"slice(hubs, 1, {N_KNOWN_HUBS}) AS first_hubs"
@@ -136,12 +141,12 @@ def _pack(
             entries["key"] &= key_mask
             order = stable_order(entries["key"])
             keys = entries["key"][order]
-            # All but a few entries of a common key go to any shard, so that none is flooded.
+            # All but a few entries of a common key are dealt by line, so that no shard is flooded.
             common = keys[N_LEADERS:] == keys[:-N_LEADERS]
             followers = order[N_LEADERS:][common]
             entries["is_common"][np.append(followers, order[:-N_LEADERS][common])] = True
             dealt_by = entries["key"].astype(np.uint64)
-            dealt_by[followers] = mix(dealt_by[followers], entries["id"][followers])
+            dealt_by[followers] = mix(entries["id"][followers] // LINES_PER_DEAL)
             shards = (dealt_by % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
             order = np.argsort(shards, kind="stable")
             shards = shards[order].astype(np.int64)
@@ -173,7 +178,10 @@ def _unpack(packed: pa.BinaryScalar) -> memoryview:
 
 
 def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``hub`` of each entry with a partner, or its ``key`` if other shards have that too."""
+    """The ``id`` and ``hub`` of each entry with a partner.
+
+    A ``key`` that other shards may have too is one row instead, with its ``ids`` and their least.
+    """
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["entries"]))
     for _, shard in groupby(rows, lambda row: row[0]):
         entries = np.frombuffer(b"".join(_unpack(packed) for _, packed in shard), _ENTRY)
@@ -182,15 +190,37 @@ def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         shared = np.append(same, False) | np.append(False, same) | entries["is_common"][order]
         entries = entries.take(order[shared])
         is_spread = np.isin(entries["key"], entries["key"][entries["is_common"]])
-        ids, keys = entries["id"][is_spread], entries["key"][is_spread]
-        yield pa.record_batch({"id": ids, "hub": pa.nulls(len(ids), pa.int64()), "key": keys})
+        keys, ids = _lists(entries["key"][is_spread], entries["id"][is_spread])
+        least, nothing = ids.values.take(ids.offsets[:-1]), pa.nulls(len(keys), pa.int64())
+        yield pa.record_batch({"id": least, "hub": nothing, "key": keys, "ids": ids})
 
         entries = _with_partner(rule, entries[~is_spread])
         _, firsts, sizes = np.unique(entries["key"], return_index=True, return_counts=True)
         hubs = np.minimum.reduceat(entries["id"], firsts).repeat(sizes)
         visits = pa.table({"id": entries["id"].copy(), "hub": hubs})
         visits = visits.group_by(["id", "hub"], use_threads=False).aggregate([])
-        yield from visits.append_column("key", pa.nulls(len(visits), pa.int64())).to_batches()
+        visits = visits.append_column("key", pa.nulls(len(visits), pa.int64()))
+        yield from visits.append_column("ids", pa.nulls(len(visits), ids.type)).to_batches()
+
+
+def _by_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the ``ids`` that gather at each ``hub``, the ``hubs`` of each ``id``."""
+    for batch in batches:
+        hubs, sizes = batch["hub"].to_numpy(), batch["ids"].value_lengths().to_numpy()
+        for part in portions(sizes, 1 << 20):
+            ids = batch["ids"][part].flatten().to_numpy()
+            yield pa.record_batch([*_lists(ids, hubs[part].repeat(sizes[part]))], ["id", "hubs"])
+
+
+def _lists(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The distinct keys and, for each, its distinct values in order."""
+    order = np.lexsort((values, keys))
+    keys, values = keys[order], values[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])
+    keys, firsts = np.unique(keys[is_new], return_index=True)
+    offsets = np.append(firsts, is_new.sum()).astype(np.int32)
+    return keys, pa.ListArray.from_arrays(offsets, values[is_new])
 
 
 def _with_partner(rule: LineRule, entries: np.ndarray) -> np.ndarray:
@@ -235,11 +265,8 @@ def _screen(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
     kept = np.zeros(len(table), bool)
     for one, other in _alike(rule, table, pairs):
         kept[one] = kept[other] = True
-    ids, hubs = (table[name].to_numpy()[kept] for name in ("id", "key"))
-    order = stable_order(ids)
-    ids, firsts = np.unique(ids[order], return_index=True)
-    offsets = np.append(firsts, len(order)).astype(np.int32)
-    return pa.record_batch({"id": ids, "hubs": pa.ListArray.from_arrays(offsets, hubs[order])})
+    ids, hubs = _lists(*(table[name].to_numpy()[kept] for name in ("id", "key")))
+    return pa.record_batch({"id": ids, "hubs": hubs})
 
 
 def _compare(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:

@@ -153,6 +153,22 @@ def test_a_group_of_alike_lines_makes_no_rows_for_its_pairs(spark, monkeypatch):
     assert 0 < sum(n_rows) < 3 * len(lines)
 
 
+def test_near_copies_make_no_row_for_each_segment_that_they_share(spark, monkeypatch):
+    # The line and its numbered copies are made up for the test.
+    line, n_rows, materialize = prose(random.Random(9), 400)[:400], [], edit_join.materialize
+    docs = [(n, f"{line} {n:03}") for n in range(300)]
+
+    def counted(*arguments):
+        table = materialize(*arguments)
+        n_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(edit_join, "materialize", counted)
+    found = remove_repeated_lines(docs_frame(spark, docs))
+    assert rows(found, "doc_id", "source_ids") == [(n, [0] if n else []) for n, _ in docs]
+    assert max(n_rows) < 3 * len(docs)
+
+
 def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     long = prose(random.Random(6), 20_000)
     staying = [(1, long), (3, long + "+" * (len(long) // 19 + 1)), *ODD_ROWS]
