@@ -1,6 +1,6 @@
 """Deciding quickly whether two strings are within a few edits of each other."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -12,11 +12,15 @@ _N_BINS = 64
 _ONE_BY_ONE = 8
 _CHARS_AT_ONCE = 1 << 18
 _COLUMNS_PER_LOOK = 32
+_COLUMNS_AT_ONCE = 512
+_CELLS_AT_ONCE = 1 << 22
 
 
 def first_within_edits(one: str, others: Sequence[str], max_edits: Sequence[int]) -> int | None:
     """The number of the first of ``others`` that is within its ``max_edits`` of ``one``, if any."""
     for at, (other, edits) in enumerate(zip(others[:_ONE_BY_ONE], max_edits)):
+        if aligns_greedily(one, other, edits):
+            return at
         if keeps_enough_pieces(one, other, edits) and within_edits(one, other, edits):
             return at
     at = _ONE_BY_ONE
@@ -44,33 +48,59 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
         same = _common_start(short, long)
         short, long = short[same:][::-1], long[same:][::-1]
 
-    newest_row = 1 << 2 * max_edits
-    band = 2 * newest_row - 1
+    band = (2 << 2 * max_edits) - 1
     last_diagonal = 1 << max_edits + edits
     down = (1 << max_edits) - 1
     up = band ^ down
-    # For each character, the rows of the band that held it when it last entered, and when that was.
-    rows_with: dict[str, tuple[int, int]] = {}
-
-    def rows_now(character: str, column: int) -> int:
-        rows, since = rows_with.get(character, (0, column))
-        return rows >> column - since
-
-    for column in range(-max_edits, len(short)):
-        if entering := long[column + max_edits : column + max_edits + 1]:
-            rows_with[entering] = rows_now(entering, column) | newest_row, column
-        if column < 0:
-            continue
-        equal = rows_now(short[column], column)
+    for equal in _equal_rows(short, long, max_edits):
         level = (((equal & up) + up ^ up) | equal | down) & band
-        edits += not level & last_diagonal
-        if edits > max_edits:
-            return False
-        rising, falling = down | ~(level | up), level & up
-        up, down = (falling | ~(level >> 1 | rising)) & band, level >> 1 & rising
+        if not level & last_diagonal:
+            edits += 1
+            if edits > max_edits:
+                return False
+        rising, below = down | (level | up) ^ band, level >> 1
+        up, down = level & up | (below | rising) ^ band, below & rising
     return True
 
 
+def _equal_rows(short: str, long: str, reach: int) -> Iterator[int]:
+    """For each character of ``short``, where ``long`` has it, as bits from ``reach`` before it."""
+    n_columns = min(_COLUMNS_AT_ONCE, 1 + _CELLS_AT_ONCE // (2 * reach + 1))
+    for start in range(0, len(short), n_columns):
+        columns, first_row = short[start : start + n_columns], max(start - reach, 0)
+        rows, alphabet = long[first_row : start + n_columns + reach], "".join(set(columns))
+        equal = np.packbits(_code_points(alphabet)[:, None] == _code_points(rows), 1, "little")
+        packed, width, absent = equal.tobytes(), equal.shape[1], first_row - start + reach
+        rows_with = {
+            character: int.from_bytes(packed[n * width : (n + 1) * width], "little") << absent
+            for n, character in enumerate(alphabet)
+        }
+        yield from [rows_with[character] >> n for n, character in enumerate(columns)]
+
+
+def aligns_greedily(one: str, other: str, max_edits: int) -> bool:
+    """True if skipping from each difference to the nearest common piece takes few enough edits.
+
+    That proves most near copies to be near. False proves nothing.
+    """
+    here, there, spare = 0, 0, max_edits
+    while True:
+        for step in (64, 8, 1):
+            while (piece := one[here : here + step]) and other.startswith(piece, there):
+                here, there = here + len(piece), there + len(piece)
+        if max(len(one) - here, len(other) - there) <= spare:
+            return True
+        resumed, edits, start = None, spare + 1, here
+        while start - here < edits and (piece := one[start : start + _PIECE_CHARS]):
+            found = other.find(piece, there, there + edits - 1 + len(piece))
+            if found >= 0:
+                resumed, edits = (start, found), max(start - here, found - there)
+            start += 1
+        if resumed is None:
+            return False
+        (here, there), spare = resumed, spare - edits
+
+
 def each_within_edits(one: str, others: Sequence[str], max_edits: np.ndarray) -> np.ndarray:
     """``within_edits`` for many strings at once, whose bands lie side by side in one number.
 

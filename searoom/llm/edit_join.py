@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.planning import broadcast_if_small
-from searoom.llm.arrays import mix, portions, stable_order, text_portions
+from searoom.functions.planning import broadcast_if_small, sieved
+from searoom.llm.arrays import mix, offsets_of, portions, stable_order, text_portions
 from searoom.llm.edit_distance import character_counts, first_within_edits, least_edits
 from searoom.llm.frames import map_texts, with_fields
 from searoom.llm.groups import Pairs, compare_in_tiles, with_tiles
@@ -114,7 +114,7 @@ def _matches(
         tiled = with_tiles(entries, block_rows, weight=f"1 + chars DIV {CHARS_PER_ROW}")
         return compare_in_tiles(tiled, partial(kernel, rule), schema)
 
-    gathered = lines.join(hubs.hint("shuffle_hash"), "id")
+    gathered = sieved(lines, hubs, ["id"]).join(hubs.hint("shuffle_hash"), "id")
     counts = map_texts("line", lambda: _count, "counts binary")
     gathered = materialize(with_fields(gathered, counts), "gathered")
     if gathered.selectExpr("coalesce(sum(bigint(chars) * size(hubs)), 0)").first()[0] > max_chars:
@@ -137,44 +137,75 @@ def _pack(
     key_mask = (1 << min((n_shards * CHARS_PER_SHARD).bit_length() + 6, 63)) - 1
     for batch in batches:
         for part in text_portions(batch["line"], 4 << 20):
-            entries = np.concatenate(list(_entries(batch[part], rule, classes, frequent.value)))
-            entries["key"] &= key_mask
-            order = stable_order(entries["key"])
-            keys = entries["key"][order]
+            lines = batch[part]
+            found = zip(*_segments(lines, rule, classes, frequent.value))
+            rows, keys, starts = map(np.concatenate, found)
+            keys &= key_mask
+            ids, order = lines["id"].to_numpy(), stable_order(keys)
+            in_order = keys.take(order)
             # All but a few entries of a common key are dealt by line, so that no shard is flooded.
-            common = keys[N_LEADERS:] == keys[:-N_LEADERS]
-            followers = order[N_LEADERS:][common]
-            entries["is_common"][np.append(followers, order[:-N_LEADERS][common])] = True
-            dealt_by = entries["key"].astype(np.uint64)
-            dealt_by[followers] = mix(entries["id"][followers] // LINES_PER_DEAL)
+            common = np.flatnonzero(in_order[N_LEADERS:] == in_order[:-N_LEADERS])
+            followers, is_common = order[common + N_LEADERS], np.zeros(len(keys), bool)
+            is_common[followers] = is_common[order[common]] = True
+            dealt_by = keys.astype(np.uint64)
+            dealt_by[followers] = mix(ids[rows[followers]] // LINES_PER_DEAL)
             shards = (dealt_by % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
             order = np.argsort(shards, kind="stable")
-            shards = shards[order].astype(np.int64)
-            # The entries' first bytes go ahead of their second, and so on, which compresses well.
-            planes = entries.take(order).view(np.uint8).reshape(-1, _ENTRY.itemsize).T
-            cuts = np.flatnonzero(np.diff(shards, prepend=-1))
-            packed = [planes[:, a:b].copy().tobytes() for a, b in pairwise([*cuts, len(shards)])]
+            shards, rows = shards.take(order).astype(np.int64), rows.take(order)
+            header, planes = _planes(
+                key=keys.take(order),
+                id=ids.take(rows),
+                chars=lines["chars"].to_numpy().take(rows),
+                start=starts.take(order),
+                is_common=is_common.take(order),
+            )
+            cuts = np.flatnonzero(np.diff(shards, prepend=-1) > 0)
+            packed = [header + own.copy().tobytes() for own in np.split(planes, cuts[1:], axis=1)]
             yield pa.record_batch({"shard": shards[cuts], "entries": pa.array(packed, pa.binary())})
 
 
-def _entries(
+def _segments(
     lines: pa.RecordBatch, rule: LineRule, classes: Sequence[LengthClass], frequent: np.ndarray
-) -> Iterator[np.ndarray]:
-    ids, chars = lines["id"].to_numpy(), lines["chars"].to_numpy()
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    chars = lines["chars"].to_numpy()
     for length_class in classes:
         members = np.flatnonzero((chars >= length_class.shortest) & (chars <= length_class.longest))
-        members = members[stable_order(chars[members])]
-        for part in portions(chars[members], 1 << 18):
+        members = members[stable_order(chars[members])].astype(np.int32)
+        for part in portions(chars[members], 1 << 17):
             texts = lines["line"].take(members[part]).to_pylist()
             line_no, keys, starts = choose_segments(texts, rule, length_class, frequent)
-            rows, entries = members[part][line_no], np.zeros(len(keys), _ENTRY)
-            entries["key"], entries["start"] = keys, starts
-            entries["id"], entries["chars"] = ids[rows], chars[rows]
-            yield entries
+            yield members[part].take(line_no), keys, starts.astype(np.int32)
 
 
-def _unpack(packed: pa.BinaryScalar) -> memoryview:
-    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1).T.copy().data
+def _planes(**fields: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The entries' first bytes ahead of their second, and so on, which compresses well.
+
+    Bytes in which all entries agree are left out. The header marks the others and holds an entry.
+    """
+    varies, first, planes = np.zeros(1, _ENTRY), np.zeros(1, _ENTRY), []
+    for name, values in fields.items():
+        first[name] = values[0]
+        varies[name] = np.bitwise_or.reduce(values) ^ np.bitwise_and.reduce(values)
+    # One byte always travels, so that the entries can be counted.
+    varies["key"] |= 1
+    for name, (kind, _) in _ENTRY.fields.items():
+        own = fields[name].astype(kind, copy=False).view(np.uint8).reshape(-1, kind.itemsize)
+        planes += [own[:, byte] for byte, differs in enumerate(varies[name].tobytes()) if differs]
+    return varies.tobytes() + first.tobytes(), np.array(planes)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data, width = np.frombuffer(packed.as_buffer(), np.uint8), _ENTRY.itemsize
+    varying = np.flatnonzero(data[:width])
+    sent = data[2 * width :].reshape(len(varying), -1)
+    planes = np.full((width, sent.shape[1]), data[width : 2 * width, None])
+    planes[varying] = sent
+    return planes
+
+
+def _field(planes: np.ndarray, name: str) -> np.ndarray:
+    kind, first = _ENTRY.fields[name]
+    return np.stack(planes[first : first + kind.itemsize], axis=1).ravel().view(kind)
 
 
 def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +215,12 @@ def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["entries"]))
     for _, shard in groupby(rows, lambda row: row[0]):
-        entries = np.frombuffer(b"".join(_unpack(packed) for _, packed in shard), _ENTRY)
-        order = stable_order(entries["key"])
-        same = np.diff(entries["key"][order]) == 0
-        shared = np.append(same, False) | np.append(False, same) | entries["is_common"][order]
-        entries = entries.take(order[shared])
+        planes = np.concatenate([_unpack(packed) for _, packed in shard], axis=1)
+        keys, shared = _field(planes, "key"), _field(planes, "is_common")
+        order = stable_order(keys)
+        same = np.flatnonzero(np.diff(keys.take(order)) == 0)
+        shared[order[same]] = shared[order[same + 1]] = True
+        entries = planes.take(np.flatnonzero(shared), axis=1).T.ravel().view(_ENTRY)
         is_spread = np.isin(entries["key"], entries["key"][entries["is_common"]])
         keys, ids = _lists(entries["key"][is_spread], entries["id"][is_spread])
         least, nothing = ids.values.take(ids.offsets[:-1]), pa.nulls(len(keys), pa.int64())
@@ -272,14 +304,19 @@ def _screen(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
 def _compare(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
     """For each probing line, the first of the earlier lines of its tile that is near it."""
     texts, edits = table["line"].to_pylist(), rule.max_edits(table["chars"].to_numpy())
-    hubs = zip(table["key"].to_pylist(), table["first_hubs"].to_pylist())
-    lower_hubs = [{hub for hub in known if hub < here} for here, known in hubs]
+    known = table["first_hubs"].combine_chunks()
+    hubs, sizes = known.flatten().to_numpy().tolist(), known.value_lengths().to_numpy()
+    lists = zip(table["key"].to_numpy().tolist(), pairwise(offsets_of(sizes).tolist()))
+    lower_hubs = [{hub for hub in hubs[a:b] if hub < here} for here, (a, b) in lists]
     matches = np.full(len(table), -1)
     for one, other in _alike(rule, table, pairs):
         rows, firsts = np.unique(one, return_index=True)
-        for row, earlier in zip(rows.tolist(), np.split(other, firsts[1:])):
+        earlier = other.tolist()
+        for row, (a, b) in zip(rows.tolist(), pairwise([*firsts.tolist(), len(one)])):
             # Two lines that share a lower hub are compared there.
-            due = [at for at in earlier.tolist() if lower_hubs[row].isdisjoint(lower_hubs[at])]
+            due = [at for at in earlier[a:b] if lower_hubs[row].isdisjoint(lower_hubs[at])]
+            if not due:
+                continue
             limits = np.maximum(edits[row], edits[due]).tolist()
             first = first_within_edits(texts[row], [texts[at] for at in due], limits)
             if first is not None:

@@ -4,9 +4,13 @@ Exact copies are settled on 128-bit digests first, so that only distinct lines m
 join. The edits that it allows grow with the length of the lines.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.functions.planning import sieved
 from searoom.llm.edit_join import earliest_near_lines
 from searoom.llm.frames import free_name, let, named, with_fields
 from searoom.llm.groups import BLOCK_ROWS, NO_ID, identity, with_group_minimum
@@ -100,10 +104,13 @@ def _join_per_document(
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, without its padding, and its ``position``."""
+    line = F.col("line")
+    # Trimming walks through the whole line, so only lines with a padded end are trimmed.
+    is_padded = reduce(or_, (line.startswith(pad) | line.endswith(pad) for pad in PADDING))
     return (
         _identified(docs)
         .select("doc", "first_place", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(PADDING)))
+        .withColumn("line", F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line))
         .where("line <> ''")
         .selectExpr("struct(doc, first_place + line_no AS place) AS position", "line")
     )
@@ -113,8 +120,10 @@ def _exact_repeats(docs: DataFrame) -> DataFrame:
     """The lines that equal an earlier one, with the document of the first as ``source``."""
     halves = "xxhash64(line) AS high", "xxhash64(1, line) AS low"
     digests = materialize(_lines(docs).selectExpr("position", *halves), "digests")
+    repeated = materialize(digests.groupBy("high").count().where("count > 1"), "repeated")
     return (
-        with_group_minimum(digests, ["high", "low"], "position", "first")
+        sieved(digests, repeated, ["high"])
+        .transform(with_group_minimum, ["high", "low"], "position", "first")
         .where("position <> first")
         .selectExpr("position.doc", "position.place", "first.doc AS source")
     )

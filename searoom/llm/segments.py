@@ -103,21 +103,22 @@ def choose_segments(
         ranks += (frequent.take(byte) & bit > 0) * np.minimum(~ranks, _SETBACK)
 
     def taken(levels: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(ranks <= _CEILINGS[levels].repeat(lengths))
+        return ranks <= _CEILINGS[levels].repeat(lengths)
 
     levels, step = np.full(len(lines), len(_CEILINGS) - 1), len(_CEILINGS)
     while step := step // 2:
         levels -= step * _hold_apart(taken(levels - step), size, offsets, edits + 1)
 
-    starts = taken(levels)
+    starts = np.flatnonzero(taken(levels))
     line_no = np.arange(len(lines)).repeat(np.diff(np.searchsorted(starts, offsets)))
     inside = starts + size <= offsets[line_no + 1]
     starts, line_no = starts[inside], line_no[inside]
     keys = mix(hashes[starts], np.array([length_class.longest])).view(np.int64)
     order = stable_order(keys & 0xFFFF_FFFF)
-    keys, line_no, starts = keys[order], line_no[order], (starts - offsets[line_no])[order]
-    again = np.flatnonzero((keys[1:] == keys[:-1]) & (line_no[1:] == line_no[:-1])) + 1
-    starts[again - 1] = ANYWHERE
+    twins = np.flatnonzero(np.diff(keys.take(order)) == 0)
+    twins = twins[line_no[order[twins]] == line_no[order[twins + 1]]]
+    starts -= offsets.take(line_no)
+    starts[order[twins]], again = ANYWHERE, order[twins + 1]
     return np.delete(line_no, again), np.delete(keys, again), np.delete(starts, again)
 
 
@@ -127,9 +128,11 @@ def _substring_hashes(text: str, size: int) -> np.ndarray:
     factors = mix(np.arange(size + 1), np.array([size])) | np.uint64(1)
     covered = 1
     while step := min(covered, size - covered):
-        hashes = hashes[:-step] * factors[covered] + hashes[step:]
+        hashes, tails = hashes[:-step] * factors[covered], hashes[step:]
+        hashes += tails
         covered += step
-    return hashes * factors[size]
+    hashes *= factors[size]
+    return hashes
 
 
 def _marks(hashes: np.ndarray) -> np.ndarray:
@@ -141,14 +144,27 @@ def _byte_and_bit(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hold_apart(
-    starts: np.ndarray, size: int, offsets: np.ndarray, wanted: np.ndarray
+    taken: np.ndarray, size: int, offsets: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
-    """Whether each line has, among those at ``starts``, ``wanted`` segments that do not overlap."""
-    ends = np.append(starts, offsets[-1]) + size
-    order = np.argsort(wanted, kind="stable")
-    free = offsets[order]
-    for done in wanted[order].searchsorted(np.arange(wanted.max()), side="right").tolist():
-        free[done:] = ends[starts.searchsorted(free[done:])]
-    enough = np.zeros(len(wanted), bool)
-    enough[order] = free <= offsets[order + 1]
-    return enough
+    """Whether each line has, among those ``taken``, ``wanted`` segments that do not overlap.
+
+    Each segment points to the first behind its end, and the pointers are followed by doubling.
+    """
+    starts = np.flatnonzero(np.append(taken, True))
+    behind = np.arange(len(starts)) + _counts_ahead(taken, size).take(starts)
+    last, hops = starts.searchsorted(offsets[:-1]), wanted - 1
+    for bit in range(int(hops.max()).bit_length()):
+        behind = behind.take(behind) if bit else behind
+        last = np.where(hops >> bit & 1, behind.take(last), last)
+    return starts.take(last) + size <= offsets[1:]
+
+
+def _counts_ahead(flags: np.ndarray, size: int) -> np.ndarray:
+    """How many of the ``size`` flags are set from each position on, and from the end."""
+    flags = np.append(flags, np.zeros(size, np.min_scalar_type(size)))
+    counts, covered = flags, 1
+    for digit in f"{size:b}"[1:]:
+        counts, covered = counts[:-covered] + counts[covered:], 2 * covered
+        if digit == "1":
+            counts, covered = counts[:-1] + flags[covered:], covered + 1
+    return counts

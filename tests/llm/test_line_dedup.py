@@ -9,13 +9,15 @@ from hypothesis import strategies as st
 
 from searoom.llm import edit_join
 from searoom.llm.edit_distance import (
-    character_counts, each_within_edits, keeps_enough_pieces, least_edits, within_edits,
+    character_counts, each_within_edits, first_within_edits, keeps_enough_pieces, least_edits,
+    within_edits,
 )
 from searoom.llm.line_dedup import LineRule, drop_repeated_lines, remove_repeated_lines
 from searoom.llm.segments import choose_segments, frequent_segments
 from tests.building import rows
 from tests.llm.brute_force import edit_distance
 from tests.llm.building import ODD_ROWS, docs_frame, in_order, prose, with_clashing_columns
+from tests.measuring import with_shuffled_rows, without_automatic_broadcasts
 
 repeatable = settings(derandomize=True, database=None, deadline=None, max_examples=500)
 
@@ -169,6 +171,36 @@ def test_near_copies_make_no_row_for_each_segment_that_they_share(spark, monkeyp
     assert max(n_rows) < 3 * len(docs)
 
 
+@repeatable
+@given(st.integers(0, 10**6), st.text("abé😀", max_size=90), st.integers(0, 9), st.integers(1, 40))
+def test_shortcuts_and_blocks_of_columns_equal_the_whole_table(seed, one, n_edits, n_columns):
+    other = edited(random.Random(seed), one, n_edits)
+    distance = edit_distance(one, other)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("searoom.llm.edit_distance._COLUMNS_AT_ONCE", n_columns)
+        for limit in range(max(distance - 1, 0), distance + 2):
+            assert within_edits(one, other, limit) == (distance <= limit)
+            assert first_within_edits(one, [other], [limit]) == (0 if distance <= limit else None)
+
+
+def test_a_plain_near_copy_needs_no_distance_table(monkeypatch):
+    line = prose(random.Random(10), 300)
+    monkeypatch.delattr("searoom.llm.edit_distance.within_edits")
+    assert first_within_edits(line, [f"#{line[1:400]}##{line[400:-1]}"], [4]) == 0
+
+
+def test_a_line_like_no_other_is_shuffled_once_as_digest_and_once_as_text(spark):
+    spark, rng = without_automatic_broadcasts(spark), random.Random(11)
+    lines = ["".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(2_000)]
+    texts = [*map("\n".join, batched(lines, 100)), f"\t{lines[0]} \r\n{lines[100]}!"]
+    docs = docs_frame(spark, list(enumerate(texts)))
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(remove_repeated_lines(docs), "text", "source_ids")
+    )
+    assert found == [("", [0, 1]), *((text, []) for text in sorted(texts[:-1]))]
+    assert n_shuffled < 2.5 * len(lines)
+
+
 def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     long = prose(random.Random(6), 20_000)
     staying = [(1, long), (3, long + "+" * (len(long) // 19 + 1)), *ODD_ROWS]
