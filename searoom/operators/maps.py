@@ -11,6 +11,7 @@ from searoom.functions.planning import broadcast_if_small
 from searoom.functions.text import label
 from searoom.operators.cleaning import TRACK_ORDER
 from searoom.operators.copies import expand_copies
+from searoom.operators.joins import rows_in_reach
 from searoom.operators.pairing import VESSEL_PAIR
 from searoom.operators.windows import SIDES, WINDOW_KEY, per_side, window_pings
 from searoom.settings import DEFAULTS, Settings
@@ -77,7 +78,8 @@ def _placed_pings(
 
     def by_stretch(pings: DataFrame) -> DataFrame:
         return (
-            pings.withColumn("stretch", F.explode(needed_in))
+            rows_in_reach(sides, pings, ["mmsi"], "collision_t", reach, reach)
+            .withColumn("stretch", F.explode(needed_in))
             .join(sides, ["stretch", "mmsi"])
             .withColumn("dt_sec", F.expr("t - collision_t"))
             .where(f"abs(dt_sec) <= {reach}")

@@ -45,3 +45,15 @@ def test_a_ping_is_not_shuffled_for_each_of_its_encounters(spark):
     )
     frames = maps.map_frames(encounters, tracks, drawn=drawn)
     assert rows(frames, "*") == rows(maps.map_frames(encounters, tracks), "*")
+
+
+def test_pings_outside_all_windows_are_not_shuffled_for_a_map(spark):
+    spark = without_automatic_broadcasts(spark)
+    tracks = tracks_frame(spark, [ping(A, t) for t in range(0, 60_000, 30)] + [ping(B, 600)])
+    schema = "mmsi_a string, mmsi_b string, collision_t long, name_a string, name_b string"
+    encounters = literal_frame(spark, [(A, B, T0 + 1200, None, None)], schema)
+    drawn, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(maps.map_tracks(encounters, tracks), "mmsi", "dt_sec")
+    )
+    assert drawn == [*((A, dt) for dt in range(-600, 601, 30)), (B, -600)]
+    assert n_shuffled < 200
