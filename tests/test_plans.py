@@ -182,3 +182,14 @@ def test_a_late_report_does_not_shuffle_the_stored_pings_of_its_day(spark, tmp_p
     _, n_shuffled = with_shuffled_rows(spark, lambda: ledger.load_days(raw, [day(8 * DAY)]))
     assert rows(ledger.encounters(), "mmsi_a", "round(dist_km, 3)") == [(A, 0.001)]
     assert n_shuffled < len(elsewhere) / 2
+
+
+def test_a_vessel_that_passed_the_place_much_later_is_not_paired_again(spark, store):
+    passing = [report(C, 3000 + t, t / 200) for t in range(50)]
+    late = report(A, 1790, 0.1, file_day=day(8 * DAY))
+    raw = reports_frame(spark, [report(B, 1880), *passing, late])
+    ledger = EncounterLedger(store)
+    ledger.load_days(raw, [day(0)])
+    ledger.load_days(raw, [day(8 * DAY)])
+    assert rows(ledger.encounters(), "mmsi_a", "mmsi_b", "time_diff_sec") == [(A, B, 90)]
+    assert store.notes["pings_paired"] == 2
