@@ -70,6 +70,17 @@ def test_sharding_behind_a_sieve_loses_and_repeats_nothing(spark, monkeypatch):
     test_sharding_crowded_blocks_loses_and_repeats_nothing(spark, monkeypatch, broadcast_rows=1)
 
 
+def test_one_crowded_block_does_not_double_the_shuffle_of_the_others(spark):
+    calm = [(vessel, 10 * block) for block in range(1, 200) for vessel in "aaabbb"]
+    frame = literal_frame(spark, calm + [("a", 0), ("b", 0)] * 4, "mmsi string, x int")
+    reach = Extent(F.col("x"), F.col("x") + 2, block_size=10)
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(blocking.candidate_pairs(frame, [reach], rows_per_shard=7), "*")
+    )
+    assert found == [("a", x, "b", x) for x in range(0, 2000, 10) for _ in range(9 if x else 16)]
+    assert n_shuffled < 1.5 * len(calm)
+
+
 def test_a_flooding_vessel_is_not_compared_with_itself(session):
     # Against itself this vessel would make 160 billion comparisons, and the test would not end.
     flood = session.range(400_000).selectExpr(
