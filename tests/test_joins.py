@@ -2,8 +2,9 @@ import pytest
 
 from searoom.functions import planning
 from searoom.operators.joins import rows_around
+from searoom.operators.windows import window_sums
 from searoom.sources.tables import literal_frame
-from tests.building import rows
+from tests.building import T0, A, B, ping, rows, tracks_frame
 from tests.measuring import with_shuffled_rows, without_automatic_broadcasts
 
 
@@ -26,3 +27,15 @@ def test_keys_of_different_types_lose_no_rows(spark, monkeypatch):
     events = literal_frame(spark, [(1, 50)], "k int, event_t long")
     timed = spark.range(100).selectExpr("1L AS k", "id AS t")
     assert rows_around(events, timed, ["k"], "event_t", 5, 5).count() == 11
+
+
+def test_an_encounter_is_seldom_shuffled_twice_for_one_vessel(spark):
+    spark, times = without_automatic_broadcasts(spark), range(0, 7200, 24)
+    met = [(A, B, T0 + t) for t in times]
+    encounters = literal_frame(spark, met, "mmsi_a string, mmsi_b string, collision_t long")
+    tracks = tracks_frame(spark, [ping(A, 3600)])
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(window_sums(encounters, tracks), "dt_sec")
+    )
+    assert found == [(dt,) for dt in range(-600, 601, 24)]
+    assert n_shuffled < 3 * len(times)
