@@ -193,3 +193,12 @@ def test_a_vessel_that_passed_the_place_much_later_is_not_paired_again(spark, st
     ledger.load_days(raw, [day(8 * DAY)])
     assert rows(ledger.encounters(), "mmsi_a", "mmsi_b", "time_diff_sec") == [(A, B, 90)]
     assert store.notes["pings_paired"] == 2
+
+
+def test_the_stage_of_spike_removal_shuffles_a_ping_once(spark, store, tmp_path):
+    reports = [report(A, t, t / 200) for t in range(0, 10_000, 10)]
+    path = write_reports(tmp_path / "reports.parquet", [*reports, reports[7], report(A, 55, 30)])
+    search = StagedSearch(spark.read.parquet(str(path)), store)
+    _, n_shuffled = with_shuffled_rows(spark, lambda: search.run("denoised"))
+    assert rows(search.summary(), "stage_no", "n_rows") == [(1, 1002), (2, 1002), (3, 1001)]
+    assert n_shuffled < 1.2 * len(reports)
