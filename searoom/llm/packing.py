@@ -23,6 +23,8 @@ from searoom.sources.tables import literal_frame
 ID_BYTES = 4
 MIN_SHARD_ROWS = 256
 MAX_SHARDS = 100_000
+# The encoder looks a word up once per portion of text, so it gets larger portions than usual.
+ENCODED_BYTES = 8 << 20
 
 
 def cut_pieces(
@@ -48,7 +50,7 @@ def cut_pieces(
 
         return kernel
 
-    pieces = map_texts("text", make_kernel, "pieces array<binary>")["pieces"]
+    pieces = map_texts("text", make_kernel, "pieces array<binary>", ENCODED_BYTES)["pieces"]
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",

@@ -1,19 +1,29 @@
 """Token ids of texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain, pairwise
+import re
+from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from searoom.llm.arrays import Words, flat_bytes
+from searoom.llm.arrays import Words, as_bytes, flat_bytes
 
 _MAX_REMEMBERED_WORDS = 600_000
-_PLAIN_WORD = r"^ [a-zA-ZÀ-ÖØ-öø-ÿ]+[.,]?$"
-_PROBE = "It's 10 o'clock,  Über-café.\n\tWe'll GO, née Éa. x <|endoftext|> e\u0301 \u0301"
+_LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+_MARKS = ".,:;!?#$%&*)"
+_PLAIN_WORD = f"^ [{_LETTERS}]+[{_MARKS}]*$"
+_PROBE = " ".join(
+    [
+        "It's 10 o'clock,  Über-café.\n\tWe'll GO, née Éa. x <|endoftext|> e\u0301 \u0301",
+        *(f"{c} x{c}{c}" for c in re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))),
+        *(f"So{mark} so.{mark}{mark}" for mark in _MARKS),
+    ]
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -25,7 +35,8 @@ class Encoder:
     """Turns texts into their ids as little-endian 32-bit numbers, without special tokens.
 
     Where the vocabulary marks word ends and ignores white space, each distinct word is encoded only
-    once, which gives the same ids several times faster.
+    once, which gives the same ids several times faster. Where it also ignores case, words of plain
+    letters are lower-cased here and spared the tokenizer's normalising and its patterns.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,58 +44,94 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.WhitespaceSplit(),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
         mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, number in vocabulary.items():
             self._ends_word[number] = bool(mark) and token.endswith(mark)
-        self._goes_by_word = bool(mark) and self._agrees_by_word()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._goes_by_word = (
+            bool(mark)
+            and not any(re.fullmatch(f"[ {_LETTERS}{_MARKS}]+", token.content) for token in added)
+            and (self._agrees_by_word(folds_case=True) or self._agrees_by_word(folds_case=False))
+        )
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each whole text; none for null."""
-        if self._goes_by_word:
-            return self._by_word(texts)
-        return pa.array(self._directly(texts.fill_null("").to_pylist()), pa.large_binary())
+        return self._by_word(texts) if self._goes_by_word else _directly(self._tokenizer, texts)
 
-    def _agrees_by_word(self) -> bool:
-        return self._by_word(pa.array([_PROBE])).to_pylist() == self._directly([_PROBE])
-
-    def _directly(self, texts: list[str]) -> list[bytes]:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            for some in batched(texts, 256)
-        )
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def _agrees_by_word(self, folds_case: bool) -> bool:
+        """Start afresh in one way of going by word, and try it against the tokenizer."""
+        self._folds_case = folds_case
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        probe = pa.array([_PROBE])
+        return self._by_word(probe) == _directly(self._tokenizer, probe)
 
     def _by_word(self, texts: pa.Array) -> pa.LargeBinaryArray:
         words = Words.of(texts, lower=False)
         codes, distinct = words.encoded()
-        spellings = distinct.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in spellings if word not in self._known])
-        by_code = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        data, offsets = flat_bytes(by_code.take(codes))
-        buffers = [None, pa.py_buffer(offsets[words.text_starts]), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Plain ones go many to a call and share their stem with "stem."."""
-        known = self._known
-        is_plain = pc.match_substring_regex(pa.array(words, pa.large_string()), _PLAIN_WORD)
-        stems, others = {}, [".", ",", ""]
-        for word, plain in zip(words, np.asarray(is_plain).tolist()):
-            if plain:
-                stems[word] = word.rstrip(".,")
-            else:
-                others.append(word)
-        new_stems = [stem for stem in dict.fromkeys(stems.values()) if stem not in known]
-        joined = b"".join(self._directly(["".join(some) for some in batched(new_stems, 32)]))
-        ends = 4 + 4 * np.flatnonzero(self._ends_word[np.frombuffer(joined, "<u4")])
-        if len(ends) == len(new_stems):
-            known.update(zip(new_stems, (joined[a:b] for a, b in pairwise([0, *ends.tolist()]))))
-        else:
-            others += new_stems
-        known.update(zip(others, self._directly(others)))
-        known.update({word: known[stem] + known[word[len(stem) :]] for word, stem in stems.items()})
+        by_code = _joined(self._recall(self._stems_and_marks(distinct)), np.s_[::2])
+        return _joined(by_code.take(codes), words.text_starts)
+
+    def _stems_and_marks(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Two parts per word: a plain one's letters and marks, or any other one and nothing."""
+        spellings = words.cast(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(spellings, _PLAIN_WORD))
+        n_stem_bytes = pc.binary_length(pc.ascii_rtrim(spellings, _MARKS)).to_numpy()
+        data, offsets = flat_bytes(words)
+        cuts = np.repeat(offsets, 2)[1:]
+        cuts[1::2] = np.where(is_plain, offsets[:-1] + n_stem_bytes, offsets[1:])
+        parts = _cut(data, cuts).cast(pa.large_string())
+        if self._folds_case:
+            parts = pc.if_else(np.repeat(is_plain, 2), pc.utf8_lower(parts), parts)
+        return as_bytes(parts)
+
+    def _recall(self, parts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each part. Those met first, which include the common ones, are remembered."""
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._learn(coded.dictionary[n_known:])])
+        self._known = coded.dictionary[:_MAX_REMEMBERED_WORDS]
+        self._known_ids = ids[:_MAX_REMEMBERED_WORDS]
+        return ids.take(coded.indices[n_known:])
+
+    def _learn(self, parts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Encode new parts. Plain stems go many to a text and are told apart by their word ends."""
+        is_stem = np.asarray(pc.match_substring_regex(parts.cast(pa.large_string()), _PLAIN_WORD))
+        stems = parts.filter(is_stem)
+        lots = _joined(stems, np.r_[: len(stems) : 32, len(stems)])
+        data, _ = flat_bytes(_directly(self._bare if self._folds_case else self._tokenizer, lots))
+        ends = 4 + 4 * np.flatnonzero(self._ends_word[data.view("<u4")])
+        if len(ends) != len(stems):
+            return _directly(self._tokenizer, parts)
+        others = _directly(self._tokenizer, parts.filter(~is_stem))
+        places = np.where(is_stem, is_stem.cumsum(), len(stems) + (~is_stem).cumsum()) - 1
+        return pa.concat_arrays([_cut(data, np.r_[0, ends]), others]).take(places)
+
+
+def _directly(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeBinaryArray:
+    ids, offsets = array("I"), [0]
+    for some in batched(texts.cast(pa.large_string()).fill_null("").to_pylist(), 256):
+        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(4 * len(ids))
+    return _cut(np.array(ids, "<u4"), np.array(offsets))
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``data`` from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _joined(items: pa.LargeBinaryArray, bounds: np.ndarray | slice) -> pa.LargeBinaryArray:
+    """The items from each bound to the next as one, without a copy."""
+    data, offsets = flat_bytes(items)
+    return _cut(data, offsets[bounds])

@@ -1,6 +1,8 @@
+import json
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from searoom.llm import tokenizing
 from searoom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from searoom.llm.packing_plan import plan_packing, solve_relaxation
 from searoom.llm.queries import PACKING_VOCABULARY
@@ -42,6 +45,38 @@ def test_encoding_equals_that_of_the_tokenizer(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def assert_same_ids(encoder, definition, texts):
+    found = [np.frombuffer(ids.as_py(), "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    wanted = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert found == [encoding.ids for encoding in wanted]
+
+
+def test_plain_words_are_spared_the_normalising_of_the_tokenizer(monkeypatch):
+    definition = vocabulary_file(PACKING_VOCABULARY).read_text("utf-8")
+    encoder = Encoder(definition)
+    monkeypatch.setattr(encoder, "_tokenizer", watched := Mock(wraps=encoder._tokenizer))
+    # These words are made up for the test.
+    stems = map("".join, product("aéßtÖ", repeat=4))
+    assert_same_ids(encoder, definition, [f"{s} {s.title()}, {s.upper()}!!" for s in stems])
+    sent = [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert sent == ["!!"]
+
+
+@pytest.mark.parametrize("variant", ["given", "cased", "added word"])
+def test_words_beyond_those_remembered_keep_their_ids(monkeypatch, variant):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 300)
+    stored = json.loads(vocabulary_file(PACKING_VOCABULARY).read_text("utf-8"))
+    changes = {"normalizer": None} if variant == "cased" else {}
+    tokenizer = Tokenizer.from_str(json.dumps(stored | changes))
+    tokenizer.add_tokens(["at!"] if variant == "added word" else [])
+    definition, rng = tokenizer.to_str(), random.Random(8)
+    encoder = Encoder(definition)
+    for _ in range(3):
+        # These texts are made up for the test.
+        texts = ["".join(rng.choices("aaattÉßİΣ.!)'1   \xa0", k=n)) for n in (0, 5, 2_000)]
+        assert_same_ids(encoder, definition, texts)
+
+
 @repeatable
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 5) | st.integers(1, 10**10), max_size=12))
 def test_a_plan_holds_every_piece_once(histogram):
