@@ -138,3 +138,14 @@ def test_distributed_ranking_equals_top_k(spark):
     )
     top_k, ranked = (pairing.closest_encounters(encounters, 200, scope) for scope in ([], ["area"]))
     assert rows(ranked, "closeness_rank", "mmsi_a") == rows(top_k, "closeness_rank", "mmsi_a")
+
+
+def test_a_small_cell_is_not_cut_into_blocks_that_repeat_its_pings(spark):
+    rng = random.Random(4)
+    places = [(t, rng.uniform(-1.4, 1.4), rng.uniform(-2.5, 2.5)) for t in range(0, 60_000, 100)]
+    tracks = tracks_frame(spark, (ping(vessel, *place) for place in places for vessel in (A, B)))
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(pairing.near_pairs(tracks), f"t_a - {T0}", f"t_b - {T0}")
+    )
+    assert found == [(t, t) for t, *_ in places]
+    assert n_shuffled < 1.5 * 2 * len(places)
