@@ -8,6 +8,7 @@ from searoom import Settings
 from searoom.functions import planning
 from searoom.operators import blocking, pairing, spikes
 from searoom.operators.blocking import Extent
+from searoom.sources.scratch import materialize
 from searoom.sources.tables import literal_frame
 from tests import brute_force
 from tests.building import T0, A, B, C, D, ping, pings_frame, rows, tracks_frame
@@ -149,3 +150,31 @@ def test_a_small_cell_is_not_cut_into_blocks_that_repeat_its_pings(spark):
     )
     assert found == [(t, t) for t, *_ in places]
     assert n_shuffled < 1.5 * 2 * len(places)
+
+
+def test_pairs_of_shared_seconds_are_not_shuffled_one_by_one(spark):
+    doubled = [ping(A, t, east_km) for t in range(60) for east_km in (0.1 + t / 1000, 0.3)]
+    tracks = spikes.denoise(pings_frame(spark, doubled + [ping(B, t) for t in range(60)]))
+    tracks = materialize(tracks, "tracks")
+    found, n_shuffled = with_shuffled_rows(
+        spark, lambda: rows(pairing.find_encounters(tracks), "t_a", "t_b", "round(dist_km, 3)")
+    )
+    assert found == [(T0, T0, 0.1)]
+    assert n_shuffled < 2 * tracks.count()
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 1000])
+def test_encounters_are_those_left_when_all_rivals_meet(spark, monkeypatch, broadcast_rows):
+    rng = random.Random(5)
+    mixed = [
+        ping(f"2190001{n % 9}0", rng.randrange(3), rng.random(), name=rng.choice(["FERRY", "X"]))
+        for n in range(45)
+    ]
+    beaten = [ping(A, 900, 0.1, name="FERRY"), ping(A, 900, 0.2), ping(B, 900), ping(C, 811)]
+    pings = pings_frame(spark, [*mixed, *beaten, ping(A, 905, 0.3)])
+    tracks = materialize(spikes.denoise(pings), "tracks")
+    wanted = rows(pairing.encounters_among(pairing.vessel_pairs(pairing.near_pairs(tracks))), "*")
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", broadcast_rows)
+    found = pairing.find_encounters(tracks)
+    assert rows(found, "*") == wanted
+    assert rows(found.where(F.col("mmsi_a") == A), "mmsi_b", "round(dist_km, 3)") == [(B, 0.3)]
