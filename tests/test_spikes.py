@@ -1,9 +1,11 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from searoom.operators import sequences, spikes
 from searoom.queries.inputs import Inputs
+from searoom.sources import scratch
 from tests.building import T0, A, B, ping, pings_frame, report, rows, write_reports
 from tests.measuring import with_shuffled_rows
 
@@ -27,3 +29,13 @@ def test_a_ping_is_shuffled_once_on_its_way_into_the_tracks(spark, tmp_path, mon
     tracks, n_shuffled = with_shuffled_rows(spark, lambda: Inputs(spark, tmp_path).tracks)
     assert rows(tracks, "mmsi", "copies") == [(A, 1)] * 1000 + [(B, 2000)]
     assert n_shuffled < 1.2 * len(sailing)
+
+
+def test_only_the_tracks_are_written_on_the_way_from_the_reports(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 50)
+    monkeypatch.setattr(scratch, "_write_table", write := Mock(wraps=scratch._write_table))
+    sailing = [report(A, t, 20 if t == 40 else t / 200) for t in range(0, 100, 10)]
+    write_reports(tmp_path / "ais_reports.parquet", sailing + [report(A, 5, sog="0")] * 60)
+    tracks = Inputs(spark, tmp_path).tracks
+    assert rows(tracks, f"t - {T0}") == [(t,) for t in range(0, 100, 10) if t != 40]
+    assert write.call_count == 1
