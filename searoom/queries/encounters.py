@@ -49,7 +49,7 @@ def encounter_features(
 
 def encounter_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The validation checks of every encounter."""
-    return Inputs(spark, data_dir, settings).validated().select(
+    return Inputs(spark, data_dir, settings).validated(details=()).select(
         *VESSEL_PAIR, "both_moving", "always_close", "enough_track_context", "has_approach",
         "has_divergence", "very_close", "plausible_relative_motion", "near_consistent",
         "post_condition", "post_impact_anomaly",
@@ -60,7 +60,7 @@ def encounter_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How much every encounter looks like a collision, and what makes up its score."""
-    validated = Inputs(spark, data_dir, settings).validated()
+    validated = Inputs(spark, data_dir, settings).validated(details=())
     return validated.select(*VESSEL_PAIR, *validation.SCORE_PARTS, "validation_score")
 
 

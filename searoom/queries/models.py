@@ -29,7 +29,7 @@ def tier_verdict_agreement(
     """How well the hand-set tiers single out the meetings that were labelled as collisions."""
     data = Inputs(spark, data_dir, settings)
     cases = collisions.labelled_cases(data.table("encounter_reviews"))
-    return collisions.tier_agreement(cases, data.validated(), settings)
+    return collisions.tier_agreement(cases, data.validated(details=()), settings)
 
 
 def ship_type_from_motion(

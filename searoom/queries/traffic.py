@@ -39,7 +39,7 @@ def encounter_rate_grid(
 ) -> DataFrame:
     """Encounters per unit of traffic in each cell, to tell dangerous waters from busy ones."""
     data = Inputs(spark, data_dir, settings)
-    return traffic.encounter_rates(data.tracks, data.validated(), settings)
+    return traffic.encounter_rates(data.tracks, data.validated(details=()), settings)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,9 +1,12 @@
+from unittest.mock import Mock
+
 import pytest
 
 from searoom import Settings
 from searoom.operators import validation, windows
+from searoom.queries import encounters
 from searoom.sources.tables import literal_frame
-from tests.building import T0, A, B, ping, rows, tracks_frame
+from tests.building import T0, A, B, collision, ping, rows, tracks_frame, write_reports
 
 # The features of a textbook collision, which each case below changes.
 COLLISION = {
@@ -80,3 +83,18 @@ def test_phase_ends(spark):
     tracks = tracks_frame(spark, (ping(A, 77 + dt) for dt in (*phases, -601, 601)))
     met = literal_frame(spark, [(A, B, T0 + 77)], "mmsi_a string, mmsi_b string, collision_t long")
     assert rows(windows.window_pings(met, tracks), "dt_sec", "phase") == list(phases.items())
+
+
+@pytest.fixture
+def on_a_collision(spark, tmp_path, monkeypatch):
+    """Gives a query's result on one collision, and the ping details that it took to validation."""
+    write_reports(tmp_path / "ais_reports.parquet", collision(1000))
+    monkeypatch.setattr(validation, "validate", validate := Mock(wraps=validation.validate))
+    details = {"name_a", "name_b", "ship_type_a", "ship_type_b", "t_a", "t_b"}
+    return lambda query: (query(spark, tmp_path), details & {*validate.call_args.args[0].columns})
+
+
+def test_flags_are_found_without_ping_details(on_a_collision):
+    found, carried = on_a_collision(encounters.encounter_flags)
+    assert rows(found, "mmsi_a", "very_close", "always_close") == [(A, True, False)]
+    assert not carried
