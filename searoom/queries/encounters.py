@@ -125,7 +125,8 @@ def encounter_geometry(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every encounter as head-on, crossing or same-way, by the courses the vessels came in on."""
-    classed = context.with_geometry(Inputs(spark, data_dir, settings).validated(), settings)
+    validated = Inputs(spark, data_dir, settings).validated(details=())
+    classed = context.with_geometry(validated, settings)
     return classed.select(*VESSEL_PAIR, "course_a", "course_b", "angle_deg", "meeting_kind")
 
 

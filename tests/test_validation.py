@@ -98,3 +98,9 @@ def test_flags_are_found_without_ping_details(on_a_collision):
     found, carried = on_a_collision(encounters.encounter_flags)
     assert rows(found, "mmsi_a", "very_close", "always_close") == [(A, True, False)]
     assert not carried
+
+
+def test_geometry_is_found_without_ping_details(on_a_collision):
+    found, carried = on_a_collision(encounters.encounter_geometry)
+    assert rows(found, "round(angle_deg)", "meeting_kind") == [(90, "crossing")]
+    assert not carried
