@@ -79,7 +79,7 @@ def validation_funnel(
     """The encounters in each tier and those failing each check, in all and among the closest."""
     data = Inputs(spark, data_dir, settings)
     ranks = data.closest().select(*VESSEL_PAIR, "closeness_rank")
-    ranked = data.validated().join(ranks, list(VESSEL_PAIR), "left")
+    ranked = data.validated(details=()).join(ranks, list(VESSEL_PAIR), "left")
     counts = validation.objection_counts(ranked, subset="closeness_rank IS NOT NULL")
     return counts.withColumnRenamed("n_in_subset", "n_closest_pairs")
 

@@ -104,3 +104,9 @@ def test_geometry_is_found_without_ping_details(on_a_collision):
     found, carried = on_a_collision(encounters.encounter_geometry)
     assert rows(found, "round(angle_deg)", "meeting_kind") == [(90, "crossing")]
     assert not carried
+
+
+def test_the_funnel_is_counted_without_ping_details(on_a_collision):
+    found, carried = on_a_collision(encounters.validation_funnel)
+    assert rows(found.where("n_pairs > 0"), "*") == [("all", 1, 1), ("strict", 1, 1)]
+    assert not carried
