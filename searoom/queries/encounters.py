@@ -96,7 +96,8 @@ def daily_review_shortlist(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Each day's ten most collision-like encounters, stored by day."""
-    shortlist = reports.daily_shortlist(Inputs(spark, data_dir, settings).validated())
+    validated = Inputs(spark, data_dir, settings).validated(details=("name_a", "name_b"))
+    shortlist = reports.daily_shortlist(validated)
     return Store(spark, output_dir).replace("shortlist", shortlist, by="event_day")
 
 

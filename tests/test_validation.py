@@ -110,3 +110,9 @@ def test_the_funnel_is_counted_without_ping_details(on_a_collision):
     found, carried = on_a_collision(encounters.validation_funnel)
     assert rows(found.where("n_pairs > 0"), "*") == [("all", 1, 1), ("strict", 1, 1)]
     assert not carried
+
+
+def test_the_shortlist_carries_only_the_names_through_validation(on_a_collision):
+    found, carried = on_a_collision(encounters.daily_review_shortlist)
+    assert rows(found, "day_rank", "name_a", "name_b") == [(1, "VESSEL 01", "VESSEL 02")]
+    assert carried == {"name_a", "name_b"}
