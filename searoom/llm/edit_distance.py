@@ -1,7 +1,7 @@
 """Deciding quickly whether two strings are within a few edits of each other."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, compress, groupby
 
 import numpy as np
 
@@ -14,6 +14,40 @@ _CHARS_AT_ONCE = 1 << 18
 _COLUMNS_PER_LOOK = 32
 _COLUMNS_AT_ONCE = 512
 _CELLS_AT_ONCE = 1 << 22
+# So many comparisons of a string of up to so many characters are made with those of other strings.
+_N_POOLED, _MAX_POOLED_CHARS = 16, 2_048
+
+Search = tuple[str, Sequence[str], Sequence[int]]
+
+
+def firsts_within_edits(searches: Sequence[Search]) -> dict[int, int]:
+    """By its number, the result of ``first_within_edits`` for each search that has one."""
+    firsts, doubts, n_pooled = {}, {}, []
+    for n, (one, others, max_edits) in enumerate(searches):
+        n_pooled.append(_N_POOLED if len(one) <= _MAX_POOLED_CHARS else 0)
+        for at, (other, edits) in enumerate(zip(others[: n_pooled[n]], max_edits)):
+            if aligns_greedily(one, other, edits):
+                firsts[n] = at
+                break
+            doubts[n, at] = one, other, edits
+    firsts.update(sorted(_near_among(doubts), reverse=True))
+    for n, ((one, others, max_edits), done) in enumerate(zip(searches, n_pooled)):
+        if n not in firsts:
+            if (at := first_within_edits(one, others[done:], max_edits[done:])) is not None:
+                firsts[n] = done + at
+    return firsts
+
+
+def _near_among[K](pairs: dict[K, tuple[str, str, int]]) -> Iterator[K]:
+    """The keys of the pairs that are within their edits. Those of like length share one sweep."""
+    by_length = sorted(pairs, key=lambda key: len(pairs[key][0]))
+    for bits, alike in groupby(by_length, lambda key: len(pairs[key][0]).bit_length()):
+        for keys in batched(alike, _CHARS_AT_ONCE >> bits):
+            ones, others, max_edits = zip(*map(pairs.get, keys))
+            if len(keys) > _ONE_BY_ONE:
+                yield from compress(keys, pairs_within_edits(ones, others, np.array(max_edits)))
+            else:
+                yield from compress(keys, map(within_edits, ones, others, max_edits))
 
 
 def first_within_edits(one: str, others: Sequence[str], max_edits: Sequence[int]) -> int | None:
@@ -102,15 +136,27 @@ def aligns_greedily(one: str, other: str, max_edits: int) -> bool:
 
 
 def each_within_edits(one: str, others: Sequence[str], max_edits: np.ndarray) -> np.ndarray:
-    """``within_edits`` for many strings at once, whose bands lie side by side in one number.
+    """Whether each of ``others`` is within its ``max_edits`` of ``one``."""
+    return pairs_within_edits([one] * len(others), others, max_edits)
+
+
+def pairs_within_edits(
+    ones: Sequence[str], others: Sequence[str], max_edits: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for many pairs at once, whose bands lie side by side in one number.
 
     Each band has the diagonal of its last cell in the middle, and spare bits to catch its carry.
     """
-    growth = np.array([len(other) - len(one) for other in others])
+    # A common end changes no distance, and gives all pairs the same number of columns.
+    n_columns = max(map(len, ones))
+    others = [other + " " * (n_columns - len(one)) for one, other in zip(ones, others)]
+    padded = _code_points("".join(one.ljust(n_columns) for one in ones))
+    characters = padded.reshape(len(ones), n_columns).T.copy()[..., None]
+    growth = np.array([len(other) - n_columns for other in others])
     edits = np.abs(growth)
     reach = int(max(max_edits.max(), edits.max()))
     width = (2 * reach + 9) // 8 * 8
-    rows = np.full((len(others), len(one) + width), -1, np.int32)
+    rows = np.full((len(others), n_columns + width), -1, np.int32)
     for row, other, start in zip(rows, others, (reach - growth).tolist()):
         row[start : start + len(other)] = _code_points(other)
 
@@ -121,7 +167,7 @@ def each_within_edits(one: str, others: Sequence[str], max_edits: np.ndarray) ->
     band, lowest = as_number(bits <= 2 * reach), as_number(bits == 0)
     down = as_number(bits < (reach - growth)[:, None])
     up = band ^ down
-    for columns in batched(enumerate(map(ord, one)), _COLUMNS_PER_LOOK):
+    for columns in batched(enumerate(characters), _COLUMNS_PER_LOOK):
         n_level = 0
         for column, character in columns:
             equal = as_number(rows[:, column : column + width] == character)

@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.planning import broadcast_if_small, sieved
-from searoom.llm.arrays import mix, offsets_of, portions, stable_order, text_portions
-from searoom.llm.edit_distance import character_counts, first_within_edits, least_edits
+from searoom.llm.arrays import (
+    as_bytes,
+    flat_bytes,
+    mix,
+    offsets_of,
+    portions,
+    stable_order,
+    text_portions,
+)
+from searoom.llm.edit_distance import character_counts, firsts_within_edits, least_edits
 from searoom.llm.frames import map_texts, with_fields
 from searoom.llm.groups import Pairs, compare_in_tiles, with_tiles
-from searoom.llm.segments import ANYWHERE, LengthClass, LineRule, choose_segments, frequent_segments
+from searoom.llm.segments import LengthClass, LineRule, choose_segments, frequent_segments
 from searoom.sources.scratch import materialize, materialize_steps
 
 # The length classes of a large corpus are joined in turns, each of which frees its disk again.
@@ -38,18 +46,25 @@ N_KNOWN_HUBS = 8
 MAX_UNSCREENED_SHARE = 1
 # A line counts as one more row of its tile for each so many characters.
 CHARS_PER_ROW = 2_048
-
-_ENTRY = np.dtype(
-    [("key", "i8"), ("id", "i8"), ("chars", "i4"), ("start", "i4"), ("is_common", "?")]
+# The start of a segment that a line holds more than once.
+ANYWHERE = -1
+
+_ENTRY = np.dtype([("key", "i8"), ("id", "i8"), ("chars", "i4"), ("start", "i4")])
+# Keys and ids travel in halves, as the high ones hardly vary and so compress to nothing.
+_PARCELS = "shard long, is_common boolean, n_entries long, key_low binary, " + ", ".join(
+    f"{name} struct<least: long, excess: binary>"
+    for name in ("key_high", "id_low", "id_high", "chars", "start")
 )
+# Texts are stored only briefly. Small pages let a reader skip the lengths that it does not want.
+_TEXT_STORAGE = {"parquet.compression.codec.zstd.level": 1, "parquet.page.row.count.limit": 512}
 _HUBS = "id long, hubs array<long>"
 
 
 def earliest_near_lines(lines: DataFrame, rule: LineRule, block_rows: int) -> DataFrame:
     """The ``member`` of each ``line`` that is near one with a lower, and the lowest as ``match``."""
     spark = lines.sparkSession
-    numbered = lines.selectExpr("*", "length(line) AS chars", "monotonically_increasing_id() AS id")
-    lines = materialize(numbered, "lines")
+    by_length = lines.withColumn("chars", F.length("line")).sortWithinPartitions("chars")
+    lines = _stored(by_length.withColumn("id", F.monotonically_increasing_id()), "lines")
     n_chars, longest = lines.agg(F.sum("chars"), F.max("chars")).fillna(0).first()
     classes = list(rule.length_classes(max(longest, 2)))
     n_turns = min(1 + n_chars // CHARS_PER_TURN, MAX_TURNS, len(classes))
@@ -70,6 +85,10 @@ def earliest_near_lines(lines: DataFrame, rule: LineRule, block_rows: int) -> Da
     return matches.groupBy("member").agg(F.min("match").alias("match"))
 
 
+def _stored(texts: DataFrame, purpose: str) -> DataFrame:
+    return materialize(texts, purpose, "zstd", _TEXT_STORAGE)
+
+
 def _hubs(
     lines: DataFrame,
     rule: LineRule,
@@ -81,7 +100,7 @@ def _hubs(
     # Nearly every segment is alone in its bucket, so segments travel packed and not as rows.
     sifted = materialize(
         lines.select("id", "chars", "line")
-        .mapInArrow(partial(_pack, rule, classes, frequent, n_shards), "shard long, entries binary")
+        .mapInArrow(partial(_pack, rule, classes, frequent, n_shards), _PARCELS)
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(_sift, rule), "id long, hub long, key long, ids array<long>"),
@@ -90,7 +109,8 @@ def _hubs(
     spread = sifted.where("key IS NOT NULL").drop("hub")
     firsts = materialize(spread.groupBy("key").agg(F.min("id").alias("hub")), "firsts")
     common = spread.join(broadcast_if_small(firsts), "key").select("hub", "ids")
-    rare = sifted.where("hub IS NOT NULL").groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    visits = sifted.where("hub IS NOT NULL").select("id", "hub").distinct()
+    rare = visits.selectExpr("id", "array(hub) AS hubs")
     return _merged(rare.unionByName(common.mapInArrow(_by_line, _HUBS)))
 
 
@@ -116,10 +136,10 @@ def _matches(
 
     gathered = sieved(lines, hubs, ["id"]).join(hubs.hint("shuffle_hash"), "id")
     counts = map_texts("line", lambda: _count, "counts binary")
-    gathered = materialize(with_fields(gathered, counts), "gathered")
+    gathered = _stored(with_fields(gathered, counts), "gathered")
     if gathered.selectExpr("coalesce(sum(bigint(chars) * size(hubs)), 0)").first()[0] > max_chars:
         hubs = _merged(at_hubs(gathered, _screen, _HUBS, "id", "counts")).hint("shuffle_hash")
-        gathered = materialize(gathered.drop("hubs").join(hubs, "id"), "gathered")
+        gathered = _stored(gathered.drop("hubs").join(hubs, "id"), "gathered")
     member = lines.schema["member"].dataType.simpleString()
     columns = "line", "counts", f"slice(hubs, 1, {N_KNOWN_HUBS}) AS first_hubs"
     found = at_hubs(gathered, _compare, f"member {member}, match {member}", *columns)
@@ -134,34 +154,44 @@ def _pack(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     # Keys are as short as the corpus allows. Two that clash cost a comparison and lose no match.
-    key_mask = (1 << min((n_shards * CHARS_PER_SHARD).bit_length() + 6, 63)) - 1
+    key_mask = (1 << min((n_shards * CHARS_PER_SHARD).bit_length() + 6, 62)) - 1
     for batch in batches:
         for part in text_portions(batch["line"], 4 << 20):
             lines = batch[part]
             found = zip(*_segments(lines, rule, classes, frequent.value))
             rows, keys, starts = map(np.concatenate, found)
             keys &= key_mask
-            ids, order = lines["id"].to_numpy(), stable_order(keys)
+            ids, order = lines["id"].to_numpy(), _shared(keys)
+            twins = np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(rows[order]) == 0))
+            starts[order[twins]], again = ANYWHERE, order[twins + 1]
+            order = np.delete(order, twins + 1)
             in_order = keys.take(order)
             # All but a few entries of a common key are dealt by line, so that no shard is flooded.
             common = np.flatnonzero(in_order[N_LEADERS:] == in_order[:-N_LEADERS])
-            followers, is_common = order[common + N_LEADERS], np.zeros(len(keys), bool)
-            is_common[followers] = is_common[order[common]] = True
-            dealt_by = keys.astype(np.uint64)
-            dealt_by[followers] = mix(ids[rows[followers]] // LINES_PER_DEAL)
-            shards = (dealt_by % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            shards, rows = shards.take(order).astype(np.int64), rows.take(order)
-            header, planes = _planes(
-                key=keys.take(order),
-                id=ids.take(rows),
-                chars=lines["chars"].to_numpy().take(rows),
-                start=starts.take(order),
-                is_common=is_common.take(order),
+            followers = order[common + N_LEADERS]
+            shards = (keys // (key_mask // n_shards + 1)).astype(np.min_scalar_type(2 * n_shards))
+            shards[followers] = mix(ids[rows[followers]] // LINES_PER_DEAL) % np.uint64(n_shards)
+            # A shard gets its common entries in a second parcel, and a line's segment only once.
+            parcels = 2 * shards
+            parcels[np.append(order[common], followers)] |= 1
+            parcels[again] = 2 * n_shards
+            order = np.argsort(parcels, kind="stable")[: len(keys) - len(again)]
+            parcels, rows = parcels.take(order), rows.take(order).astype(np.intp)
+            bounds = _runs(parcels)
+            shards, is_common = np.divmod(parcels[bounds[:-1]].astype(np.int64), 2)
+            yield pa.record_batch(
+                {
+                    "shard": shards,
+                    "is_common": is_common > 0,
+                    "n_entries": np.diff(bounds),
+                    "key_low": _cut(keys.astype(np.uint32).take(order), bounds),
+                    "key_high": _packed((keys >> 32).astype(np.uint32), order, bounds),
+                    "id_low": _packed(ids.astype(np.uint32), rows, bounds),
+                    "id_high": _packed(ids >> 32, rows, bounds),
+                    "chars": _packed(lines["chars"].to_numpy(), rows, bounds),
+                    "start": _packed(starts, order, bounds),
+                }
             )
-            cuts = np.flatnonzero(np.diff(shards, prepend=-1) > 0)
-            packed = [header + own.copy().tobytes() for own in np.split(planes, cuts[1:], axis=1)]
-            yield pa.record_batch({"shard": shards[cuts], "entries": pa.array(packed, pa.binary())})
 
 
 def _segments(
@@ -171,41 +201,70 @@ def _segments(
     for length_class in classes:
         members = np.flatnonzero((chars >= length_class.shortest) & (chars <= length_class.longest))
         members = members[stable_order(chars[members])].astype(np.int32)
-        for part in portions(chars[members], 1 << 17):
-            texts = lines["line"].take(members[part]).to_pylist()
+        for part in portions(chars[members], 1 << 18):
+            texts = _strings(lines["line"].take(members[part]))
             line_no, keys, starts = choose_segments(texts, rule, length_class, frequent)
             yield members[part].take(line_no), keys, starts.astype(np.int32)
 
 
-def _planes(**fields: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The entries' first bytes ahead of their second, and so on, which compresses well.
+def _strings(texts: pa.Array | pa.ChunkedArray) -> list:
+    """As ``to_pylist``, which is several times slower."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _shared(keys: np.ndarray) -> np.ndarray:
+    """The positions of the keys that occur more than once, by key and then by position."""
+    order = stable_order(keys)
+    in_order = keys.take(order)
+    same = np.concatenate([[False], in_order[1:] == in_order[:-1], [False]])
+    return order[same[1:] | same[:-1]]
 
-    Bytes in which all entries agree are left out. The header marks the others and holds an entry.
-    """
-    varies, first, planes = np.zeros(1, _ENTRY), np.zeros(1, _ENTRY), []
-    for name, values in fields.items():
-        first[name] = values[0]
-        varies[name] = np.bitwise_or.reduce(values) ^ np.bitwise_and.reduce(values)
-    # One byte always travels, so that the entries can be counted.
-    varies["key"] |= 1
-    for name, (kind, _) in _ENTRY.fields.items():
-        own = fields[name].astype(kind, copy=False).view(np.uint8).reshape(-1, kind.itemsize)
-        planes += [own[:, byte] for byte, differs in enumerate(varies[name].tobytes()) if differs]
-    return varies.tobytes() + first.tobytes(), np.array(planes)
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last ends."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data, width = np.frombuffer(packed.as_buffer(), np.uint8), _ENTRY.itemsize
-    varying = np.flatnonzero(data[:width])
-    sent = data[2 * width :].reshape(len(varying), -1)
-    planes = np.full((width, sent.shape[1]), data[width : 2 * width, None])
-    planes[varying] = sent
-    return planes
 
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values from each bound to the next."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
-def _field(planes: np.ndarray, name: str) -> np.ndarray:
-    kind, first = _ENTRY.fields[name]
-    return np.stack(planes[first : first + kind.itemsize], axis=1).ravel().view(kind)
+
+def _packed(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    """The ``chosen`` values, cut into parcels: the least, and the excess of each in few bytes."""
+    least = values.min()
+    excess = (values - least).astype(np.min_scalar_type(values.max() - least)).take(chosen)
+    fields = np.full(len(bounds) - 1, least, np.int64), _cut(excess, bounds)
+    return pa.StructArray.from_arrays(fields, ["least", "excess"])
+
+
+def _unpacked(parcels: pa.Table, name: str, parcel: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """A field of some entries, each given by its ``parcel`` and its number in that."""
+    least, excess = parcels[name].combine_chunks().flatten()
+    data, offsets = flat_bytes(as_bytes(excess))
+    widths = np.diff(offsets) // parcels["n_entries"].to_numpy()
+    masks = np.where(widths < 8, (1 << 8 * widths) - 1, -1)
+    from_each_byte = np.ndarray(len(data), np.int64, np.pad(data, (0, 7)), strides=1)
+    values = from_each_byte[offsets.take(parcel) + entry * widths.take(parcel)]
+    return least.to_numpy().take(parcel) + (values & masks.take(parcel))
+
+
+def _not_alone(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of a shard that may share their key, and which of them came as common."""
+    sizes, is_common = (parcels[name].to_numpy() for name in ("n_entries", "is_common"))
+    key_low = flat_bytes(as_bytes(parcels["key_low"].combine_chunks()))[0].view(np.uint32)
+    wanted, bounds = is_common.repeat(sizes), offsets_of(sizes)
+    wanted[_shared(key_low)] = True
+    at = np.flatnonzero(wanted)
+    parcel = bounds.searchsorted(at, side="right") - 1
+    field = partial(_unpacked, parcels, parcel=parcel, entry=at - bounds[parcel])
+    entries = np.empty(len(at), _ENTRY)
+    entries["key"] = field("key_high") << 32 | key_low[at]
+    entries["id"] = field("id_high") << 32 | field("id_low")
+    entries["chars"], entries["start"] = field("chars"), field("start")
+    return entries, is_common[parcel]
 
 
 def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +272,14 @@ def _sift(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
     A ``key`` that other shards may have too is one row instead, with its ``ids`` and their least.
     """
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["entries"]))
-    for _, shard in groupby(rows, lambda row: row[0]):
-        planes = np.concatenate([_unpack(packed) for _, packed in shard], axis=1)
-        keys, shared = _field(planes, "key"), _field(planes, "is_common")
-        order = stable_order(keys)
-        same = np.flatnonzero(np.diff(keys.take(order)) == 0)
-        shared[order[same]] = shared[order[same + 1]] = True
-        entries = planes.take(np.flatnonzero(shared), axis=1).T.ravel().view(_ENTRY)
-        is_spread = np.isin(entries["key"], entries["key"][entries["is_common"]])
+    runs = (
+        batch[start:end]
+        for batch in filter(len, batches)
+        for start, end in pairwise(_runs(batch["shard"].to_numpy()).tolist())
+    )
+    for _, shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+        entries, is_common = _not_alone(pa.Table.from_batches(shard))
+        is_spread = np.isin(entries["key"], entries["key"][is_common])
         keys, ids = _lists(entries["key"][is_spread], entries["id"][is_spread])
         least, nothing = ids.values.take(ids.offsets[:-1]), pa.nulls(len(keys), pa.int64())
         yield pa.record_batch({"id": least, "hub": nothing, "key": keys, "ids": ids})
@@ -273,15 +331,16 @@ def _with_partner(rule: LineRule, entries: np.ndarray) -> np.ndarray:
     return entries[kept]
 
 
-def _count(lines: pa.Array) -> tuple[list[bytes]]:
-    return ([counts.tobytes() for counts in character_counts(lines.to_pylist())],)
+def _count(lines: pa.Array) -> tuple[pa.BinaryArray]:
+    counts = character_counts(_strings(lines))
+    return (_cut(counts.ravel(), np.arange(len(counts) + 1) * counts.shape[1]),)
 
 
 def _alike(rule: LineRule, table: pa.Table, pairs: Pairs) -> Pairs:
     """The pairs of a line and an earlier one whose lengths and characters do not rule them out."""
     chars = table["chars"].to_numpy()
     doc, place = (field.to_numpy() for field in table["member"].flatten())
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(len(table), -1)
+    counts = flat_bytes(as_bytes(table["counts"].combine_chunks()))[0].reshape(len(table), -1)
     edits = rule.max_edits(chars)
     for one, other in pairs:
         allowed = np.maximum(edits[one], edits[other])
@@ -303,23 +362,26 @@ def _screen(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
 
 def _compare(rule: LineRule, table: pa.Table, pairs: Pairs) -> pa.RecordBatch:
     """For each probing line, the first of the earlier lines of its tile that is near it."""
-    texts, edits = table["line"].to_pylist(), rule.max_edits(table["chars"].to_numpy())
+    texts, edits = _strings(table["line"]), rule.max_edits(table["chars"].to_numpy())
     known = table["first_hubs"].combine_chunks()
     hubs, sizes = known.flatten().to_numpy().tolist(), known.value_lengths().to_numpy()
-    lists = zip(table["key"].to_numpy().tolist(), pairwise(offsets_of(sizes).tolist()))
-    lower_hubs = [{hub for hub in hubs[a:b] if hub < here} for here, (a, b) in lists]
+    keys, bounds = table["key"].to_numpy().tolist(), offsets_of(sizes).tolist()
     matches = np.full(len(table), -1)
     for one, other in _alike(rule, table, pairs):
+        lower_hubs = {
+            row: {hub for hub in hubs[bounds[row] : bounds[row + 1]] if hub < keys[row]}
+            for row in np.union1d(one, other).tolist()
+        }
         rows, firsts = np.unique(one, return_index=True)
-        earlier = other.tolist()
+        earlier, searching, searches = other.tolist(), [], []
         for row, (a, b) in zip(rows.tolist(), pairwise([*firsts.tolist(), len(one)])):
             # Two lines that share a lower hub are compared there.
-            due = [at for at in earlier[a:b] if lower_hubs[row].isdisjoint(lower_hubs[at])]
-            if not due:
-                continue
-            limits = np.maximum(edits[row], edits[due]).tolist()
-            first = first_within_edits(texts[row], [texts[at] for at in due], limits)
-            if first is not None:
-                matches[row] = due[first]
+            if due := [at for at in earlier[a:b] if lower_hubs[row].isdisjoint(lower_hubs[at])]:
+                limits = np.maximum(edits[row], edits[due]).tolist()
+                searching.append((row, due))
+                searches.append((texts[row], [texts[at] for at in due], limits))
+        for n, first in firsts_within_edits(searches).items():
+            row, due = searching[n]
+            matches[row] = due[first]
     rows, members = np.flatnonzero(matches >= 0), table["member"].combine_chunks()
     return pa.record_batch({"member": members.take(rows), "match": members.take(matches[rows])})

@@ -11,19 +11,22 @@ lines seldom meet.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from searoom.llm.arrays import mix, offsets_of, stable_order, text_portions
-
-ANYWHERE = -1
+from searoom.llm.arrays import mix, offsets_of, ranges, text_portions
 
 _RANK_BITS = 8
-_CEILINGS = np.geomspace(12, (1 << _RANK_BITS) - 1, 32).round().astype(np.uint8)
+_LAST_RANK = (1 << _RANK_BITS) - 1
+_CEILINGS = np.geomspace(12, _LAST_RANK, 32).round().astype(np.uint8)
 _SLOT_BITS = 26
 _SETBACK = 96
+# Sweeping pays for lines that are side by side with one for each so many of their characters.
+_CHARS_PER_SWEPT_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -69,14 +72,18 @@ class LineRule:
 
 
 def frequent_segments(sample: pa.ChunkedArray, rule: LineRule) -> np.ndarray:
-    """A table of bits, set for the segments that a bounded sample of lines has more than once."""
+    """A table of bits, set for the segments that a bounded sample of lines has more than once.
+
+    Segments that rank late anyway have no place in it.
+    """
     classes = rule.length_classes(pc.max(pc.utf8_length(sample)).as_py() or 0)
-    frequent = np.zeros(1 << _SLOT_BITS - 3, np.uint8)
+    frequent = np.zeros(_SETBACK << _SLOT_BITS - _RANK_BITS - 3, np.uint8)
     # The segments of a line with one edit fill it, so it has no choice.
     for size in {c.segment_chars for c in classes if rule.max_edits(c.longest) > 1}:
         texts = ("\n".join(sample[part].to_pylist()) for part in text_portions(sample, 1 << 18))
-        marks = np.concatenate([_marks(_substring_hashes(text, size)) for text in texts])
+        marks = np.concatenate([_marks(*_half_hashes(text, size)) for text in texts])
         marks.sort()
+        marks = marks[: marks.searchsorted(np.uint32(_SETBACK << 32 - _RANK_BITS))]
         np.bitwise_or.at(frequent, *_byte_and_bit(marks[1:][marks[1:] == marks[:-1]]))
     return frequent
 
@@ -87,56 +94,88 @@ def choose_segments(
     length_class: LengthClass,
     frequent: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line number, key and start of each distinct segment of some lines of a class.
-
-    A segment that a line holds more than once starts ``ANYWHERE``.
-    """
+    """The line number, key and start of each segment of some lines of a class, line by line."""
     size = length_class.segment_chars
-    lengths = np.array([len(line) for line in lines], np.int64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     offsets = offsets_of(lengths)
     edits = rule.max_edits(np.minimum(rule.longest_partner(lengths), length_class.longest))
-    hashes = _substring_hashes("".join(lines) + " " * (size - 1), size)
-    marks = _marks(hashes)
+    heads, tails = _half_hashes("".join([*lines, " " * (size - 1)]), size)
+    marks = _marks(heads, tails)
     ranks = (marks >> 32 - _RANK_BITS).astype(np.uint8)
     if frequent is not None:
-        byte, bit = _byte_and_bit(marks)
-        ranks += (frequent.take(byte) & bit > 0) * np.minimum(~ranks, _SETBACK)
-
-    def taken(levels: np.ndarray) -> np.ndarray:
-        return ranks <= _CEILINGS[levels].repeat(lengths)
+        early = np.flatnonzero(ranks < _SETBACK)
+        byte, bit = _byte_and_bit(marks[early])
+        ranks[early[frequent.take(byte) & bit > 0]] += _SETBACK
+
+    is_swept = size > 1 and lengths.max() <= _CHARS_PER_SWEPT_LINE * len(lines)
+    find_ceilings = _swept_ceilings if is_swept else _bisected_ceilings
+    taken = ranks <= find_ceilings(ranks, size, offsets, edits + 1).repeat(lengths)
+    overhang = np.minimum(lengths, size - 1)
+    taken[ranges(offsets[1:] - overhang, overhang)] = False
+    starts = np.flatnonzero(taken)
+    counts = np.diff(starts.searchsorted(offsets))
+    halves = np.stack([heads.take(starts), tails.take(starts)], axis=1).view(np.uint64).ravel()
+    keys = mix(halves + mix(np.array([length_class.longest]))).view(np.int64)
+    return np.arange(len(lines)).repeat(counts), keys, starts - offsets[:-1].repeat(counts)
+
+
+def _swept_ceilings(
+    ranks: np.ndarray, size: int, offsets: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The lowest rank up to which each line has ``wanted`` segments that do not overlap.
 
-    levels, step = np.full(len(lines), len(_CEILINGS) - 1), len(_CEILINGS)
+    All lines advance together. Row ``n`` of ``best`` is that rank for ``n`` segments in what it has
+    seen, and runs so far ahead of the row before it that its next segment overlaps none of those.
+    """
+    lengths, most = np.diff(offsets), int(wanted.max())
+    n_steps = int((lengths - wanted * (size - 1)).max(initial=1))
+    lead = (most - 1) * (size - 1)
+    width = n_steps + lead
+    grid = sliding_window_view(np.pad(ranks, (0, width)), width)[offsets[:-1]]
+    beyond = np.repeat(np.array([0, _LAST_RANK], np.uint8), width)
+    grid |= sliding_window_view(beyond, width)[width - np.clip(lengths - size + 1, 0, width)]
+    best = np.full((most + 1, len(lengths)), _LAST_RANK, np.uint8)
+    best[0] = 0
+    fewer, more = best[:-1], best[1:]
+    steps = sliding_window_view(grid.T.copy(), lead + 1, axis=0)[..., :: size - 1]
+    for seen in steps.swapaxes(1, 2):
+        np.minimum(more, np.maximum(fewer, seen), out=more)
+    return best[wanted, np.arange(len(lengths))]
+
+
+def _bisected_ceilings(
+    ranks: np.ndarray, size: int, offsets: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """As ``_swept_ceilings``, but rounded up, and in a few passes however long the lines are."""
+    levels, step = np.full(len(wanted), len(_CEILINGS) - 1), len(_CEILINGS)
     while step := step // 2:
-        levels -= step * _hold_apart(taken(levels - step), size, offsets, edits + 1)
-
-    starts = np.flatnonzero(taken(levels))
-    line_no = np.arange(len(lines)).repeat(np.diff(np.searchsorted(starts, offsets)))
-    inside = starts + size <= offsets[line_no + 1]
-    starts, line_no = starts[inside], line_no[inside]
-    keys = mix(hashes[starts], np.array([length_class.longest])).view(np.int64)
-    order = stable_order(keys & 0xFFFF_FFFF)
-    twins = np.flatnonzero(np.diff(keys.take(order)) == 0)
-    twins = twins[line_no[order[twins]] == line_no[order[twins + 1]]]
-    starts -= offsets.take(line_no)
-    starts[order[twins]], again = ANYWHERE, order[twins + 1]
-    return np.delete(line_no, again), np.delete(keys, again), np.delete(starts, again)
-
-
-def _substring_hashes(text: str, size: int) -> np.ndarray:
-    """A hash of the ``size`` characters from each position, built by doubling."""
-    hashes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    factors = mix(np.arange(size + 1), np.array([size])) | np.uint64(1)
-    covered = 1
-    while step := min(covered, size - covered):
-        hashes, tails = hashes[:-step] * factors[covered], hashes[step:]
+        taken = ranks <= _CEILINGS[levels - step].repeat(np.diff(offsets))
+        levels -= step * _hold_apart(taken, size, offsets, wanted)
+    return _CEILINGS[levels]
+
+
+def _half_hashes(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of either half of the ``size`` characters from each position, built by doubling."""
+    hashes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    covered, half = 1, (size + 1) // 2
+    while step := min(covered, half - covered):
+        hashes, tails = hashes[:-step] * _factor(covered), hashes[step:]
         hashes += tails
         covered += step
-    hashes *= factors[size]
-    return hashes
+    tails = hashes[size - half :]
+    return hashes[: len(tails)], tails
+
+
+def _marks(heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+    marks = heads * _factor(-1)
+    marks += tails
+    marks *= _factor(-2)
+    return marks
 
 
-def _marks(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(32)).astype(np.uint32)
+@cache
+def _factor(number: int) -> np.uint32:
+    return np.uint32(mix(np.array([number]), np.array([number]))[0] >> np.uint64(32) | np.uint64(1))
 
 
 def _byte_and_bit(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
